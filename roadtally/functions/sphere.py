@@ -18,7 +18,7 @@ def great_circle_metres(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
         f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
     )
-    return F.expr(f"{2 * EARTH_RADIUS_M}D * asin(sqrt(least({haversine}, 1D)))")
+    return F.expr(f"{2 * EARTH_RADIUS_M}D * asin(sqrt(greatest(0D, least({haversine}, 1D))))")
 
 
 def chord_metres(arc_metres: float) -> float:
