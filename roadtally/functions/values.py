@@ -46,14 +46,14 @@ def number(column: str) -> Column:
 
 
 def finite_number(column: str) -> Column:
-    """Any finite decimal number, signed or not, as a double."""
-    value = _matching(column, r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?").cast("double")
+    """Any finite decimal number, signed or not and amid any white space, as a double."""
+    value = _matching(column, r"\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*").cast("double")
     return F.when(F.abs(value) < float("inf"), value)
 
 
 def month_label(column: str) -> Column:
-    """The two-digit month for text that is an integer from 1 to 12."""
-    month = _matching(column, r"\+?0*(?:1[0-2]|[1-9])").cast("int")
+    """The two-digit month for text that is an integer from 1 to 12, amid any white space."""
+    month = _matching(column, r"\s*\+?0*(?:1[0-2]|[1-9])\s*").cast("int")
     return F.lpad(month.cast("string"), 2, "0")
 
 

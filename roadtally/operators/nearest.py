@@ -60,6 +60,8 @@ def nearest_site(points: DataFrame, key: str, sites: DataFrame) -> DataFrame:
         inherited = cells.join(shortlist.withColumnsRenamed(outer), list(outer.values()))
         shortlist = _shortlist(inherited, FINEST_DEGREES * 2**shift)
 
-    metres = great_circle_metres("lat", "lon", "site_lat", "site_lon").alias("metres")
-    best = summarize(spread_join(located, shortlist, CELL), [key], best=F.min(F.struct(metres, "site")))
+    metres = great_circle_metres("lat", "lon", "site_lat", "site_lon")
+    measured = spread_join(located, shortlist, CELL).withColumn("metres", metres)
+    # Comparing whole micrometres keeps floating-point noise from deciding between equally distant sites.
+    best = summarize(measured, [key], best="min(struct(rint(metres * 1e6), site, metres))")
     return best.select(key, "best.site.*", "best.metres")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.functions.values import number
+from roadtally.operators.reshape import union_all
 from roadtally.operators.skew import find_heavy_keys, spread_join
 from roadtally.plans.facts.accidents import accidents_with
 from roadtally.plans.facts.children import (
@@ -35,10 +36,13 @@ _OWN_COLUMNS = {
 }
 
 
-def persons_with(tables: Tables, columns: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
-    """``num_acc``, ``id_usager`` and some of the ``PERSON_COLUMNS``, for the persons of known accidents.
+def persons_with(
+    tables: Tables, columns: Sequence[str] = PERSON_COLUMNS, keep_empty_accidents: bool = False
+) -> DataFrame:
+    """``num_acc``, ``id_usager`` and any person or accident columns, for the persons of known accidents.
 
-    ``catv`` is the category of the person's vehicle, or of the one that struck a pedestrian.
+    ``catv`` is the category of the person's vehicle, or of the one that struck a pedestrian. With
+    ``keep_empty_accidents``, an accident without persons gives one row whose person columns are null.
     """
     usagers = tables["usagers"]
     raw = sorted({_OWN_COLUMNS[name][0] for name in columns if name in _OWN_COLUMNS})
@@ -49,9 +53,11 @@ def persons_with(tables: Tables, columns: Sequence[str] = PERSON_COLUMNS) -> Dat
         vehicles = distinct_vehicles(tables["vehicules"])
         persons = spread_join(persons, vehicles, VEHICLE_KEY, "left", find_heavy_keys(usagers, VEHICLE_KEY))
     accidents = accidents_with(tables, sorted({"acc_date", *columns} - {"catv", *_OWN_COLUMNS}))
-    persons = spread_join(
-        persons.drop("id_vehicule"), accidents, ["num_acc"], heavy=find_heavy_keys(usagers, ["num_acc"])
-    )
+    heavy_accidents = find_heavy_keys(usagers, ["num_acc"])
+    persons = spread_join(persons.drop("id_vehicule"), accidents, ["num_acc"], heavy=heavy_accidents)
+    if keep_empty_accidents:
+        peopled = usagers.where("id_usager IS NOT NULL").select("num_acc").distinct()
+        persons = union_all([persons, accidents.join(peopled, "num_acc", "left_anti")])
     return persons.selectExpr(
         *PERSON_KEY, *(f"{_OWN_COLUMNS[name][1]} AS {name}" if name in _OWN_COLUMNS else name for name in columns)
     )

@@ -2,7 +2,7 @@
 SELECT month_label AS mois, fate, count(*) AS n_rows,
        sum(CASE WHEN fate IN ('multiplied', 'reported') THEN n_features ELSE 0 END)::BIGINT AS n_counted
 FROM (
-    SELECT CASE WHEN regexp_full_match(mois, ' *\+?[0-9]+ *') AND try_cast(mois AS INTEGER) BETWEEN 1 AND 12
+    SELECT CASE WHEN regexp_full_match(mois, '\s*\+?[0-9]+\s*') AND try_cast(mois AS INTEGER) BETWEEN 1 AND 12
                 THEN printf('%02d', try_cast(mois AS INTEGER)) END AS month_label,
            n_features,
            CASE WHEN month_label IS NULL THEN 'bad_month'

@@ -18,11 +18,9 @@ class TableFolder(Tables):
         self.spark = spark
         self.data_dir = data_dir
 
-    def _path(self, name: str) -> str:
-        return filesystem.literal(filesystem.join(self.data_dir, f"{name}.parquet"))
-
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        path = filesystem.literal(filesystem.join(self.data_dir, f"{name}.parquet"))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
     def __iter__(self) -> Iterator[str]:
         return iter(TABLE_SCHEMAS)
@@ -32,7 +30,9 @@ class TableFolder(Tables):
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """A table as a stream of its files. ``options`` go to Spark's file source."""
-        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(self._path(name))
+        # The file source takes a plain path for a folder. As a pattern, the path may also name a single file.
+        pattern = filesystem.join(filesystem.literal(self.data_dir), f"{{{name}}}.parquet")
+        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1 +1,6 @@
-"""Streaming jobs."""
+"""Structured Streaming jobs over tables that grow by new files.
+
+A job keeps its tables and its progress under ``output_dir``. Run again with the same folder, it resumes where
+it stopped, with no row lost or counted twice. Reports may come any time after an accident, so no job sets a
+watermark or drops a row for being late, and neither arrival order nor batch size changes a result.
+"""
