@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.geometry import bounding_box, ring_edges
@@ -23,14 +23,13 @@ _IN_POLYGON = f"""{_IN_RING.format(sides="rings[0]")}
 
 
 def _polygons(features: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each polygon with the sides of its rings, its box on the globe and the level of a cell that size."""
+    """Each polygon with its box on the globe and the level of a cell that size."""
     polygons = features.select(*keep, F.explode("shape").alias("polygon"))
     return (
         evaluate_once(polygons, **bounding_box(F.get("polygon", 0)))
-        .withColumn("rings", F.transform("polygon", ring_edges))
         .selectExpr(
             *keep,
-            "rings",
+            "polygon",
             "greatest(min_lon, -180) AS west",
             "least(max_lon, 180) AS east",
             "greatest(min_lat, -90) AS south",
@@ -50,24 +49,33 @@ def _grid_level(size: int, usual_size: int) -> int:
 
 
 def _cell_index(polygons: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each polygon once per cell of its box, with only the sides that a ray from that cell can cross."""
+    """Each polygon once per cell of its box, with only the sides that a ray from that cell can cross.
 
-    def sides_where(condition: str):
-        return F.expr(f"transform(rings, ring -> filter(ring, s -> {condition}))")
+    A ray crosses a stretch of border that lies wholly east of its cell as often, modulo two, as it crosses the
+    straight line between the stretch's ends. The points in between are left out.
+    """
+
+    def straightened(ring: Column) -> Column:
+        def is_east(index: Column) -> Column:
+            return F.get(F.get(ring, index), 0) > F.col("cell_east")
+
+        return F.filter(ring, lambda _, i: ~(is_east(i) & is_east(i - 1) & is_east(i + 1)).eqNullSafe(True))
 
-    bands = polygons.selectExpr("*", "pow(2, level) AS step").selectExpr(
-        "*", "explode(sequence(floor(south / step), floor(north / step))) AS cell_y"
+    def not_west(side: Column) -> Column:
+        return F.greatest(side["x1"], side["x2"]) >= F.col("cell_west")
+
+    columns = (
+        polygons.selectExpr("*", "pow(2, level) AS step")
+        .selectExpr("*", "explode(sequence(floor(west / step), floor(east / step))) AS cell_x")
+        .selectExpr("*", "cell_x * step AS cell_west", "(cell_x + 1) * step AS cell_east")
     )
-    in_band = sides_where("greatest(s.y1, s.y2) >= cell_y * step AND least(s.y1, s.y2) <= (cell_y + 1) * step")
-    cells = evaluate_once(bands, in_band=in_band).selectExpr(
-        *keep,
-        "level",
-        "step",
-        "cell_y",
-        "in_band AS rings",
-        "explode(sequence(floor(west / step), floor(east / step))) AS cell_x",
+    sides = F.transform(F.transform("polygon", straightened), lambda ring: F.filter(ring_edges(ring), not_west))
+    in_row = "greatest(s.y1, s.y2) >= cell_y * step AND least(s.y1, s.y2) <= (cell_y + 1) * step"
+    return (
+        evaluate_once(columns, rings=sides)
+        .selectExpr("*", "explode(sequence(floor(south / step), floor(north / step))) AS cell_y")
+        .selectExpr(*keep, *CELL, f"transform(rings, ring -> filter(ring, s -> {in_row})) AS rings")
     )
-    return cells.select(*keep, *CELL, sides_where("greatest(s.x1, s.x2) >= cell_x * step").alias("rings"))
 
 
 def containing_shapes(points: DataFrame, features: DataFrame) -> DataFrame:

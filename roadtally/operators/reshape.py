@@ -34,12 +34,13 @@ def with_overall(rows: DataFrame, **aggregates: Column | str) -> DataFrame:
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are costly to compute.
+    """Add or replace columns that are costly to compute. They come last in the result.
 
     Catalyst copies a projected expression into every filter and lambda that uses it. It cannot do so with the
     output of a generator, so the columns go through one that yields a single row.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    others = [f"`{name}`" for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
 
 
 def greatest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], needed: Iterable[str]) -> DataFrame:
@@ -58,3 +59,12 @@ def greatest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ne
 def cells(rows: DataFrame, table: str, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``table_name``, ``column_name`` and ``value`` for each of ``columns`` in each row."""
     return rows.unpivot(list(keep), list(columns), "column_name", "value").withColumn("table_name", F.lit(table))
+
+
+def cell_counts(rows: DataFrame, table: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How often, ``n``, each of the ``cells`` occurs. Columns are counted by number and named afterwards."""
+    values = rows.select(*by, F.posexplode(F.array(*columns)).alias("column_no", "value"))
+    names = ", ".join(f"'{name}'" for name in columns)
+    return summarize(values, [*by, "column_no", "value"], n="count(*)").selectExpr(
+        *by, f"'{table}' AS table_name", f"array({names})[column_no] AS column_name", "value", "n"
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.codes import commune_code, department_code
 from roadtally.functions.values import calendar_date, clock_instant, number, position
-from roadtally.operators.reshape import greatest_rows
+from roadtally.operators.reshape import evaluate_once, greatest_rows
 from roadtally.plans.facts.children import CASUALTY_COUNTS, ROAD_COLUMNS, casualties, main_road, vehicle_totals
 from roadtally.schemas import RAW_COLUMNS
 from roadtally.sources import filesystem
@@ -38,45 +38,49 @@ FACT_COLUMNS = ("com_insee", "acc_date", "n_vehicles", *CASUALTY_COUNTS, "seriou
 
 def typed_rows(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("num_acc",)) -> DataFrame:
     """Some ``TYPED_COLUMNS`` for every row that has the raw accident columns. This works on streams too."""
-    return rows.select(*keep, *(TYPED_COLUMNS[name][1]().alias(name) for name in columns))
+    if columns:
+        rows = evaluate_once(rows, **{name: TYPED_COLUMNS[name][1]() for name in columns})
+    return rows.selectExpr(*keep, *columns)
 
 
-def typed_accidents(caract: DataFrame, columns: Sequence[str] = tuple(TYPED_COLUMNS)) -> DataFrame:
-    """One typed row per accident number, from the greatest of its raw rows, so that row order never matters."""
-    chosen = greatest_rows(
-        caract.where("num_acc IS NOT NULL"),
+def accidents_with(tables: Tables, columns: Sequence[str] = (), required: Sequence[str] = ()) -> DataFrame:
+    """``num_acc`` and any of the typed and fact columns, for the accidents whose ``required`` ones are known.
+
+    An accident is described by the greatest of its raw rows, so row order and repeats never matter. All sides
+    of the joins are already partitioned by accident number, with one row each.
+    """
+    wanted = [*required, *columns]
+    typed = [name for name in wanted if name in TYPED_COLUMNS]
+    facts = [name for name in wanted if name not in TYPED_COLUMNS]
+    accidents = greatest_rows(
+        tables["caract"].where("num_acc IS NOT NULL"),
         keys=["num_acc"],
         order=RAW_COLUMNS["caract"][1:],
-        needed=(TYPED_COLUMNS[name][0] for name in columns),
+        needed=[TYPED_COLUMNS[name][0] for name in typed],
     )
-    return typed_rows(chosen, columns)
-
-
-def accidents_with(tables: Tables, columns: Sequence[str] = (), required: Sequence[str] = ()) -> DataFrame:
-    """``num_acc`` and any of the typed and fact columns, for the accidents whose ``required`` ones are known."""
-    wanted = [*required, *columns]
-    accidents = typed_accidents(tables["caract"], [name for name in wanted if name in TYPED_COLUMNS])
-    if "n_vehicles" in wanted:
+    if "n_vehicles" in facts:
         vehicles = vehicle_totals(tables["vehicules"])
         accidents = accidents.join(vehicles, "num_acc", "left").fillna(0, subset=["n_vehicles"])
-    if {*CASUALTY_COUNTS, "serious"}.intersection(wanted):
+    if {*CASUALTY_COUNTS, "serious"}.intersection(facts):
         accidents = (
             accidents.join(casualties(tables["usagers"]), "num_acc", "left")
             .fillna(0, subset=list(CASUALTY_COUNTS))
             .selectExpr("*", "n_killed + n_hospitalised > 0 AS serious")
         )
-    if set(ROAD_COLUMNS).intersection(wanted):
+    if set(ROAD_COLUMNS).intersection(facts):
         accidents = accidents.join(main_road(tables["lieux"]), "num_acc", "left")
-    for name in required:
-        accidents = accidents.where(f"{name} IS NOT NULL")
-    return accidents.selectExpr("num_acc", *wanted)
+    accidents = typed_rows(accidents, typed, keep=["num_acc", *facts]).selectExpr("num_acc", *wanted)
+    return accidents.dropna(subset=list(required)) if required else accidents
 
 
 def clean_accidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the typed table with one row per accident, and quarantine the raw rows that have no number."""
-    caract = TableFolder(spark, data_dir)["caract"]
+    tables = TableFolder(spark, data_dir)
     folder = output_folder(spark, "clean-accidents", output_dir)
-    parts = {"accidents": typed_accidents(caract), "quarantine": caract.where("num_acc IS NULL")}
+    parts = {
+        "accidents": accidents_with(tables, list(TYPED_COLUMNS)),
+        "quarantine": tables["caract"].where("num_acc IS NULL"),
+    }
     accidents, _ = concurrently(spark, lambda name: write_table(parts[name], filesystem.join(folder, name)), parts)
     return accidents
 

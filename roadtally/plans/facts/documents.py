@@ -2,49 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtally.functions.values import number
 from roadtally.operators.reshape import summarize, union_all
-from roadtally.operators.skew import find_heavy_keys, spread_join
-from roadtally.plans.facts.accidents import typed_accidents
-from roadtally.plans.facts.children import PERSON_KEY, VEHICLE_KEY, distinct_vehicles
+from roadtally.operators.skew import spread_join
+from roadtally.plans.facts.accidents import accidents_with
+from roadtally.plans.facts.children import VEHICLE_KEY
 from roadtally.sources import filesystem
-from roadtally.sources.tables import TableFolder, Tables, stage
+from roadtally.sources.tables import TableFolder, Tables
 from roadtally.sources.workspace import output_folder
 
 
 def nested_accidents(tables: Tables) -> DataFrame:
     """Each accident with its ``vehicles``, their ``persons``, and the persons that are ``unplaced`` in any.
 
-    Children of unknown accidents and repeated rows are dropped before any list is built, so a list never holds
-    more than its record shows.
+    Children of unknown accidents are dropped before any list is built and repeats never enter one, so the
+    lists are only as large as the records that they make.
     """
-    usagers, vehicules = tables["usagers"], tables["vehicules"]
-    accidents = stage(typed_accidents(tables["caract"], ["com_insee"]))
-    known = accidents.select("num_acc")
-    heavy = find_heavy_keys(vehicules, ["num_acc"])
-    vehicles = stage(spread_join(distinct_vehicles(vehicules), known, ["num_acc"], "left_semi", heavy))
-
-    persons = usagers.where("id_usager IS NOT NULL").select(*PERSON_KEY, "id_vehicule")
-    seats = spread_join(
-        spread_join(persons, known, ["num_acc"], "left_semi"),
-        vehicles.selectExpr(*VEHICLE_KEY, "id_vehicule AS seat"),
+    vehicles = tables["vehicules"].where("id_vehicule IS NOT NULL").select(*VEHICLE_KEY, number("catv").alias("catv"))
+    persons = tables["usagers"].where("id_usager IS NOT NULL").select(*VEHICLE_KEY, "id_usager")
+    by_vehicle = summarize(
+        spread_join(union_all([vehicles, persons]), accidents_with(tables), ["num_acc"], "left_semi"),
         VEHICLE_KEY,
-        "left",
-        find_heavy_keys(persons, VEHICLE_KEY),
-    )
-    seats = stage(seats.selectExpr(*PERSON_KEY, "seat AS id_vehicule"))
-    occupants = summarize(
-        seats.where("id_vehicule IS NOT NULL"), VEHICLE_KEY, persons="sort_array(collect_set(id_usager))"
+        listed="bool_or(id_usager IS NULL)",
+        catv="min(catv)",
+        persons="sort_array(collect_set(id_usager))",
     )
-    seated = vehicles.join(occupants, VEHICLE_KEY, "left").selectExpr(
-        "num_acc", "struct(id_vehicule, catv, coalesce(persons, array()) AS persons) AS vehicle"
-    )
-    unplaced = summarize(seats, PERSON_KEY, n_seats="count(id_vehicule)").where("n_seats = 0").select(*PERSON_KEY)
-    return summarize(
-        union_all([accidents, seated, unplaced]),
+    by_accident = summarize(
+        by_vehicle,
         ["num_acc"],
-        com_insee="max(com_insee)",
-        vehicles="sort_array(collect_list(vehicle))",
-        unplaced="sort_array(collect_list(id_usager))",
+        vehicles="sort_array(collect_list(if(listed, struct(id_vehicule, catv, persons), NULL)))",
+        elsewhere="flatten(collect_set(if(listed, NULL, persons)))",
+    )
+    return (
+        accidents_with(tables, ["com_insee"])
+        .join(by_accident, "num_acc", "left")
+        .selectExpr(
+            "num_acc",
+            "com_insee",
+            "coalesce(vehicles, array()) AS vehicles",
+            "coalesce(sort_array(array_except(elsewhere, flatten(vehicles.persons))), array()) AS unplaced",
+        )
     )
 
 

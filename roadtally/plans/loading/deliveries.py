@@ -42,12 +42,15 @@ def checked_files(livraisons: DataFrame) -> DataFrame:
 def checked_lines(files: DataFrame) -> DataFrame:
     """The data lines of checked files, with their ``fields`` or the ``reason`` that rejects them.
 
-    A file that is rejected whole gives a single row, with ``line_no`` 0 and no line.
+    ``places`` tells for each column of the table which field holds it. A file that is rejected whole gives a
+    single row, with ``line_no`` 0 and no line.
     """
-    lines = files.selectExpr(
+    places = F.transform(_known_columns(), lambda name: F.array_position("header", name).cast("int") - 1)
+    lines = files.withColumn("places", places).selectExpr(
         "file_id",
         "table_name",
-        "header",
+        "places",
+        "size(header) AS width",
         "header_no",
         "fault",
         "posexplode_outer(if(fault IS NULL, lines, NULL)) AS (offset, line)",
@@ -58,9 +61,9 @@ def checked_lines(files: DataFrame) -> DataFrame:
         "table_name",
         """CASE WHEN fault IS NOT NULL THEN fault
                 WHEN fields IS NULL THEN 'bad_quote'
-                WHEN size(fields) > size(header) THEN 'too_many_fields' END AS reason""",
+                WHEN size(fields) > width THEN 'too_many_fields' END AS reason""",
         "line",
-        "header",
+        "places",
         "fields",
     )
 
@@ -68,11 +71,8 @@ def checked_lines(files: DataFrame) -> DataFrame:
 def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
     """The sound lines meant for one raw table, as ``file_id``, ``line_no`` and that table's columns."""
     sound = lines.where(f"table_name = '{table}' AND reason IS NULL")
-    values = sound.selectExpr(
-        "file_id",
-        "line_no",
-        *(f"get(fields, int(array_position(header, '{name}')) - 1) AS `{name}`" for name in RAW_COLUMNS[table]),
-    )
+    picked = (f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(RAW_COLUMNS[table]))
+    values = sound.selectExpr("file_id", "line_no", *picked)
     return values.withColumns({name: null_if_missing(f"`{name}`") for name in RAW_COLUMNS[table]})
 
 

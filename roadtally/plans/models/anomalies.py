@@ -2,12 +2,16 @@
 
 A *record* is one person with the codes of their vehicle, road and accident; an accident without persons is one
 record. The model is a Chow-Liu tree: each code is predicted from the one other code that, over the whole tree,
-explains it best. Training is one pass that counts pairs of codes, and scoring is one join with those counts.
+explains it best. Training is one pass that counts pairs of codes, and scoring looks those counts up.
 """
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Iterator, Mapping
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +21,9 @@ from roadtally.plans.facts.persons import persons_with
 from roadtally.sources.tables import TableFolder, Tables, stage, write_table
 from roadtally.sources.workspace import materialize, output_folder
 
+# Tasks receive this module's functions as code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The codes of a record. Numbers are grouped first, so that they behave like codes.
 CODES = {
     **{name: name for name in "lum agg inter atm col catr vma surf catv catu sexe secu1 grav".split()},
@@ -38,19 +45,35 @@ def coded_records(tables: Tables) -> DataFrame:
     return persons.selectExpr("num_acc", "id_usager", *capped)
 
 
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's records per pair of columns and pair of codes. Missing codes go to a last, unused counter."""
+    side = LARGEST_CODE + 2
+    pairs = np.array(list(combinations(range(len(CODES)), 2)))
+    counts = np.zeros((len(pairs), side * side), np.int64)
+    for batch in batches:
+        codes = [column.fill_null(side - 1).to_numpy() for column in batch.columns]
+        for tally, (left, right) in zip(counts, pairs):
+            tally += np.bincount(codes[left] * side + codes[right], minlength=side * side)
+    known = counts.reshape(-1, side, side)[:, :-1, :-1]
+    pair, left, right = known.nonzero()
+    names = np.array(list(CODES))[pairs[pair]]
+    yield pa.record_batch(
+        {"name_0": names[:, 0], "code_0": left, "name_1": names[:, 1], "code_1": right, "n": known[pair, left, right]}
+    )
+
+
 def pair_counts(records: DataFrame) -> DataFrame:
     """For each ordered pair of columns and their values, the records ``n`` and the three margins.
 
-    A pair and its two values are packed into one integer, because every record counts towards all pairs.
+    Every record counts towards all 105 pairs, so tasks tally them in arrays rather than emit a row for each.
     """
-    pairs, base = list(combinations(CODES, 2)), LARGEST_CODE + 1
-    packed = ", ".join(f"({index * base} + {left}) * {base} + {right}" for index, (left, right) in enumerate(pairs))
-    counts = summarize(records.selectExpr(f"stack({len(pairs)}, {packed}) AS cell").dropna(), ["cell"], n="count(*)")
-    names = f"array({', '.join(f'array{pair}' for pair in pairs)})[int(cell div {base**2})]"
-    cells = counts.selectExpr(f"{names} AS names", f"array(int(cell div {base}) % {base}, cell % {base}) AS codes", "n")
+    partial = records.select(*CODES).mapInArrow(
+        _count_pairs, "name_0 string, code_0 bigint, name_1 string, code_1 bigint, n bigint"
+    )
+    counts = summarize(partial, ["name_0", "code_0", "name_1", "code_1"], n="sum(n)")
     both_ways = union_all(
-        cells.selectExpr(f"names[{i}] given", f"codes[{i}] given_code", f"names[{1 - i}] name", f"codes[{1 - i}] code", "n")
-        for i in (0, 1)
+        counts.selectExpr(f"name_{i} AS given", f"code_{i} AS given_code", f"name_{j} AS name", f"code_{j} AS code", "n")
+        for i, j in [(0, 1), (1, 0)]
     )
     margins = {"n_given": ["given_code"], "n_code": ["code"], "n_all": []}
     return both_ways.withColumns(
@@ -84,23 +107,22 @@ def score_accidents(model: DataFrame, records: DataFrame) -> DataFrame:
 
     A missing code is not a surprise. The model has at most 14 * 256**2 rows, so it is broadcast.
     """
-    edges = model.select("given", "name").distinct().collect() or [("lum", "agg")]
-    along_tree = ", ".join(f"'{given}', {given}, '{name}', {name}" for given, name in sorted(edges))
-    pair = ["given", "given_code", "name", "code"]
-    met = records.selectExpr("num_acc", "id_usager", f"stack({len(edges)}, {along_tree}) AS ({', '.join(pair)})")
-    per_record = summarize(
-        met.join(F.broadcast(model), pair, "left"),
-        ["num_acc", "id_usager"],
-        score="round(coalesce(sum(bits), 0), 6)",
-        pair=f"max(struct(clash, {', '.join(pair)})) FILTER (WHERE clash > 0)",
-    )
-    worst = summarize(per_record, ["num_acc"], worst="max(struct(score, id_usager, pair))").select("num_acc", "worst.*")
-    return worst.selectExpr(
-        "num_acc",
-        "id_usager",
-        "score",
-        "pair.name || '=' || pair.code || ' with ' || pair.given || '=' || pair.given_code AS reason",
-    )
+    pair = "xxhash64(given, given_code, name, code) AS pair"
+    lookup = F.broadcast(model.selectExpr(pair, "struct(bits, clash) AS surprise"))
+    scored = records.selectExpr("*", "0D AS score", "struct(0D AS clash, bigint(NULL) AS pair) AS worst")
+    for given, name in sorted(model.select("given", "name").distinct().collect()):
+        scored = (
+            scored.selectExpr("*", f"xxhash64('{given}', bigint({given}), '{name}', bigint({name})) AS pair")
+            .join(lookup, "pair", "left")
+            .selectExpr(
+                *records.columns,
+                "score + coalesce(surprise.bits, 0) AS score",
+                "greatest(worst, struct(surprise.clash, pair)) AS worst",
+            )
+        )
+    accidents = summarize(scored, ["num_acc"], record="max(struct(round(score, 6) AS score, id_usager, worst.pair))")
+    reasons = F.broadcast(model.selectExpr(pair, "concat(name, '=', code, ' with ', given, '=', given_code) AS reason"))
+    return accidents.select("num_acc", "record.*").join(reasons, "pair", "left").drop("pair")
 
 
 def unusual_accident_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

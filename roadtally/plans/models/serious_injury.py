@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.operators.reshape import summarize, union_all
+from roadtally.plans.facts.children import PEDESTRIAN
 from roadtally.plans.facts.persons import persons_with
 from roadtally.sources import filesystem
 from roadtally.sources.tables import TableFolder, stage, write_table
@@ -25,8 +26,8 @@ TERMS = {
     "role": "catu",
     "sex": "sexe",
     "age_band": "age div 5",
-    "equipment": "catu = 3, secu1",
-    "vehicle": "catu = 3, catv",
+    "equipment": f"2 * secu1 + int(catu <=> {PEDESTRIAN})",
+    "vehicle": f"2 * catv + int(catu <=> {PEDESTRIAN})",
     "light": "lum",
     "setting": "agg",
     "collision": "col",
@@ -44,8 +45,8 @@ ROC_STEPS = 10_000
 
 
 def _terms() -> dict[str, Column]:
-    """Each term as text, in which a missing value is a category like any other."""
-    return {name: F.expr(f"string(struct({parts}))") for name, parts in TERMS.items()}
+    """Each term as a code, in which a missing value is a category like any other."""
+    return {name: F.expr(f"int(coalesce({value}, -1))") for name, value in TERMS.items()}
 
 
 def train_injury_model(persons: DataFrame) -> PipelineModel:
@@ -58,7 +59,9 @@ def train_injury_model(persons: DataFrame) -> PipelineModel:
     prior = persons.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS weight")
     patterns = union_all([summarize(labelled, [*TERMS, "label"], weight="double(count(*))"), prior])
     patterns, total_weight = materialize_measuring(patterns, F.sum("weight"))
-    hasher = FeatureHasher(inputCols=list(TERMS), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(TERMS), categoricalCols=list(TERMS), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     regression = LogisticRegression(
         weightCol="weight", regParam=PRIOR_PRECISION / total_weight, standardization=False, tol=1e-4
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.values import month_label
 from roadtally.operators.reshape import summarize, union_all
 from roadtally.operators.skew import spread_join
 from roadtally.plans.monthly.stats import drop_null_commune, filter_months
@@ -18,7 +17,7 @@ EXTRACT_MONTH = "extract_month"
 
 def accidents_by_month(caract: DataFrame) -> DataFrame:
     """The unchanged accident rows that the monthly figures count, each with its extract's month."""
-    return filter_months(drop_null_commune(caract)).withColumn(EXTRACT_MONTH, month_label("mois"))
+    return filter_months(drop_null_commune(caract), label=EXTRACT_MONTH)
 
 
 def month_accident_ids(caract: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadtally.functions.codes import CITY_RULES, CityRule, city_code, commune_code
 from roadtally.functions.formatting import round_metric
 from roadtally.functions.values import finite_number, month_label
-from roadtally.operators.reshape import summarize, sums
+from roadtally.operators.reshape import evaluate_once, summarize, sums
 from roadtally.operators.skew import find_heavy_keys, spread_join
 from roadtally.schemas import COUNTS, MONTHS, STATS_KEY
 from roadtally.sources.monthly_folders import write_monthly_csv
@@ -40,9 +40,9 @@ def drop_null_commune(caract: DataFrame) -> DataFrame:
     return caract.where("com IS NOT NULL")
 
 
-def filter_months(caract: DataFrame, months: Sequence[str] = MONTHS) -> DataFrame:
-    """Keep the accidents of some two-digit months, however the raw month is padded."""
-    return caract.where(month_label("mois").isin(*months))
+def filter_months(caract: DataFrame, months: Sequence[str] = MONTHS, label: str = "mois") -> DataFrame:
+    """Keep the accidents of some months, however these are spelled, with the two-digit month as ``label``."""
+    return evaluate_once(caract, **{label: month_label("mois")}).where(F.col(label).isin(*months))
 
 
 def counted_accidents(
@@ -52,9 +52,8 @@ def counted_accidents(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """The accident rows that the monthly figures count, as ``num_acc``, ``mois`` and ``com_insee``."""
-    return cast_join_key(filter_months(drop_null_commune(caract), months)).select(
-        "num_acc", month_label("mois").alias("mois"), commune_code("com", rules).alias("com_insee"), *keep
-    )
+    accidents = cast_join_key(filter_months(drop_null_commune(caract), months))
+    return accidents.select("num_acc", "mois", commune_code("com", rules).alias("com_insee"), *keep)
 
 
 def count_vehicles(vehicules: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadtally.operators.reshape import cells, summarize, union_all
+from roadtally.operators.reshape import cell_counts, cells, summarize, union_all
 from roadtally.operators.skew import spread_join
-from roadtally.plans.facts.accidents import typed_accidents
+from roadtally.plans.facts.accidents import accidents_with
 from roadtally.plans.quality.profile import COLUMN_KEY, raw_columns
 from roadtally.sources.tables import TableFolder, Tables, stage
 from roadtally.sources.workspace import concurrently, materialize
@@ -40,18 +40,18 @@ def unknown_codes(tables: Tables) -> DataFrame:
 
 def yearly_value_counts(tables: Tables, coded: dict[str, list[str]]) -> DataFrame:
     """Rows per year of the accident and trimmed ``code``, null included, for each of the ``coded`` columns."""
-    accidents = typed_accidents(tables["caract"], ["acc_date"]).where("acc_date IS NOT NULL")
+    accidents = accidents_with(tables, required=["acc_date"])
     spark = accidents.sparkSession
     if not coded:
         return spark.createDataFrame([], "table_name string, column_name string, year int, code string, n_rows long")
     years = stage(accidents.selectExpr("num_acc", "year(acc_date) AS year"))
 
-    def dated_cells(table: str) -> DataFrame:
+    def count_by_year(table: str) -> DataFrame:
         rows = tables[table].select(sorted({"num_acc", *coded[table]}))
-        return cells(spread_join(rows, years, ["num_acc"]), table, coded[table], keep=["year"])
+        return cell_counts(spread_join(rows, years, ["num_acc"]), table, coded[table], by=["year"])
 
-    values = union_all(concurrently(spark, dated_cells, coded))
-    return summarize(values, [*COLUMN_KEY, "year", F.trim("value").alias("code")], n_rows="count(*)")
+    values = union_all(concurrently(spark, count_by_year, coded))
+    return summarize(values, [*COLUMN_KEY, "year", F.trim("value").alias("code")], n_rows="sum(n)")
 
 
 def code_shares(tables: Tables) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtally.operators.reshape import cells, summarize, union_all
+from roadtally.operators.reshape import cell_counts, summarize, union_all
 from roadtally.schemas import RAW_COLUMNS
 from roadtally.sources.tables import TableFolder, Tables
 
@@ -20,9 +20,8 @@ def value_counts(tables: Tables) -> DataFrame:
 
     Every column also has a null that occurs 0 times, so that the columns of an empty table are listed.
     """
-    values = union_all(cells(tables[table], table, columns) for table, columns in RAW_COLUMNS.items())
-    counts = summarize(values, [*COLUMN_KEY, "value"], n="count(*)")
-    return union_all([counts, raw_columns(values.sparkSession).selectExpr("*", "0L AS n")])
+    counts = union_all(cell_counts(tables[table], table, columns) for table, columns in RAW_COLUMNS.items())
+    return union_all([counts, raw_columns(counts.sparkSession).selectExpr("*", "0L AS n")])
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

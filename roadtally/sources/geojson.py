@@ -71,7 +71,9 @@ def feature_json(identifier: Column | str, properties: Sequence[Column | str], g
 
 def write_features(features: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace ``path`` by the ``feature`` column as UTF-8 lines, and return what it then holds."""
-    lines = features.select("feature", *partition_by)
+    spark, lines = features.sparkSession, features.select("feature", *partition_by)
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.save(path, format="text", partitionBy=list(partition_by) or None)
-    return features.sparkSession.read.schema(lines.schema).text(filesystem.literal(path))
+    if partition_by and not filesystem.find(spark, path, "*=*"):
+        return lines.limit(0)
+    return spark.read.schema(lines.schema).text(filesystem.literal(path))
