@@ -72,15 +72,17 @@ def clock_instant(date: Column, clock: str) -> Column:
     return F.timestamp_seconds(F.unix_date(date).cast("long") * SECONDS_PER_DAY + hours * 3600 + minutes * 60)
 
 
+def decimal_degrees(column: str) -> Column:
+    """A coordinate written with a decimal comma or point, as a double of any size."""
+    return F.replace(_matching(column, "-?[0-9]+(?:[.,][0-9]+)?"), F.lit(","), F.lit(".")).cast("double")
+
+
 def position(lat: str, lon: str) -> tuple[Column, Column]:
-    """Latitude and longitude from text with a decimal comma or point.
+    """The latitude and longitude in two columns.
 
     Both are null if either is malformed or out of range, or if both are 0, which stands for "unknown".
     """
-    north, east = (
-        F.replace(_matching(column, "-?[0-9]+(?:[.,][0-9]+)?"), F.lit(","), F.lit(".")).cast("double")
-        for column in (lat, lon)
-    )
+    north, east = decimal_degrees(lat), decimal_degrees(lon)
     plausible = (F.abs(north) <= 90) & (F.abs(east) <= 180) & ((north != 0) | (east != 0))
     return F.when(plausible, north), F.when(plausible, east)
 

@@ -25,13 +25,13 @@ def active_counts(tables: Tables) -> DataFrame:
 
 
 def month_breaks(active: DataFrame) -> DataFrame:
-    """The class ``breaks`` of each month."""
-    return max_accidents(active).select("mois", class_breaks(F.col("largest")).alias("breaks"))
+    """The ``largest`` count and the class ``breaks`` of each month."""
+    return max_accidents(active).withColumn("breaks", class_breaks(F.col("largest")))
 
 
 def classified(active: DataFrame, min_accidents: int = 1) -> DataFrame:
     """The active rows that reach ``min_accidents``, with their class. The minimum never moves the breaks."""
-    one_per_month = F.broadcast(month_breaks(active))
+    one_per_month = F.broadcast(month_breaks(active).drop("largest"))
     return (
         filter_min_accidents(active, min_accidents)
         .join(one_per_month, "mois")
@@ -90,6 +90,11 @@ def choropleth_layer(
     return write_table(layer, output_folder(spark, "choropleth", output_dir), ["mois"]).drop("geometry")
 
 
+def month_class_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each month's largest count, which bounds a report's minimum, and the breaks of its colour scale."""
+    return month_breaks(active_counts(TableFolder(spark, data_dir)))
+
+
 def map_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the classes of each monthly map with the features and accidents in each."""
     return legend(active_counts(TableFolder(spark, data_dir)))

@@ -58,6 +58,12 @@ def top_communes(spark: SparkSession, data_dir: str, size: int = TOP_SIZE, min_a
     return leaders(filter_min_accidents(active_rows(TableFolder(spark, data_dir)), min_accidents), size)
 
 
+def commune_ranking(spark: SparkSession, data_dir: str, min_accidents: int = 1) -> DataFrame:
+    """Rank all communes with a boundary by their accidents in each month."""
+    ranking = sort_by_accidents(filter_min_accidents(active_rows(TableFolder(spark, data_dir)), min_accidents))
+    return ranking.result().select("mois", "position", *EXPORT_COLUMNS)
+
+
 def commune_ranking_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_accidents: int = 2
 ) -> DataFrame:

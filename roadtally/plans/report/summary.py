@@ -7,7 +7,7 @@ commune without a feature is missing from the report, and one with two features
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.formatting import format_total, or_undefined
+from roadtally.functions.formatting import format_total, or_undefined, sex_shares
 from roadtally.operators.reshape import summarize
 from roadtally.plans.boundaries.shapes import project_communes
 from roadtally.plans.monthly.stats import monthly_stats
@@ -63,3 +63,10 @@ def with_display_texts(totals: DataFrame) -> DataFrame:
 def month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each month's five headline figures over the communes that have a boundary feature."""
     return month_totals(active_rows(TableFolder(spark, data_dir)))
+
+
+def commune_sex_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give men and women as percentages of the persons of known sex, per month and commune."""
+    men, women = sex_shares(F.col("nb_hommes"), F.col("nb_femmes"))
+    stats = monthly_stats(TableFolder(spark, data_dir))
+    return stats.select("mois", "com_insee", men.alias("pct_hommes"), women.alias("pct_femmes"))

@@ -1,12 +1,14 @@
-"""Comparing a job's result with its SQL statement, as bags of rows."""
+"""Building small frames, and comparing results as bags of rows."""
 
+import csv
 import math
 from collections import Counter
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.schemas import TABLE_SCHEMAS
 
@@ -52,3 +54,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     differing = [pair for pair in zip(found, wanted) if not all(map(_alike, *pair))]
     if differing:
         raise AssertionError(f"{len(differing)} rows differ: {differing[:3]}")
+
+
+def frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """A DataFrame from one list of values per column."""
+    return spark.createDataFrame(pa.table(columns))
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """All rows as tuples, sorted with nulls first."""
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def csv_lines(folder: Path) -> list[list[str]]:
+    """The header and the rows of the CSV files in a folder, in the order of the files."""
+    files = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as text:
+            files.append(list(csv.reader(text)))
+    return [files[0][0], *(line for lines in files for line in lines[1:])]

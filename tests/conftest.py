@@ -10,6 +10,22 @@ from roadtally.session import build_session
 from tests import made_up
 
 
+# Settings under which small tables take the paths of large ones: no broadcasts, many partitions, salted joins.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.roadtally.heavyKeyRows": "20",
+}
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A separate session on the same cluster, with some settings changed."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A session far from UTC and with summer time, since no result may depend on the time zone."""
@@ -30,33 +46,9 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture
-def settings(spark):
-    """A function that changes settings of the session until the test ends."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(settings):
-    """Make small tables take the paths of large ones: no broadcasts, many partitions and salted joins."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.roadtally.heavyKeyRows": "20",
-        }
-    )
+def large(spark) -> SparkSession:
+    """A session that treats small tables as if they were large."""
+    return session_with(spark, AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
