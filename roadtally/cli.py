@@ -16,6 +16,7 @@ from roadtally.plans.monthly.batch import run_monthly_batch
 from roadtally.plans.report.from_files import run_month_report
 from roadtally.schemas import MONTHS
 from roadtally.session import build_session
+from roadtally.sources import filesystem
 from roadtally.sources.monthly_folders import list_months
 from roadtally.sources.tables import write_table
 from roadtally.sources.targets import CatalogTarget, DatabaseTarget
@@ -57,8 +58,8 @@ def _load(args: argparse.Namespace) -> None:
 
 
 def _boundaries(args: argparse.Namespace) -> None:
-    """Turn a GeoJSON boundary file into a Parquet table."""
-    import_boundaries(build_session(), args.boundary_file, args.table_path)
+    """Turn a GeoJSON boundary file into the communes table of a folder of Parquet tables."""
+    import_boundaries(build_session(), args.boundary_file, args.data_dir)
 
 
 def _jobs(args: argparse.Namespace) -> None:
@@ -77,7 +78,10 @@ def _run(args: argparse.Namespace) -> None:
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(options.keys() - accepted):
         raise InputError(f"{args.job} takes no {', '.join(unknown)}. Its options: {', '.join(accepted) or 'none'}.")
-    result = job(build_session(), args.data_dir, **options)
+    spark = build_session()
+    if args.save and filesystem.exists(spark, args.save):
+        raise InputError(f"{args.save} already exists.")
+    result = job(spark, args.data_dir, **options)
     if args.save:
         result = write_table(result, args.save)
     result.show(truncate=40)
@@ -120,14 +124,14 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--location", help="the folder for the catalog's tables")
     load.add_argument("--connections", type=int, default=16, help="the most JDBC connections to open at once")
 
-    command(_boundaries, "boundary_file", "table_path")
+    command(_boundaries, "boundary_file", "data_dir")
     command(_jobs)
 
     run = command(_run)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where the job keeps what it writes")
-    run.add_argument("--save", metavar="PATH", help="also write the whole result as a Parquet table")
+    run.add_argument("--save", metavar="PATH", help="also write the whole result as a new Parquet table")
     run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job's option")
     run.add_argument("--files-per-batch", type=int, help="for streams: the most input files in one batch")
     run.add_argument("--interval", help='for streams: keep running, with a batch every so often, such as "5 minutes"')

@@ -10,7 +10,7 @@ from roadtally.plans.boundaries.shapes import mapped_features
 from roadtally.plans.facts.accidents import accidents_with
 from roadtally.sources.geojson import feature_json, write_features
 from roadtally.sources.tables import TableFolder, Tables
-from roadtally.sources.workspace import materialize, output_folder
+from roadtally.sources.workspace import materialize, output_path
 
 DEPARTMENT_FIGURES = ["departement", "n_communes", "n_edges", "outline_deg", "area_deg2", "n_accidents", "density"]
 
@@ -56,5 +56,5 @@ def department_map_layer(spark: SparkSession, data_dir: str, output_dir: str | N
     """Write each department's outline and accident density as a GeoJSON feature, and list the figures."""
     layer = materialize(department_layer(TableFolder(spark, data_dir)))
     features = layer.select(feature_json("departement", DEPARTMENT_FIGURES, "geometry").alias("feature"))
-    write_features(features, output_folder(spark, "departments", output_dir))
+    write_features(features, output_path(spark, "departments", output_dir))
     return layer.drop("geometry")

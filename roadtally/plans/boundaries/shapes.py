@@ -53,9 +53,9 @@ def mapped_features(communes: DataFrame) -> DataFrame:
     return measured_features(communes).where("usable AND com_insee IS NOT NULL")
 
 
-def import_boundaries(spark: SparkSession, boundary_file: str, table_path: str) -> DataFrame:
-    """Turn a GeoJSON file into the boundary table that the other jobs read, and return that table."""
-    return write_table(scan_geojson(spark, boundary_file), table_path)
+def import_boundaries(spark: SparkSession, boundary_file: str, data_dir: str) -> DataFrame:
+    """Turn a GeoJSON file into the boundary table that jobs read from ``data_dir``, and return that table."""
+    return write_table(scan_geojson(spark, boundary_file), TableFolder(spark, data_dir).path("communes"))
 
 
 def describe_shapes(communes: DataFrame) -> DataFrame:

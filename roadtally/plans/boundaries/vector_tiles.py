@@ -11,7 +11,7 @@ from roadtally.operators.reshape import evaluate_once, summarize
 from roadtally.plans.boundaries.shapes import mapped_features
 from roadtally.plans.report.layers import active_counts, classified
 from roadtally.sources.tables import TableFolder, stage, write_table
-from roadtally.sources.workspace import output_folder
+from roadtally.sources.workspace import output_path
 
 LAYER_NAME = "communes"
 ZOOMS = (5, 6, 7, 8, 9)
@@ -56,4 +56,4 @@ def choropleth_vector_tiles(
     tables = TableFolder(spark, data_dir)
     layer = stage(classified(active_counts(tables)).select("mois", "fid", *PROPERTIES))
     tiles = monthly_tiles(layer, tables["communes"], zooms)
-    return write_table(tiles, output_folder(spark, "vector-tiles", output_dir), ["mois", "zoom"])
+    return write_table(tiles, output_path(spark, "vector_tiles", output_dir), ["mois", "zoom"])

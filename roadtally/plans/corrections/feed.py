@@ -14,7 +14,7 @@ from roadtally.operators.skew import spread_join
 from roadtally.schemas import RAW_COLUMNS, text_schema
 from roadtally.sources.stored import SnapshotTable
 from roadtally.sources.tables import TableFolder, write_table
-from roadtally.sources.workspace import output_folder
+from roadtally.sources.workspace import output_path
 
 IS_VALID = "num_acc IS NOT NULL AND op IN ('I', 'U', 'D')"
 CHANGE_ORDER = ["received_at", "change_id"]
@@ -70,13 +70,13 @@ def versions(changes: DataFrame) -> DataFrame:
 def apply_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late reports, amendments and withdrawals into the stored accident table."""
     tables = TableFolder(spark, data_dir)
-    folder = output_folder(spark, "corrected-accidents", output_dir)
+    folder = output_path(spark, "corrected_accidents", output_dir)
     return correct_stored_table(folder, tables["caract"], tables["rectifications"])
 
 
 def accident_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every version of each corrected accident with all its columns, and list the versions."""
     history = versions(TableFolder(spark, data_dir)["rectifications"])
-    return write_table(history, output_folder(spark, "accident-history", output_dir)).select(
+    return write_table(history, output_path(spark, "accident_history", output_dir)).select(
         "num_acc", "version", "change_id", "withdrawn", "com", "mois", "valid_from", "valid_to"
     )

@@ -1,24 +1,17 @@
 """Bringing published and stored statistics up to date after corrections."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.plans.corrections.feed import latest_changes, with_changes
-from roadtally.plans.monthly.stats import (
-    INPUT_COLUMNS,
-    commune_totals,
-    count_children,
-    counted_accidents,
-    published_figures,
-    with_children,
-)
-from roadtally.schemas import FIGURES, MONTHS, STATS_KEY, STATS_SCHEMA
+from roadtally.plans.monthly.stats import INPUT_COLUMNS, commune_stats, staged_child_counts
+from roadtally.schemas import FIGURES, STATS_KEY, STATS_SCHEMA
 from roadtally.sources import filesystem
 from roadtally.sources.monthly_folders import month_labels, scan_archive, write_monthly_csv
 from roadtally.sources.stored import SnapshotTable
 from roadtally.sources.tables import TableFolder, Tables, stage
-from roadtally.sources.workspace import materialize, output_folder
+from roadtally.sources.workspace import materialize, output_folder, output_path
 
 
 def corrected_accidents(tables: Tables) -> DataFrame:
@@ -27,10 +20,6 @@ def corrected_accidents(tables: Tables) -> DataFrame:
     return stage(with_changes(tables["caract"].select(*columns), latest_changes(tables["rectifications"], columns[1:])))
 
 
-def _stats_of(caract: DataFrame, children: DataFrame, months: Sequence[str] = MONTHS) -> DataFrame:
-    return published_figures(commune_totals(with_children(counted_accidents(caract, months), children)))
-
-
 def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """The keys to ``insert``, ``update`` or ``delete`` to turn old statistics into new ones, with the new figures."""
     figures = f"struct({', '.join(FIGURES)})"
@@ -64,11 +53,11 @@ def replace_one_month(
     """
     tables = TableFolder(spark, data_dir)
     labels = month_labels(months)
-    archive = output_folder(spark, "monthly-stats", output_dir)
-    children = stage(count_children(tables))
+    archive = output_folder(spark, output_dir)
+    children = staged_child_counts(tables)
     if not filesystem.find(spark, archive):
-        write_monthly_csv(_stats_of(tables["caract"], children), archive)
-    write_monthly_csv(_stats_of(corrected_accidents(tables), children, labels), archive, labels)
+        write_monthly_csv(commune_stats(tables["caract"], children), archive)
+    write_monthly_csv(commune_stats(corrected_accidents(tables), children, labels), archive, labels)
     return scan_archive(spark, archive)
 
 
@@ -78,8 +67,8 @@ def merge_stats_changes(spark: SparkSession, data_dir: str, output_dir: str | No
     A table that does not exist yet is first filled from the uncorrected accidents.
     """
     tables = TableFolder(spark, data_dir)
-    stored = SnapshotTable(spark, output_folder(spark, "stored-stats", output_dir), STATS_SCHEMA)
-    children = stage(count_children(tables))
+    stored = SnapshotTable(spark, output_path(spark, "stored_stats", output_dir), STATS_SCHEMA)
+    children = staged_child_counts(tables)
     if not stored.numbers():
-        stored.write(_stats_of(tables["caract"], children), 0)
-    return merge_stats(stored, _stats_of(corrected_accidents(tables), children))
+        stored.write(commune_stats(tables["caract"], children), 0)
+    return merge_stats(stored, commune_stats(corrected_accidents(tables), children))

@@ -7,7 +7,7 @@ from roadtally.operators.reshape import summarize, sums, union_all
 from roadtally.operators.skew import spread_join
 from roadtally.plans.facts.accidents import accidents_with, typed_rows
 from roadtally.sources.tables import TableFolder, Tables, write_table
-from roadtally.sources.workspace import output_folder
+from roadtally.sources.workspace import output_path
 
 # HyperLogLog sketches with 2**14 registers take 16 KB at most and have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -87,7 +87,7 @@ def frequent_roads(lieux: DataFrame, one_in: int = FREQUENT_ONE_IN) -> DataFrame
 def approx_distinct_involved(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store mergeable sketches per department and year, and estimate distinct persons and vehicles from them."""
     sketches = involved_sketches(TableFolder(spark, data_dir))
-    return combine_sketches(write_table(sketches, output_folder(spark, "involved-sketches", output_dir)))
+    return combine_sketches(write_table(sketches, output_path(spark, "involved_sketches", output_dir)))
 
 
 def approx_reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from roadtally.plans.facts.children import CASUALTY_COUNTS, ROAD_COLUMNS, casual
 from roadtally.schemas import RAW_COLUMNS
 from roadtally.sources import filesystem
 from roadtally.sources.tables import TableFolder, Tables, write_table
-from roadtally.sources.workspace import concurrently, output_folder
+from roadtally.sources.workspace import concurrently, output_folder, output_path
 
 # Each typed column, with the last raw column that it depends on and its expression.
 TYPED_COLUMNS: dict[str, tuple[str, Callable[[], Column]]] = {
@@ -76,7 +76,7 @@ def accidents_with(tables: Tables, columns: Sequence[str] = (), required: Sequen
 def clean_accidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the typed table with one row per accident, and quarantine the raw rows that have no number."""
     tables = TableFolder(spark, data_dir)
-    folder = output_folder(spark, "clean-accidents", output_dir)
+    folder = output_folder(spark, output_dir)
     parts = {
         "accidents": accidents_with(tables, list(TYPED_COLUMNS)),
         "quarantine": tables["caract"].where("num_acc IS NULL"),
@@ -88,4 +88,4 @@ def clean_accidents(spark: SparkSession, data_dir: str, output_dir: str | None =
 def accident_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the accident fact table: vehicles, casualties by real severity and main road."""
     facts = accidents_with(TableFolder(spark, data_dir), FACT_COLUMNS)
-    return write_table(facts, output_folder(spark, "accident-facts", output_dir))
+    return write_table(facts, output_path(spark, "accident_facts", output_dir))

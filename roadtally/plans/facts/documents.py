@@ -9,7 +9,7 @@ from roadtally.plans.facts.accidents import accidents_with
 from roadtally.plans.facts.children import VEHICLE_KEY
 from roadtally.sources import filesystem
 from roadtally.sources.tables import TableFolder, Tables
-from roadtally.sources.workspace import output_folder
+from roadtally.sources.workspace import output_path
 
 
 def nested_accidents(tables: Tables) -> DataFrame:
@@ -48,6 +48,6 @@ def nested_accidents(tables: Tables) -> DataFrame:
 def accident_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each accident as one line of JSON holding its vehicles and their persons."""
     documents = nested_accidents(TableFolder(spark, data_dir))
-    folder = output_folder(spark, "accident-documents", output_dir)
+    folder = output_path(spark, "accident_documents", output_dir)
     documents.write.json(folder, mode="overwrite", ignoreNullFields=False)
     return spark.read.json(filesystem.literal(folder), schema=documents.schema)

@@ -19,7 +19,7 @@ from roadtally.plans.facts.children import (
     distinct_vehicles,
 )
 from roadtally.sources.tables import TableFolder, Tables, write_table
-from roadtally.sources.workspace import output_folder
+from roadtally.sources.workspace import output_path
 
 OLDEST_AGE = 110
 
@@ -65,4 +65,4 @@ def persons_with(
 
 def person_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the person fact table, in which no repeated raw row multiplies a person."""
-    return write_table(persons_with(TableFolder(spark, data_dir)), output_folder(spark, "person-facts", output_dir))
+    return write_table(persons_with(TableFolder(spark, data_dir)), output_path(spark, "person_facts", output_dir))

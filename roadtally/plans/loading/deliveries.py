@@ -15,7 +15,7 @@ from roadtally.functions.values import null_if_missing
 from roadtally.operators.reshape import evaluate_once
 from roadtally.schemas import RAW_COLUMNS
 from roadtally.sources.tables import TableFolder, write_table
-from roadtally.sources.workspace import output_folder
+from roadtally.sources.workspace import output_path
 
 
 def _known_columns() -> Column:
@@ -89,4 +89,4 @@ def parse_delivered_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every delivered file and line that cannot be loaded to a quarantine table, with the reason."""
     lines = checked_lines(checked_files(TableFolder(spark, data_dir)["livraisons"]))
-    return write_table(rejected_lines(lines), output_folder(spark, "quarantine", output_dir))
+    return write_table(rejected_lines(lines), output_path(spark, "quarantine", output_dir))

@@ -91,6 +91,6 @@ def load_deliveries_once(spark: SparkSession, data_dir: str, output_dir: str | N
     The load runs a second time to pick up files delivered meanwhile; without any it changes nothing.
     """
     tables = TableFolder(spark, data_dir)
-    store = DeliveryStore(spark, output_folder(spark, "deliveries", output_dir))
+    store = DeliveryStore(spark, output_folder(spark, output_dir))
     load_new_deliveries(tables["livraisons"], store)
     return store.with_line_counts(load_new_deliveries(tables["livraisons"], store).drop("fingerprint"))

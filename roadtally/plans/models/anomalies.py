@@ -19,7 +19,7 @@ from roadtally.operators.ordering import OrderedGroups
 from roadtally.operators.reshape import summarize, union_all
 from roadtally.plans.facts.persons import persons_with
 from roadtally.sources.tables import TableFolder, Tables, stage, write_table
-from roadtally.sources.workspace import materialize, output_folder
+from roadtally.sources.workspace import materialize, output_path
 
 # Tasks receive this module's functions as code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -131,6 +131,6 @@ def unusual_accident_scores(spark: SparkSession, data_dir: str, output_dir: str
     Each row names the person whose record is the least plausible and the two codes that fit together worst.
     """
     records = stage(coded_records(TableFolder(spark, data_dir)))
-    model = write_table(train_code_model(records), output_folder(spark, "code-model", output_dir))
+    model = write_table(train_code_model(records), output_path(spark, "code_model", output_dir))
     ordered = OrderedGroups.of(score_accidents(model, records), [], [F.desc("score"), "num_acc"])
     return ordered.with_position("rank").result().select("rank", "num_acc", "score", "id_usager", "reason")

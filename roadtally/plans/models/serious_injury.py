@@ -103,7 +103,7 @@ def serious_injury_model(
 
     Writes the ``model``, the ``scores`` that the saved model gives, and their ``quality`` per year.
     """
-    folder = output_folder(spark, "serious-injury", output_dir)
+    folder = output_folder(spark, output_dir)
     persons = persons_with(TableFolder(spark, data_dir), ["acc_date", "serious", *PREDICTORS])
     persons = stage(persons.selectExpr("*", "year(acc_date) AS year"))
 

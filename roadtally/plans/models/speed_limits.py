@@ -11,7 +11,7 @@ from roadtally.operators.reshape import summarize, sums
 from roadtally.operators.skew import spread_join
 from roadtally.plans.facts.accidents import accidents_with
 from roadtally.sources.tables import TableFolder, stage, write_table
-from roadtally.sources.workspace import output_folder
+from roadtally.sources.workspace import output_path
 
 FIRST_UNSEEN_YEAR = 2023
 
@@ -59,7 +59,7 @@ def impute_speed_limits(
     """Learn speed limits from the road and its setting in the earlier years, save the model and fill the gaps."""
     accidents = stage(accidents_with(TableFolder(spark, data_dir), ["acc_date", "vma", *SETTINGS[0]]))
     model = train_speed_model(accidents.where(f"year(acc_date) < {first_unseen_year}"))
-    saved = write_table(model, output_folder(spark, "speed-limit-model", output_dir))
+    saved = write_table(model, output_path(spark, "speed_limit_model", output_dir))
     return predict_speed_limits(saved, accidents).selectExpr(
         "num_acc", "vma", "predicted_vma", "coalesce(vma, predicted_vma) AS filled_vma"
     )

@@ -44,7 +44,7 @@ def write_extracts(tables: Tables, output_dir: str) -> dict[str, DataFrame]:
 
 def monthly_raw_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the raw tables by month, children following their accidents, and count what was written."""
-    extracts = write_extracts(TableFolder(spark, data_dir), output_folder(spark, "extracts", output_dir))
+    extracts = write_extracts(TableFolder(spark, data_dir), output_folder(spark, output_dir))
     keys = union_all(
         rows.select(F.col(EXTRACT_MONTH).alias("mois"), F.lit(table).alias("table_name"), "num_acc")
         for table, rows in extracts.items()

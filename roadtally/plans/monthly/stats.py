@@ -17,7 +17,7 @@ from roadtally.operators.reshape import evaluate_once, summarize, sums
 from roadtally.operators.skew import find_heavy_keys, spread_join
 from roadtally.schemas import COUNTS, MONTHS, STATS_KEY
 from roadtally.sources.monthly_folders import write_monthly_csv
-from roadtally.sources.tables import TableFolder, Tables
+from roadtally.sources.tables import TableFolder, Tables, stage
 from roadtally.sources.workspace import output_folder
 
 # The raw columns that the monthly figures depend on.
@@ -73,9 +73,15 @@ def count_persons(usagers: DataFrame) -> DataFrame:
     )
 
 
-def count_children(tables: Tables) -> DataFrame:
-    """Vehicle and person figures side by side, for jobs that store them and use them several times."""
-    return count_vehicles(tables["vehicules"]).join(count_persons(tables["usagers"]), "num_acc", "full")
+def child_counts(tables: Tables) -> list[DataFrame]:
+    """The vehicle and the person figures, each with one row per accident number."""
+    return [count_vehicles(tables["vehicules"]), count_persons(tables["usagers"])]
+
+
+def staged_child_counts(tables: Tables) -> list[DataFrame]:
+    """The same figures computed once into one table, for jobs that use them several times."""
+    vehicles, persons = child_counts(tables)
+    return [stage(vehicles.join(persons, "num_acc", "full"))]
 
 
 def fill_missing_counts(accidents: DataFrame) -> DataFrame:
@@ -83,25 +89,25 @@ def fill_missing_counts(accidents: DataFrame) -> DataFrame:
     return accidents.fillna(0, subset=list(CHILD_COUNTS))
 
 
-def with_children(accidents: DataFrame, *child_counts: DataFrame) -> DataFrame:
-    """Attach tables with one row per accident number, so that vehicles and persons never multiply each other."""
-    heavy = find_heavy_keys(accidents, ["num_acc"])
-    for counts in child_counts:
+def enriched(
+    caract: DataFrame,
+    children: Sequence[DataFrame],
+    months: Sequence[str] = MONTHS,
+    rules: Sequence[CityRule] = CITY_RULES,
+) -> DataFrame:
+    """The counted accident rows with their child counts, in which vehicles and persons never multiply a row."""
+    heavy = find_heavy_keys(cast_join_key(caract), ["num_acc"])
+    accidents = counted_accidents(caract, months, rules)
+    for counts in children:
         accidents = spread_join(accidents, counts, ["num_acc"], "left", heavy)
     return fill_missing_counts(accidents)
 
 
-def enriched(tables: Tables, months: Sequence[str] = MONTHS, rules: Sequence[CityRule] = CITY_RULES) -> DataFrame:
-    """The counted accident rows with the figures of their vehicles and persons."""
-    accidents = counted_accidents(tables["caract"], months, rules)
-    return with_children(accidents, count_vehicles(tables["vehicules"]), count_persons(tables["usagers"]))
-
-
-def commune_totals(accidents: DataFrame, by: Sequence[str] = STATS_KEY) -> DataFrame:
+def commune_totals(accidents: DataFrame) -> DataFrame:
     """Sums over enriched accidents. Those of several batches add up, because the mean is not yet taken."""
     return summarize(
         accidents.withColumn("severity", finite_number("grav_max")),
-        by,
+        STATS_KEY,
         nbr_accidents="count(num_acc)",
         nbr_vehicules="sum(veh_count)",
         **sums("nb_hommes", "nb_femmes"),
@@ -110,17 +116,25 @@ def commune_totals(accidents: DataFrame, by: Sequence[str] = STATS_KEY) -> DataF
     )
 
 
-def published_figures(totals: DataFrame, by: Sequence[str] = STATS_KEY) -> DataFrame:
+def published_figures(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The five published figures from ``commune_totals``."""
     mean = round_metric(F.try_divide("severity_sum", "severity_count"))
-    return totals.select(*by, *COUNTS, mean.alias("grav_moyenne"))
+    return totals.select(*STATS_KEY, *COUNTS, mean.alias("grav_moyenne"), *keep)
 
 
-def monthly_stats(
-    tables: Tables, months: Sequence[str] = MONTHS, rules: Sequence[CityRule] = CITY_RULES
+def commune_stats(
+    caract: DataFrame,
+    children: Sequence[DataFrame],
+    months: Sequence[str] = MONTHS,
+    rules: Sequence[CityRule] = CITY_RULES,
 ) -> DataFrame:
-    """The statistics of all ``months`` at once."""
-    return published_figures(commune_totals(enriched(tables, months, rules)))
+    """The statistics of all ``months`` in one pass."""
+    return published_figures(commune_totals(enriched(caract, children, months, rules)))
+
+
+def monthly_stats(tables: Tables) -> DataFrame:
+    """The statistics of the whole year, from the raw tables."""
+    return commune_stats(tables["caract"], child_counts(tables))
 
 
 def monthly_counts(caract: DataFrame) -> DataFrame:
@@ -131,12 +145,13 @@ def monthly_counts(caract: DataFrame) -> DataFrame:
 def monthly_commune_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the five figures per month and commune as monthly CSV folders, and return them."""
     stats = monthly_stats(TableFolder(spark, data_dir))
-    return write_monthly_csv(stats, output_folder(spark, "monthly-stats", output_dir))
+    return write_monthly_csv(stats, output_folder(spark, output_dir))
 
 
 def enrich_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the accident rows behind the monthly figures, for drilling down from a commune."""
-    return enriched(TableFolder(spark, data_dir))
+    tables = TableFolder(spark, data_dir)
+    return enriched(tables["caract"], child_counts(tables))
 
 
 def merge_city_codes(spark: SparkSession, data_dir: str, rules: Sequence[CityRule] = CITY_RULES) -> DataFrame:

@@ -14,7 +14,7 @@ from roadtally.schemas import FIGURES
 from roadtally.sources.geojson import feature_json, geometry_json, write_features
 from roadtally.sources.monthly_folders import with_all_figures
 from roadtally.sources.tables import TableFolder, Tables, write_table
-from roadtally.sources.workspace import output_folder
+from roadtally.sources.workspace import output_path
 
 CLASS_COLUMNS = ("class_index", "class_low", "class_high")
 
@@ -87,7 +87,7 @@ def choropleth_layer(
 ) -> DataFrame:
     """Give each commune shape its colour class for every month, and write the layer with its geometry."""
     layer = shape_layer(active_counts(TableFolder(spark, data_dir)), min_accidents)
-    return write_table(layer, output_folder(spark, "choropleth", output_dir), ["mois"]).drop("geometry")
+    return write_table(layer, output_path(spark, "choropleth", output_dir), ["mois"]).drop("geometry")
 
 
 def month_class_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def export_map_features(spark: SparkSession, data_dir: str, output_dir: str | No
     """Write each month's active communes as GeoJSON lines, and list them as a map client would read them."""
     tables = TableFolder(spark, data_dir)
     features = to_geojson_features(tables["communes"], monthly_stats(tables))
-    written = write_features(features, output_folder(spark, "map-features", output_dir), ["mois"])
+    written = write_features(features, output_path(spark, "map_features", output_dir), ["mois"])
     members = (
         "id bigint, properties struct<com_insee: string, nom_commune: string, nbr_accidents: bigint>, "
         f"geometry struct<coordinates: {SHAPE_TYPE}>"

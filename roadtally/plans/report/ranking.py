@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from roadtally.operators.ordering import OrderedGroups
 from roadtally.plans.report.summary import active_rows, filter_min_accidents, max_accidents
-from roadtally.schemas import FIGURES
+from roadtally.schemas import FIGURES, MONTHS
 from roadtally.sources import filesystem
 from roadtally.sources.monthly_folders import write_each_month
 from roadtally.sources.tables import TableFolder
-from roadtally.sources.workspace import materialize_measuring, output_folder
+from roadtally.sources.workspace import materialize, output_folder
 
 TOP_SIZE = 20
 EXPORT_COLUMNS = ("com_insee", "nom_commune", *FIGURES)
@@ -71,8 +71,7 @@ def commune_ranking_export(
 
     A month in which no commune reaches the minimum is exported from its largest count instead.
     """
-    rows = active_rows(TableFolder(spark, data_dir)).drop("geometry")
-    active, months = materialize_measuring(rows, F.collect_set("mois"))
+    active = materialize(active_rows(TableFolder(spark, data_dir)).drop("geometry"))
     bounded = active.join(F.broadcast(max_accidents(active)), "mois")
     selection = filter_min_accidents(bounded, F.least(F.lit(min_accidents), "largest"))
-    return export_selection_csv(selection, sorted(months), output_folder(spark, "ranking", output_dir))
+    return export_selection_csv(selection, MONTHS, output_folder(spark, output_dir))

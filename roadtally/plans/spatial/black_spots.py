@@ -11,7 +11,7 @@ from roadtally.operators.skew import spread_join
 from roadtally.plans.facts.accidents import accidents_with
 from roadtally.plans.spatial.double_reports import accident_events
 from roadtally.sources.tables import TableFolder, Tables, stage, write_table
-from roadtally.sources.workspace import output_folder
+from roadtally.sources.workspace import output_path
 
 MIN_ZOOM, MAX_ZOOM = 6, 16
 
@@ -84,7 +84,7 @@ def site_clusters(accidents: DataFrame) -> DataFrame:
 def heatmap_pyramid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write accident counts per web-map tile at every zoom level, for a heat map without commune borders."""
     tiles = tile_counts(positioned_accidents(TableFolder(spark, data_dir)))
-    return write_table(tiles, output_folder(spark, "heatmap", output_dir), ["zoom"])
+    return write_table(tiles, output_path(spark, "heatmap", output_dir), ["zoom"])
 
 
 def fatal_site_history(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.schemas import TABLE_SCHEMAS
 from roadtally.sources import filesystem
-from roadtally.sources.workspace import output_folder
+from roadtally.sources.workspace import output_path
 
 Tables = Mapping[str, DataFrame]
 
@@ -18,9 +18,12 @@ class TableFolder(Tables):
         self.spark = spark
         self.data_dir = data_dir
 
+    def path(self, name: str) -> str:
+        """Where a table is kept."""
+        return filesystem.join(self.data_dir, f"{name}.parquet")
+
     def __getitem__(self, name: str) -> DataFrame:
-        path = filesystem.literal(filesystem.join(self.data_dir, f"{name}.parquet"))
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(filesystem.literal(self.path(name)))
 
     def __iter__(self) -> Iterator[str]:
         return iter(TABLE_SCHEMAS)
@@ -47,4 +50,4 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table tells the planner its true size, so Spark broadcasts it only if it is small.
     """
-    return write_table(rows, output_folder(rows.sparkSession, "staged"))
+    return write_table(rows, output_path(rows.sparkSession, "staged"))

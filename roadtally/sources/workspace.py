@@ -38,11 +38,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def output_folder(spark: SparkSession, name: str, chosen: str | None = None) -> str:
-    """``chosen`` if the caller gave one, else an unused path in the shared folder."""
-    if chosen is not None:
-        return str(chosen)
-    return filesystem.join(shared_folder(spark), "roadtally", f"{name}-{uuid.uuid4().hex}")
+def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """The folder ``chosen`` by the caller, or else an unused one in the shared folder."""
+    return filesystem.join(shared_folder(spark), "roadtally", uuid.uuid4().hex) if chosen is None else str(chosen)
+
+
+def output_path(spark: SparkSession, name: str, chosen: str | None = None) -> str:
+    """Where an output goes inside ``output_folder``. Replacing it leaves the rest of that folder alone."""
+    return filesystem.join(output_folder(spark, chosen), name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -12,16 +12,16 @@ from roadtally.operators.reshape import summarize, sums, union_all
 from roadtally.operators.skew import spread_join
 from roadtally.plans.corrections.feed import CHANGE_ORDER, latest_changes, with_changes
 from roadtally.plans.monthly.stats import (
+    INPUT_COLUMNS,
     commune_totals,
-    count_children,
     counted_accidents,
+    enriched,
     published_figures,
-    with_children,
+    staged_child_counts,
 )
 from roadtally.schemas import COUNTS, RAW_COLUMNS, STATS_KEY, STATS_SCHEMA, TABLE_SCHEMAS
 from roadtally.sources import filesystem
 from roadtally.sources.stored import BatchTable, SnapshotTable
-from roadtally.sources.tables import stage
 from roadtally.streaming.runner import CATCH_UP, Pace, StreamRun
 
 # The stored statistics also keep what the mean is made of, so it is never taken from earlier, rounded means.
@@ -97,15 +97,15 @@ def stream_monthly_commune_stats(
     Vehicles and persons are complete stored tables, and are summed up once per run rather than once per batch.
     """
     run = StreamRun(spark, data_dir, output_dir, pace)
-    children = stage(count_children(run.tables))
+    children = staged_child_counts(run.tables)
     stats = SnapshotTable(spark, run.path("stats"), RUNNING_STATS_SCHEMA)
 
     def add(accidents: DataFrame, number: int) -> None:
-        both = union_all([stats.read(before=number), commune_totals(with_children(accidents, children))])
+        both = union_all([stats.read(before=number), commune_totals(enriched(accidents, children))])
         totals = summarize(both, STATS_KEY, **sums(*COUNTS, *MEAN_PARTS))
-        stats.write(published_figures(totals, [*STATS_KEY, *MEAN_PARTS]), number)
+        stats.write(published_figures(totals, keep=MEAN_PARTS), number)
 
-    run.for_each_batch(counted_accidents(run.read("caract")), add)
+    run.for_each_batch(run.read("caract").select(*INPUT_COLUMNS["caract"]), add)
     return stats.read().drop(*MEAN_PARTS)
 
 

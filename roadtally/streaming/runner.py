@@ -55,7 +55,7 @@ class StreamRun:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, pace: Pace):
         self.spark = spark
         self.tables = TableFolder(spark, data_dir)
-        self.folder = output_folder(spark, "stream", output_dir)
+        self.folder = output_folder(spark, output_dir)
         self.pace = pace
 
     def path(self, name: str) -> str:

@@ -35,7 +35,7 @@ def test_distinct_counts_are_close_and_their_sketches_can_be_merged(spark, folde
     """
     expected = sorted(tuple(row.values()) for row in run_sql(exact, folder).to_pylist())
     found = tuples(approx_distinct_involved(spark, folder, tmp_path))
-    stored = spark.read.parquet(str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/involved_sketches")
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     for estimates in (found, tuples(combine_sketches(stored.union(stored)))):
         assert [row[3:] for row in estimates] == [pytest.approx(row[3:], rel=0.03, abs=1) for row in expected]

@@ -52,8 +52,10 @@ def test_exported_features_hold_the_figures_and_the_source_shapes(large, awkward
 
 
 def test_the_written_shape_layer_keeps_geometry_and_breaks_under_a_minimum(spark, awkward_dir, tmp_path):
+    (tmp_path / "notes.txt").touch()
     choropleth_layer(spark, awkward_dir, tmp_path, min_accidents=3)
-    written = spark.read.parquet(f"{tmp_path}/mois=03")
+    assert (tmp_path / "notes.txt").exists()
+    written = spark.read.parquet(f"{tmp_path}/choropleth/mois=03")
     expected = f"""
         SELECT layer.* EXCLUDE (mois), geometry FROM ({statement("choropleth_layer")}) layer JOIN communes USING (fid)
         WHERE mois = '03' AND nbr_accidents >= 3

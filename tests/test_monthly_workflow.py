@@ -162,10 +162,11 @@ def test_any_job_runs_by_name_on_loaded_tables_and_imported_boundaries(spark, ra
     tables = tmp_path / "tables"
     (raw / "lieux.csv").write_text("Num_Acc\n")
     assert run("load", raw, "--database", f"raw{uuid.uuid4().hex}", "--location", tables) == 0
-    assert run("boundaries", boundaries, tables / "communes.parquet") == 0
+    assert run("boundaries", boundaries, tables) == 0
     assert run("run", "top_communes", tables, "--set", "size=2", "--save", tmp_path / "top") == 0
     assert tuples(spark.read.parquet(f"{tmp_path}/top").select("position", "com_insee")) == [(1, "75056"), (2, "01014")]
     assert run("run", "top_communes", tables, "--output-dir", tmp_path) == 2
+    assert run("run", "top_communes", tables, "--save", tables) == 2
     assert run("jobs") == 0
     printed = capsys.readouterr()
     assert "top_communes: List the twenty" in printed.out

@@ -27,7 +27,7 @@ def test_applying_the_feed_twice_changes_nothing(spark, awkward_dir, tmp_path):
 def test_a_merge_stores_the_new_rows_and_a_second_one_changes_nothing(spark, awkward_dir, tmp_path):
     assert not merge_stats_changes(spark, awkward_dir, tmp_path).isEmpty()
     assert merge_stats_changes(spark, awkward_dir, tmp_path).isEmpty()
-    stored = SnapshotTable(spark, tmp_path, STATS_SCHEMA)
+    stored = SnapshotTable(spark, tmp_path / "stored_stats", STATS_SCHEMA)
     assert stored.numbers() == [0, 1]
     assert_same_rows(stored.read(), run_sql(statement("corrected_stats"), awkward_dir))
 

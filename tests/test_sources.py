@@ -30,7 +30,7 @@ def test_raw_files_of_several_years_are_matched_by_header(spark, tmp_path):
     put(folder / "caract-2022.csv", '\ufeff"Num_Acc";"com";"adr"\r\n"1";"N/A";"a;""b"""\r\n')
     put(folder / "caract-2023.csv", " ADR ; Com ;num_acc\n x ;;2\n")
     put(folder / "caracteres.csv", "other\n1\n")
-    (folder / "caract-2021.csv.gz").write_bytes(gzip.compress(b"num_acc;adr;com\n0;c:\;01014\n"))
+    (folder / "caract-2021.csv.gz").write_bytes(gzip.compress(b"num_acc;adr;com\n0;c:\\;01014\n"))
     columns = ["num_acc", "com", "adr"]
     raw = [("0", "01014", "c:\\"), ("1", "N/A", 'a;"b"'), ("2", None, " x ")]
     assert tuples(scan_raw_csv(spark, folder, "caract", columns)) == raw
