@@ -94,4 +94,4 @@ def containing_shapes(points: DataFrame, features: DataFrame) -> DataFrame:
     probes = points.withColumn("level", F.explode(F.lit(sorted(set(level_of.values()))))).selectExpr(
         "*", "floor(lon / pow(2, level)) AS cell_x", "floor(lat / pow(2, level)) AS cell_y"
     )
-    return spread_join(probes, index, CELL).where(_IN_POLYGON).select(*points.columns, *keep)
+    return spread_join(probes, index, CELL, may_broadcast=True).where(_IN_POLYGON).select(*points.columns, *keep)

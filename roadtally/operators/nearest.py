@@ -61,7 +61,7 @@ def nearest_site(points: DataFrame, key: str, sites: DataFrame) -> DataFrame:
         shortlist = _shortlist(inherited, FINEST_DEGREES * 2**shift)
 
     metres = great_circle_metres("lat", "lon", "site_lat", "site_lon")
-    measured = spread_join(located, shortlist, CELL).withColumn("metres", metres)
+    measured = spread_join(located, shortlist, CELL, may_broadcast=True).withColumn("metres", metres)
     # Comparing whole micrometres keeps floating-point noise from deciding between equally distant sites.
     best = summarize(measured, [key], best="min(struct(rint(metres * 1e6), site, metres))")
     return best.select(key, "best.site.*", "best.metres")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roadtally.functions.sphere import cartesian, chord_metres
 from roadtally.functions.values import epoch_minute
 from roadtally.operators.reshape import summarize, union_all
-from roadtally.operators.skew import find_heavy_keys, spread_join
+from roadtally.operators.skew import find_heavy_keys, never_broadcast, spread_join
 from roadtally.sources.tables import stage
 
 SPACE = ["x", "y", "z"]
@@ -97,13 +97,13 @@ def knots(events: DataFrame, metres: float, minutes: int) -> tuple[DataFrame, Da
     boxes = summarize(members, [*coarse.cell(), F.expr("node AS b")], **_BOX)
     candidates = (
         coarse.around(sites, metres, -minutes, minutes)
-        .join(boxes, CELL)
+        .join(never_broadcast(boxes), CELL)
         .where(f"node < b AND minute BETWEEN min_minute - {minutes} AND max_minute + {minutes}")
         .where(_within(_TO_NEAREST, metres))
     )
     witness = f"b = other_node AND abs(minute - other_minute) <= {minutes} AND {_within(_TO_OTHER, metres)}"
-    links = candidates.join(_as_others(sites), F.expr(witness), "left_semi").selectExpr("node AS a", "b").distinct()
-    return members, links
+    linked = candidates.join(never_broadcast(_as_others(sites)), F.expr(witness), "left_semi")
+    return members, linked.selectExpr("node AS a", "b").distinct()
 
 
 def totals_before(
@@ -136,6 +136,6 @@ def totals_before(
         grid = finer
 
     sites = summarize(events, [*grid.cell(), *(F.expr(f"{axis} AS other_{axis}") for axis in SITE)], **totals)
-    met = _meet(pending, sites) if is_crowded else pending.join(sites, CELL)
+    met = _meet(pending, sites) if is_crowded else pending.join(never_broadcast(sites), CELL)
     reached = met.where(f"minute - other_minute BETWEEN 1 AND {minutes} AND {_within(_TO_OTHER, metres)}")
     return summarize(union_all([*settled, reached.select(*SITE, *measures)]), SITE, **totals)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The number of rows from which one key is too much for one task.
 HEAVY_ROWS_SETTING = "spark.roadtally.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
 
@@ -26,9 +27,12 @@ class HeavyKeys:
     salts: int
 
 
-def heavy_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which one key is too much for one task."""
-    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of these rows a sort-merge join, because both its sides grow with the accidents.
+
+    Spark estimates a side's size from the compressed files behind it, which can be fifty times too low.
+    """
+    return rows.hint("merge")
 
 
 def find_heavy_keys(rows: DataFrame, on: Sequence[str], work_per_row: int = 1) -> HeavyKeys:
@@ -37,7 +41,7 @@ def find_heavy_keys(rows: DataFrame, on: Sequence[str], work_per_row: int = 1) -
     ``work_per_row`` lowers the limit for joins in which every row meets about that many partners.
     """
     spark = rows.sparkSession
-    limit = max(heavy_key_rows(spark) / work_per_row, 2)
+    limit = max(int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS))) / work_per_row, 2)
     fraction = min(1.0, SAMPLED_ROWS_PER_HEAVY_KEY / limit)
     heaviest = (
         rows.select(*on)
@@ -52,18 +56,12 @@ def find_heavy_keys(rows: DataFrame, on: Sequence[str], work_per_row: int = 1) -
     return HeavyKeys([row.key for row in heaviest], salts)
 
 
-def salt_sides(
-    left: DataFrame, right: DataFrame, on: Sequence[str], heavy: HeavyKeys | None = None
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and the keys of a join in which the left rows of a heavy key go to many tasks.
+def _salted(left: DataFrame, right: DataFrame, on: Sequence[str], heavy: HeavyKeys) -> tuple[DataFrame, DataFrame]:
+    """Each left row of a heavy key draws a ``salt``, and the right rows of that key are copied to every salt.
 
-    Each such row draws a salt, and the right rows of its key are copied to every salt. The draw depends on the
-    row and on the partition that holds it, so identical copies spread too and a retried task draws the same.
-    Without heavy keys nothing changes, and the sides keep any partitioning that they have.
+    The draw depends on the row and on the partition that holds it, so identical copies spread too and a retried
+    task draws the same.
     """
-    heavy = heavy or find_heavy_keys(left, on)
-    if not heavy.hashes:
-        return left, right, list(on)
     if left.select(*on).dtypes != right.select(*on).dtypes:
         raise TypeError(f"The keys {list(on)} must have the same types on both sides.")
     keys = ", ".join(f"`{name}`" for name in on)
@@ -72,19 +70,29 @@ def salt_sides(
     return (
         left.selectExpr("*", f"if({is_heavy}, int(pmod({draw}, {heavy.salts})), 0) AS salt"),
         right.selectExpr("*", f"explode(if({is_heavy}, sequence(0, {heavy.salts - 1}), array(0))) AS salt"),
-        [*on, "salt"],
     )
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", heavy: HeavyKeys | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    heavy: HeavyKeys | None = None,
+    may_broadcast: bool = False,
 ) -> DataFrame:
     """``left.join(right, on, how)`` for a left side whose keys, null included, may be very uneven.
 
-    Finding the heavy keys reads ``left`` once more. If it is costly to compute, pass the ``heavy`` keys of the
-    table that it comes from.
+    The rows of heavy keys go to many tasks. Without any, the sides keep whatever partitioning they have. Finding
+    them reads ``left`` once more, so if it is costly to compute, pass the ``heavy`` keys of the table that it
+    comes from. With ``may_broadcast``, for a ``right`` that does not grow with the accidents, Spark broadcasts
+    it if it is under the session's size limit.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of the right side.")
-    left, right, keys = salt_sides(left, right, on, heavy)
-    return left.join(right, keys, how).drop("salt")
+    heavy = heavy or find_heavy_keys(left, on)
+    if heavy.hashes:
+        (left, right), on = _salted(left, right, on, heavy), [*on, "salt"]
+    if not (may_broadcast or right.isStreaming):
+        right = never_broadcast(right)
+    return left.join(right, list(on), how).drop("salt")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadtally.functions.codes import commune_code, department_code
 from roadtally.functions.values import calendar_date, clock_instant, number, position
 from roadtally.operators.reshape import evaluate_once, greatest_rows
+from roadtally.operators.skew import never_broadcast
 from roadtally.plans.facts.children import CASUALTY_COUNTS, ROAD_COLUMNS, casualties, main_road, vehicle_totals
 from roadtally.schemas import RAW_COLUMNS
 from roadtally.sources import filesystem
@@ -59,16 +60,16 @@ def accidents_with(tables: Tables, columns: Sequence[str] = (), required: Sequen
         needed=[TYPED_COLUMNS[name][0] for name in typed],
     )
     if "n_vehicles" in facts:
-        vehicles = vehicle_totals(tables["vehicules"])
+        vehicles = never_broadcast(vehicle_totals(tables["vehicules"]))
         accidents = accidents.join(vehicles, "num_acc", "left").fillna(0, subset=["n_vehicles"])
     if {*CASUALTY_COUNTS, "serious"}.intersection(facts):
         accidents = (
-            accidents.join(casualties(tables["usagers"]), "num_acc", "left")
+            accidents.join(never_broadcast(casualties(tables["usagers"])), "num_acc", "left")
             .fillna(0, subset=list(CASUALTY_COUNTS))
             .selectExpr("*", "n_killed + n_hospitalised > 0 AS serious")
         )
     if set(ROAD_COLUMNS).intersection(facts):
-        accidents = accidents.join(main_road(tables["lieux"]), "num_acc", "left")
+        accidents = accidents.join(never_broadcast(main_road(tables["lieux"])), "num_acc", "left")
     accidents = typed_rows(accidents, typed, keep=["num_acc", *facts]).selectExpr("num_acc", *wanted)
     return accidents.dropna(subset=list(required)) if required else accidents
 

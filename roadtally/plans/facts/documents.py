@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.functions.values import number
 from roadtally.operators.reshape import summarize, union_all
-from roadtally.operators.skew import spread_join
+from roadtally.operators.skew import never_broadcast, spread_join
 from roadtally.plans.facts.accidents import accidents_with
 from roadtally.plans.facts.children import VEHICLE_KEY
 from roadtally.sources import filesystem
@@ -35,7 +35,7 @@ def nested_accidents(tables: Tables) -> DataFrame:
     )
     return (
         accidents_with(tables, ["com_insee"])
-        .join(by_accident, "num_acc", "left")
+        .join(never_broadcast(by_accident), "num_acc", "left")
         .selectExpr(
             "num_acc",
             "com_insee",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.functions.values import number
 from roadtally.operators.reshape import union_all
-from roadtally.operators.skew import find_heavy_keys, spread_join
+from roadtally.operators.skew import find_heavy_keys, never_broadcast, spread_join
 from roadtally.plans.facts.accidents import accidents_with
 from roadtally.plans.facts.children import (
     HOSPITALISED,
@@ -57,7 +57,7 @@ def persons_with(
     persons = spread_join(persons.drop("id_vehicule"), accidents, ["num_acc"], heavy=heavy_accidents)
     if keep_empty_accidents:
         peopled = usagers.where("id_usager IS NOT NULL").select("num_acc").distinct()
-        persons = union_all([persons, accidents.join(peopled, "num_acc", "left_anti")])
+        persons = union_all([persons, accidents.join(never_broadcast(peopled), "num_acc", "left_anti")])
     return persons.selectExpr(
         *PERSON_KEY, *(f"{_OWN_COLUMNS[name][1]} AS {name}" if name in _OWN_COLUMNS else name for name in columns)
     )

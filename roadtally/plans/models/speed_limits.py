@@ -50,7 +50,7 @@ def predict_speed_limits(model: DataFrame, accidents: DataFrame) -> DataFrame:
         ["combination"],
         predicted_vma="min_by(median_vma, breadth)",
     )
-    return spread_join(keyed, predictions, ["combination"], "left").drop("combination")
+    return spread_join(keyed, predictions, ["combination"], "left", may_broadcast=True).drop("combination")
 
 
 def impute_speed_limits(

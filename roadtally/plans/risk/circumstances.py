@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadtally.functions.values import number
 from roadtally.operators.itemsets import frequent_itemsets
 from roadtally.operators.reshape import summarize, sums
+from roadtally.operators.skew import never_broadcast
 from roadtally.plans.facts.accidents import accidents_with
 from roadtally.plans.facts.children import HOSPITALISED, KILLED, OCCUPANTS, VEHICLE_KEY, distinct_vehicles
 from roadtally.sources.tables import TableFolder, Tables
@@ -34,7 +35,7 @@ def cube_of_conditions(accidents: DataFrame) -> DataFrame:
 def circumstance_baskets(tables: Tables) -> DataFrame:
     """Each distinct set of ``name=number`` items with the accidents, and the serious ones, that have it."""
     categories = summarize(tables["vehicules"], ["num_acc"], catv=F.sort_array(F.collect_set(number("catv"))))
-    accidents = accidents_with(tables, [*CIRCUMSTANCES, "serious"]).join(categories, "num_acc", "left")
+    accidents = accidents_with(tables, [*CIRCUMSTANCES, "serious"]).join(never_broadcast(categories), "num_acc", "left")
     alike = summarize(accidents, [*CIRCUMSTANCES, "catv"], n_accidents="count(*)", n_serious="count_if(serious)")
     own = ", ".join(f"'{name}=' || {name}" for name in CIRCUMSTANCES)
     vehicles = "transform(coalesce(catv, array()), category -> 'catv=' || category)"
@@ -59,7 +60,7 @@ def vehicle_mixes(tables: Tables) -> DataFrame:
     hurt = tables["usagers"].where(number("grav").isin(KILLED, HOSPITALISED) & number("catu").isin(*OCCUPANTS))
     casualties = summarize(hurt, VEHICLE_KEY, hurt="count(DISTINCT id_usager)")
     categories = summarize(
-        distinct_vehicles(tables["vehicules"]).join(casualties, VEHICLE_KEY, "left"),
+        distinct_vehicles(tables["vehicules"]).join(never_broadcast(casualties), VEHICLE_KEY, "left"),
         ["num_acc", F.expr(f"coalesce(catv, {UNKNOWN_CATEGORY}) AS catv")],
         vehicles="count(*)",
         hurt="coalesce(sum(hurt), 0)",
@@ -67,7 +68,7 @@ def vehicle_mixes(tables: Tables) -> DataFrame:
     mixes = summarize(
         categories, ["num_acc"], n="sum(vehicles)", mix="sort_array(collect_list(struct(catv, vehicles, hurt)))"
     )
-    known = mixes.where("n > 1").join(accidents_with(tables), "num_acc", "left_semi")
+    known = mixes.where("n > 1").join(never_broadcast(accidents_with(tables)), "num_acc", "left_semi")
     return summarize(known, ["mix"], accidents="count(*)")
 
 

@@ -7,7 +7,7 @@ from roadtally.functions.sphere import MAP_LATITUDE_LIMIT, map_x, map_y
 from roadtally.operators.components import with_component
 from roadtally.operators.proximity import SITE, totals_before
 from roadtally.operators.reshape import summarize, sums
-from roadtally.operators.skew import spread_join
+from roadtally.operators.skew import never_broadcast, spread_join
 from roadtally.plans.facts.accidents import accidents_with
 from roadtally.plans.spatial.double_reports import accident_events
 from roadtally.sources.tables import TableFolder, Tables, stage, write_table
@@ -67,7 +67,7 @@ def site_clusters(accidents: DataFrame) -> DataFrame:
     dense = stage(cells.where(f"n >= {DENSE_CELL_ACCIDENTS}"))
     neighbours = ", ".join(f"node + {step}" for step in _STEPS_TO_LATER_NEIGHBOURS)
     links = dense.selectExpr("node AS a", f"explode(array({neighbours})) AS b").join(
-        dense.selectExpr("node AS b"), "b", "left_semi"
+        never_broadcast(dense.selectExpr("node AS b")), "b", "left_semi"
     )
     return summarize(
         with_component(dense, links),

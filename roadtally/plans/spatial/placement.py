@@ -7,9 +7,10 @@ from roadtally.functions.codes import commune_code
 from roadtally.operators.containment import containing_shapes
 from roadtally.operators.nearest import nearest_site
 from roadtally.operators.reshape import summarize
+from roadtally.operators.skew import find_heavy_keys, never_broadcast, spread_join
 from roadtally.plans.boundaries.shapes import mapped_features, project_communes
 from roadtally.plans.facts.accidents import accidents_with
-from roadtally.sources.tables import TableFolder, stage
+from roadtally.sources.tables import TableFolder, Tables, stage
 
 
 def located(accidents: DataFrame, communes: DataFrame) -> DataFrame:
@@ -23,16 +24,24 @@ def located(accidents: DataFrame, communes: DataFrame) -> DataFrame:
         .when(commune_code("located_code") == F.col("com_insee"), "agrees")
         .otherwise("differs")
     )
-    return accidents.join(first_hit, "num_acc", "left").select(
+    return accidents.join(never_broadcast(first_hit), "num_acc", "left").select(
         "num_acc", "com_insee", "fid", "located_code", verdict.alias("verdict")
     )
 
 
-def nearest_centres(accidents: DataFrame, communes: DataFrame) -> DataFrame:
-    """The accidents whose code has no feature, each with the feature whose centre is nearest."""
-    unmapped = stage(accidents.join(project_communes(communes), "com_insee", "left_anti"))
+def unmapped_accidents(tables: Tables) -> DataFrame:
+    """The accidents that have a position but whose commune code is missing or has no feature."""
+    accidents = accidents_with(tables, ["lon", "com_insee"], required=["lat"])
+    codes = project_communes(tables["communes"]).select("com_insee").distinct()
+    heavy = find_heavy_keys(tables["caract"].select(commune_code("com").alias("com_insee")), ["com_insee"])
+    return spread_join(accidents, codes, ["com_insee"], "left_anti", heavy, may_broadcast=True)
+
+
+def nearest_centres(unmapped: DataFrame, communes: DataFrame) -> DataFrame:
+    """Each accident with the feature whose centre is nearest; nulls only if no feature is usable."""
     centres = mapped_features(communes).selectExpr("fid", "com_insee AS nearest_code", "lat", "lon")
-    return unmapped.select("num_acc").join(nearest_site(unmapped, "num_acc", centres), "num_acc", "left")
+    nearest = nearest_site(unmapped, "num_acc", centres)
+    return unmapped.select("num_acc").join(never_broadcast(nearest), "num_acc", "left")
 
 
 def locate_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +53,4 @@ def locate_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_commune_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put accidents whose commune code has no boundary back on the map, at the nearest commune centre."""
     tables = TableFolder(spark, data_dir)
-    return nearest_centres(accidents_with(tables, ["lon", "com_insee"], required=["lat"]), tables["communes"])
+    return nearest_centres(stage(unmapped_accidents(tables)), tables["communes"])

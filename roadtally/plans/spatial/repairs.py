@@ -47,7 +47,7 @@ def confirmed_repairs(positions: DataFrame, communes: DataFrame) -> DataFrame:
     )
     listed = ", ".join(f"{rank}, '{name}', {lat}, {lon}" for rank, (name, (lat, lon)) in enumerate(READINGS.items()))
     readings = (
-        spread_join(positions, boxes, ["com_insee"])
+        spread_join(positions, boxes, ["com_insee"], may_broadcast=True)
         .selectExpr("*", f"stack({len(READINGS)}, {listed}) AS (rank, repair, lat, lon)")
         .where("lat BETWEEN min_lat AND max_lat AND lon BETWEEN min_lon AND max_lon")
         .select("num_acc", "com_insee", "rank", "repair", "lat", "lon")
