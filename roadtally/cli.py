@@ -14,7 +14,7 @@ from roadtally.plans.boundaries.shapes import import_boundaries
 from roadtally.plans.loading.raw_tables import load_raw_files
 from roadtally.plans.monthly.batch import run_monthly_batch
 from roadtally.plans.report.from_files import run_month_report
-from roadtally.schemas import MONTHS
+from roadtally.schemas import MONTHS, RAW_COLUMNS
 from roadtally.session import build_session
 from roadtally.sources import filesystem
 from roadtally.sources.monthly_folders import list_months
@@ -54,7 +54,7 @@ def _load(args: argparse.Namespace) -> None:
         target = DatabaseTarget(spark, args.jdbc_url, credentials, args.connections)
     else:
         target = CatalogTarget(spark, args.database, args.location)
-    load_raw_files(spark, args.input_dir, target)
+    load_raw_files(spark, args.input_dir, target, args.tables)
 
 
 def _boundaries(args: argparse.Namespace) -> None:
@@ -121,6 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
     target = load.add_mutually_exclusive_group(required=True)
     target.add_argument("--database", help="a database of Spark's catalog")
     target.add_argument("--jdbc-url", help=f"credentials are read from {' and '.join(CREDENTIAL_VARIABLES.values())}")
+    load.add_argument("--tables", nargs="+", default=list(RAW_COLUMNS), metavar="TABLE", help="default: all four")
     load.add_argument("--location", help="the folder for the catalog's tables")
     load.add_argument("--connections", type=int, default=16, help="the most JDBC connections to open at once")
 

@@ -7,13 +7,15 @@ they are taken apart with these stricter expressions.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # A field is quoted, with its inner quotes doubled, or it does not start with a quote.
 _FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^;]*+)'
 
 
 def split_lines(content: Column) -> Column:
     """All lines of a file, empty ones included, without a leading byte-order mark or the LF and CRLF endings."""
-    text = F.when(content.startswith("﻿"), F.substr(content, F.lit(2))).otherwise(content)
+    text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 

@@ -45,7 +45,8 @@ def _rings(adjacent: dict[Point, list[Point]]) -> Iterator[Ring]:
 def _encloses(outer: Ring, inner: Ring) -> bool:
     x, y = (inner[0][0] + inner[1][0]) / 2, (inner[0][1] + inner[1][1]) / 2
     sides = pairwise(outer)
-    return sum((y1 > y) != (y2 > y) and x < x1 + (y - y1) / (y2 - y1) * (x2 - x1) for (x1, y1), (x2, y2) in sides) % 2 == 1
+    crossings = (x1 + (y - y1) / (y2 - y1) * (x2 - x1) for (x1, y1), (x2, y2) in sides if (y1 > y) != (y2 > y))
+    return sum(x < crossing for crossing in crossings) % 2 == 1
 
 
 def _wound(ring: Ring, clockwise: bool) -> Ring:

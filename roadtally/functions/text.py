@@ -23,5 +23,5 @@ def compose_accents(text: Column | str) -> Column:
 
 def street_name(address: Column | str) -> Column:
     """An address without its house number, in lower case, with composed accents and single spaces."""
-    spaced = F.trim(F.regexp_replace(F.lower(compose_accents(address)), r"[  \t\r\n]+", " "))
+    spaced = F.trim(F.regexp_replace(F.lower(compose_accents(address)), r"[ \xa0\t\r\n]+", " "))
     return F.regexp_replace(spaced, "^[0-9]+,? ", "")

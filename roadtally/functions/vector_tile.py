@@ -41,6 +41,10 @@ def _field(number: int, value: int | str | bytes) -> bytes:
     return _varints(number << 3 | 2, len(payload)) + payload
 
 
+def _command(kind: int, repeats: int = 1) -> int:
+    return kind | repeats << 3
+
+
 def encode_shape(polygons: Sequence[Sequence[Sequence[Mapping[str, int]]]]) -> bytes:
     """Drawing commands for polygons, wound as clients expect. Empty if no outline has an area."""
     commands, pen_x, pen_y = [], 0, 0
@@ -57,7 +61,8 @@ def encode_shape(polygons: Sequence[Sequence[Sequence[Mapping[str, int]]]]) -> b
             for x, y in points if (area > 0) == (index == 0) else reversed(points):
                 steps += [(step << 1) ^ (step >> 63) for step in (x - pen_x, y - pen_y)]
                 pen_x, pen_y = x, y
-            commands += [MOVE_TO | 1 << 3, *steps[:2], LINE_TO | (len(points) - 1) << 3, *steps[2:], CLOSE_PATH | 1 << 3]
+            commands += [_command(MOVE_TO), *steps[:2]]
+            commands += [_command(LINE_TO, len(points) - 1), *steps[2:], _command(CLOSE_PATH)]
     return _varints(*commands)
 
 

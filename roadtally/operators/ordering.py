@@ -56,7 +56,8 @@ class OrderedGroups:
 
     def _with_adjacent(self, name: str, column: str, step: int, outermost: str) -> Self:
         boxed = f"struct(`{column}` AS value)"
-        carried = self._with_carry(f"{outermost}({boxed}, _place)", F.lead("_summary", step).over(self._across_slices()))
+        from_adjacent_slice = F.lead("_summary", step).over(self._across_slices())
+        carried = self._with_carry(f"{outermost}({boxed}, _place)", from_adjacent_slice)
         adjacent = F.coalesce(F.lead(F.expr(boxed), step).over(self._within_slice()), "_carry")
         return replace(self, rows=carried.withColumn(name, adjacent["value"]).drop("_carry"))
 

@@ -53,7 +53,8 @@ def delay_quantiles(changes: DataFrame) -> DataFrame:
         changes.where("op IN ('I', 'U')"), ["departement", "occurred_at"], keep=["change_id", "op", "received_at"]
     )
     delays = (
-        typed.selectExpr("change_id", "op", "departement", "unix_seconds(received_at) - unix_seconds(occurred_at) delay")
+        typed.withColumn("delay", F.unix_seconds("received_at") - F.unix_seconds("occurred_at"))
+        .select("change_id", "op", "departement", "delay")
         .dropna()
         .distinct()
         .selectExpr("op", "delay", "explode(array(departement, 'all')) AS area")
@@ -91,7 +92,7 @@ def approx_distinct_involved(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def approx_reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long reports and amendments take to arrive, to judge when a month's figures are stable."""
+    """Estimate how long reports and amendments take to arrive, to tell when a month's figures are stable."""
     return delay_quantiles(TableFolder(spark, data_dir)["rectifications"])
 
 

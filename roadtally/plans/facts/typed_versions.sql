@@ -12,7 +12,8 @@ WITH versions AS (
     SELECT DISTINCT * FROM rectifications
 ), parsed AS (
     SELECT num_acc, greatest, change_id, received_at, op, com, adr,
-           try_cast(regexp_extract(COLUMNS('^(jour|mois|an|lum|agg|int|atm|col)$'), '^ *([0-9]{1,9}) *$', 1) AS INTEGER),
+           try_cast(regexp_extract(COLUMNS('^(jour|mois|an|lum|agg|int|atm|col)$'), '^ *([0-9]{1,9}) *$', 1)
+                    AS INTEGER),
            try_cast(replace(regexp_extract(COLUMNS('^(lat|long)$'), '^ *(-?[0-9]+([.,][0-9]+)?) *$', 1), ',', '.')
                     AS DOUBLE),
            try_cast(regexp_extract(hrmn, '^ *([0-9]{1,2}):([0-9]{2}) *$', 1) AS INTEGER) AS hours,

@@ -6,7 +6,7 @@ and those finished before a stop or an error stay loaded.
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +25,21 @@ log = logging.getLogger(__name__)
 DATABASE_URL_SETTING = "spark.roadtally.jdbc.url"
 
 
-def _append_all(rows_of: Callable[[str], DataFrame], target: Target) -> None:
+def _append_all(rows_of: Callable[[str], DataFrame], target: Target, tables: Collection[str] = RAW_COLUMNS) -> None:
     for table in RAW_COLUMNS:
-        target.append_table(rows_of(table), table)
-        log.info("Table %s loaded", table)
+        if table in tables:
+            target.append_table(rows_of(table), table)
+            log.info("Table %s loaded", table)
 
 
-def load_raw_files(spark: SparkSession, input_dir: str, target: Target) -> None:
-    """Append the vehicle, person, place and accident files of a folder, creating the tables if needed."""
-    _append_all(lambda table: scan_staging_csv(spark, input_dir, table), target)
+def load_raw_files(spark: SparkSession, input_dir: str, target: Target, tables: Collection[str] = RAW_COLUMNS) -> None:
+    """Append the vehicle, person, place and accident files of a folder, creating the tables if needed.
+
+    Each finished table is logged. To go on after a stop, name the ``tables`` that were not.
+    """
+    if unknown := sorted(set(tables) - RAW_COLUMNS.keys()):
+        raise InputError(f"There is no raw table {', '.join(unknown)}.")
+    _append_all(lambda table: scan_staging_csv(spark, input_dir, table), target, tables)
 
 
 def stored_columns(target: Target) -> DataFrame:

@@ -71,10 +71,8 @@ def pair_counts(records: DataFrame) -> DataFrame:
         _count_pairs, "name_0 string, code_0 bigint, name_1 string, code_1 bigint, n bigint"
     )
     counts = summarize(partial, ["name_0", "code_0", "name_1", "code_1"], n="sum(n)")
-    both_ways = union_all(
-        counts.selectExpr(f"name_{i} AS given", f"code_{i} AS given_code", f"name_{j} AS name", f"code_{j} AS code", "n")
-        for i, j in [(0, 1), (1, 0)]
-    )
+    known, predicted = ("given", "given_code"), ("name", "code")
+    both_ways = union_all([counts.toDF(*known, *predicted, "n"), counts.toDF(*predicted, *known, "n")])
     margins = {"n_given": ["given_code"], "n_code": ["code"], "n_all": []}
     return both_ways.withColumns(
         {margin: F.sum("n").over(Window.partitionBy("given", "name", *keys)) for margin, keys in margins.items()}

@@ -31,9 +31,8 @@ MAX_NEWTON_STEPS = 200
 def factor_patterns(persons: DataFrame) -> DataFrame:
     """Persons, and those seriously hurt, per combination of the factors. The likelihood needs nothing else."""
     flags = ", ".join(f"if({condition}, 1, 0)" for condition in FACTORS.values())
-    return summarize(
-        persons.where("serious IS NOT NULL"), [F.expr(f"array({flags}) AS flags")], n="count(*)", hurt="count_if(serious)"
-    )
+    known = persons.where("serious IS NOT NULL")
+    return summarize(known, [F.expr(f"array({flags}) AS flags")], n="count(*)", hurt="count_if(serious)")
 
 
 def fit_ridge_logistic(design: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:

@@ -34,7 +34,9 @@ def train_speed_model(accidents: DataFrame) -> DataFrame:
     known = summarize(accidents.where("vma IS NOT NULL"), [*SETTINGS[0], "vma"], n="count(*)")
     histogram = summarize(_in_every_setting(known), ["breadth", "setting", "vma"], **sums("n"))
     setting = Window.partitionBy("breadth", "setting")
-    ranked = histogram.withColumns({"reached": F.sum("n").over(setting.orderBy("vma")), "total": F.sum("n").over(setting)})
+    ranked = histogram.withColumns(
+        {"reached": F.sum("n").over(setting.orderBy("vma")), "total": F.sum("n").over(setting)}
+    )
     medians = summarize(
         ranked.where("2 * reached >= total"), ["breadth", "setting"], median_vma="min(vma)", n_examples="max(total)"
     )

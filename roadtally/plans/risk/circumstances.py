@@ -39,7 +39,8 @@ def circumstance_baskets(tables: Tables) -> DataFrame:
     alike = summarize(accidents, [*CIRCUMSTANCES, "catv"], n_accidents="count(*)", n_serious="count_if(serious)")
     own = ", ".join(f"'{name}=' || {name}" for name in CIRCUMSTANCES)
     vehicles = "transform(coalesce(catv, array()), category -> 'catv=' || category)"
-    return alike.selectExpr(f"sort_array(array_compact(array({own})) || {vehicles}) AS basket", "n_accidents", "n_serious")
+    basket = f"sort_array(array_compact(array({own})) || {vehicles}) AS basket"
+    return alike.selectExpr(basket, "n_accidents", "n_serious")
 
 
 def circumstance_rules(baskets: DataFrame, percent: int = MIN_SUPPORT_PERCENT, max_items: int = MAX_ITEMS) -> DataFrame:

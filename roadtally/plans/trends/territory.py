@@ -42,7 +42,8 @@ def month_series(accidents: DataFrame) -> DataFrame:
     first, last = "min(array_min(map_keys(months)))", "max(array_max(map_keys(months)))"
     series = (
         with_overall(communes, first=first, span=f"int(months_between({last}, {first}))")
-        .selectExpr("com_insee", "months", "explode(transform(sequence(0, span), i -> add_months(first, i))) AS month_start")
+        .selectExpr("*", "explode(sequence(0, span)) AS elapsed")
+        .withColumn("month_start", F.add_months("first", "elapsed"))
         .selectExpr("com_insee", "month_start", "coalesce(months[month_start], 0) AS n_accidents")
     )
     count = F.col("n_accidents")

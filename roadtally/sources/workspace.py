@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from roadtally.errors import InputError
 from roadtally.sources import filesystem
@@ -55,10 +55,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like ``materialize``, and also return one aggregate of the rows, taken in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")))
-    return stored, observation.get["value"]
+    """Like ``materialize``, and also return one aggregate of the rows.
+
+    An ``Observation`` would save the second pass, but in Spark 4.1 it leaves the session unserializable, which
+    breaks MLlib models fitted in it afterwards.
+    """
+    stored = materialize(rows)
+    return stored, stored.agg(measure).first()[0]
 
 
 @contextmanager

@@ -38,10 +38,14 @@ CATCH_UP = Pace()
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session lacks, just while a query starts and copies them."""
-    lacking = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    """Supply the state settings that the session lacks, just while a query starts and copies them.
+
+    Spark never merges state partitions, so their number follows the cluster's cores rather than a fixed 200.
+    """
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    lacking = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in lacking:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
@@ -63,9 +67,11 @@ class StreamRun:
         return filesystem.join(self.folder, name)
 
     def read(self, table: str) -> DataFrame:
-        """An input table as a stream."""
-        limit = self.pace.files_per_batch
-        return self.tables.stream(table, **({"maxFilesPerTrigger": str(limit)} if limit else {}))
+        """An input table as a stream. By default Spark would skip a new file whose timestamp is a week old."""
+        options = {"maxFileAge": "36500d"}
+        if self.pace.files_per_batch:
+            options["maxFilesPerTrigger"] = str(self.pace.files_per_batch)
+        return self.tables.stream(table, **options)
 
     def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], object], mode: str = "append") -> None:
         """Pass every batch with its number to ``store``, which must give the same result if it is repeated."""

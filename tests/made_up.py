@@ -30,7 +30,7 @@ ODD_POSITIONS = [
 ADDRESSES = [
     *["Rue de l'Été", "12, RUE DE L'ÉTÉ", " 3 rue  de l'été\t", "12 14 rue Haute", "12,rue Haute"],
     *['Place "Verte"; nord', "C:\\route\\", "ligne\r\nsuivante", "12", "7 N/A", "NULL", "", " ", None, "#1", "😀" * 900],
-    *(f"Allée {letter}" for letter in "ABCDEFGH"),
+    *(f"Allée {letter}" for letter in ["A", "B", "C", "D", "\0", "\ufeff", "\x85", '""']),
 ]
 
 
@@ -178,8 +178,8 @@ def _changes(rng: random.Random, numbers: list[str]) -> Rows:
 
 
 def _deliveries(rng: random.Random) -> Rows:
-    lines = ["1;a;b", '"2";"x;""y""";"N/A"', "3", "", " ", ";;", ";;;", '4;"open', '5;"a"b;c;d;e', '6;a"b;"', '"";nan; NA']
-    lines += ['7;a"b; "c"', "8;é😀;x\ry", '"""";"";""""""', "1;a;b", "9;" + '"' + 'long""' * 3000 + '"']
+    lines = ["1;a;b", '"2";"x;""y""";"N/A"', "3", "", " ", ";;", ";;;", '4;"open', '5;"a"b;c;d;e', '6;a"b;"']
+    lines += ['"";nan; NA', '7;a"b; "c"', "8;é😀;x\ry", '"""";"";""""""', "1;a;b", '9;"' + 'long""' * 3000 + '"']
     body = "\n".join(lines)
     files = [
         ("caract", f"Num_Acc;adr;com\n{body}\n"),
@@ -225,7 +225,7 @@ def awkward_tables(seed: int = 0) -> dict[str, Rows]:
     listed = [("caract", "lum"), ("caract", "int"), ("usagers", "grav"), ("vehicules", "catv"), ("lieux", "num_acc")]
     listed += [("caract", "LUM"), ("caract", "grav"), ("autre", "lum")]
     return {
-        **{table: _with_repeats(rng, content) for table, content in tables.items()},
+        **{table: [*_with_repeats(rng, content), {}] for table, content in tables.items()},
         "communes": _communes(),
         "rectifications": _changes(rng, numbers),
         "livraisons": _deliveries(rng),

@@ -5,9 +5,6 @@ import json
 import math
 from collections import Counter, defaultdict
 
-import numpy as np
-import pytest
-
 from roadtally.functions.tiles import BUFFER_PIXELS, TILE_PIXELS
 from roadtally.plans.boundaries.departments import department_map_layer
 from roadtally.plans.boundaries.vector_tiles import choropleth_vector_tiles
@@ -65,9 +62,9 @@ def test_the_written_shape_layer_keeps_geometry_and_breaks_under_a_minimum(spark
 
 def test_a_department_around_another_is_written_with_a_hole(spark, tmp_path):
     communes = [
-        {"fid": n, "code": f"{2 if n == 4 else 1:02d}00{n}", "geometry": geometry("Polygon", [square(n % 3, n // 3, 1)])}
-        for n in range(9)
+        {"fid": n, "code": f"0100{n}", "geometry": geometry("Polygon", [square(n % 3, n // 3, 1)])} for n in range(9)
     ]
+    communes[4]["code"] = "02001"
     found = department_map_layer(spark, write_tables(tmp_path / "tables", communes=communes), tmp_path / "layer")
     features = sorted(written_features(tmp_path / "layer"), key=lambda feature: feature["id"])
     assert [tuple(feature["properties"].values()) for feature in features] == tuples(found)

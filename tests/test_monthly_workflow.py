@@ -127,7 +127,9 @@ def test_absent_figures_show_as_zero_or_undefined_and_are_not_exported(spark, bo
     assert csv_lines(tmp_path / "07/accidents_mois_07")[0] == ["com_insee", "nom_commune", "nbr_accidents"]
 
 
-@pytest.mark.parametrize(("month", "minimum", "message"), [("13", 1, "not in"), ("01", 0, "1 to 2"), ("01", 3, "1 to 2")])
+@pytest.mark.parametrize(
+    ("month", "minimum", "message"), [("13", 1, "not in"), ("01", 0, "1 to 2"), ("01", 3, "1 to 2")]
+)
 def test_the_report_refuses_a_missing_month_or_a_minimum_out_of_range(
     spark, archive, boundaries, tmp_path, month, minimum, message
 ):
@@ -153,7 +155,8 @@ def test_the_loader_appends_in_order_and_keeps_what_it_finished(spark, raw, tmp_
     assert run("load", raw, *options) == 2
     (raw / "lieux.csv").write_text(f"voie;Num_Acc\n {'é' * 40_000} ;a1\n", encoding="utf-8")
     assert run("load", raw, *options) == 0
-    assert [target.read_table(table).count() for table in ("vehicules", "usagers", "caract")] == [20, 28, 12]
+    assert run("load", raw, *options, "--tables", "caract") == 0
+    assert [target.read_table(table).count() for table in ("vehicules", "usagers", "caract")] == [20, 28, 24]
     assert tuples(target.read_table("lieux").select("num_acc", "voie", "vma")) == [("a1", f" {'é' * 40_000} ", None)]
     assert tuples(target.read_table("vehicules").select("num_acc", "id_vehicule"))[-1] == ("zz", None)
 

@@ -13,7 +13,7 @@ from tests.conftest import session_with
 
 @pytest.fixture
 def session(spark):
-    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    return session_with(spark, {"spark.sql.maxMetadataStringLength": "999"})
 
 
 @pytest.fixture
@@ -35,6 +35,7 @@ def test_all_months_come_from_one_narrow_scan_of_each_table(session, sample_dir,
     assert plan.count("Exchange") == 4
     assert "IsNotNull(com)" in plan
     assert "Python" not in plan
+    assert "Broadcast" not in plan
 
 
 def test_accidents_read_only_the_tables_and_columns_asked_for(session, sample_dir, plan_of):

@@ -107,13 +107,14 @@ FEATURES = [
     {"type": "Feature", "properties": {"nom": 'É "x"'}, "geometry": {"type": "MultiPolygon", "coordinates": []}},
 ]
 COLLECTION = {"type": "FeatureCollection", "features": FEATURES}
+LINES = [json.dumps(feature) for feature in FEATURES]
 LAYOUTS = {
     "one line": json.dumps(COLLECTION),
     "indented": json.dumps(COLLECTION, indent=1),
-    "feature per line": '{"type": "FeatureCollection", "features": [\n' + ",\n".join(map(json.dumps, FEATURES)) + "\n]}",
-    "tight brackets": '{"features": [' + "\n,".join(map(json.dumps, FEATURES)) + "]}",
-    "features on one line": '{"features": [\n' + ",".join(map(json.dumps, FEATURES)) + "]}",
-    "sequence": "\n".join(map(json.dumps, FEATURES)),
+    "feature per line": '{"type": "FeatureCollection", "features": [\n' + ",\n".join(LINES) + "\n]}",
+    "tight brackets": '{"features": [' + "\n,".join(LINES) + "]}",
+    "features on one line": '{"features": [\n' + ",".join(LINES) + "]}",
+    "sequence": "\n".join(LINES),
 }
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs across several batches, restarts and a stop in the middle of a batch."""
 
+import os
 import threading
 import time
 
@@ -51,6 +52,8 @@ def test_batches_restarts_and_a_repeated_batch_do_not_change_the_result(session,
     job(session, folder, output, Pace(files_per_batch=1))
     forget_last_commit(output)
     write_tables(tmp_path / "tables", part="2", **thirds[2])
+    for long_delayed in tmp_path.glob("tables/*/2.parquet"):
+        os.utime(long_delayed, (1e9, 1e9))
 
     assert_same_rows(job(session, folder, output), run_sql(statement(name), folder))
     assert (output / "progress/commits/2").exists()
