@@ -72,12 +72,11 @@ def stored_tables(target: Target) -> DataFrame:
     return union_all(map(totals, RAW_COLUMNS))
 
 
-def _default_url(spark: SparkSession) -> str:
-    """The session's database, or for a local trial a new embedded one that only this process can see."""
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
-    if url is None and not is_local(spark):
+def _trial_database(spark: SparkSession) -> DatabaseTarget:
+    """A new embedded database for a local trial. It ends with the process, so no half-loaded table outlives a stop."""
+    if not is_local(spark):
         raise InputError(f"Name a database that all executors can reach, as an argument or in {DATABASE_URL_SETTING}.")
-    return url or f"jdbc:derby:memory:roadtally{uuid.uuid4().hex};create=true"
+    return DatabaseTarget(spark, f"jdbc:derby:memory:roadtally{uuid.uuid4().hex};create=true", atomic=False)
 
 
 def load_database_tables(
@@ -88,6 +87,7 @@ def load_database_tables(
     ``url`` is a JDBC address, and ``properties`` holds the credentials as ``user`` and ``password``.
     """
     tables = TableFolder(spark, data_dir)
-    target = DatabaseTarget(spark, url or _default_url(spark), properties or {})
+    url = url or spark.conf.get(DATABASE_URL_SETTING, None)
+    target = DatabaseTarget(spark, url, properties or {}) if url else _trial_database(spark)
     _append_all(lambda table: to_staging(tables[table], table), target)
     return stored_tables(target)

@@ -10,23 +10,31 @@ from roadtally.schemas import GEOMETRY_SCHEMA
 from roadtally.sources import filesystem
 from roadtally.sources.workspace import materialize_measuring
 
-FEATURE_TYPE = (
-    "struct<type: string, properties: struct<fid: string, code: string, nom: string>, "
-    f"geometry: {GEOMETRY_SCHEMA.simpleString()}>"
-)
+FEATURE_MEMBERS = f"properties struct<fid string, code string, nom string>, geometry {GEOMETRY_SCHEMA.simpleString()}"
 
+# How a piece of a file must end when the file is cut at every "Feature": on the next one's opening, or for good.
+_PIECE_ENDING = r'(?:\{[^{}]*"type"\s*:|\})\s*\z'
 
-def _features_by_line(spark: SparkSession, path: str) -> DataFrame | None:
-    """The features of a file that keeps them on lines of their own, or None if it is laid out otherwise."""
-    lines = spark.read.text(path).where(F.col("value").contains('"Feature"'))
-    listed = F.concat(F.lit("["), F.btrim("value", F.lit(", \t\x1e")), F.lit("]"))
-    parsed = lines.select(F.explode_outer(F.from_json(listed, f"array<{FEATURE_TYPE}>")).alias("feature"))
-    features, all_whole = materialize_measuring(parsed, F.expr("every(feature.type <=> 'Feature')"))
-    return features if all_whole else None
+
+def _features_by_piece(spark: SparkSession, path: str) -> DataFrame | None:
+    """The features of a file, read in splits, or None unless each names its type before its nested members.
+
+    The text is cut at every ``"Feature"``. A piece then starts with the rest of one feature, and the JSON
+    parser stops at that feature's end.
+    """
+    text = F.col("value")
+    members = f"{FEATURE_MEMBERS}, unreadable string"
+    feature = F.from_json(F.concat(F.lit('{"type": 0'), text), members, {"columnNameOfCorruptRecord": "unreadable"})
+    pieces = spark.read.text(path, lineSep='"Feature"').select(
+        text.rlike(r"^\s*\{").alias("is_preamble"), text.rlike(_PIECE_ENDING).alias("ends"), feature.alias("feature")
+    )
+    is_sound = F.expr("every(ends AND (is_preamble OR feature.unreadable IS NULL)) AND some(NOT is_preamble)")
+    pieces, sound = materialize_measuring(pieces, is_sound)
+    return pieces.where("NOT is_preamble") if sound else None
 
 
 def _features_by_document(spark: SparkSession, path: str) -> DataFrame:
-    documents = spark.read.json(path, schema=f"features array<{FEATURE_TYPE}>", multiLine=True)
+    documents = spark.read.json(path, schema=f"features array<struct<{FEATURE_MEMBERS}>>", multiLine=True)
     parsed = documents.select(F.isnull("features").alias("broken"), F.explode_outer("features").alias("feature"))
     features, broken = materialize_measuring(parsed, F.count_if("broken"))
     if broken:
@@ -37,13 +45,13 @@ def _features_by_document(spark: SparkSession, path: str) -> DataFrame:
 def scan_geojson(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``fid``, ``code``, ``nom`` and ``geometry`` per feature of a file or a folder of files.
 
-    A collection with one feature per line, as GIS tools write it, and a plain sequence of features are split
-    across tasks. Any other layout is a single JSON value, which takes one task per file. Features without a
-    ``fid`` property are numbered as they are read.
+    A file is split across tasks, even if it is one long line, as long as its features start with their type,
+    which is how GIS tools write them. Any other file takes one task. Features without a ``fid`` property are
+    numbered as they are read.
     """
     if not filesystem.exists(spark, path):
         raise InputError(f"The boundary file {path} does not exist.")
-    features = _features_by_line(spark, filesystem.literal(path))
+    features = _features_by_piece(spark, filesystem.literal(path))
     if features is None:
         features = _features_by_document(spark, filesystem.literal(path))
     return features.selectExpr(

@@ -28,7 +28,8 @@ ODD_POSITIONS = [
     *[("10,5", "179,9997"), ("10,5", "-179,9998"), ("10,5", "180"), ("-20,9013", "55,5021"), ("-0,0003", "-0,0004")],
 ]
 ADDRESSES = [
-    *["Rue de l'Été", "12, RUE DE L'ÉTÉ", " 3 rue  de l'été\t", "12 14 rue Haute", "12,rue Haute"],
+    *["Rue de l'Été", "12, RUE DE L'ÉTÉ", " 3\xa0rue  de l'e\N{COMBINING ACUTE ACCENT}té\t"],
+    *["12 14 rue Haute", "12,rue Haute"],
     *['Place "Verte"; nord', "C:\\route\\", "ligne\r\nsuivante", "12", "7 N/A", "NULL", "", " ", None, "#1", "😀" * 900],
     *(f"Allée {letter}" for letter in ["A", "B", "C", "D", "\0", "\ufeff", "\x85", '""']),
 ]

@@ -16,7 +16,9 @@ from roadtally.sources.geojson import scan_geojson
 from roadtally.sources.monthly_folders import list_months, scan_archive, scan_month, write_monthly_csv
 from roadtally.sources.raw_files import scan_raw_csv, scan_staging_csv
 from roadtally.sources.stored import BatchTable, SnapshotTable
+from roadtally.sources.targets import DatabaseTarget
 from tests.compare import assert_same_rows, csv_lines, frame, tuples
+from tests.conftest import session_with
 from tests.made_up import square
 
 
@@ -101,41 +103,70 @@ def test_an_unusable_archive_is_explained(spark, tmp_path, files, message):
         scan_archive(spark, tmp_path / "archive")
 
 
-FEATURES = [
-    {"type": "Feature", "properties": {"code": 1014, "nom": "Feature"}, "geometry": None},
-    {"geometry": {"type": "Polygon", "coordinates": [square(0.1, 2, 3)]}, "properties": None, "type": "Feature"},
-    {"type": "Feature", "properties": {"nom": 'É "x"'}, "geometry": {"type": "MultiPolygon", "coordinates": []}},
-]
-COLLECTION = {"type": "FeatureCollection", "features": FEATURES}
-LINES = [json.dumps(feature) for feature in FEATURES]
-LAYOUTS = {
-    "one line": json.dumps(COLLECTION),
-    "indented": json.dumps(COLLECTION, indent=1),
-    "feature per line": '{"type": "FeatureCollection", "features": [\n' + ",\n".join(LINES) + "\n]}",
-    "tight brackets": '{"features": [' + "\n,".join(LINES) + "]}",
-    "features on one line": '{"features": [\n' + ",".join(LINES) + "]}",
-    "sequence": "\n".join(LINES),
-}
-
-
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_boundary_files_are_read_in_any_layout(spark, tmp_path, layout):
-    put(tmp_path / "communes.geojson", LAYOUTS[layout])
-    found = scan_geojson(spark, tmp_path / "communes.geojson").orderBy("fid").collect()
-    assert [row[:3] for row in found] == [(0, "1014", "Feature"), (1, None, None), (2, None, 'É "x"')]
-    shapes = [row.geometry and {"type": row.geometry.type, "coordinates": json.loads(row.geometry[1])} for row in found]
-    assert shapes == [feature["geometry"] for feature in FEATURES]
+def boundary_features(name: str = 'É "Feature" }') -> list[dict]:
+    return [
+        {"type": "Feature", "properties": {"fid": 7, "code": 1014, "nom": name}, "geometry": None},
+        *(
+            {
+                "id": str(fid),
+                "type": "Feature",
+                "geometry": {"type": "MultiPolygon", "coordinates": [[square(fid / 7, 2, 3)]]},
+                "properties": {"fid": fid},
+            }
+            for fid in range(8, 60)
+        ),
+    ]
+
+
+def collection(features: list[dict], **layout) -> str:
+    return json.dumps({"type": "FeatureCollection", "crs": {"type": "name"}, "features": features}, **layout)
+
+
+def assert_read_as(spark, path, features: list[dict]):
+    found = scan_geojson(spark, path)
+    for row, feature in zip(found.orderBy("fid").collect(), features, strict=True):
+        properties = feature["properties"]
+        assert row[:3] == (properties["fid"], "1014" if "code" in properties else None, properties.get("nom"))
+        assert (row[3] and {"type": row[3].type, "coordinates": json.loads(row[3].coordinates)}) == feature["geometry"]
+    return found
 
 
 @pytest.mark.parametrize(
-    ("content", "message"),
-    [(None, "does not exist"), ("code;nom", "not a GeoJSON"), (LAYOUTS["feature per line"][:-30], "not a GeoJSON")],
-    ids=["missing", "other format", "cut off"],
+    "text",
+    [
+        collection(boundary_features(), separators=(",", ":")),
+        "\ufeff" + collection(boundary_features(), indent=1, ensure_ascii=False) + "\n",
+        "\n".join(map(json.dumps, boundary_features())),
+    ],
+    ids=["one line", "indented", "sequence"],
+)
+def test_one_boundary_file_is_split_across_tasks(spark, tmp_path, text):
+    put(tmp_path / "communes.geojson", text)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "997"})
+    assert assert_read_as(session, tmp_path / "communes.geojson", boundary_features()).rdd.getNumPartitions() > 10
+
+
+@pytest.mark.parametrize(("name", "sort_keys"), [("Feature", False), ("Ville", True)])
+def test_a_boundary_file_that_cannot_be_cut_is_still_read(spark, tmp_path, name, sort_keys):
+    put(tmp_path / "communes.geojson", collection(boundary_features(name), sort_keys=sort_keys))
+    assert_read_as(spark, tmp_path / "communes.geojson", boundary_features(name))
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        None,
+        "code;nom",
+        '{"type": "Topology"}',
+        collection(boundary_features())[:-2] + ",",
+        collection(boundary_features()).replace("]]]]", "]]]", 1),
+    ],
+    ids=["missing", "not JSON", "other JSON", "cut off", "broken feature"],
 )
-def test_an_unusable_boundary_file_is_explained(spark, tmp_path, content, message):
+def test_an_unusable_boundary_file_is_explained(spark, tmp_path, content):
     if content is not None:
         put(tmp_path / "communes.geojson", content)
-    with pytest.raises(InputError, match=message):
+    with pytest.raises(InputError, match="not a GeoJSON" if content else "does not exist"):
         scan_geojson(spark, tmp_path / "communes.geojson")
 
 
@@ -163,6 +194,24 @@ def test_a_batch_is_stored_once_however_often_it_is_written(spark, tmp_path):
     assert (table.read().count(), table.read(before=1).count(), table.numbers()) == (20, 10, [0, 1])
 
 
+def test_a_database_load_adds_all_its_rows_once_or_none(spark, monkeypatch):
+    target = DatabaseTarget(spark, "jdbc:derby:memory:atomic;create=true")
+    frame(spark, VMA=["50"], NUM_ACC=["old"]).write.jdbc(target.url, "lieux")
+    rows = frame(spark, num_acc=["new"], vma=["80"])
+    with pytest.raises(Exception, match="stopped"):
+        target.append_table(failing_rows(spark).selectExpr("string(id) AS num_acc"), "lieux")
+
+    insert = DatabaseTarget._insert
+    with monkeypatch.context() as retried_task, pytest.raises(RuntimeError, match="received 2 rows"):
+        retried_task.setattr(DatabaseTarget, "_insert", lambda self, part, table: insert(self, part.union(part), table))
+        target.append_table(rows, "lieux")
+
+    target.append_table(rows, "lieux")
+    assert tuples(target.read_table("lieux")) == [("50", "old"), ("80", "new")]
+    tables = spark.read.jdbc(target.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own")
+    assert tuples(tables) == [("LIEUX",)]
+
+
 def test_outputs_go_to_the_folder_that_the_session_names(spark):
     assert workspace.output_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
