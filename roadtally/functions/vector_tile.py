@@ -89,7 +89,7 @@ def encode_tile(layer: str, extent: int, features: Sequence[Mapping]) -> bytes:
 
 def _over_batches(encode: Callable[[Sequence], bytes]) -> Callable[..., Column]:
     def apply(values: pa.Array) -> pa.Array:
-        return pa.array([encode(value.as_py()) for value in values], pa.binary())
+        return pa.array(map(encode, values.to_numpy(zero_copy_only=False)), pa.binary())
 
     return F.arrow_udf(apply, "binary")
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.plans.corrections.feed import latest_changes, with_changes
-from roadtally.plans.monthly.stats import INPUT_COLUMNS, commune_stats, staged_child_counts
+from roadtally.plans.monthly.stats import INPUT_COLUMNS, child_counts, commune_stats, staged_child_counts
 from roadtally.schemas import FIGURES, STATS_KEY, STATS_SCHEMA
 from roadtally.sources import filesystem
 from roadtally.sources.monthly_folders import month_labels, scan_archive, write_monthly_csv
@@ -54,8 +54,9 @@ def replace_one_month(
     tables = TableFolder(spark, data_dir)
     labels = month_labels(months)
     archive = output_folder(spark, output_dir)
-    children = staged_child_counts(tables)
+    children = child_counts(tables)
     if not filesystem.find(spark, archive):
+        children = staged_child_counts(tables)
         write_monthly_csv(commune_stats(tables["caract"], children), archive)
     write_monthly_csv(commune_stats(corrected_accidents(tables), children, labels), archive, labels)
     return scan_archive(spark, archive)
@@ -68,7 +69,8 @@ def merge_stats_changes(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     tables = TableFolder(spark, data_dir)
     stored = SnapshotTable(spark, output_path(spark, "stored_stats", output_dir), STATS_SCHEMA)
-    children = staged_child_counts(tables)
+    children = child_counts(tables)
     if not stored.numbers():
+        children = staged_child_counts(tables)
         stored.write(commune_stats(tables["caract"], children), 0)
     return merge_stats(stored, commune_stats(corrected_accidents(tables), children))
