@@ -74,10 +74,16 @@ def _meet(probes: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def close_pairs(events: DataFrame, key: str, metres: float, minutes: int) -> DataFrame:
-    """Every pair of events within both limits, once. Columns of the one with the larger key start ``other_``."""
-    grid = Grid(8 * metres, 8 * max(minutes, 1))
-    at_home = events.select("*", *grid.cell())
-    heavy = find_heavy_keys(at_home, CELL, PARTNERS_PER_ROW)
+    """Every pair of events within both limits, once. Columns of the one with the larger key start ``other_``.
+
+    Large cells copy few events across their borders. If any is crowded, small ones compare far fewer pairs.
+    """
+    for size in (8, 2):
+        grid = Grid(size * metres, size * max(minutes, 1))
+        at_home = events.select("*", *grid.cell())
+        heavy = find_heavy_keys(at_home, CELL, PARTNERS_PER_ROW)
+        if not heavy.hashes:
+            break
     return spread_join(grid.around(events, metres, -minutes, minutes), _as_others(at_home), CELL, heavy=heavy).where(
         f"abs(minute - other_minute) <= {minutes} AND {key} < other_{key} AND {_within(_TO_OTHER, metres)}"
     )

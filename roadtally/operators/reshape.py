@@ -52,8 +52,8 @@ def greatest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ne
     compared = order[: max((order.index(name) + 1 for name in needed), default=0)]
     if not compared:
         return rows.select(*keys).distinct()
-    fields = ", ".join(f"`{name}`" for name in compared)
-    return summarize(rows, keys, greatest=f"max(struct({fields}))").select(*keys, "greatest.*")
+    packed = evaluate_once(rows, fields=F.struct(*compared))
+    return summarize(packed, keys, greatest="max(fields)").select(*keys, "greatest.*")
 
 
 def cells(rows: DataFrame, table: str, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -30,7 +30,7 @@ class HeavyKeys:
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make the next join of these rows a sort-merge join, because both its sides grow with the accidents.
 
-    Spark estimates a side's size from the compressed files behind it, which can be fifty times too low.
+    Spark estimates a side's size from the compressed files behind it, which can be many times too low.
     """
     return rows.hint("merge")
 
@@ -56,17 +56,19 @@ def find_heavy_keys(rows: DataFrame, on: Sequence[str], work_per_row: int = 1) -
     return HeavyKeys([row.key for row in heaviest], salts)
 
 
-def _salted(left: DataFrame, right: DataFrame, on: Sequence[str], heavy: HeavyKeys) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    left: DataFrame, right: DataFrame, on: Sequence[str], heavy: HeavyKeys, has_copies: bool
+) -> tuple[DataFrame, DataFrame]:
     """Each left row of a heavy key draws a ``salt``, and the right rows of that key are copied to every salt.
 
-    The draw depends on the row and on the partition that holds it, so identical copies spread too and a retried
-    task draws the same.
+    The draw is a hash of the row, so a retried task draws the same. To spread identical copies it also takes in
+    the partition that holds the row.
     """
     if left.select(*on).dtypes != right.select(*on).dtypes:
         raise TypeError(f"The keys {list(on)} must have the same types on both sides.")
     keys = ", ".join(f"`{name}`" for name in on)
     is_heavy = f"xxhash64({keys}) IN ({', '.join(f'{value}L' for value in heavy.hashes)})"
-    draw = "xxhash64(*)" if left.isStreaming else "xxhash64(spark_partition_id(), *)"
+    draw = "xxhash64(spark_partition_id(), *)" if has_copies else "xxhash64(*)"
     return (
         left.selectExpr("*", f"if({is_heavy}, int(pmod({draw}, {heavy.salts})), 0) AS salt"),
         right.selectExpr("*", f"explode(if({is_heavy}, sequence(0, {heavy.salts - 1}), array(0))) AS salt"),
@@ -79,20 +81,26 @@ def spread_join(
     on: Sequence[str],
     how: str = "inner",
     heavy: HeavyKeys | None = None,
+    *,
+    has_copies: bool = True,
     may_broadcast: bool = False,
 ) -> DataFrame:
     """``left.join(right, on, how)`` for a left side whose keys, null included, may be very uneven.
 
-    The rows of heavy keys go to many tasks. Without any, the sides keep whatever partitioning they have. Finding
-    them reads ``left`` once more, so if it is costly to compute, pass the ``heavy`` keys of the table that it
-    comes from. With ``may_broadcast``, for a ``right`` that does not grow with the accidents, Spark broadcasts
-    it if it is under the session's size limit.
+    The rows of heavy keys go to many tasks. Without any, the sides keep whatever partitioning they have.
+
+    Args:
+        heavy: The keys to spread. Finding them reads ``left`` once more, so if it is costly to compute, pass
+            those of the table that it comes from.
+        has_copies: False if the left rows are distinct, which lets Catalyst push filters below the salting.
+        may_broadcast: True if ``right`` does not grow with the accidents. Spark then broadcasts it if it is under
+            the session's size limit.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of the right side.")
     heavy = heavy or find_heavy_keys(left, on)
     if heavy.hashes:
-        (left, right), on = _salted(left, right, on, heavy), [*on, "salt"]
+        (left, right), on = _salted(left, right, on, heavy, has_copies), [*on, "salt"]
     if not (may_broadcast or right.isStreaming):
         right = never_broadcast(right)
     return left.join(right, list(on), how).drop("salt")

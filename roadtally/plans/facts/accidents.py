@@ -34,6 +34,9 @@ TYPED_COLUMNS: dict[str, tuple[str, Callable[[], Column]]] = {
     "adr": ("adr", lambda: F.col("adr")),
 }
 
+# An accident is serious if one of these counts is positive.
+SERIOUS_COUNTS = ("n_killed", "n_hospitalised")
+
 FACT_COLUMNS = ("com_insee", "acc_date", "n_vehicles", *CASUALTY_COUNTS, "serious", *ROAD_COLUMNS)
 
 
@@ -44,11 +47,28 @@ def typed_rows(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("
     return rows.selectExpr(*keep, *columns)
 
 
+def _with_facts(accidents: DataFrame, tables: Tables, facts: Sequence[str]) -> DataFrame:
+    """Join the child tables behind some fact columns. Every side is already partitioned by accident number."""
+
+    def joined(children: DataFrame) -> DataFrame:
+        return accidents.join(never_broadcast(children), "num_acc", "left")
+
+    if "n_vehicles" in facts:
+        accidents = joined(vehicle_totals(tables["vehicules"])).fillna(0, subset=["n_vehicles"])
+    needed = [*facts, *(SERIOUS_COUNTS if "serious" in facts else ())]
+    if counts := [name for name in CASUALTY_COUNTS if name in needed]:
+        accidents = joined(casualties(tables["usagers"], counts)).fillna(0, subset=counts)
+    if "serious" in facts:
+        accidents = accidents.withColumn("serious", F.greatest(*SERIOUS_COUNTS) > 0)
+    if set(ROAD_COLUMNS).intersection(facts):
+        accidents = joined(main_road(tables["lieux"]))
+    return accidents
+
+
 def accidents_with(tables: Tables, columns: Sequence[str] = (), required: Sequence[str] = ()) -> DataFrame:
     """``num_acc`` and any of the typed and fact columns, for the accidents whose ``required`` ones are known.
 
-    An accident is described by the greatest of its raw rows, so row order and repeats never matter. All sides
-    of the joins are already partitioned by accident number, with one row each.
+    An accident is described by the greatest of its raw rows, so row order and repeats never matter.
     """
     wanted = [*required, *columns]
     typed = [name for name in wanted if name in TYPED_COLUMNS]
@@ -59,19 +79,8 @@ def accidents_with(tables: Tables, columns: Sequence[str] = (), required: Sequen
         order=RAW_COLUMNS["caract"][1:],
         needed=[TYPED_COLUMNS[name][0] for name in typed],
     )
-    if "n_vehicles" in facts:
-        vehicles = never_broadcast(vehicle_totals(tables["vehicules"]))
-        accidents = accidents.join(vehicles, "num_acc", "left").fillna(0, subset=["n_vehicles"])
-    if {*CASUALTY_COUNTS, "serious"}.intersection(facts):
-        accidents = (
-            accidents.join(never_broadcast(casualties(tables["usagers"])), "num_acc", "left")
-            .fillna(0, subset=list(CASUALTY_COUNTS))
-            .selectExpr("*", "n_killed + n_hospitalised > 0 AS serious")
-        )
-    if set(ROAD_COLUMNS).intersection(facts):
-        accidents = accidents.join(never_broadcast(main_road(tables["lieux"])), "num_acc", "left")
-    accidents = typed_rows(accidents, typed, keep=["num_acc", *facts]).selectExpr("num_acc", *wanted)
-    return accidents.dropna(subset=list(required)) if required else accidents
+    accidents = typed_rows(_with_facts(accidents, tables, facts), typed, keep=["num_acc", *facts])
+    return (accidents.dropna(subset=list(required)) if required else accidents).selectExpr("num_acc", *wanted)
 
 
 def clean_accidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.values import number
-from roadtally.operators.reshape import greatest_rows, summarize
+from roadtally.operators.reshape import evaluate_once, greatest_rows, summarize
 from roadtally.schemas import RAW_COLUMNS
 
 # Codes of ``grav``. A larger code is not a worse injury.
@@ -25,11 +25,10 @@ VEHICLE_KINDS = {"two_wheeler": (1, 2, 30, 31, 33, 50), "light": (7, 10), "heavy
 # Speed limits outside this range, in km/h, are typing errors.
 PLAUSIBLE_SPEED_LIMITS = (10, 130)
 
+COUNTED_INJURIES = {"n_killed": KILLED, "n_hospitalised": HOSPITALISED, "n_slight": SLIGHTLY_HURT}
 CASUALTY_COUNTS = {
     "n_persons": "count(*)",
-    "n_killed": f"count_if(grav = {KILLED})",
-    "n_hospitalised": f"count_if(grav = {HOSPITALISED})",
-    "n_slight": f"count_if(grav = {SLIGHTLY_HURT})",
+    **{name: f"count_if(grav = {code})" for name, code in COUNTED_INJURIES.items()},
 }
 ROAD_COLUMNS = ("catr", "vma", "surf")
 VEHICLE_KEY = ["num_acc", "id_vehicule"]
@@ -53,10 +52,12 @@ def vehicle_totals(vehicules: DataFrame) -> DataFrame:
     return summarize(distinct_vehicles(vehicules), ["num_acc"], n_vehicles="count(*)")
 
 
-def casualties(usagers: DataFrame) -> DataFrame:
-    """The ``CASUALTY_COUNTS`` per accident number."""
-    persons = distinct_persons(usagers, ["grav"]).withColumn("grav", number("grav"))
-    return summarize(persons, ["num_acc"], **CASUALTY_COUNTS)
+def casualties(usagers: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Some of the ``CASUALTY_COUNTS`` per accident number. Persons whom none of them counts are not shuffled again."""
+    persons = evaluate_once(distinct_persons(usagers, ["grav"]), grav=number("grav"))
+    if "n_persons" not in counts:
+        persons = persons.where(F.col("grav").isin([COUNTED_INJURIES[name] for name in counts]))
+    return summarize(persons, ["num_acc"], **{name: CASUALTY_COUNTS[name] for name in counts})
 
 
 def main_road(lieux: DataFrame) -> DataFrame:

@@ -49,12 +49,15 @@ def persons_with(
     persons = distinct_persons(usagers, ["id_vehicule", *raw]).select(
         *PERSON_KEY, "id_vehicule", *(number(name).alias(name) for name in raw)
     )
+
+    def joined(other: DataFrame, on: list[str], how: str) -> DataFrame:
+        return spread_join(persons, other, on, how, find_heavy_keys(usagers, on), has_copies=False)
+
     if "catv" in columns:
-        vehicles = distinct_vehicles(tables["vehicules"])
-        persons = spread_join(persons, vehicles, VEHICLE_KEY, "left", find_heavy_keys(usagers, VEHICLE_KEY))
-    accidents = accidents_with(tables, sorted({"acc_date", *columns} - {"catv", *_OWN_COLUMNS}))
-    heavy_accidents = find_heavy_keys(usagers, ["num_acc"])
-    persons = spread_join(persons.drop("id_vehicule"), accidents, ["num_acc"], heavy=heavy_accidents)
+        persons = joined(distinct_vehicles(tables["vehicules"]), VEHICLE_KEY, "left")
+    of_accident = {"acc_date" if name == "age" else name for name in columns} - {"catv", *_OWN_COLUMNS}
+    accidents = accidents_with(tables, sorted(of_accident))
+    persons = joined(accidents, ["num_acc"], "inner")
     if keep_empty_accidents:
         peopled = usagers.where("id_usager IS NOT NULL").select("num_acc").distinct()
         persons = union_all([persons, accidents.join(never_broadcast(peopled), "num_acc", "left_anti")])

@@ -28,10 +28,9 @@ def serious_casualties(usagers: DataFrame) -> DataFrame:
 
 def casualty_notices(usagers: DataFrame, caract: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """Each serious casualty with the commune of its accident. Repeats are dropped before they can multiply."""
-    accidents = caract.select("num_acc", commune_code("com").alias("com_insee")).dropna()
-    matches = spread_join(
-        serious_casualties(usagers).dropDuplicates(), accidents.dropDuplicates(), ["num_acc"], heavy=heavy
-    )
+    persons = serious_casualties(usagers).dropDuplicates()
+    accidents = caract.select("num_acc", commune_code("com").alias("com_insee")).dropna().dropDuplicates()
+    matches = spread_join(persons, accidents, ["num_acc"], heavy=heavy, has_copies=False)
     return matches.select("num_acc", "id_usager", "com_insee", "outcome")
 
 
