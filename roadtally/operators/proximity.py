@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.sphere import cartesian, chord_metres
 from roadtally.functions.values import epoch_minute
+from roadtally.operators.components import with_component
 from roadtally.operators.reshape import summarize, union_all
 from roadtally.operators.skew import find_heavy_keys, never_broadcast, spread_join
 from roadtally.sources.tables import stage
@@ -89,27 +90,41 @@ def close_pairs(events: DataFrame, key: str, metres: float, minutes: int) -> Dat
     )
 
 
-def knots(events: DataFrame, metres: float, minutes: int) -> tuple[DataFrame, DataFrame]:
-    """A graph that connects the same events as ``close_pairs`` does, without listing the pairs.
+def _links_between_knots(sites: DataFrame, knots: Grid, metres: float, minutes: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of different nodes that have close sites. All sites of a ``knot`` share their ``node``.
 
-    A *knot* is a cell so small that all its events are close to each other. This returns the events with their
-    knot as ``node``, and the links ``a``, ``b`` between knots that hold at least one close pair. The search for
-    that pair stops at the first one found.
+    A site is tested against a nearby knot's box first, and then against its sites only until one is close.
     """
-    fine = Grid(0.999 * chord_metres(metres) / math.sqrt(3), minutes + 1)
-    coarse = Grid(8 * fine.metres, 4 * fine.minutes)
-    members = events.withColumn("node", F.concat_ws(" ", *reversed(fine.cell())))
-    sites = members.select("node", *SITE).distinct()
-    boxes = summarize(members, [*coarse.cell(), F.expr("node AS b")], **_BOX)
+    coarse = Grid(8 * knots.metres, 4 * knots.minutes)
+    boxes = summarize(sites, [*coarse.cell(), "knot", F.expr("node AS b")], **_BOX)
     candidates = (
-        coarse.around(sites, metres, -minutes, minutes)
+        coarse.around(sites.drop("knot"), metres, -minutes, minutes)
         .join(never_broadcast(boxes), CELL)
         .where(f"node < b AND minute BETWEEN min_minute - {minutes} AND max_minute + {minutes}")
         .where(_within(_TO_NEAREST, metres))
     )
-    witness = f"b = other_node AND abs(minute - other_minute) <= {minutes} AND {_within(_TO_OTHER, metres)}"
+    witness = f"knot = other_knot AND abs(minute - other_minute) <= {minutes} AND {_within(_TO_OTHER, metres)}"
     linked = candidates.join(never_broadcast(_as_others(sites)), F.expr(witness), "left_semi")
-    return members, linked.selectExpr("node AS a", "b").distinct()
+    return linked.selectExpr("node AS a", "b").distinct()
+
+
+def close_groups(events: DataFrame, metres: float, minutes: int) -> DataFrame:
+    """Add a ``component`` that two events share if a chain of close pairs joins them, without listing the pairs.
+
+    A *knot* is a cell so small that all its events are close to each other, so only knots need linking. If some
+    are crowded, one site of each is linked first. That joins most of a crowd, and the search over all sites
+    then skips the knots that are already joined.
+    """
+    knots = Grid(0.999 * chord_metres(metres) / math.sqrt(3), minutes + 1)
+    members = events.withColumn("knot", F.concat_ws(" ", *reversed(knots.cell()))).selectExpr("*", "knot AS node")
+
+    def joined_by(sites: DataFrame) -> DataFrame:
+        return stage(with_component(members, _links_between_knots(sites, knots, metres, minutes)).drop("node"))
+
+    if find_heavy_keys(members, ["knot"], PARTNERS_PER_ROW).hashes:
+        scouts = summarize(members, ["knot", "node"], site=F.min(F.struct(SITE))).select("knot", "node", "site.*")
+        members = joined_by(scouts).withColumnRenamed("component", "node")
+    return joined_by(members.select("knot", "node", *SITE).distinct()).drop("knot")
 
 
 def totals_before(

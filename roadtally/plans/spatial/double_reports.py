@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.functions.sphere import great_circle_metres
-from roadtally.operators.components import with_component
-from roadtally.operators.proximity import as_events, close_pairs, knots
+from roadtally.operators.proximity import SITE, SPACE, as_events, close_groups, close_pairs
 from roadtally.operators.reshape import summarize
 from roadtally.operators.skew import spread_join
 from roadtally.plans.facts.accidents import accidents_with
-from roadtally.sources.tables import TableFolder, Tables, stage
+from roadtally.sources.tables import TableFolder, Tables
 
 # Two reports at most this far apart, in both respects, probably describe one accident.
 SAME_PLACE_METRES = 100
@@ -38,8 +37,7 @@ def suspect_groups(events: DataFrame, metres: float, minutes: int) -> DataFrame:
 
     The record kept is the one with the most persons, then the earliest, then the one with the smallest number.
     """
-    members, links = knots(events, metres, minutes)
-    members = stage(with_component(members.select("node", "num_acc", "minute", "n_persons"), links).drop("node"))
+    members = close_groups(events.select("num_acc", "n_persons", *SITE), metres, minutes).drop(*SPACE)
     groups = summarize(
         members,
         ["component"],

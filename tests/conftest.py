@@ -8,23 +8,9 @@ from pyspark.sql import SparkSession
 
 from roadtally.session import build_session
 from tests import made_up
+from tests.sessions import AS_IF_LARGE, session_with
 
 
-# Settings under which small tables take the paths of large ones: no broadcasts, many partitions, salted joins.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.roadtally.heavyKeyRows": "20",
-}
-
-
-def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """A separate session on the same cluster, with some settings changed."""
-    session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:

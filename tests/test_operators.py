@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.sphere import EARTH_RADIUS_M
 from roadtally.operators.chains import chain_ends
-from roadtally.operators.components import connected_components, with_component
+from roadtally.operators.components import connected_components
 from roadtally.operators.containment import containing_shapes
 from roadtally.operators.itemsets import frequent_itemsets
 from roadtally.operators.nearest import nearest_site
 from roadtally.operators.ordering import OrderedGroups
-from roadtally.operators.proximity import SITE, as_events, close_pairs, knots, totals_before
+from roadtally.operators.proximity import SITE, as_events, close_groups, close_pairs, totals_before
 from roadtally.operators.reshape import greatest_rows
-from roadtally.operators.skew import find_heavy_keys, spread_join
+from roadtally.operators.skew import HEAVY_ROWS_SETTING, find_heavy_keys, spread_join
 from tests.compare import assert_same_rows, frame, tuples
+from tests.sessions import session_with
 
 
 def groups_of(labelled) -> set[frozenset]:
@@ -127,14 +128,23 @@ def crowds(spark, span_minutes: int):
     return events, metres_between(lat, lon, lat, lon), minute[:, None] - minute
 
 
-def test_close_pairs_and_their_groups_equal_brute_force(large):
-    events, metres, later_by = crowds(large, span_minutes=200)
+@pytest.mark.parametrize("heavy_rows", ["100000", "20"])
+def test_close_pairs_and_their_groups_equal_brute_force_with_and_without_crowding(spark, heavy_rows):
+    events, metres, later_by = crowds(session_with(spark, {HEAVY_ROWS_SETTING: heavy_rows}), span_minutes=200)
     expected = [(a, b) for a, b in np.argwhere((metres <= 100) & (abs(later_by) <= 10)).tolist() if a < b]
     assert tuples(close_pairs(events, "id", 100, 10).select("id", "other_id")) == expected
-    grouped = with_component(*knots(events, 100, 10)).select("id", "component")
+    grouped = close_groups(events, 100, 10).select("id", "component")
     assert groups_of(grouped.collect()) == groups_by_search(range(len(metres)), expected)
 
 
+def test_a_crowd_too_large_for_listing_its_pairs_is_grouped(spark):
+    crowd = spark.range(150_000).selectExpr(
+        "48 + rand(1) / 500 + int(id = 0) AS lat", "2 + rand(2) / 500 AS lon", "timestamp_seconds(0) AS occurred_at"
+    )
+    sizes = close_groups(as_events(crowd), 100, 10).groupBy("component").count().select("count")
+    assert tuples(sizes) == [(1,), (149_999,)]
+
+
 @pytest.mark.parametrize("session", ["spark", "large"])
 def test_totals_before_equal_brute_force_with_and_without_crowding(request, session):
     year = 365 * 24 * 60

@@ -8,7 +8,7 @@ from roadtally.jobs import all_jobs
 from roadtally.plans.facts.accidents import accidents_with
 from roadtally.plans.monthly.stats import monthly_stats
 from roadtally.sources.tables import TableFolder
-from tests.conftest import session_with
+from tests.sessions import session_with
 
 
 @pytest.fixture

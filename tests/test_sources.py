@@ -18,8 +18,8 @@ from roadtally.sources.raw_files import scan_raw_csv, scan_staging_csv
 from roadtally.sources.stored import BatchTable, SnapshotTable
 from roadtally.sources.targets import DatabaseTarget
 from tests.compare import assert_same_rows, csv_lines, frame, tuples
-from tests.conftest import session_with
 from tests.made_up import square
+from tests.sessions import session_with
 
 
 def put(path, content: str) -> None:

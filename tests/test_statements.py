@@ -7,7 +7,7 @@ import pytest
 from roadtally.jobs import all_jobs
 from roadtally.statements import statement, statement_files
 from tests.compare import assert_same_rows, run_sql
-from tests.conftest import AS_IF_LARGE, session_with
+from tests.sessions import AS_IF_LARGE, session_with
 
 SETTINGS = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 STATED = [name for name in all_jobs() if name in statement_files()]

@@ -14,8 +14,8 @@ from roadtally.streaming.changes import stream_distinct_changes
 from roadtally.streaming.monthly import CorrectedAccidents
 from roadtally.streaming.runner import STATE_SETTINGS, Pace
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.conftest import session_with
 from tests.made_up import awkward_tables, rows, write_tables
+from tests.sessions import session_with
 
 # The tables that each job reads as a stream. Its other tables are complete from the start.
 STREAMED_TABLES = {
