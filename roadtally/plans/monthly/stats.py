@@ -133,7 +133,7 @@ def commune_stats(
 
 
 def monthly_stats(tables: Tables) -> DataFrame:
-    """The statistics of the whole year, from the raw tables."""
+    """The statistics of all twelve months, from the raw tables."""
     return commune_stats(tables["caract"], child_counts(tables))
 
 

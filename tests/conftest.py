@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.memory": "6g",

@@ -226,7 +226,7 @@ def awkward_tables(seed: int = 0) -> dict[str, Rows]:
     listed = [("caract", "lum"), ("caract", "int"), ("usagers", "grav"), ("vehicules", "catv"), ("lieux", "num_acc")]
     listed += [("caract", "LUM"), ("caract", "grav"), ("autre", "lum")]
     return {
-        **{table: [*_with_repeats(rng, content), {}] for table, content in tables.items()},
+        **{table: [*_with_repeats(rng, tables[table]), dict.fromkeys(RAW_COLUMNS[table])] for table in tables},
         "communes": _communes(),
         "rectifications": _changes(rng, numbers),
         "livraisons": _deliveries(rng),

@@ -213,7 +213,7 @@ def test_a_database_load_adds_all_its_rows_once_or_none(spark, monkeypatch):
 
 
 def test_outputs_go_to_the_folder_that_the_session_names(spark):
-    assert workspace.output_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert workspace.output_path(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
