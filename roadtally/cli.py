@@ -6,10 +6,11 @@ import json
 import logging
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from numbers import Real
 
 from roadtally.errors import InputError
-from roadtally.jobs import all_jobs
+from roadtally.jobs import Job, all_jobs
 from roadtally.plans.boundaries.shapes import import_boundaries
 from roadtally.plans.loading.raw_tables import load_raw_files
 from roadtally.plans.monthly.batch import run_monthly_batch
@@ -68,6 +69,17 @@ def _jobs(args: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _check_options(job: Job, options: Mapping[str, object]) -> None:
+    defaults = {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
+    for name, value in options.items():
+        if name not in defaults:
+            raise InputError(f"{job.__name__} takes no {name}. Its options: {', '.join(defaults) or 'none'}.")
+        if isinstance(defaults[name], Real) and not isinstance(value, Real):
+            raise InputError(f"{name} must be a number, not {value!r}.")
+        if isinstance(defaults[name], tuple) and not isinstance(value, list):
+            raise InputError(f"{name} must be a list such as [1, 2], not {value!r}.")
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run a job on a folder of Parquet tables."""
     job, options = all_jobs()[args.job], dict(args.set)
@@ -75,9 +87,7 @@ def _run(args: argparse.Namespace) -> None:
         options["output_dir"] = args.output_dir
     if args.files_per_batch or args.interval:
         options["pace"] = Pace(args.files_per_batch, args.interval)
-    accepted = list(inspect.signature(job).parameters)[2:]
-    if unknown := sorted(options.keys() - accepted):
-        raise InputError(f"{args.job} takes no {', '.join(unknown)}. Its options: {', '.join(accepted) or 'none'}.")
+    _check_options(job, options)
     spark = build_session()
     if args.save and filesystem.exists(spark, args.save):
         raise InputError(f"{args.save} already exists.")
@@ -114,7 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_months, "archive_dir")
 
     report = command(_report, "archive_dir", "boundary_file", "output_dir")
-    report.add_argument("--month", help="a folder name such as 03; default: the first published")
+    report.add_argument("--month", help="default: the first published")
     report.add_argument("--min-accidents", type=int, default=1, help="hide communes with fewer accidents")
 
     load = command(_load, "input_dir")

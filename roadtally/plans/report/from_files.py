@@ -39,12 +39,21 @@ class MonthReport:
     top: DataFrame
 
 
+def _chosen_month(wanted: int | str | None, published: list[str]) -> str:
+    if wanted is None:
+        return published[0]
+    for name in (str(wanted), str(wanted).zfill(2)):
+        if name in published:
+            return name
+    raise InputError(f"Month {wanted} is not in the archive, which holds {', '.join(published)}.")
+
+
 def run_month_report(
     spark: SparkSession,
     archive_dir: str,
     boundary_file: str,
     output_dir: str,
-    month: str | None = None,
+    month: int | str | None = None,
     min_accidents: int = 1,
 ) -> MonthReport | None:
     """Write the report of ``month``, by default the first one published, to ``output_dir/<month>``.
@@ -53,9 +62,7 @@ def run_month_report(
     If no commune with a boundary has an accident, this logs a warning, writes nothing and returns None.
     """
     months = list_months(spark, archive_dir)
-    month = months[0] if month is None else month
-    if month not in months:
-        raise InputError(f"Month {month} is not in {archive_dir}, which holds {', '.join(months)}.")
+    month = _chosen_month(month, months)
     stats = scan_month(spark, archive_dir, month)
     features = measured_features(scan_geojson(spark, boundary_file)).drop("shape")
 

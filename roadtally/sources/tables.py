@@ -3,7 +3,9 @@
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from roadtally.errors import InputError
 from roadtally.schemas import TABLE_SCHEMAS
 from roadtally.sources import filesystem
 from roadtally.sources.workspace import output_path
@@ -12,7 +14,10 @@ Tables = Mapping[str, DataFrame]
 
 
 class TableFolder(Tables):
-    """The input tables by name. Each is a Parquet file, or a folder of them, called ``<name>.parquet``."""
+    """The input tables by name. Each is a Parquet file, or a folder of them, called ``<name>.parquet``.
+
+    They are read with their fixed schemas, so a column that a file lacks is null.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -22,8 +27,14 @@ class TableFolder(Tables):
         """Where a table is kept."""
         return filesystem.join(self.data_dir, f"{name}.parquet")
 
+    def _schema(self, name: str) -> StructType:
+        schema = TABLE_SCHEMAS[name]
+        if not filesystem.exists(self.spark, self.path(name)):
+            raise InputError(f"The table {self.path(name)} does not exist.")
+        return schema
+
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(filesystem.literal(self.path(name)))
+        return self.spark.read.schema(self._schema(name)).parquet(filesystem.literal(self.path(name)))
 
     def __iter__(self) -> Iterator[str]:
         return iter(TABLE_SCHEMAS)
@@ -35,7 +46,7 @@ class TableFolder(Tables):
         """A table as a stream of its files. ``options`` go to Spark's file source."""
         # The file source takes a plain path for a folder. As a pattern, the path may also name a single file.
         pattern = filesystem.join(filesystem.literal(self.data_dir), f"{{{name}}}.parquet")
-        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)
+        return self.spark.readStream.schema(self._schema(name)).options(**options).parquet(pattern)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

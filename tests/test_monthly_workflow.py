@@ -112,7 +112,7 @@ def test_the_report_covers_the_communes_that_have_a_feature(spark, archive, boun
 
 
 def test_a_minimum_thins_the_layers_but_not_the_totals_or_breaks(spark, archive, boundaries, tmp_path):
-    assert run("report", archive, boundaries, tmp_path, "--month", "01", "--min-accidents", 2) == 0
+    assert run("report", archive, boundaries, tmp_path, "--month", 1, "--min-accidents", 2) == 0
     assert spark.read.parquet(f"{tmp_path}/01/summary").first().total_accidents == 4
     assert tuples(spark.read.parquet(f"{tmp_path}/01/shapes").select("com_insee", "class_index")) == [("75056", 1)]
     assert len(csv_lines(tmp_path / "01/accidents_mois_01")) == 2
@@ -170,7 +170,10 @@ def test_any_job_runs_by_name_on_loaded_tables_and_imported_boundaries(spark, ra
     assert tuples(spark.read.parquet(f"{tmp_path}/top").select("position", "com_insee")) == [(1, "75056"), (2, "01014")]
     assert run("run", "top_communes", tables, "--output-dir", tmp_path) == 2
     assert run("run", "top_communes", tables, "--save", tables) == 2
+    assert run("run", "top_communes", tables, "--set", "size=many") == 2
+    assert run("run", "accident_history", tables) == 2
     assert run("jobs") == 0
     printed = capsys.readouterr()
     assert "top_communes: List the twenty" in printed.out
     assert "Its options: size, min_accidents" in printed.err
+    assert "rectifications.parquet does not exist" in printed.err
