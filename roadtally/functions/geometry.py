@@ -4,6 +4,8 @@ A *shape* is a GeoJSON MultiPolygon as nested arrays: polygon, ring, point, axis
 is its outline and the others are holes; the first axis of a point is its longitude.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,7 +81,7 @@ def ring_edges(ring: Column | str) -> Column:
     return F.zip_with(F.slice(ring, 1, sides), F.slice(ring, 2, sides), edge)
 
 
-def _sum_vectors(vectors: Column, finish) -> Column:
+def _sum_vectors(vectors: Column, finish: Callable[[Column, Column, Column], Column]) -> Column:
     """Add up an array of three-number arrays and pass the three totals to ``finish``."""
     return F.aggregate(
         vectors,

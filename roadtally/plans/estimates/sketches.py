@@ -81,6 +81,7 @@ def frequent_roads(lieux: DataFrame, one_in: int = FREQUENT_ONE_IN) -> DataFrame
         [F.expr(f"if(candidate IS NULL, NULL, {name}) AS {name}") for name in ("catr", "voie")],
         n_estimate="count(*)",
     )
+    # All other roads are counted together under a null name, so this list has one entry more than the counters.
     tally = summarize(counts, [], roads="collect_list(struct(catr, voie, n_estimate))", n_total="sum(n_estimate)")
     return tally.selectExpr("inline(roads)", "n_total").where(f"catr IS NOT NULL AND n_estimate * {one_in} >= n_total")
 

@@ -50,18 +50,18 @@ def typed_rows(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("
 def _with_facts(accidents: DataFrame, tables: Tables, facts: Sequence[str]) -> DataFrame:
     """Join the child tables behind some fact columns. Every side is already partitioned by accident number."""
 
-    def joined(children: DataFrame) -> DataFrame:
-        return accidents.join(never_broadcast(children), "num_acc", "left")
+    def attach(rows: DataFrame, children: DataFrame) -> DataFrame:
+        return rows.join(never_broadcast(children), "num_acc", "left")
 
     if "n_vehicles" in facts:
-        accidents = joined(vehicle_totals(tables["vehicules"])).fillna(0, subset=["n_vehicles"])
+        accidents = attach(accidents, vehicle_totals(tables["vehicules"])).fillna(0, subset=["n_vehicles"])
     needed = [*facts, *(SERIOUS_COUNTS if "serious" in facts else ())]
     if counts := [name for name in CASUALTY_COUNTS if name in needed]:
-        accidents = joined(casualties(tables["usagers"], counts)).fillna(0, subset=counts)
+        accidents = attach(accidents, casualties(tables["usagers"], counts)).fillna(0, subset=counts)
     if "serious" in facts:
         accidents = accidents.withColumn("serious", F.greatest(*SERIOUS_COUNTS) > 0)
     if set(ROAD_COLUMNS).intersection(facts):
-        accidents = joined(main_road(tables["lieux"]))
+        accidents = attach(accidents, main_road(tables["lieux"]))
     return accidents
 
 

@@ -49,18 +49,17 @@ def persons_with(
     persons = distinct_persons(usagers, ["id_vehicule", *raw]).select(
         *PERSON_KEY, "id_vehicule", *(number(name).alias(name) for name in raw)
     )
+    if keep_empty_accidents:
+        peopled = usagers.where("id_usager IS NOT NULL").select("num_acc").distinct()
+        persons = union_all([persons, accidents_with(tables).join(never_broadcast(peopled), "num_acc", "left_anti")])
 
-    def joined(other: DataFrame, on: list[str], how: str) -> DataFrame:
-        return spread_join(persons, other, on, how, find_heavy_keys(usagers, on), has_copies=False)
+    def join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+        return spread_join(left, right, on, how, find_heavy_keys(usagers, on), has_copies=False)
 
     if "catv" in columns:
-        persons = joined(distinct_vehicles(tables["vehicules"]), VEHICLE_KEY, "left")
+        persons = join(persons, distinct_vehicles(tables["vehicules"]), VEHICLE_KEY, "left")
     of_accident = {"acc_date" if name == "age" else name for name in columns} - {"catv", *_OWN_COLUMNS}
-    accidents = accidents_with(tables, sorted(of_accident))
-    persons = joined(accidents, ["num_acc"], "inner")
-    if keep_empty_accidents:
-        peopled = usagers.where("id_usager IS NOT NULL").select("num_acc").distinct()
-        persons = union_all([persons, accidents.join(never_broadcast(peopled), "num_acc", "left_anti")])
+    persons = join(persons, accidents_with(tables, sorted(of_accident)), ["num_acc"], "inner")
     return persons.selectExpr(
         *PERSON_KEY, *(f"{_OWN_COLUMNS[name][1]} AS {name}" if name in _OWN_COLUMNS else name for name in columns)
     )

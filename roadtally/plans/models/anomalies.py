@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.operators.ordering import OrderedGroups
@@ -33,6 +33,7 @@ CODES = {
 
 # Larger codes count as this one, which bounds the table of pairs whatever the data holds.
 LARGEST_CODE = 255
+_SLOTS = LARGEST_CODE + 2
 
 # Every conditional distribution starts with this many records, spread like the code's overall distribution.
 PRIOR_RECORDS = 1
@@ -45,16 +46,21 @@ def coded_records(tables: Tables) -> DataFrame:
     return persons.selectExpr("num_acc", "id_usager", *capped)
 
 
+def _slots(codes: pa.Array) -> np.ndarray:
+    """Codes as positions on an axis of ``_SLOTS`` entries, where 0 stands for a missing code."""
+    return codes.fill_null(-1).to_numpy() + 1
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's records per pair of columns and pair of codes. Missing codes go to a last, unused counter."""
-    side = LARGEST_CODE + 2
+    """One task's records per pair of columns and pair of known codes."""
     pairs = np.array(list(combinations(range(len(CODES)), 2)))
-    counts = np.zeros((len(pairs), side * side), np.int64)
+    counts = np.zeros((len(pairs), _SLOTS * _SLOTS), np.int64)
     for batch in batches:
-        codes = [column.fill_null(side - 1).to_numpy() for column in batch.columns]
+        slots = [_slots(column) for column in batch.columns]
         for tally, (left, right) in zip(counts, pairs):
-            tally += np.bincount(codes[left] * side + codes[right], minlength=side * side)
-    known = counts.reshape(-1, side, side)[:, :-1, :-1]
+            found = np.bincount(slots[left] * _SLOTS + slots[right])
+            tally[: len(found)] += found
+    known = counts.reshape(-1, _SLOTS, _SLOTS)[:, 1:, 1:]
     pair, left, right = known.nonzero()
     names = np.array(list(CODES))[pairs[pair]]
     yield pa.record_batch(
@@ -93,34 +99,42 @@ def train_code_model(records: DataFrame) -> DataFrame:
     """For each value pair along the tree, the ``bits`` of surprise and the ``clash``: those due to the pairing."""
     counts = materialize(pair_counts(records))
     mutual = summarize(counts, ["given", "name"], bits="round(sum(n / n_all * log2(n / n_given / n_code * n_all)), 12)")
-    edges = strongest_tree({(row.given, row["name"]): row.bits for row in mutual.collect()})
+    edges = strongest_tree({(row.given, row.name): row.bits for row in mutual.collect()})
     chance = f"(n + {PRIOR_RECORDS} * n_code / n_all) / (n_given + {PRIOR_RECORDS})"
     return counts.where(F.concat_ws(" ", "given", "name").isin([" ".join(edge) for edge in edges])).selectExpr(
         "given", "given_code", "name", "code", f"-log2({chance}) AS bits", f"log2(n_code / n_all / ({chance})) AS clash"
     )
 
 
-def score_accidents(model: DataFrame, records: DataFrame) -> DataFrame:
-    """Each accident's most surprising record: its ``score`` in bits and its most clashing pair as ``reason``.
+def _surprise(model: DataFrame) -> Column:
+    """A record's ``score`` in bits, and its most clashing pair of codes as ``reason``. A missing code adds nothing.
 
-    A missing code is not a surprise. The model has at most 14 * 256**2 rows, so it is broadcast.
+    The model has at most 14 * 256**2 rows whatever the data, so tasks receive it whole, as arrays.
     """
-    pair = "xxhash64(given, given_code, name, code) AS pair"
-    lookup = F.broadcast(model.selectExpr(pair, "struct(bits, clash) AS surprise"))
-    scored = records.selectExpr("*", "0D AS score", "struct(0D AS clash, bigint(NULL) AS pair) AS worst")
-    for given, name in sorted(model.select("given", "name").distinct().collect()):
-        scored = (
-            scored.selectExpr("*", f"xxhash64('{given}', bigint({given}), '{name}', bigint({name})) AS pair")
-            .join(lookup, "pair", "left")
-            .selectExpr(
-                *records.columns,
-                "score + coalesce(surprise.bits, 0) AS score",
-                "greatest(worst, struct(surprise.clash, pair)) AS worst",
-            )
-        )
-    accidents = summarize(scored, ["num_acc"], record="max(struct(round(score, 6) AS score, id_usager, worst.pair))")
-    reasons = F.broadcast(model.selectExpr(pair, "concat(name, '=', code, ' with ', given, '=', given_code) AS reason"))
-    return accidents.select("num_acc", "record.*").join(reasons, "pair", "left").drop("pair")
+    entries = sorted(model.collect())
+    bits = np.array([0.0, *(entry.bits for entry in entries)])
+    clash = np.array([0.0, *(entry.clash for entry in entries)])
+    reasons = pa.array([None, *(f"{e.name}={e.code} with {e.given}={e.given_code}" for e in entries)], pa.string())
+    entry_at = {edge: np.zeros((_SLOTS, _SLOTS), np.int32) for edge in sorted({(e.given, e.name) for e in entries})}
+    for number, entry in enumerate(entries, start=1):
+        entry_at[entry.given, entry.name][entry.given_code + 1, entry.code + 1] = number
+
+    def look_up(records: pa.Array) -> pa.Array:
+        score, worst = np.zeros(len(records)), np.zeros(len(records), np.int32)
+        for (given, name), numbers in entry_at.items():
+            met = numbers[_slots(records.field(given)), _slots(records.field(name))]
+            score += bits[met]
+            worst = np.where(clash[met] > clash[worst], met, worst)
+        return pa.StructArray.from_arrays([pa.array(score), reasons.take(worst)], ["score", "reason"])
+
+    return F.arrow_udf(look_up, "score double, reason string")(F.struct(*CODES))
+
+
+def score_accidents(model: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``score``, ``id_usager`` and ``reason`` of each accident's most surprising record."""
+    scored = records.withColumn("surprise", _surprise(model))
+    worst = summarize(scored, ["num_acc"], record="max(struct(surprise.score, id_usager, surprise.reason))")
+    return worst.select("num_acc", "record.*")
 
 
 def unusual_accident_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -77,7 +77,11 @@ def commune_profiles(accidents: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(communes: DataFrame, clusters: int = COMMUNE_TYPES, seed: int = 0) -> DataFrame:
-    """Add each commune's k-means ``cluster``. Equal profiles are fitted as one weighted point."""
+    """Add each commune's k-means ``cluster``.
+
+    Equal profiles are fitted as one weighted point. A fit that leaves a cluster empty is tried again from
+    another start.
+    """
     communes = materialize(communes)
     distinct = summarize(communes, list(PROFILE), weight="count(*)").sortWithinPartitions(*PROFILE)
     distinct, n_profiles = materialize_measuring(distinct, F.count("*"))

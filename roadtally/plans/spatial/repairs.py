@@ -42,9 +42,8 @@ def confirmed_repairs(positions: DataFrame, communes: DataFrame) -> DataFrame:
     """
     features = materialize(mapped_features(communes).select(commune_code("com_insee").alias("found_in"), "shape"))
     bounds = bounding_box(shape_points("shape"))
-    boxes = summarize(
-        features.withColumns(bounds), [F.expr("found_in AS com_insee")], **{b: f"{b[:3]}({b})" for b in bounds}
-    )
+    outermost = {name: (F.min if name.startswith("min") else F.max)(bound) for name, bound in bounds.items()}
+    boxes = summarize(features, [F.expr("found_in AS com_insee")], **outermost)
     listed = ", ".join(f"{rank}, '{name}', {lat}, {lon}" for rank, (name, (lat, lon)) in enumerate(READINGS.items()))
     readings = (
         spread_join(positions, boxes, ["com_insee"], may_broadcast=True)

@@ -1,6 +1,6 @@
 """The streets and stretches of road with the most accidents."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.text import street_name
@@ -58,7 +58,7 @@ def worst_stretches(positions: DataFrame, length: int = STRETCH_METRES) -> DataF
     whole = section.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     passed = section.rowsBetween(Window.unboundedPreceding, -1)
 
-    def in_stretch(figure: str):
+    def in_stretch(figure: str) -> Column:
         own, gained = F.expr(f"{figure} * (1 - visiting)"), F.expr(f"{figure} * (2 * visiting - 1)")
         return F.sum(own).over(whole) + F.zeroifnull(F.sum(gained).over(passed))
 

@@ -62,9 +62,14 @@ def scan_geojson(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _unclosed_json(members: Column) -> Column:
+    """A struct as a JSON object without its closing brace, so that ready-made JSON text can follow."""
+    return F.regexp_replace(F.to_json(members, {"ignoreNullFields": "false"}), r"\}\z", "")
+
+
 def geometry_json(kind: Column, coordinates: Column) -> Column:
     """A GeoJSON geometry on one line, from its type and the valid JSON text of its coordinates."""
-    opening = F.rtrim(F.to_json(F.struct(kind.alias("type")), {"ignoreNullFields": "false"}), F.lit("}"))
+    opening = _unclosed_json(F.struct(kind.alias("type")))
     return F.concat(opening, F.lit(',"coordinates":'), F.regexp_replace(coordinates, "[\r\n]", " "), F.lit("}"))
 
 
@@ -73,8 +78,7 @@ def feature_json(identifier: Column | str, properties: Sequence[Column | str], g
     members = F.named_struct(
         F.lit("type"), F.lit("Feature"), F.lit("properties"), F.struct(*properties), F.lit("id"), identifier
     )
-    opening = F.rtrim(F.to_json(members, {"ignoreNullFields": "false"}), F.lit("}"))
-    return F.concat(opening, F.lit(',"geometry":'), F.coalesce(geometry, F.lit("null")), F.lit("}"))
+    return F.concat(_unclosed_json(members), F.lit(',"geometry":'), F.coalesce(geometry, F.lit("null")), F.lit("}"))
 
 
 def write_features(features: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

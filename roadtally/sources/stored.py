@@ -43,6 +43,8 @@ class _NumberedFolders:
         raise NotImplementedError
 
     def _scan(self, numbers: list[int]) -> DataFrame:
+        if not numbers:
+            return self.spark.createDataFrame([], self.schema).limit(0)
         folders = (filesystem.literal(self._folder(number)) for number in numbers)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
