@@ -70,7 +70,7 @@ def _salted(
     is_heavy = f"xxhash64({keys}) IN ({', '.join(f'{value}L' for value in heavy.hashes)})"
     draw = "xxhash64(spark_partition_id(), *)" if has_copies else "xxhash64(*)"
     return (
-        left.selectExpr("*", f"if({is_heavy}, int(pmod({draw}, {heavy.salts})), 0) AS salt"),
+        left.selectExpr("*", f"coalesce(CASE WHEN {is_heavy} THEN int(pmod({draw}, {heavy.salts})) END, 0) AS salt"),
         right.selectExpr("*", f"explode(if({is_heavy}, sequence(0, {heavy.salts - 1}), array(0))) AS salt"),
     )
 

@@ -1,5 +1,7 @@
 """Boundary features with their parsed shape, area and centre."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,13 @@ def mapped_features(communes: DataFrame) -> DataFrame:
     return measured_features(communes).where("usable AND com_insee IS NOT NULL")
 
 
+def without_copies(communes: DataFrame, alike_in: Sequence[str]) -> DataFrame:
+    """Of the features that have a code and agree in some raw columns, only the first."""
+    others = ", ".join(name for name in ("fid", "code", "nom", "geometry") if name not in alike_in)
+    first = summarize(communes.where("code IS NOT NULL"), alike_in, first=f"min(struct({others}))")
+    return first.select(*alike_in, "first.*")
+
+
 def import_boundaries(spark: SparkSession, boundary_file: str, data_dir: str) -> DataFrame:
     """Turn a GeoJSON file into the boundary table that jobs read from ``data_dir``, and return that table."""
     return write_table(scan_geojson(spark, boundary_file), TableFolder(spark, data_dir).path("communes"))

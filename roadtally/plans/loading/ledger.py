@@ -51,8 +51,8 @@ class DeliveryStore:
 def ledger_entries(new_files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Decide whether each new file is ``loaded``, a ``duplicate`` or ``rejected``.
 
-    Files are compared by a SHA-256 fingerprint, so their contents are never shuffled. Of identical files, one
-    already in the ledger stays the original; otherwise it is the first received.
+    Files are grouped by a SHA-256 fingerprint rather than by their contents. Of identical files, one already in
+    the ledger stays the original; otherwise it is the first received.
     """
     fingerprinted = new_files.selectExpr("*", "sha2(contenu, 256) AS fingerprint")
     files = stage(checked_files(fingerprinted).select("file_id", "received_at", "table_name", "fingerprint", "fault"))

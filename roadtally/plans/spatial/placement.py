@@ -8,14 +8,15 @@ from roadtally.operators.containment import containing_shapes
 from roadtally.operators.nearest import nearest_site
 from roadtally.operators.reshape import summarize
 from roadtally.operators.skew import find_heavy_keys, never_broadcast, spread_join
-from roadtally.plans.boundaries.shapes import mapped_features, project_communes
+from roadtally.plans.boundaries.shapes import mapped_features, project_communes, without_copies
 from roadtally.plans.facts.accidents import accidents_with
 from roadtally.sources.tables import TableFolder, Tables, stage
 
 
 def located(accidents: DataFrame, communes: DataFrame) -> DataFrame:
     """Each accident with the first feature that contains it, and a ``verdict`` on its declared commune."""
-    features = mapped_features(communes).selectExpr("fid", "com_insee AS located_code", "shape")
+    distinct_shapes = mapped_features(without_copies(communes, ["geometry"]))
+    features = distinct_shapes.selectExpr("fid", "com_insee AS located_code", "shape")
     hits = containing_shapes(accidents.where("lat IS NOT NULL").select("num_acc", "lat", "lon"), features)
     first_hit = summarize(hits, ["num_acc"], hit="min(struct(fid, located_code))").select("num_acc", "hit.*")
     verdict = (

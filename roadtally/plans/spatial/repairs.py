@@ -9,7 +9,7 @@ from roadtally.functions.values import decimal_degrees
 from roadtally.operators.containment import containing_shapes
 from roadtally.operators.reshape import greatest_rows, summarize
 from roadtally.operators.skew import spread_join
-from roadtally.plans.boundaries.shapes import mapped_features
+from roadtally.plans.boundaries.shapes import mapped_features, without_copies
 from roadtally.schemas import RAW_COLUMNS
 from roadtally.sources.tables import TableFolder, stage
 from roadtally.sources.workspace import materialize
@@ -40,7 +40,8 @@ def confirmed_repairs(positions: DataFrame, communes: DataFrame) -> DataFrame:
 
     Readings outside the commune's bounding box are dropped before any shape is tested.
     """
-    features = materialize(mapped_features(communes).select(commune_code("com_insee").alias("found_in"), "shape"))
+    distinct_shapes = mapped_features(without_copies(communes, ["code", "geometry"]))
+    features = materialize(distinct_shapes.select(commune_code("com_insee").alias("found_in"), "shape"))
     bounds = bounding_box(shape_points("shape"))
     outermost = {name: (F.min if name.startswith("min") else F.max)(bound) for name, bound in bounds.items()}
     boxes = summarize(features, [F.expr("found_in AS com_insee")], **outermost)

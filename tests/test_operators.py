@@ -108,6 +108,12 @@ def test_components_of_a_long_chain_a_hub_and_random_links(large):
     assert groups_of(found) == groups_by_search(nodes, links)
 
 
+def test_components_when_a_task_holds_several_chunks(spark):
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    links = session.range(2000).selectExpr("id AS a", "id + 3 AS b")
+    assert groups_of(connected_components(links).collect()) == {frozenset(range(start, 2003, 3)) for start in range(3)}
+
+
 def test_chains_end_or_loop(spark):
     successor = {n: n + 1 for n in range(70)} | {100: 101, 101: 102, 102: 103, 103: 101, 200: 200, 300: 35}
     found = chain_ends(frame(spark, node=list(successor), successor=list(successor.values())))

@@ -44,6 +44,13 @@ def test_accidents_read_only_the_tables_and_columns_asked_for(session, sample_di
     assert plan_of(accidents_with(tables, ["acc_date", "vma"])).count("Exchange") == 2
 
 
+def test_persons_are_filtered_before_their_salted_joins(large, awkward_dir, plan_of):
+    plan = plan_of(all_jobs()["pedestrian_risk_by_speed"](large, awkward_dir))
+    salted_persons = [line for line in plan.splitlines() if "pmod(xxhash64" in line]
+    assert len(salted_persons) == 2
+    assert re.search(r"Filter .*catu.* = 3", plan[plan.index(salted_persons[-1]) :])
+
+
 def test_a_shape_is_parsed_once_however_often_it_is_used(session, sample_dir, plan_of):
     assert plan_of(all_jobs()["commune_neighbours"](session, sample_dir)).count("from_json") == 1
 
