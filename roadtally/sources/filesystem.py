@@ -43,11 +43,17 @@ def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]:
     return sorted(Entry(path.toString(), path.getName(), is_folder) for path, is_folder in found)
 
 
+def full_url(spark: SparkSession, path: str) -> str:
+    """A path with its file system's scheme, so that it means the same on every machine."""
+    system, located = _resolve(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and its parents unless they exist, and return its full URL."""
     system, located = _resolve(spark, path)
     system.mkdirs(located)
-    return system.makeQualified(located).toString()
+    return full_url(spark, path)
 
 
 def touch(spark: SparkSession, path: str) -> None:
