@@ -15,7 +15,7 @@ from roadtally.functions.sphere import cartesian, chord_metres
 from roadtally.functions.values import epoch_minute
 from roadtally.operators.components import with_component
 from roadtally.operators.reshape import summarize, union_all
-from roadtally.operators.skew import find_heavy_keys, never_broadcast, spread_join
+from roadtally.operators.skew import HeavyKeys, find_heavy_keys, never_broadcast, spread_join
 from roadtally.sources.tables import stage
 
 SPACE = ["x", "y", "z"]
@@ -83,45 +83,64 @@ def close_pairs(events: DataFrame, key: str, metres: float, minutes: int) -> Dat
         grid = Grid(size * metres, size * max(minutes, 1))
         at_home = events.select("*", *grid.cell())
         heavy = find_heavy_keys(at_home, CELL, PARTNERS_PER_ROW)
-        if not heavy.hashes:
+        if not heavy:
             break
     return spread_join(grid.around(events, metres, -minutes, minutes), _as_others(at_home), CELL, heavy=heavy).where(
         f"abs(minute - other_minute) <= {minutes} AND {key} < other_{key} AND {_within(_TO_OTHER, metres)}"
     )
 
 
-def _links_between_knots(sites: DataFrame, knots: Grid, metres: float, minutes: int) -> DataFrame:
+def _links_between_knots(sites: DataFrame, knots: Grid, metres: float, minutes: int, is_crowded: bool) -> DataFrame:
     """The pairs ``a``, ``b`` of different nodes that have close sites. All sites of a ``knot`` share their ``node``.
 
-    A site is tested against a nearby knot's box first, and then against its sites only until one is close.
+    A site is tested against a nearby knot's box first, and then against its sites only until one is close. Among
+    crowds both joins are salted, so that the sites of one cell, and those near one knot, go to many tasks.
     """
-    coarse = Grid(8 * knots.metres, 4 * knots.minutes)
+
+    def heavy_keys(rows: DataFrame, on: list[str]) -> HeavyKeys:
+        return find_heavy_keys(rows, on, PARTNERS_PER_ROW) if is_crowded else HeavyKeys(None)
+
+    coarse = _coarser(knots)
     boxes = summarize(sites, [*coarse.cell(), "knot", F.expr("node AS b")], **_BOX)
+    probes = coarse.around(sites.drop("knot"), metres, -minutes, minutes)
     candidates = (
-        coarse.around(sites.drop("knot"), metres, -minutes, minutes)
-        .join(never_broadcast(boxes), CELL)
+        spread_join(probes, boxes, CELL, heavy=heavy_keys(probes, CELL), has_copies=False)
         .where(f"node < b AND minute BETWEEN min_minute - {minutes} AND max_minute + {minutes}")
         .where(_within(_TO_NEAREST, metres))
+        .select("node", "b", "knot", *SITE)
+    )
+    if is_crowded:
+        candidates = stage(candidates)
+    heavy = heavy_keys(candidates, ["knot"])
+    witnesses = never_broadcast(_as_others(heavy.copied(sites, ["knot"])))
+    is_witness = F.expr(
+        "knot = other_knot AND salt = other_salt"
+        f" AND abs(minute - other_minute) <= {minutes} AND {_within(_TO_OTHER, metres)}"
     )
-    witness = f"knot = other_knot AND abs(minute - other_minute) <= {minutes} AND {_within(_TO_OTHER, metres)}"
-    linked = candidates.join(never_broadcast(_as_others(sites)), F.expr(witness), "left_semi")
+    linked = heavy.drawn(candidates, ["knot"], has_copies=False).join(witnesses, is_witness, "left_semi")
     return linked.selectExpr("node AS a", "b").distinct()
 
 
+def _coarser(knots: Grid) -> Grid:
+    return Grid(8 * knots.metres, 4 * knots.minutes)
+
+
 def close_groups(events: DataFrame, metres: float, minutes: int) -> DataFrame:
     """Add a ``component`` that two events share if a chain of close pairs joins them, without listing the pairs.
 
     A *knot* is a cell so small that all its events are close to each other, so only knots need linking. If some
-    are crowded, one site of each is linked first. That joins most of a crowd, and the search over all sites
-    then skips the knots that are already joined.
+    place is crowded, one site of each is linked first. That joins most of a crowd, and the search over all
+    sites then skips the knots that are already joined.
     """
     knots = Grid(0.999 * chord_metres(metres) / math.sqrt(3), minutes + 1)
     members = events.withColumn("knot", F.concat_ws(" ", *reversed(knots.cell()))).selectExpr("*", "knot AS node")
+    is_crowded = bool(find_heavy_keys(events.select(_coarser(knots).cell()), CELL, PARTNERS_PER_ROW))
 
     def joined_by(sites: DataFrame) -> DataFrame:
-        return stage(with_component(members, _links_between_knots(sites, knots, metres, minutes)).drop("node"))
+        links = _links_between_knots(stage(sites) if is_crowded else sites, knots, metres, minutes, is_crowded)
+        return stage(with_component(members, links).drop("node"))
 
-    if find_heavy_keys(members, ["knot"], PARTNERS_PER_ROW).hashes:
+    if is_crowded:
         scouts = summarize(members, ["knot", "node"], site=F.min(F.struct(SITE))).select("knot", "node", "site.*")
         members = joined_by(scouts).withColumnRenamed("component", "node")
     return joined_by(members.select("knot", "node", *SITE).distinct()).drop("knot")
@@ -139,7 +158,7 @@ def totals_before(
     """
     span = 2 ** max(minutes.bit_length() - 1, 10)
     grid = Grid(2 * metres, span)
-    is_crowded = bool(find_heavy_keys(events.select(grid.cell()), CELL, PARTNERS_PER_ROW).hashes)
+    is_crowded = bool(find_heavy_keys(events.select(grid.cell()), CELL, PARTNERS_PER_ROW))
     finer_grids = [Grid(metres / 2, span // 32), Grid(metres / 8, span // 1024)] if is_crowded else []
 
     totals = {name: f"{function}({name})" for name, function in measures.items()}

@@ -1,78 +1,100 @@
-"""Joins in which a few keys hold a large part of the rows."""
+"""Joins in which a few keys hold a large part of the rows, or in which one side may turn out to be small."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.sources.tables import stage
+
 # The number of rows from which one key is too much for one task.
 HEAVY_ROWS_SETTING = "spark.roadtally.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
 
+# The measured size up to which a table is broadcast.
+BROADCAST_BYTES_SETTING = "spark.roadtally.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 << 20
+
 # The sample is sized to see a key that is just heavy this many times.
 SAMPLED_ROWS_PER_HEAVY_KEY = 100
 
-# A key that is not among this many heaviest holds under a thousandth of the rows. It is joined unsalted.
-MAX_HEAVY_KEYS = 1000
 
-SALTS_PER_PARTITION = 4
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of these rows a sort-merge join, because both its sides grow with the input.
+
+    Spark estimates a side's size from the compressed files behind it, which can be many times too low.
+    """
+    return rows.hint("merge")
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A stored table, and whether its rows have been found small enough to broadcast."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, stored: DataFrame) -> Self:
+        """Measure rows that are cheap to read again, by their length as JSON."""
+        limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))).first()[0]
+        return cls(stored, (size or 0) <= limit)
+
+    def hinted(self) -> DataFrame:
+        """The rows, to be broadcast by their next join if they are small and only then."""
+        return F.broadcast(self.rows) if self.is_small else never_broadcast(self.rows)
+
+    def joined_to(self, left: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """``left.join(rows, on, how)``, which neither shuffles nor samples ``left`` if the rows are small."""
+        return left.join(self.hinted(), list(on), how) if self.is_small else spread_join(left, self.rows, on, how)
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """Hashes of the keys to spread, and the number of salts that each is spread over."""
+    """A table of the hash of every heavy key and the number of salts to spread it over. False without any."""
 
-    hashes: Sequence[int]
-    salts: int
+    table: Measured | None
 
+    def __bool__(self) -> bool:
+        return self.table is not None
 
-def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Make the next join of these rows a sort-merge join, because both its sides grow with the accidents.
+    def _with_salts(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        found = rows.join(self.table.hinted(), F.xxhash64(*on) == F.col("_heavy_key"), "left")
+        return found.drop("_heavy_key").fillna(1, ["_salts"])
 
-    Spark estimates a side's size from the compressed files behind it, which can be many times too low.
-    """
-    return rows.hint("merge")
+    def drawn(self, rows: DataFrame, on: Sequence[str], has_copies: bool = True) -> DataFrame:
+        """Give each row one ``salt`` of its key.
+
+        The draw is a hash of the row, so a retried task draws the same. To spread identical copies it also takes
+        in the partition that holds the row.
+        """
+        if not self:
+            return rows.withColumn("salt", F.lit(0))
+        draw = "xxhash64(spark_partition_id(), *)" if has_copies else "xxhash64(*)"
+        salt = f"if(_salts > 1, int(pmod({draw}, _salts)), 0)"
+        return self._with_salts(rows, on).selectExpr("*", f"coalesce({salt}, 0) AS salt").drop("_salts")
+
+    def copied(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Repeat each row for every ``salt`` of its key."""
+        if not self:
+            return rows.withColumn("salt", F.lit(0))
+        return self._with_salts(rows, on).selectExpr("*", "explode(sequence(0, _salts - 1)) AS salt").drop("_salts")
 
 
 def find_heavy_keys(rows: DataFrame, on: Sequence[str], work_per_row: int = 1) -> HeavyKeys:
     """Estimate from a sample which keys are heavy. The estimate steers the join and never changes its result.
 
-    ``work_per_row`` lowers the limit for joins in which every row meets about that many partners.
+    A key gets one salt for each time that it reaches the limit and one for the rest, whatever the size of the
+    cluster. ``work_per_row`` lowers the limit for joins in which every row meets about that many partners.
     """
-    spark = rows.sparkSession
-    limit = max(int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS))) / work_per_row, 2)
+    limit = max(int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS))) / work_per_row, 2)
     fraction = min(1.0, SAMPLED_ROWS_PER_HEAVY_KEY / limit)
-    heaviest = (
-        rows.select(*on)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*on).alias("key"))
-        .count()
-        .where(f"count >= {limit * fraction}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HEAVY_KEYS)
-    )
-    salts = SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return HeavyKeys([row.key for row in heaviest], salts)
-
-
-def _salted(
-    left: DataFrame, right: DataFrame, on: Sequence[str], heavy: HeavyKeys, has_copies: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Each left row of a heavy key draws a ``salt``, and the right rows of that key are copied to every salt.
-
-    The draw is a hash of the row, so a retried task draws the same. To spread identical copies it also takes in
-    the partition that holds the row.
-    """
-    if left.select(*on).dtypes != right.select(*on).dtypes:
-        raise TypeError(f"The keys {list(on)} must have the same types on both sides.")
-    keys = ", ".join(f"`{name}`" for name in on)
-    is_heavy = f"xxhash64({keys}) IN ({', '.join(f'{value}L' for value in heavy.hashes)})"
-    draw = "xxhash64(spark_partition_id(), *)" if has_copies else "xxhash64(*)"
-    return (
-        left.selectExpr("*", f"coalesce(CASE WHEN {is_heavy} THEN int(pmod({draw}, {heavy.salts})) END, 0) AS salt"),
-        right.selectExpr("*", f"explode(if({is_heavy}, sequence(0, {heavy.salts - 1}), array(0))) AS salt"),
-    )
+    sampled = rows.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("_heavy_key")).count()
+    heavy = sampled.selectExpr("_heavy_key", f"int(ceil(count / {limit * fraction}D)) AS _salts").where("_salts > 1")
+    return HeavyKeys(None if heavy.isEmpty() else Measured.of(stage(heavy)))
 
 
 def spread_join(
@@ -98,9 +120,10 @@ def spread_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of the right side.")
-    heavy = heavy or find_heavy_keys(left, on)
-    if heavy.hashes:
-        (left, right), on = _salted(left, right, on, heavy, has_copies), [*on, "salt"]
-    if not (may_broadcast or right.isStreaming):
-        right = never_broadcast(right)
-    return left.join(right, list(on), how).drop("salt")
+    if heavy is None:
+        heavy = find_heavy_keys(left, on)
+    if heavy:
+        if left.select(*on).dtypes != right.select(*on).dtypes:
+            raise TypeError(f"The keys {list(on)} must have the same types on both sides.")
+        left, right, on = heavy.drawn(left, on, has_copies), heavy.copied(right, on), [*on, "salt"]
+    return left.join(right if may_broadcast else never_broadcast(right), list(on), how).drop("salt")

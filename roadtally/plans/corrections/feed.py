@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators.ordering import OrderedGroups
 from roadtally.operators.reshape import summarize, union_all
-from roadtally.operators.skew import spread_join
+from roadtally.operators.skew import Measured
 from roadtally.schemas import RAW_COLUMNS, text_schema
 from roadtally.sources.stored import SnapshotTable
-from roadtally.sources.tables import TableFolder, write_table
+from roadtally.sources.tables import TableFolder, stage, write_table
 from roadtally.sources.workspace import output_path
 
 IS_VALID = "num_acc IS NOT NULL AND op IN ('I', 'U', 'D')"
@@ -29,8 +29,12 @@ def latest_changes(changes: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -
 
 
 def with_changes(accidents: DataFrame, latest: DataFrame) -> DataFrame:
-    """Replace or remove all rows of the accidents in ``latest``. Other rows stay, repeats and null keys too."""
-    untouched = spread_join(accidents, latest.select("num_acc"), ["num_acc"], "left_anti")
+    """Replace or remove all rows of the accidents in ``latest``. Other rows stay, repeats and null keys too.
+
+    A feed whose accident numbers are few enough to broadcast leaves the accidents unshuffled.
+    """
+    latest = stage(latest)
+    untouched = Measured.of(latest.select("num_acc")).joined_to(accidents, ["num_acc"], "left_anti")
     return union_all([untouched, latest.where("op != 'D'").drop("op", "received_at")])
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.functions.codes import CITY_RULES, CityRule
-from roadtally.plans.monthly.stats import INPUT_COLUMNS, child_counts, commune_stats
+from roadtally.plans.monthly.stats import INPUT_COLUMNS, child_counts_of_months, commune_stats
 from roadtally.schemas import MONTHS
 from roadtally.sources.monthly_folders import month_labels, write_monthly_csv
 from roadtally.sources.raw_files import scan_raw_csv
@@ -25,5 +25,5 @@ def run_monthly_batch(
     """
     labels = month_labels(months)
     tables = {table: scan_raw_csv(spark, input_dir, table, columns) for table, columns in INPUT_COLUMNS.items()}
-    stats = commune_stats(tables["caract"], child_counts(tables), labels, rules)
+    stats = commune_stats(tables["caract"], child_counts_of_months(tables, labels), labels, rules)
     return write_monthly_csv(stats, output_dir, labels)

@@ -14,7 +14,7 @@ from roadtally.functions.codes import CITY_RULES, CityRule, city_code, commune_c
 from roadtally.functions.formatting import round_metric
 from roadtally.functions.values import finite_number, month_label
 from roadtally.operators.reshape import evaluate_once, summarize, sums
-from roadtally.operators.skew import find_heavy_keys, spread_join
+from roadtally.operators.skew import Measured, find_heavy_keys, spread_join
 from roadtally.schemas import COUNTS, MONTHS, STATS_KEY
 from roadtally.sources.monthly_folders import write_monthly_csv
 from roadtally.sources.tables import TableFolder, Tables, stage
@@ -78,10 +78,29 @@ def child_counts(tables: Tables) -> list[DataFrame]:
     return [count_vehicles(tables["vehicules"]), count_persons(tables["usagers"])]
 
 
+def child_counts_of_months(tables: Tables, months: Sequence[str]) -> list[DataFrame]:
+    """``child_counts``, leaving out other months' children if the wanted accidents are few enough to broadcast.
+
+    Otherwise filtering would shuffle the children once more than counting them all does.
+    """
+    if set(months) == set(MONTHS):
+        return child_counts(tables)
+    wanted = Measured.of(stage(counted_accidents(tables["caract"], months).select("num_acc").distinct()))
+    if not wanted.is_small:
+        return child_counts(tables)
+    children = {name: cast_join_key(tables[name]) for name in ("vehicules", "usagers")}
+    return child_counts({name: wanted.joined_to(rows, ["num_acc"], "left_semi") for name, rows in children.items()})
+
+
+def combined_child_counts(tables: Tables) -> DataFrame:
+    """The vehicle and the person figures side by side."""
+    vehicles, persons = child_counts(tables)
+    return vehicles.join(persons, "num_acc", "full")
+
+
 def staged_child_counts(tables: Tables) -> list[DataFrame]:
     """The same figures computed once into one table, for jobs that use them several times."""
-    vehicles, persons = child_counts(tables)
-    return [stage(vehicles.join(persons, "num_acc", "full"))]
+    return [stage(combined_child_counts(tables))]
 
 
 def fill_missing_counts(accidents: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.roadtally.heavyKeyRows": "20",
+    "spark.roadtally.broadcastBytes": "2000",
 }
 
 
