@@ -1,9 +1,11 @@
 """Parquet tables that a job can be stopped and restarted on.
 
-Both kinds write a folder with Spark and then put an empty marker file in it. Readers see marked folders only,
-and writing the same number again replaces what an interrupted attempt left.
+Both kinds write a folder with Spark and then put an empty marker file in it, which names the numbered writes that
+the folder holds. Readers see marked folders only, and writing the same number again replaces what an interrupted
+attempt left. Folders that are no longer needed are used again, so their number does not follow that of the writes.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,21 @@ _MARKER = "_complete-"
 # A snapshot stays readable while this many newer ones are written.
 KEPT_SNAPSHOTS = 3
 
+# This many folders of batches are merged into one of the next level.
+MERGED_FOLDERS = 8
+
+
+@dataclass(frozen=True, order=True)
+class _Folder:
+    """A complete folder that holds the writes from ``first`` to ``last``."""
+
+    last: int
+    first: int
+    name: str
+
+    def covers(self, other: "_Folder") -> bool:
+        return self != other and self.first <= other.first and other.last <= self.last
+
 
 @dataclass(frozen=True)
 class _NumberedFolders:
@@ -25,50 +42,77 @@ class _NumberedFolders:
 
     def numbers(self, before: int | None = None) -> list[int]:
         """The numbers of the complete writes in ascending order, optionally only those below ``before``."""
-        markers = filesystem.find(self.spark, self.path, f"*/{_MARKER}*")
-        numbers = sorted(int(marker.name.removeprefix(_MARKER)) for marker in markers)
-        return [number for number in numbers if before is None or number < before]
+        return sorted({number for folder in self._folders(before) for number in range(folder.first, folder.last + 1)})
 
     def next_number(self) -> int:
         """The number after that of the last complete write."""
-        return max(self.numbers(), default=-1) + 1
-
-    def write(self, rows: DataFrame, number: int) -> DataFrame:
-        """Store ``rows`` under ``number`` and return them as stored."""
-        rows.write.mode("overwrite").parquet(self._folder(number))
-        filesystem.touch(self.spark, filesystem.join(self._folder(number), f"{_MARKER}{number}"))
-        return self._scan([number])
-
-    def _folder(self, number: int) -> str:
-        raise NotImplementedError
-
-    def _scan(self, numbers: list[int]) -> DataFrame:
-        if not numbers:
+        return max((folder.last for folder in self._folders()), default=-1) + 1
+
+    def _folders(self, before: int | None = None) -> list[_Folder]:
+        folders = []
+        for marker in filesystem.find(self.spark, self.path, f"*/{_MARKER}*"):
+            numbers = marker.name.removeprefix(_MARKER).split("-")
+            folders.append(_Folder(int(numbers[-1]), int(numbers[0]), marker.path.split("/")[-2]))
+        return sorted(folder for folder in folders if before is None or folder.last < before)
+
+    def _store(self, rows: DataFrame, folder: _Folder) -> DataFrame:
+        path = filesystem.join(self.path, folder.name)
+        rows.write.mode("overwrite").parquet(path)
+        numbers = "-".join(map(str, sorted({folder.first, folder.last})))
+        filesystem.touch(self.spark, filesystem.join(path, f"{_MARKER}{numbers}"))
+        return self._scan([folder])
+
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        folders = (filesystem.literal(self._folder(number)) for number in numbers)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        paths = (filesystem.literal(filesystem.join(self.path, folder.name)) for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class SnapshotTable(_NumberedFolders):
-    """A table that is replaced as a whole. A stop leaves the old state or the new one, never a mix.
-
-    New states take turns in a few folders, so the table does not grow with the number of updates.
-    """
+    """A table that is replaced as a whole. A stop leaves the old state or the new one, never a mix."""
 
-    def _folder(self, number: int) -> str:
-        return filesystem.join(self.path, f"slot-{number % (KEPT_SNAPSHOTS + 1)}")
+    def write(self, rows: DataFrame, number: int) -> DataFrame:
+        """Store ``rows`` as the state with this number, and return them as stored."""
+        return self._store(rows, _Folder(number, number, f"slot-{number % (KEPT_SNAPSHOTS + 1)}"))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest complete state, or the latest with a number below ``before``; empty if there is none."""
-        return self._scan(self.numbers(before)[-1:])
+        return self._scan(self._folders(before)[-1:])
 
 
+@dataclass(frozen=True)
 class BatchTable(_NumberedFolders):
-    """A table that grows by numbered batches, so that appending a batch twice stores it once."""
+    """A table that grows by numbered batches, so that appending the latest batch twice stores it once.
+
+    Earlier batches are merged in levels, so a million of them are read from at most about fifty folders, and a
+    row is rewritten once per level. ``compact`` may shrink or arrange the rows of a merger.
+    """
 
-    def _folder(self, number: int) -> str:
-        return filesystem.join(self.path, f"batch={number}")
+    compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def write(self, rows: DataFrame, number: int) -> DataFrame:
+        """Store ``rows`` as the batch with this number, and return them as stored."""
+        level = 0
+        while len(due := self._of_level(self._live(before=number), level)) >= MERGED_FOLDERS:
+            level += 1
+            self._store(self.compact(self._scan(due)), _Folder(due[-1].last, due[0].first, self._free_name(level)))
+        earlier_attempt = [folder for folder in self._live() if folder.first == number == folder.last]
+        return self._store(rows, (earlier_attempt or [_Folder(number, number, self._free_name(0))])[0])
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those with a number below ``before``."""
-        return self._scan(self.numbers(before))
+        """The rows of all complete batches. ``before`` may be the latest batch's number, to leave that one out."""
+        return self._scan(self._live(before))
+
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        folders = self._folders(before)
+        return [folder for folder in folders if not any(other.covers(folder) for other in folders)]
+
+    @staticmethod
+    def _of_level(folders: Sequence[_Folder], level: int) -> list[_Folder]:
+        return [folder for folder in folders if folder.name.startswith(f"level-{level}-")]
+
+    def _free_name(self, level: int) -> str:
+        """An unused folder of a level or else its oldest, so those merged last stay readable for a while."""
+        ages = {folder.name: folder.last for folder in self._folders()}
+        return min((f"level-{level}-{slot}" for slot in range(2 * MERGED_FOLDERS)), key=lambda name: ages.get(name, -1))

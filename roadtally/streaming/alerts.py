@@ -2,20 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.codes import commune_code
-from roadtally.operators.reshape import summarize
-from roadtally.operators.skew import HeavyKeys, find_heavy_keys, spread_join
+from roadtally.operators.reshape import summarize, sums, union_all
+from roadtally.operators.skew import spread_join
 from roadtally.plans.facts.accidents import typed_rows
 from roadtally.plans.facts.children import HOSPITALISED, KILLED
-from roadtally.sources.stored import BatchTable, SnapshotTable
+from roadtally.sources.stored import BatchTable
+from roadtally.sources.tables import stage
+from roadtally.streaming.keyed import KeyedTable
 from roadtally.streaming.runner import CATCH_UP, Pace, StreamRun
 
+NOTICE_SCHEMA = "num_acc string, id_usager string, com_insee string, outcome string"
+
 BURST_GAP_SECONDS = 3600
 BURST_MIN_EVENTS = 3
-BURST_SCHEMA = "com_insee string, first_at timestamp, last_at timestamp, n_events bigint"
+
+# A chain is a burst of any size. It is filed under every week in which an event could join it, with the weight 1,
+# and again with the weight -1 once it has grown into another.
+CHAIN = ["com_insee", "first_at", "last_at", "n_events"]
+CHAIN_SCHEMA = "com_insee string, first_at timestamp, last_at timestamp, n_events bigint, week bigint, weight bigint"
+WEEK_SECONDS = 7 * 24 * 3600
 
 THRESHOLDS = (2, 10, 100, 1000, 10000)
 
@@ -26,49 +35,48 @@ def serious_casualties(usagers: DataFrame) -> DataFrame:
     return usagers.selectExpr("num_acc", "id_usager", f"{outcome} AS outcome").dropna()
 
 
-def casualty_notices(usagers: DataFrame, caract: DataFrame, heavy: HeavyKeys) -> DataFrame:
-    """Each serious casualty with the commune of its accident. Repeats are dropped before they can multiply."""
-    persons = serious_casualties(usagers).dropDuplicates()
-    accidents = caract.select("num_acc", commune_code("com").alias("com_insee")).dropna().dropDuplicates()
-    matches = spread_join(persons, accidents, ["num_acc"], heavy=heavy, has_copies=False)
+def first_sightings(usagers: DataFrame, caract: DataFrame) -> DataFrame:
+    """Serious casualties and located accidents in one table, without repeats. Only accidents have a ``com_insee``."""
+    accidents = caract.select("num_acc", commune_code("com").alias("com_insee")).dropna()
+    return union_all([serious_casualties(usagers), accidents]).dropDuplicates()
+
+
+def casualty_notices(persons: DataFrame, accidents: DataFrame) -> DataFrame:
+    """Each casualty among some ``first_sightings`` with the communes of its accident among others."""
+    casualties = persons.where("com_insee IS NULL").select("num_acc", "id_usager", "outcome")
+    places = accidents.where("com_insee IS NOT NULL").select("num_acc", "com_insee")
+    matches = spread_join(casualties, places, ["num_acc"], has_copies=False)
     return matches.select("num_acc", "id_usager", "com_insee", "outcome")
 
 
-def _pinned_heavy_keys(run: StreamRun) -> HeavyKeys:
-    """The accident numbers that were heavy at the first start. The join's state is laid out by them for good."""
-    stored = SnapshotTable(run.spark, run.path("heavy-keys"), "hashes array<bigint>, salts int")
-    if stored.numbers():
-        return HeavyKeys(*stored.read().first())
-    heavy = find_heavy_keys(serious_casualties(run.tables["usagers"]), ["num_acc"])
-    columns = F.lit(list(heavy.hashes)).cast("array<bigint>").alias("hashes"), F.lit(heavy.salts).alias("salts")
-    stored.write(run.spark.range(0, 1, numPartitions=1).select(*columns), 0)
-    return heavy
+def _busy_slots(events: DataFrame) -> DataFrame:
+    """Events summed up per commune and slot of time. A slot is as long as the gap that ends a burst, so is a chain."""
+    slot = F.expr(f"floor(unix_seconds(occurred_at) / {BURST_GAP_SECONDS}) AS slot")
+    span = {"first_at": "min(occurred_at)", "last_at": "max(occurred_at)"}
+    return summarize(events, ["com_insee", slot], **span, n_events="count(*)").select(CHAIN)
 
 
-def busy_slots(caract: DataFrame) -> DataFrame:
-    """The distinct events of each commune, summed up per slot of time as long as the gap that ends a burst.
+def _joined_chains(chains: DataFrame) -> DataFrame:
+    """Join the chains of a commune that overlap or follow each other closely."""
+    in_order = Window.partitionBy("com_insee").orderBy("first_at", "last_at")
+    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = chains.withColumn("after_gap", F.unix_seconds("first_at") - F.unix_seconds(reached) > BURST_GAP_SECONDS)
+    numbered = marked.withColumn("chain", F.count_if("after_gap").over(in_order))
+    span = {"first_at": "min(first_at)", "last_at": "max(last_at)"}
+    return summarize(numbered, ["com_insee", "chain"], **span, **sums("n_events")).select(CHAIN)
 
-    All events of a slot belong to one burst, so these sums are all that must be kept. Unlike session windows,
-    they spread a busy commune over all tasks and need no watermark.
-    """
-    events = typed_rows(caract, ["com_insee", "occurred_at"]).dropna().dropDuplicates()
-    slot = F.expr(f"unix_seconds(occurred_at) div {BURST_GAP_SECONDS} AS slot")
-    return summarize(
-        events, ["com_insee", slot], first_at="min(occurred_at)", last_at="max(occurred_at)", n_events="count(*)"
-    )
 
+def _weeks(margin_seconds: int) -> Column:
+    first, last = F.unix_seconds("first_at") - margin_seconds, F.unix_seconds("last_at") + margin_seconds
+    return F.explode(F.sequence(F.floor(first / WEEK_SECONDS), F.floor(last / WEEK_SECONDS)))
 
-def bursts(slots: DataFrame) -> DataFrame:
-    """Join slots that follow each other closely. ``slots`` may hold earlier states of a slot beside its last."""
-    span = {"first_at": "min(first_at)", "last_at": "max(last_at)"}
-    latest = summarize(slots, ["com_insee", "slot"], **span, n_events="max(n_events)")
-    in_order = Window.partitionBy("com_insee").orderBy("slot")
-    gap = F.unix_seconds("first_at") - F.unix_seconds(F.lag("last_at").over(in_order))
-    numbered = latest.withColumn("after_gap", gap > BURST_GAP_SECONDS).withColumn(
-        "burst", F.count_if("after_gap").over(in_order)
-    )
-    joined = summarize(numbered, ["com_insee", "burst"], **span, n_events="sum(n_events)")
-    return joined.where(f"n_events >= {BURST_MIN_EVENTS}").drop("burst")
+
+def _net_weights(filed: DataFrame) -> DataFrame:
+    return summarize(filed, [*CHAIN, "week"], **sums("weight")).where("weight != 0")
+
+
+def _current_chains(filed: DataFrame) -> DataFrame:
+    return _net_weights(filed).select(CHAIN).distinct()
 
 
 def thresholds_reached(caract: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
@@ -82,9 +90,25 @@ def thresholds_reached(caract: DataFrame, thresholds: Sequence[int] = THRESHOLDS
 def stream_join_casualties(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append a located notice for each serious casualty once both the person and the accident have arrived."""
+    """Append a located notice for each serious casualty once both the person and the accident have arrived.
+
+    Spark's state only drops repeats, so it is spread by whole rows. Every batch joins its new rows to the stored
+    ones of the same accidents, and splits whichever accident numbers are heavy by then.
+    """
     run = StreamRun(spark, data_dir, output_dir, pace)
-    return run.append(casualty_notices(run.read("usagers"), run.read("caract"), _pinned_heavy_keys(run)), "notices")
+    sightings = first_sightings(run.read("usagers"), run.read("caract"))
+    seen = KeyedTable(spark, run.path("sightings"), sightings.schema, ["num_acc"])
+    notices = BatchTable(spark, run.path("notices"), NOTICE_SCHEMA)
+
+    def notify(batch: DataFrame, number: int) -> None:
+        new = seen.write(batch, number)
+        known_accidents = seen.look_up(new.where("com_insee IS NULL"), before=number)
+        waiting_persons = seen.look_up(new.where("com_insee IS NOT NULL"), before=number)
+        matches = [casualty_notices(new, new.unionByName(known_accidents)), casualty_notices(waiting_persons, new)]
+        notices.write(union_all(matches), number)
+
+    run.for_each_batch(sightings, notify)
+    return notices.read()
 
 
 def stream_accident_bursts(
@@ -92,21 +116,20 @@ def stream_accident_bursts(
 ) -> DataFrame:
     """Detect bursts of three or more accidents in one commune, each within an hour of the one before.
 
-    A batch redraws the bursts of the communes that it touches, so a late accident can join two bursts into one.
+    A batch redraws only the weeks and communes of its new events, in which a late one can join two bursts into one.
     """
     run = StreamRun(spark, data_dir, output_dir, pace)
-    slots = busy_slots(run.read("caract"))
-    stored_slots = BatchTable(spark, run.path("slots"), slots.schema)
-    stored_bursts = SnapshotTable(spark, run.path("bursts"), BURST_SCHEMA)
+    chains = KeyedTable(spark, run.path("chains"), CHAIN_SCHEMA, ["com_insee", "week"], _net_weights)
 
-    def redraw(changed: DataFrame, number: int) -> None:
-        touched = stored_slots.write(changed, number).select("com_insee").distinct()
-        redrawn = bursts(stored_slots.read().join(touched, "com_insee", "left_semi"))
-        kept = stored_bursts.read(before=number).join(touched, "com_insee", "left_anti")
-        stored_bursts.write(kept.unionByName(redrawn), number)
+    def redraw(events: DataFrame, number: int) -> None:
+        slots = stage(_busy_slots(events))
+        old = _current_chains(chains.look_up(slots.withColumn("week", _weeks(0)), before=number))
+        new = _joined_chains(old.unionByName(slots))
+        moves = union_all([new.selectExpr("*", "1L AS weight"), old.selectExpr("*", "-1L AS weight")])
+        chains.write(_net_weights(moves.withColumn("week", _weeks(BURST_GAP_SECONDS))), number)
 
-    run.for_each_batch(slots, redraw, mode="update")
-    return stored_bursts.read()
+    run.for_each_batch(typed_rows(run.read("caract"), ["com_insee", "occurred_at"]).dropna().dropDuplicates(), redraw)
+    return _current_chains(chains.read().where(f"n_events >= {BURST_MIN_EVENTS}"))
 
 
 def stream_threshold_alerts(
@@ -119,10 +142,11 @@ def stream_threshold_alerts(
     """Append one alert in the batch in which a commune's count for a month first reaches a threshold."""
     run = StreamRun(spark, data_dir, output_dir, pace)
     reached = thresholds_reached(run.read("caract"), thresholds)
-    alerts = BatchTable(spark, run.path("alerts"), reached.schema)
+    alerts = KeyedTable(spark, run.path("alerts"), reached.schema, ["com_insee", "month_start"])
 
     def alert(batch: DataFrame, number: int) -> None:
-        alerts.write(batch.join(alerts.read(before=number), batch.columns, "left_anti"), number)
+        batch = stage(batch)
+        alerts.write(batch.join(alerts.look_up(batch, before=number), batch.columns, "left_anti"), number)
 
     run.for_each_batch(reached, alert, mode="update")
     return alerts.read()

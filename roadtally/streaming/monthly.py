@@ -1,7 +1,8 @@
 """Monthly figures kept current while accidents and corrections stream in.
 
 Each batch is turned into increments and added to the stored totals. Doing so in a batch function, rather than
-in a stateful operator, lets every batch find and spread its own heavy accident numbers.
+in a stateful operator, lets every batch find and spread its own heavy accident numbers. What grows with
+the accidents is stored by key, so a batch reads and shuffles only the rows of the accidents that it names.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,19 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtally.operators.reshape import summarize, sums, union_all
-from roadtally.operators.skew import spread_join
 from roadtally.plans.corrections.feed import CHANGE_ORDER, latest_changes, with_changes
 from roadtally.plans.monthly.stats import (
     INPUT_COLUMNS,
+    combined_child_counts,
     commune_totals,
     counted_accidents,
     enriched,
     published_figures,
-    staged_child_counts,
 )
 from roadtally.schemas import COUNTS, RAW_COLUMNS, STATS_KEY, STATS_SCHEMA, TABLE_SCHEMAS
 from roadtally.sources import filesystem
-from roadtally.sources.stored import BatchTable, SnapshotTable
+from roadtally.sources.stored import SnapshotTable
+from roadtally.sources.workspace import output_path
+from roadtally.streaming.keyed import KeyedTable, add_to_totals
 from roadtally.streaming.runner import CATCH_UP, Pace, StreamRun
 
 # The stored statistics also keep what the mean is made of, so it is never taken from earlier, rounded means.
@@ -41,6 +43,14 @@ def _weighted_counts(accidents: DataFrame) -> DataFrame:
     )
 
 
+def _remaining_counts(counts: DataFrame) -> DataFrame:
+    return summarize(counts, STATS_KEY, **sums("nbr_accidents", "n_corrected")).where("nbr_accidents > 0")
+
+
+def _running_stats(totals: DataFrame) -> DataFrame:
+    return published_figures(summarize(totals, STATS_KEY, **sums(*COUNTS, *MEAN_PARTS)), keep=MEAN_PARTS)
+
+
 class CorrectedAccidents:
     """An accident table that takes upserts and deletes, with its monthly counts.
 
@@ -49,7 +59,7 @@ class CorrectedAccidents:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.rows = BatchTable(spark, filesystem.join(path, "accidents"), TABLE_SCHEMAS["rectifications"])
+        self.rows = KeyedTable(spark, filesystem.join(path, "accidents"), TABLE_SCHEMAS["rectifications"], ["num_acc"])
         self.counts = SnapshotTable(spark, filesystem.join(path, "counts"), CORRECTED_COUNTS_SCHEMA)
 
     def start_from(self, caract: DataFrame) -> None:
@@ -65,19 +75,15 @@ class CorrectedAccidents:
     def apply(self, changes: DataFrame, number: int) -> None:
         """Store a batch of changes, numbered from 1, and move the counts by what it changes."""
         incoming = self.rows.write(latest_changes(changes), number)
-        moves = _weighted_counts(self._moved_rows(self.rows.read(before=number), incoming))
-        totals = summarize(
-            union_all([self.counts.read(before=number), moves]), STATS_KEY, **sums("nbr_accidents", "n_corrected")
-        )
-        self.counts.write(totals.where("nbr_accidents > 0"), number)
+        moves = _weighted_counts(self._moved_rows(self.rows.look_up(incoming, before=number), incoming))
+        add_to_totals(self.counts, moves, STATS_KEY, _remaining_counts, number)
 
     @staticmethod
     def _moved_rows(known: DataFrame, incoming: DataFrame) -> DataFrame:
         """The rows that ``incoming`` makes current, with a positive weight, and those it ends, with a negative."""
         version = ["num_acc", *CHANGE_ORDER, "op", "mois", "com"]
-        touched = spread_join(known.select(version), incoming.select("num_acc"), ["num_acc"], "left_semi")
         versions = summarize(
-            union_all([touched.selectExpr("*", "true AS known"), incoming.selectExpr(*version, "false AS known")]),
+            union_all([known.selectExpr(*version, "true AS known"), incoming.selectExpr(*version, "false AS known")]),
             version,
             copies="if(change_id IS NULL, count(*), 1)",
             known="bool_or(known)",
@@ -97,13 +103,14 @@ def stream_monthly_commune_stats(
     Vehicles and persons are complete stored tables, and are summed up once per run rather than once per batch.
     """
     run = StreamRun(spark, data_dir, output_dir, pace)
-    children = staged_child_counts(run.tables)
+    counts = combined_child_counts(run.tables)
+    children = KeyedTable(spark, output_path(spark, "child_counts"), counts.schema, ["num_acc"])
+    children.write(counts, 0)
     stats = SnapshotTable(spark, run.path("stats"), RUNNING_STATS_SCHEMA)
 
     def add(accidents: DataFrame, number: int) -> None:
-        both = union_all([stats.read(before=number), commune_totals(enriched(accidents, children))])
-        totals = summarize(both, STATS_KEY, **sums(*COUNTS, *MEAN_PARTS))
-        stats.write(published_figures(totals, keep=MEAN_PARTS), number)
+        increments = commune_totals(enriched(accidents, [children.look_up(accidents)]))
+        add_to_totals(stats, increments, STATS_KEY, _running_stats, number)
 
     run.for_each_batch(run.read("caract").select(*INPUT_COLUMNS["caract"]), add)
     return stats.read().drop(*MEAN_PARTS)

@@ -9,7 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadtally.sources import filesystem
 from roadtally.sources.tables import TableFolder
-from roadtally.sources.workspace import output_folder
+from roadtally.sources.workspace import is_local, output_folder
+
+STATE_PARTITIONS_SETTING = "spark.roadtally.statePartitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State that is never evicted belongs on disk rather than on the executors' heaps.
 STATE_SETTINGS = {
@@ -36,21 +39,31 @@ class Pace:
 CATCH_UP = Pace()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session lacks, just while a query starts and copies them.
+def state_partitions(spark: SparkSession) -> str:
+    """Into how many parts a new stream splits its state. Spark keeps that number for the life of the stream.
 
-    Spark never merges state partitions, so their number follows the cluster's cores rather than a fixed 200.
+    Unless it is set, it is that of the shuffle partitions, and never depends on the executors that a cluster
+    happens to have at the start. Only a local session without either setting takes its number of cores.
     """
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    lacking = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in lacking:
-        spark.conf.set(name, defaults[name])
+    unset = str(spark.sparkContext.defaultParallelism) if is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    return spark.conf.get(STATE_PARTITIONS_SETTING, None) or spark.conf.get(SHUFFLE_PARTITIONS, None) or unset
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings just while a query starts and copies them. The session's own choices stand."""
+    before = {name: spark.conf.get(name, None) for name in (*STATE_SETTINGS, SHUFFLE_PARTITIONS)}
+    spark.conf.set(SHUFFLE_PARTITIONS, state_partitions(spark))
+    for name, default in STATE_SETTINGS.items():
+        spark.conf.set(name, before[name] or default)
     try:
         yield
     finally:
-        for name in lacking:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class StreamRun:
@@ -84,7 +97,7 @@ class StreamRun:
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
-        with _state_defaults(self.spark):
+        with _state_settings(self.spark):
             query = writer.option("checkpointLocation", self.path("progress")).trigger(**trigger).start()
         try:
             query.awaitTermination()
