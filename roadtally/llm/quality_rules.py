@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from roadtally.llm.batches import with_fields
 
-BLANK = r"\x20\x09-\x0D"
+# In Spark's patterns, white space is the ASCII space and the characters from tab to carriage return.
+WORD = r"\S+"
 SYMBOL = "[#*$%&|<>]"
 
 # The model's tokens are runs of ASCII punctuation and runs of other visible characters.
@@ -42,31 +43,31 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of every token of a text, and of every token together with the next."""
+def _tokens(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
-    def hashed(tokens: Column) -> Column:
-        unigrams = F.transform(tokens, lambda token: F.pmod(F.hash(token), buckets))
-        following = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-        return F.concat(unigrams, F.transform(following, lambda token, i: F.pmod(F.hash(tokens[i], token), buckets)))
 
-    return _let(F.regexp_extract_all(text, F.lit(TOKEN), 0), hashed)
+def _ngram_buckets(token: Column, following: Column) -> list[Column]:
+    """The buckets of a token alone and together with the next one, which is null at the end of the text."""
+    return [F.hash(token).bitwiseAND(BUCKETS - 1), F.xxhash64(token, following).bitwiseAND(BUCKETS - 1).cast("int")]
 
 
-def fit_likelihood_ratio(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> list[int]:
+def fit_likelihood_ratio(trusted: DataFrame, raw: DataFrame) -> list[int]:
     """Per bucket, the log ratio of its probability in the trusted texts to that in all the raw ones.
 
     Without trusted or without raw text every weight is 0, and only the base rules reject documents.
     """
     texts = trusted.selectExpr("text", "true AS trusted").unionAll(raw.selectExpr("text", "false AS trusted"))
+    tokens = texts.select("trusted", _tokens("text").alias("tokens")).selectExpr("*", "posexplode_outer(tokens)")
+    buckets = _ngram_buckets(F.col("col"), F.expr("get(tokens, pos + 1)"))
     counts = (
-        texts.select("trusted", F.explode_outer(_ngram_buckets(F.col("text"), buckets)).alias("bucket"))
+        tokens.select("trusted", F.explode_outer(F.when(F.isnotnull("col"), F.array(buckets))).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count_if("trusted").alias("trusted"), F.count_if(~F.col("trusted")).alias("raw"))
         .where("bucket IS NOT NULL")
         .collect()
     )
-    weights, raw_total = [0] * buckets, sum(row.raw for row in counts)
+    weights, raw_total = [0] * BUCKETS, sum(row.raw for row in counts)
     if raw_total:
         scale = sum(row.trusted for row in counts) / raw_total
         for row in counts:
@@ -78,35 +79,52 @@ def fit_likelihood_ratio(trusted: DataFrame, raw: DataFrame, buckets: int = BUCK
 def _score(text: Column, weights: Sequence[int]) -> Column:
     table = F.split(F.lit(",".join(map(str, weights))), ",").cast("array<int>")
 
-    def mean_weight(buckets: Column) -> Column:
-        total = F.aggregate(buckets, F.lit(0).cast("long"), lambda total, bucket: total + table[bucket])
-        return total / F.greatest(F.size(buckets), F.lit(1)) / UNITS_PER_NAT
+    def mean_weight(tokens: Column) -> Column:
+        def weight(token: Column, i: Column) -> Column:
+            alone, with_next = _ngram_buckets(token, F.get(tokens, i + 1))
+            return table[alone] + table[with_next]
 
-    return _let(_ngram_buckets(text, len(weights)), mean_weight)
+        return _total(F.transform(tokens, weight)) / F.greatest(2 * F.size(tokens), F.lit(1)) / UNITS_PER_NAT
+
+    return _let(_tokens(text), mean_weight)
 
 
 def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANK}]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return _let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
 def _repeated_words(words: Column) -> Column:
-    """The words inside three-word windows that occur twice or more. Sorting brings equal windows together."""
-
-    def window(word: Column, i: Column) -> Column:
-        return F.struct(F.xxhash64(word, words[i + 1], words[i + 2]).alias("hash"), i.alias("start"))
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, i: Column) -> Column:
-            return (own["hash"] == F.get(ordered, i - 1)["hash"]) | (own["hash"] == F.get(ordered, i + 1)["hash"])
+    """The words inside three-word windows that occur twice or more.
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    A window becomes one number, with its hash in the high bits and its place in the low ones. Sorting those
+    brings equal windows together, and neighbours with the same hash are then compared word by word.
+    """
 
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(3))))
 
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window)
-    return _let(_let(F.sort_array(windows), repeated_starts), covered)
+    def count(place_bits: Column) -> Column:
+        def numbered(word: Column, i: Column) -> Column:
+            return F.xxhash64(word, words[i + 1], words[i + 2]).bitwiseOR(place_bits).bitwiseXOR(i)
+
+        def place(window: Column) -> Column:
+            return F.bitwise_not(window).bitwiseAND(place_bits)
+
+        def equal(one: Column, other: Column) -> Column:
+            ours, theirs = (F.slice(words, place(window).cast("int") + 1, 3) for window in (one, other))
+            return (one.bitwiseXOR(other).bitwiseOR(place_bits) == place_bits) & (ours == theirs)
+
+        def repeated_starts(ordered: Column) -> Column:
+            def has_twin(own: Column, i: Column) -> Column:
+                return equal(own, F.get(ordered, i - 1)) | equal(own, F.get(ordered, i + 1))
+
+            return F.sort_array(F.transform(F.filter(ordered, has_twin), place))
+
+        windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), numbered)
+        return _let(_let(F.sort_array(windows), repeated_starts), covered)
+
+    return _let(F.pow(2, F.length(F.bin(F.size(words)))).cast("long") - 1, count)
 
 
 def _judgement(weights: Sequence[int], min_score: float) -> Column:
@@ -128,7 +146,7 @@ def _judgement(weights: Sequence[int], min_score: float) -> Column:
         failed = (n_words < MIN_WORDS) | (100 * measures["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
         return measures.withField("base_failed", failed).withField("kept", ~failed & (measures["score"] >= min_score))
 
-    return _let(_let(F.regexp_extract_all(text, F.lit(f"[^{BLANK}]+"), 0), measured), judged)
+    return _let(_let(F.regexp_extract_all(text, F.lit(WORD), 0), measured), judged)
 
 
 def judge_quality(docs: DataFrame, weights: Sequence[int], min_score: float = MIN_SCORE) -> DataFrame:
@@ -138,7 +156,7 @@ def judge_quality(docs: DataFrame, weights: Sequence[int], min_score: float = MI
         n_words, word_chars: The runs of characters other than ASCII white space, and their code points.
         n_symbols: The characters among ``#*$%&|<>``.
         n_dup_lines: The lines with a word that equal an earlier line.
-        n_repeat_words: The words in three-word windows that occur twice or more, compared by 64-bit hashes.
+        n_repeat_words: The words in three-word windows that occur twice or more.
         score: The mean log ratio per n-gram, in nats. Above 0, a text is more like the trusted ones.
         base_failed: Whether it has fewer than 50 words, or more than half of them in repeated windows.
         kept: Whether it passes the base rules and scores ``min_score`` or more, so a tie stays.
