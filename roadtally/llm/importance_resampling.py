@@ -22,7 +22,7 @@ from roadtally.sources.tables import stage
 BUCKET_BITS = 16
 
 # Added to a bucket's target count and to the count that the raw model predicts, so thin buckets weigh little.
-SMOOTHING = 5.0
+SMOOTHING = 20.0
 
 # Log ratios are whole millionths of a nat, so that a document gets exactly the same key in every pass.
 UNITS_PER_NAT = 1_000_000
@@ -63,9 +63,12 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
 
 
 def fit_log_ratios(target: DataFrame, raw: DataFrame) -> np.ndarray:
-    """Per bucket, the log ratio of its target probability to its raw one. All are 0 if either side has no text."""
+    """Per bucket, the log ratio of its target probability to its raw one. All are 0 if either side has no text.
+
+    A raw n-gram is judged without its own occurrence, which would make all rare wording look unlike the target.
+    """
     in_target, in_raw = bucket_counts(target), bucket_counts(raw)
-    expected = in_raw * (in_target.sum() / in_raw.sum()) if in_raw.any() else in_target
+    expected = np.maximum(in_raw - 1, 0) * (in_target.sum() / in_raw.sum()) if in_raw.any() else in_target
     return np.rint(UNITS_PER_NAT * np.log((in_target + SMOOTHING) / (expected + SMOOTHING)))
 
 

@@ -25,7 +25,7 @@ MAX_REPEAT_PERCENT = 50
 BUCKETS = 1 << 15
 
 # Added to a bucket's trusted count and to the count that the raw corpus predicts, so thin buckets weigh little.
-SMOOTHING = 5.0
+SMOOTHING = 20.0
 
 # Weights are whole thousandths of a nat, so that their sums are exact in any order.
 UNITS_PER_NAT = 1000
@@ -55,6 +55,7 @@ def _ngram_buckets(token: Column, following: Column) -> list[Column]:
 def fit_likelihood_ratio(trusted: DataFrame, raw: DataFrame) -> list[int]:
     """Per bucket, the log ratio of its probability in the trusted texts to that in all the raw ones.
 
+    A raw n-gram is judged without its own occurrence, which would make all rare wording look untrusted.
     Without trusted or without raw text every weight is 0, and only the base rules reject documents.
     """
     texts = trusted.selectExpr("text", "true AS trusted").unionAll(raw.selectExpr("text", "false AS trusted"))
@@ -71,7 +72,7 @@ def fit_likelihood_ratio(trusted: DataFrame, raw: DataFrame) -> list[int]:
     if raw_total:
         scale = sum(row.trusted for row in counts) / raw_total
         for row in counts:
-            ratio = (row.trusted + SMOOTHING) / (row.raw * scale + SMOOTHING)
+            ratio = (row.trusted + SMOOTHING) / (max(row.raw - 1, 0) * scale + SMOOTHING)
             weights[row.bucket] = round(UNITS_PER_NAT * math.log(ratio))
     return weights
 

@@ -44,7 +44,7 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_encoded(spark, corpus_
     assert survivors == [[104, 105, 106], [104, 105, 106], [106], []]
 
 
-@pytest.mark.parametrize(("number", "rows_kept"), enumerate([3, 10, 9, 10, 10]))
+@pytest.mark.parametrize(("number", "rows_kept"), list(enumerate([3, 10, 9, 10, 10])))
 def test_a_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, corpus_dir, number, rows_kept):
     clashing = {name: F.lit("mine") for name in ("kept", "score", "quality", "n_words", "component_id", "n_tokens")}
     docs = documents(spark, [*ODD_TEXTS, CLEAN[0], CLEAN[0], CLEAN[1]], [*range(200, 207), 0, 0, None])
