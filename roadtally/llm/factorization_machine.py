@@ -7,14 +7,14 @@ import numpy as np
 
 FACTORS = 4
 STEPS = 600
-BATCH_ROWS = 2048
+BATCH_ROWS = 4096
 LEARNING_RATE = 1.0
 FACTOR_LEARNING_RATE = 0.2
 
 # Lasso penalties, against the log loss summed over all rows. They set most weights and factor vectors to exactly
 # zero, so that the many harmless features of a long row cannot add up to a score.
-WEIGHT_PENALTY = 0.5
-FACTOR_PENALTY = 2.0
+WEIGHT_PENALTY = 1.0
+FACTOR_PENALTY = 5.0
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -59,9 +59,10 @@ class FactorizationMachine:
         factors = random.normal(0, 0.05, (n_factors, n_features))
         model = cls(np.log(base_rate / (1 - base_rate)), np.zeros(n_features), factors)
         bias_history, (weight_history, factor_history) = 1.0, np.ones((2, n_features))
+        dealt = np.array_split(random.permutation(count), count // BATCH_ROWS + 1)
+        batches = [(batch, *_entries(packed[batch])) for batch in dealt]
         for step in range(STEPS if count and n_features else 0):
-            batch = random.permutation(count)[:BATCH_ROWS]
-            rows, features = _entries(packed[batch])
+            batch, rows, features = batches[step % len(batches)]
             logits, totals = model._forward(rows, features, len(batch))
             errors = (sigmoid(logits) - labels[batch]) * count / len(batch)
             weight_slope = np.bincount(features, errors[rows], n_features)
@@ -84,7 +85,7 @@ def _entries(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row and feature numbers of the set bits."""
     rows, columns = np.nonzero(packed)
     bytes_, bits = np.nonzero(np.unpackbits(packed[rows, columns][:, None], axis=1))
-    return rows[bytes_], 8 * columns[bytes_] + bits
+    return rows[bytes_].astype(np.int16), (8 * columns[bytes_] + bits).astype(np.int32)
 
 
 def _shrunk(vectors: np.ndarray, amounts: np.ndarray) -> np.ndarray:
