@@ -63,6 +63,7 @@ class Element:
     in_content: bool = False
     in_link: bool = False
     unseen: bool = False
+    is_header: bool = False
 
 
 class Block(NamedTuple):
@@ -84,7 +85,7 @@ def _names(attributes: dict[str, str]) -> set[str]:
 
 
 def _element(tag: str, source: str, parent: Element) -> Element:
-    """The element that a start tag with these attributes opens."""
+    """The element that a start tag with these attributes opens. A headline in the content's own header is content."""
     attributes = {name.lower(): "".join(values) for name, *values in ATTRIBUTE.findall(source)} if source else {}
     names = _names(attributes) if attributes and tag not in INLINE_TAGS and tag not in ("html", "body") else set()
     hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", ""))
@@ -95,10 +96,12 @@ def _element(tag: str, source: str, parent: Element) -> Element:
         parent.in_content or tag in CONTENT_TAGS or not names.isdisjoint(CONTENT_NAMES),
         parent.in_link or "href" in attributes,
         parent.unseen or tag in UNSEEN_TAGS or bool(hidden),
+        tag == "header" or "header" in names,
     )
-    if tag in BOILERPLATE_TAGS or not names.isdisjoint(BOILERPLATE_NAMES):
+    is_declared_content = tag in CONTENT_TAGS and not names.isdisjoint(CONTENT_NAMES) and "comment" not in names
+    if tag in BOILERPLATE_TAGS or not (names.isdisjoint(BOILERPLATE_NAMES) or is_declared_content):
         element.aside = element
-    elif tag == "h1" and parent.aside and parent.aside.tag == "header" and parent.aside.parent.tag == "article":
+    elif tag == "h1" and parent.aside and parent.aside.is_header and parent.aside.parent.in_content:
         element.aside = parent.aside.parent.aside
     return element
 

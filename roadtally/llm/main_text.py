@@ -39,6 +39,9 @@ MAX_SHAPE_ODDS = 3.0
 # Log odds of blocks in parts marked as content, in parts marked as boilerplate, and outside a page's marked content.
 CONTENT, BOILERPLATE, OUTSIDE, UNMARKED = 4.0, -10.0, -4.0, 0.0
 
+# Added for a block in an element that is meant for prose.
+PROSE_ODDS = dict.fromkeys("blockquote h1 h2 h3 h4 h5 h6 p pre".split(), 0.6)
+
 # Smoothness, in log odds: between neighbours in the text, and added if they have one parent or one grandparent.
 NEIGHBOURS, SIBLINGS, COUSINS = 0.25, 1.25, 0.5
 
@@ -94,7 +97,10 @@ def _smoothness(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:
 def main_text(html: str, shape_odds: Sequence[float] = PRIOR_SHAPE_ODDS) -> str:
     """The content blocks of one page, joined by spaces."""
     blocks = blocks_of(html)
-    odds = [markup + shape_odds[_shape(block)] for block, markup in zip(blocks, _markup_odds(blocks))]
+    odds = [
+        markup + PROSE_ODDS.get(block.element.tag, 0.0) + shape_odds[_shape(block)]
+        for block, markup in zip(blocks, _markup_odds(blocks))
+    ]
     edges = ((one, other, round(CAPACITY_PER_ODDS * strength)) for one, other, strength in _smoothness(blocks))
     is_content = source_side([round(CAPACITY_PER_ODDS * value) for value in odds], edges)
     return " ".join(block.text for block, keep in zip(blocks, is_content) if keep)
