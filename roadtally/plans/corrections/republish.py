@@ -5,10 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.plans.corrections.feed import latest_changes, with_changes
-from roadtally.plans.monthly.stats import INPUT_COLUMNS, child_counts, commune_stats, staged_child_counts
-from roadtally.schemas import FIGURES, STATS_KEY, STATS_SCHEMA
-from roadtally.sources import filesystem
-from roadtally.sources.monthly_folders import month_labels, scan_archive, write_monthly_csv
+from roadtally.plans.monthly.stats import (
+    INPUT_COLUMNS,
+    child_counts,
+    child_counts_of_months,
+    commune_stats,
+    staged_child_counts,
+)
+from roadtally.schemas import FIGURES, MONTHS, STATS_KEY, STATS_SCHEMA
+from roadtally.sources.monthly_folders import finished_months, month_labels, scan_archive, write_monthly_csv
 from roadtally.sources.stored import SnapshotTable
 from roadtally.sources.tables import TableFolder, Tables, stage
 from roadtally.sources.workspace import materialize, output_folder, output_path
@@ -49,16 +54,18 @@ def replace_one_month(
 ) -> DataFrame:
     """Republish some months from corrected accidents, leave the others untouched, and return the archive.
 
-    An archive that does not exist yet is first published whole from the uncorrected accidents.
+    Months that are absent or unfinished, as after a stop, are first published from the uncorrected accidents.
     """
     tables = TableFolder(spark, data_dir)
     labels = month_labels(months)
     archive = output_folder(spark, output_dir)
-    children = child_counts(tables)
-    if not filesystem.find(spark, archive):
+    corrected = corrected_accidents(tables)
+    if missing := sorted(set(MONTHS).difference(finished_months(spark, archive))):
         children = staged_child_counts(tables)
-        write_monthly_csv(commune_stats(tables["caract"], children), archive)
-    write_monthly_csv(commune_stats(corrected_accidents(tables), children, labels), archive, labels)
+        write_monthly_csv(commune_stats(tables["caract"], children, missing), archive, missing)
+    else:
+        children = child_counts_of_months(tables, corrected, labels)
+    write_monthly_csv(commune_stats(corrected, children, labels), archive, labels)
     return scan_archive(spark, archive)
 
 

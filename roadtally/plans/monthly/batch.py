@@ -25,5 +25,5 @@ def run_monthly_batch(
     """
     labels = month_labels(months)
     tables = {table: scan_raw_csv(spark, input_dir, table, columns) for table, columns in INPUT_COLUMNS.items()}
-    stats = commune_stats(tables["caract"], child_counts_of_months(tables, labels), labels, rules)
+    stats = commune_stats(tables["caract"], child_counts_of_months(tables, tables["caract"], labels), labels, rules)
     return write_monthly_csv(stats, output_dir, labels)

@@ -78,14 +78,14 @@ def child_counts(tables: Tables) -> list[DataFrame]:
     return [count_vehicles(tables["vehicules"]), count_persons(tables["usagers"])]
 
 
-def child_counts_of_months(tables: Tables, months: Sequence[str]) -> list[DataFrame]:
+def child_counts_of_months(tables: Tables, caract: DataFrame, months: Sequence[str]) -> list[DataFrame]:
     """``child_counts``, leaving out other months' children if the wanted accidents are few enough to broadcast.
 
     Otherwise filtering would shuffle the children once more than counting them all does.
     """
     if set(months) == set(MONTHS):
         return child_counts(tables)
-    wanted = Measured.of(stage(counted_accidents(tables["caract"], months).select("num_acc").distinct()))
+    wanted = Measured.of(stage(counted_accidents(caract, months).select("num_acc").distinct()))
     if not wanted.is_small:
         return child_counts(tables)
     children = {name: cast_join_key(tables[name]) for name in ("vehicules", "usagers")}

@@ -56,6 +56,13 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return full_url(spark, path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    system, located = _resolve(spark, path)
+    if not system.rename(located, _resolve(spark, new_path)[1]):
+        raise OSError(f"{path} could not be moved to {new_path}.")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     system, located = _resolve(spark, path)

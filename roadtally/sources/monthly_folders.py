@@ -1,6 +1,7 @@
 """The published archive: one folder per month, ``01`` to ``12``, holding comma-separated statistics.
 
-The month is in the path only. The files may have any name that ends in ``.csv``.
+The month is in the path only. The files may have any name that ends in ``.csv``. A month is replaced
+whole or not at all, as ``replacing`` describes.
 """
 
 import logging
@@ -14,6 +15,7 @@ from roadtally.functions.codes import zero_pad
 from roadtally.schemas import COUNTS, FIGURES, MONTHS, STATS_KEY, STATS_SCHEMA
 from roadtally.sources import filesystem
 from roadtally.sources.csv_files import read_by_header, require_columns, write_csv
+from roadtally.sources.replacing import current_folder, replace_folder, waiting_names
 from roadtally.sources.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
@@ -35,7 +37,9 @@ def write_each_month(
     """Replace one CSV folder per month, keeping the order of ``rows``, which should be materialized."""
 
     def write(month: str) -> None:
-        write_csv(rows.where(F.col("mois") == month).selectExpr(*columns), folder_of(month))
+        own_rows = rows.where(F.col("mois") == month).selectExpr(*columns)
+        parent, _, name = folder_of(month).rpartition("/")
+        replace_folder(rows.sparkSession, parent, name, lambda path: write_csv(own_rows, path))
         log.info("Month %s written to %s", month, folder_of(month))
 
     concurrently(rows.sparkSession, write, months)
@@ -58,20 +62,29 @@ def list_months(spark: SparkSession, base_dir: str) -> list[str]:
     """The names of an archive's all-digit folders, in text order."""
     if not filesystem.exists(spark, base_dir):
         raise InputError(f"The folder {base_dir} does not exist.")
-    folders = [entry.name for entry in filesystem.find(spark, base_dir) if entry.is_folder]
-    months = [name for name in folders if name.isascii() and name.isdigit()]
+    folders = {entry.name for entry in filesystem.find(spark, base_dir) if entry.is_folder}
+    months = sorted(name for name in folders.union(waiting_names(spark, base_dir)) if name.isascii() and name.isdigit())
     if not months:
         raise InputError(f"The folder {base_dir} holds no month.")
     return months
 
 
+def _month_entries(spark: SparkSession, base_dir: str, month: str) -> list[filesystem.Entry]:
+    return filesystem.find(spark, current_folder(spark, base_dir, month), "{[!._]*.csv,_temporary}")
+
+
+def finished_months(spark: SparkSession, base_dir: str) -> list[str]:
+    """Those of the twelve months that can be read. The others are absent or were left half written."""
+    names = {month: {entry.name for entry in _month_entries(spark, base_dir, month)} for month in MONTHS}
+    return [month for month in MONTHS if names[month] and "_temporary" not in names[month]]
+
+
 def _month_files(spark: SparkSession, base_dir: str, month: str) -> list[str]:
-    folder = filesystem.join(base_dir, month)
-    entries = filesystem.find(spark, folder, "{[!._]*.csv,_temporary}")
+    entries = _month_entries(spark, base_dir, month)
     if any(entry.name == "_temporary" for entry in entries):
         raise InputError(f"Month {month} in {base_dir} is unfinished; publish it again.")
     if not entries:
-        raise InputError(f"Month {month} has no CSV file in {folder}.")
+        raise InputError(f"Month {month} has no CSV file in {base_dir}.")
     return [entry.path for entry in entries]
 
 
@@ -100,8 +113,8 @@ def scan_month(spark: SparkSession, base_dir: str, month: str) -> DataFrame:
     return read_by_header(spark, _month_files(spark, base_dir, month), _typed, multiLine="true")
 
 
-def scan_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every month of an archive as one table with all five figures."""
-    files = [path for month in list_months(spark, base_dir) for path in _month_files(spark, base_dir, month)]
+def scan_archive(spark: SparkSession, base_dir: str, months: Sequence[str] = ()) -> DataFrame:
+    """Some months of an archive, by default all, as one table with all five figures."""
+    files = [path for month in months or list_months(spark, base_dir) for path in _month_files(spark, base_dir, month)]
     rows = read_by_header(spark, files, lambda rows, path: with_all_figures(_typed(rows, path)), multiLine="true")
     return rows.select(STATS_SCHEMA.names)

@@ -86,10 +86,10 @@ class BatchTable(_NumberedFolders):
     """A table that grows by numbered batches, so that appending the latest batch twice stores it once.
 
     Earlier batches are merged in levels, so a million of them are read from at most about fifty folders, and a
-    row is rewritten once per level. ``compact`` may shrink or arrange the rows of a merger.
+    row is rewritten once per level. ``compact`` arranges the rows of a merger, by default into files of even size.
     """
 
-    compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    compact: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance")
 
     def write(self, rows: DataFrame, number: int) -> DataFrame:
         """Store ``rows`` as the batch with this number, and return them as stored."""
