@@ -15,7 +15,7 @@ from roadtally.operators.skew import never_broadcast
 from roadtally.plans.facts.children import CASUALTY_COUNTS, ROAD_COLUMNS, casualties, main_road, vehicle_totals
 from roadtally.schemas import RAW_COLUMNS
 from roadtally.sources import filesystem
-from roadtally.sources.tables import TableFolder, Tables, write_table
+from roadtally.sources.tables import ACCIDENT_FACTS, TableFolder, Tables, write_table
 from roadtally.sources.workspace import concurrently, output_folder, output_path
 
 # Each typed column, with the last raw column that it depends on and its expression.
@@ -65,12 +65,7 @@ def _with_facts(accidents: DataFrame, tables: Tables, facts: Sequence[str]) -> D
     return accidents
 
 
-def accidents_with(tables: Tables, columns: Sequence[str] = (), required: Sequence[str] = ()) -> DataFrame:
-    """``num_acc`` and any of the typed and fact columns, for the accidents whose ``required`` ones are known.
-
-    An accident is described by the greatest of its raw rows, so row order and repeats never matter.
-    """
-    wanted = [*required, *columns]
+def _derived(tables: Tables, wanted: Sequence[str]) -> DataFrame:
     typed = [name for name in wanted if name in TYPED_COLUMNS]
     facts = [name for name in wanted if name not in TYPED_COLUMNS]
     accidents = greatest_rows(
@@ -79,7 +74,17 @@ def accidents_with(tables: Tables, columns: Sequence[str] = (), required: Sequen
         order=RAW_COLUMNS["caract"][1:],
         needed=[TYPED_COLUMNS[name][0] for name in typed],
     )
-    accidents = typed_rows(_with_facts(accidents, tables, facts), typed, keep=["num_acc", *facts])
+    return typed_rows(_with_facts(accidents, tables, facts), typed, keep=["num_acc", *facts])
+
+
+def accidents_with(tables: Tables, columns: Sequence[str] = (), required: Sequence[str] = ()) -> DataFrame:
+    """``num_acc`` and any of the typed and fact columns, for the accidents whose ``required`` ones are known.
+
+    An accident is described by the greatest of its raw rows, so row order and repeats never matter. Stored facts
+    are read if the tables include them.
+    """
+    wanted, stored = [*required, *columns], tables.get(ACCIDENT_FACTS)
+    accidents = _derived(tables, wanted) if stored is None else stored
     return (accidents.dropna(subset=list(required)) if required else accidents).selectExpr("num_acc", *wanted)
 
 

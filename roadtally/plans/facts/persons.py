@@ -18,7 +18,7 @@ from roadtally.plans.facts.children import (
     distinct_persons,
     distinct_vehicles,
 )
-from roadtally.sources.tables import TableFolder, Tables, write_table
+from roadtally.sources.tables import PERSON_FACTS, TableFolder, Tables, write_table
 from roadtally.sources.workspace import output_path
 
 OLDEST_AGE = 110
@@ -36,22 +36,25 @@ _OWN_COLUMNS = {
 }
 
 
-def persons_with(
-    tables: Tables, columns: Sequence[str] = PERSON_COLUMNS, keep_empty_accidents: bool = False
-) -> DataFrame:
+def persons_with(tables: Tables, columns: Sequence[str] = PERSON_COLUMNS, keep_unoccupied: bool = False) -> DataFrame:
     """``num_acc``, ``id_usager`` and any person or accident columns, for the persons of known accidents.
 
     ``catv`` is the category of the person's vehicle, or of the one that struck a pedestrian. With
-    ``keep_empty_accidents``, an accident without persons gives one row whose person columns are null.
+    ``keep_unoccupied``, each accident and each vehicle without persons gives a row whose person columns are null.
+    Otherwise stored facts are read if the tables include them.
     """
+    if not keep_unoccupied and (stored := tables.get(PERSON_FACTS)) is not None:
+        return stored.select(*PERSON_KEY, *columns)
     usagers = tables["usagers"]
     raw = sorted({_OWN_COLUMNS[name][0] for name in columns if name in _OWN_COLUMNS})
     persons = distinct_persons(usagers, ["id_vehicule", *raw]).select(
         *PERSON_KEY, "id_vehicule", *(number(name).alias(name) for name in raw)
     )
-    if keep_empty_accidents:
-        peopled = usagers.where("id_usager IS NOT NULL").select("num_acc").distinct()
-        persons = union_all([persons, accidents_with(tables).join(never_broadcast(peopled), "num_acc", "left_anti")])
+    if keep_unoccupied:
+        identified = usagers.where("id_usager IS NOT NULL")
+        for rows, key in (accidents_with(tables), ["num_acc"]), (distinct_vehicles(tables["vehicules"]), VEHICLE_KEY):
+            occupied = never_broadcast(identified.select(key).distinct())
+            persons = union_all([persons, rows.select(key).join(occupied, key, "left_anti")])
 
     def join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
         return spread_join(left, right, on, how, find_heavy_keys(usagers, on), has_copies=False)

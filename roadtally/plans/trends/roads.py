@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.text import street_name
 from roadtally.functions.values import number
-from roadtally.operators.reshape import summarize, sums
+from roadtally.operators.reshape import evaluate_once, summarize, sums
 from roadtally.operators.skew import find_heavy_keys, spread_join
 from roadtally.plans.facts.accidents import accidents_with
 from roadtally.sources.tables import TableFolder
@@ -21,8 +21,9 @@ ROAD = ["departement", "catr", "voie"]
 
 def leading_streets(accidents: DataFrame, size: int = STREETS_PER_COMMUNE) -> DataFrame:
     """The first streets of each commune by accidents, then deaths, then name."""
-    named = accidents.withColumn("street", street_name("adr")).where(~F.col("street").isin(*NOT_A_STREET))
-    counts = summarize(named, ["com_insee", "street"], n_accidents="count(*)", **sums("n_killed"))
+    addresses = summarize(accidents, ["com_insee", "adr"], n_accidents="count(*)", **sums("n_killed"))
+    named = evaluate_once(addresses, street=street_name("adr")).where(~F.col("street").isin(*NOT_A_STREET))
+    counts = summarize(named, ["com_insee", "street"], **sums("n_accidents", "n_killed"))
     ranking = Window.partitionBy("com_insee").orderBy(F.desc("n_accidents"), F.desc("n_killed"), "street")
     return (
         counts.withColumn("position", F.row_number().over(ranking))

@@ -12,11 +12,16 @@ from roadtally.sources.workspace import output_path
 
 Tables = Mapping[str, DataFrame]
 
+# Where tables include these two, the analyses read them instead of deriving their columns from the raw tables.
+ACCIDENT_FACTS, PERSON_FACTS = "stored_accidents", "stored_persons"
+FACTS_SETTING = "spark.roadtally.factsDir"
+
 
 class TableFolder(Tables):
     """The input tables by name. Each is a Parquet file, or a folder of them, called ``<name>.parquet``.
 
-    They are read with their fixed schemas, so a column that a file lacks is null.
+    They are read with their fixed schemas, so a column that a file lacks is null. The stored facts are there
+    only if the session names their folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -34,6 +39,8 @@ class TableFolder(Tables):
         return schema
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in (ACCIDENT_FACTS, PERSON_FACTS) and (folder := self.spark.conf.get(FACTS_SETTING, None)):
+            return self.spark.read.parquet(filesystem.literal(filesystem.join(folder, f"{name}.parquet")))
         return self.spark.read.schema(self._schema(name)).parquet(filesystem.literal(self.path(name)))
 
     def __iter__(self) -> Iterator[str]:

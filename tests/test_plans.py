@@ -5,9 +5,12 @@ import re
 import pytest
 
 from roadtally.jobs import all_jobs
+from roadtally.plans.corrections.feed import latest_changes, with_changes
 from roadtally.plans.facts.accidents import accidents_with
-from roadtally.plans.monthly.stats import monthly_stats
-from roadtally.sources.tables import TableFolder
+from roadtally.plans.facts.stored import store_facts
+from roadtally.plans.monthly.stats import child_counts_of_months, monthly_stats
+from roadtally.sources.tables import FACTS_SETTING, TableFolder
+from tests.compare import assert_same_rows
 from tests.sessions import session_with
 
 
@@ -44,6 +47,27 @@ def test_accidents_read_only_the_tables_and_columns_asked_for(session, sample_di
     assert plan_of(accidents_with(tables, ["acc_date", "vma"])).count("Exchange") == 2
 
 
+def test_a_small_feed_leaves_the_accidents_unshuffled(session, sample_dir, plan_of):
+    tables = TableFolder(session, sample_dir)
+    plan = plan_of(with_changes(tables["caract"], latest_changes(tables["rectifications"])))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
+
+
+def test_one_month_counts_only_its_own_children(session, sample_dir):
+    tables = TableFolder(session, sample_dir)
+    vehicles, _ = child_counts_of_months(tables, tables["caract"], ["03"])
+    assert 0 < vehicles.count() < tables["caract"].count() / 8
+
+
+def test_analyses_only_scan_stored_facts_and_give_the_same_rows(spark, awkward_dir, tmp_path, plan_of):
+    store_facts(TableFolder(spark, awkward_dir), tmp_path)
+    session = session_with(spark, {FACTS_SETTING: str(tmp_path)})
+    for job in (all_jobs()["conditions_cube"], all_jobs()["casualties_by_age_sex"]):
+        assert "Join" not in plan_of(job(session, awkward_dir))
+        assert_same_rows(job(session, awkward_dir), job(spark, awkward_dir))
+
+
 def test_persons_are_filtered_before_their_salted_joins(large, awkward_dir, plan_of):
     plan = plan_of(all_jobs()["pedestrian_risk_by_speed"](large, awkward_dir))
     salted_persons = [line for line in plan.splitlines() if "pmod(xxhash64" in line]
