@@ -12,14 +12,15 @@ from numbers import Real
 from roadtally.errors import InputError
 from roadtally.jobs import Job, all_jobs
 from roadtally.plans.boundaries.shapes import import_boundaries
-from roadtally.plans.loading.raw_tables import load_raw_files
+from roadtally.plans.facts.stored import store_facts
+from roadtally.plans.loading.raw_tables import compact_tables, load_raw_files
 from roadtally.plans.monthly.batch import run_monthly_batch
 from roadtally.plans.report.from_files import run_month_report
 from roadtally.schemas import MONTHS, RAW_COLUMNS
 from roadtally.session import build_session
 from roadtally.sources import filesystem
 from roadtally.sources.monthly_folders import list_months
-from roadtally.sources.tables import write_table
+from roadtally.sources.tables import FACTS_SETTING, TableFolder, write_table
 from roadtally.sources.targets import CatalogTarget, DatabaseTarget
 from roadtally.streaming.runner import Pace
 
@@ -55,7 +56,17 @@ def _load(args: argparse.Namespace) -> None:
         target = DatabaseTarget(spark, args.jdbc_url, credentials, args.connections)
     else:
         target = CatalogTarget(spark, args.database, args.location)
-    load_raw_files(spark, args.input_dir, target, args.tables)
+    load_raw_files(spark, args.input_dir, target, args.tables, args.multiline, args.quarantine)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Remove the copied rows from the four raw tables in Spark's catalog."""
+    compact_tables(CatalogTarget(build_session(), args.database, args.location)).show()
+
+
+def _facts(args: argparse.Namespace) -> None:
+    """Store the accident and person facts once, for jobs run with --facts."""
+    store_facts(TableFolder(build_session(), args.data_dir), args.facts_dir)
 
 
 def _boundaries(args: argparse.Namespace) -> None:
@@ -88,7 +99,7 @@ def _run(args: argparse.Namespace) -> None:
     if args.files_per_batch or args.interval:
         options["pace"] = Pace(args.files_per_batch, args.interval)
     _check_options(job, options)
-    spark = build_session()
+    spark = build_session(settings={FACTS_SETTING: args.facts} if args.facts else None)
     if args.save and filesystem.exists(spark, args.save):
         raise InputError(f"{args.save} already exists.")
     result = job(spark, args.data_dir, **options)
@@ -134,7 +145,13 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--tables", nargs="+", default=list(RAW_COLUMNS), metavar="TABLE", help="default: all four")
     load.add_argument("--location", help="the folder for the catalog's tables")
     load.add_argument("--connections", type=int, default=16, help="the most JDBC connections to open at once")
+    load.add_argument("--multiline", action="store_true", help="quoted values may hold line breaks; one task per file")
+    load.add_argument("--quarantine", metavar="FOLDER", help="keep records with too many fields there, and go on")
+
+    compact = command(_compact, "database")
+    compact.add_argument("--location", help="the folder that the tables were loaded into")
 
+    command(_facts, "data_dir", "facts_dir")
     command(_boundaries, "boundary_file", "data_dir")
     command(_jobs)
 
@@ -142,6 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where the job keeps what it writes")
+    run.add_argument("--facts", metavar="FOLDER", help='read the tables that "facts" stored instead of deriving them')
     run.add_argument("--save", metavar="PATH", help="also write the whole result as a new Parquet table")
     run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job's option")
     run.add_argument("--files-per-batch", type=int, help="for streams: the most input files in one batch")

@@ -19,6 +19,11 @@ def split_lines(content: Column) -> Column:
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def bare_record(record: Column) -> Column:
+    """A record with its properly quoted fields emptied. Its semicolons all separate fields."""
+    return F.regexp_replace(record, r'(^\s*|;)"(?:[^"]++|"")*+"', "$1")
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -8,6 +8,7 @@ import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +16,10 @@ from roadtally.errors import InputError
 from roadtally.operators.reshape import summarize, union_all
 from roadtally.plans.quality.profile import value_counts
 from roadtally.schemas import RAW_COLUMNS
-from roadtally.sources.raw_files import scan_staging_csv, to_staging
+from roadtally.sources import filesystem
+from roadtally.sources.raw_files import scan_staging_csv, scan_too_long_records, to_staging
 from roadtally.sources.tables import TableFolder
-from roadtally.sources.targets import DatabaseTarget, Target
+from roadtally.sources.targets import CatalogTarget, DatabaseTarget, Target
 from roadtally.sources.workspace import is_local
 
 log = logging.getLogger(__name__)
@@ -32,14 +34,52 @@ def _append_all(rows_of: Callable[[str], DataFrame], target: Target, tables: Col
             log.info("Table %s loaded", table)
 
 
-def load_raw_files(spark: SparkSession, input_dir: str, target: Target, tables: Collection[str] = RAW_COLUMNS) -> None:
+def load_raw_files(
+    spark: SparkSession,
+    input_dir: str,
+    target: Target,
+    tables: Collection[str] = RAW_COLUMNS,
+    multiline: bool = False,
+    quarantine_dir: str | None = None,
+) -> None:
     """Append the vehicle, person, place and accident files of a folder, creating the tables if needed.
 
+    Quoted values may hold line breaks if ``multiline``, at the price of one task per file. A record with more
+    fields than its header fails the load, and nothing is appended to its table. With a ``quarantine_dir`` it is
+    appended whole to the Parquet table of that name there instead.
+
     Each finished table is logged. To go on after a stop, name the ``tables`` that were not.
     """
     if unknown := sorted(set(tables) - RAW_COLUMNS.keys()):
         raise InputError(f"There is no raw table {', '.join(unknown)}.")
-    _append_all(lambda table: scan_staging_csv(spark, input_dir, table), target, tables)
+
+    def accepted_rows(table: str) -> DataFrame:
+        if quarantine_dir is not None:
+            refused = scan_too_long_records(spark, input_dir, table, multiline)
+            refused.write.parquet(filesystem.join(quarantine_dir, f"{table}.parquet"), mode="append")
+        return scan_staging_csv(spark, input_dir, table, multiline, skip_too_long=quarantine_dir is not None)
+
+    try:
+        _append_all(accepted_rows, target, tables)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise InputError(error.getMessageParameters()["errorMessage"]) from error
+
+
+def compact_tables(target: CatalogTarget) -> DataFrame:
+    """Rewrite each stored table with every distinct row once, as is due after the loader ran twice.
+
+    Returns ``stored_tables``, with the rows before and after. Differing versions of one key all stay.
+    """
+    n_before = []
+    for table in RAW_COLUMNS:
+        target.create_raw_table(table)
+        n_before += [F.lit(table), F.lit(target.read_table(table).count()).cast("long")]
+        target.replace_table(target.read_table(table).distinct(), table)
+        log.info("Table %s compacted", table)
+    after = stored_tables(target).withColumnRenamed("n_rows", "n_after")
+    return after.select("table_name", F.create_map(n_before)[F.col("table_name")].alias("n_before"), *after.columns[1:])
 
 
 def stored_columns(target: Target) -> DataFrame:

@@ -20,6 +20,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+MISFIT = "_misfit"
+
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Replace the folder at ``path`` by CSV files with a header, one per partition and in the rows' order."""
@@ -39,14 +41,22 @@ def require_columns(rows: DataFrame, needed: Sequence[str], path: str) -> None:
 
 
 def read_by_header(
-    spark: SparkSession, paths: Sequence[str], conform: Callable[[DataFrame, str], DataFrame], **options: str
+    spark: SparkSession,
+    paths: Sequence[str],
+    conform: Callable[[DataFrame, str], DataFrame],
+    keep_misfits: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Read files whose columns differ in order and number as one table.
 
     Spark binds all files of a scan to one header, so there is one scan per distinct header. ``conform`` gets
     its all-text rows with the path of one of its files, and returns them in the common schema. A path may be
-    a folder of files; the scan fails if their headers differ.
+    a folder of files; the scan fails if their headers differ. With ``keep_misfits`` the rows have the extra column
+    ``MISFIT``, which holds the text of every record with more or fewer fields than the header.
     """
+    extra = [MISFIT] if keep_misfits else []
+    if keep_misfits:
+        options |= {"columnNameOfCorruptRecord": MISFIT, "columnPruning": "false"}
 
     def reader():
         return spark.read.options(**DIALECT, **options, enforceSchema="false")
@@ -59,6 +69,6 @@ def read_by_header(
         layouts[header].append(path)
     scans = []
     for header, alike in layouts.items():
-        rows = reader().schema(text_schema(header)).csv([filesystem.literal(path) for path in alike])
+        rows = reader().schema(text_schema([*header, *extra])).csv([filesystem.literal(path) for path in alike])
         scans.append(conform(trim_headers(rows), alike[0]))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
