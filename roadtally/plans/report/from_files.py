@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.errors import InputError
+from roadtally.functions.codes import zero_pad
 from roadtally.plans.boundaries.shapes import measured_features
 from roadtally.plans.report.layers import legend, markers, shape_layer
 from roadtally.plans.report.ranking import export_folder, export_selection_csv, leaders
@@ -64,7 +65,9 @@ def run_month_report(
     months = list_months(spark, archive_dir)
     month = _chosen_month(month, months)
     stats = scan_month(spark, archive_dir, month)
-    features = measured_features(scan_geojson(spark, boundary_file)).drop("shape")
+    codes = stats.where("nbr_accidents >= 1").select("com_insee")
+    named = scan_geojson(spark, boundary_file).join(codes, zero_pad("code") == F.col("com_insee"), "left_semi")
+    features = measured_features(named).drop("shape")
 
     active, largest = materialize_measuring(keep_active_communes(features, stats), F.max("nbr_accidents"))
     if largest is None:

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.errors import InputError
+from roadtally.operators.ordering import OrderedGroups
 from roadtally.schemas import GEOMETRY_SCHEMA
 from roadtally.sources import filesystem
-from roadtally.sources.workspace import materialize_measuring
+from roadtally.sources.json_objects import listed_objects, text_pieces
+from roadtally.sources.workspace import materialize, materialize_measuring
 
 FEATURE_MEMBERS = f"properties struct<fid string, code string, nom string>, geometry {GEOMETRY_SCHEMA.simpleString()}"
 
@@ -16,50 +18,63 @@ FEATURE_MEMBERS = f"properties struct<fid string, code string, nom string>, geom
 _PIECE_ENDING = r'(?:\{[^{}]*"type"\s*:|\})\s*\z'
 
 
+def _parsed(text: Column) -> Column:
+    members = f"type string, {FEATURE_MEMBERS}, unreadable string"
+    return F.from_json(text, members, {"columnNameOfCorruptRecord": "unreadable"})
+
+
 def _features_by_piece(spark: SparkSession, path: str) -> DataFrame | None:
-    """The features of a file, read in splits, or None unless each names its type before its nested members.
+    """The features of a file without a shuffle, or None unless each names its type before its nested members.
 
     The text is cut at every ``"Feature"``. A piece then starts with the rest of one feature, and the JSON
-    parser stops at that feature's end.
+    parser stops at that feature's end. The first piece shows whether that is worth trying.
     """
     text = F.col("value")
-    members = f"{FEATURE_MEMBERS}, unreadable string"
-    feature = F.from_json(F.concat(F.lit('{"type": 0'), text), members, {"columnNameOfCorruptRecord": "unreadable"})
-    pieces = spark.read.text(path, lineSep='"Feature"').select(
-        text.rlike(r"^\s*\{").alias("is_preamble"), text.rlike(_PIECE_ENDING).alias("ends"), feature.alias("feature")
-    )
+    pieces = text_pieces(spark, path, '"Feature"').withColumn("ends", text.rlike(_PIECE_ENDING))
+    if not any(piece.ends for piece in pieces.select("ends").take(1)):
+        return None
+    feature = _parsed(F.concat(F.lit('{"type": "Feature"'), text))
+    pieces = pieces.withColumns({"is_preamble": text.rlike(r"^\s*\{"), "feature": feature}).drop("value")
     is_sound = F.expr("every(ends AND (is_preamble OR feature.unreadable IS NULL)) AND some(NOT is_preamble)")
     pieces, sound = materialize_measuring(pieces, is_sound)
     return pieces.where("NOT is_preamble") if sound else None
 
 
-def _features_by_document(spark: SparkSession, path: str) -> DataFrame:
-    documents = spark.read.json(path, schema=f"features array<struct<{FEATURE_MEMBERS}>>", multiLine=True)
-    parsed = documents.select(F.isnull("features").alias("broken"), F.explode_outer("features").alias("feature"))
-    features, broken = materialize_measuring(parsed, F.count_if("broken"))
+def _features_by_depth(spark: SparkSession, path: str) -> DataFrame:
+    """The features of a file of any layout. Other objects of a collection, such as its ``crs``, are left out."""
+    objects = listed_objects(spark, path, "features").withColumn("feature", _parsed(F.col("json"))).drop("json")
+    is_feature = "coalesce(feature.type = 'Feature', feature.properties IS NOT NULL OR feature.geometry IS NOT NULL)"
+    is_broken = f"feature IS NULL OR feature.unreadable IS NOT NULL OR NOT (nested OR {is_feature})"
+    objects, broken = materialize_measuring(objects, F.expr(f"count_if({is_broken})"))
     if broken:
         raise InputError(f"The boundary file {path} is not a GeoJSON feature collection.")
-    return features.where("feature IS NOT NULL")
+    return objects.where(is_feature)
 
 
 def scan_geojson(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``fid``, ``code``, ``nom`` and ``geometry`` per feature of a file or a folder of files.
 
-    A file is split across tasks, even if it is one long line, as long as its features start with their type,
-    which is how GIS tools write them. Any other file takes one task. Features without a ``fid`` property are
-    numbered as they are read.
+    A file is split across tasks whatever its layout, even if it is one long line. A feature without a ``fid``
+    property gets its position, from 0 and through the files in order of their names. A repeated ``fid`` is refused.
     """
     if not filesystem.exists(spark, path):
         raise InputError(f"The boundary file {path} does not exist.")
     features = _features_by_piece(spark, filesystem.literal(path))
     if features is None:
-        features = _features_by_document(spark, filesystem.literal(path))
-    return features.selectExpr(
-        "coalesce(try_cast(feature.properties.fid AS bigint), monotonically_increasing_id()) AS fid",
-        "feature.properties.code",
-        "feature.properties.nom",
-        "feature.geometry",
-    )
+        features = _features_by_depth(spark, filesystem.literal(path))
+    features = features.withColumn("fid", F.expr("try_cast(feature.properties.fid AS bigint)"))
+    if doubtful := _doubtful_fid(features):
+        positioned = OrderedGroups.of(features, [], ["file", "split", "place"]).with_position("position").result()
+        features = materialize(positioned.withColumn("fid", F.expr("coalesce(fid, position - 1)")))
+        doubtful = _doubtful_fid(features)
+    if doubtful:
+        raise InputError(f"Several features of the boundary file {path} have the fid or the position {doubtful.fid}.")
+    return features.select("fid", "feature.properties.code", "feature.properties.nom", "feature.geometry")
+
+
+def _doubtful_fid(features: DataFrame) -> Row | None:
+    """A row with a ``fid`` that is null or repeated, if there is one."""
+    return features.groupBy("fid").count().where("fid IS NULL OR count > 1").first()
 
 
 def _unclosed_json(members: Column) -> Column:

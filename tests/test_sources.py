@@ -9,17 +9,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadtally.errors import InputError
+from roadtally.plans.boundaries.shapes import describe_shapes
 from roadtally.schemas import STATS_SCHEMA
-from roadtally.sources import workspace
+from roadtally.sources import stored, workspace
 from roadtally.sources.csv_files import write_csv
 from roadtally.sources.geojson import scan_geojson
 from roadtally.sources.monthly_folders import list_months, scan_archive, scan_month, write_monthly_csv
 from roadtally.sources.raw_files import scan_raw_csv, scan_staging_csv
 from roadtally.sources.stored import BatchTable, SnapshotTable
+from roadtally.sources.tables import TableFolder
 from roadtally.sources.targets import DatabaseTarget
 from tests.compare import assert_same_rows, csv_lines, frame, tuples
-from tests.made_up import square
-from tests.sessions import session_with
+from tests.made_up import geometry, square, write_tables
+from tests.sessions import AS_IF_LARGE, session_with
 
 
 def put(path, content: str) -> None:
@@ -146,10 +148,26 @@ def test_one_boundary_file_is_split_across_tasks(spark, tmp_path, text):
     assert assert_read_as(session, tmp_path / "communes.geojson", boundary_features()).rdd.getNumPartitions() > 10
 
 
-@pytest.mark.parametrize(("name", "sort_keys"), [("Feature", False), ("Ville", True)])
-def test_a_boundary_file_that_cannot_be_cut_is_still_read(spark, tmp_path, name, sort_keys):
+@pytest.mark.parametrize(("name", "sort_keys"), [("Feature", False), ('V{i"}l\\}le\\', True)])
+def test_a_boundary_file_of_any_layout_is_split_across_tasks(spark, tmp_path, name, sort_keys):
     put(tmp_path / "communes.geojson", collection(boundary_features(name), sort_keys=sort_keys))
-    assert_read_as(spark, tmp_path / "communes.geojson", boundary_features(name))
+    session = session_with(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "2500"})
+    assert assert_read_as(session, tmp_path / "communes.geojson", boundary_features(name)).rdd.getNumPartitions() > 1
+
+
+@pytest.mark.parametrize(("split_bytes", "sort_keys"), [("499", False), ("1m", False), ("1500", True)])
+def test_features_without_an_id_are_numbered_by_their_position(spark, tmp_path, split_bytes, sort_keys):
+    features = [{"type": "Feature", "properties": {"code": str(number)}, "geometry": None} for number in range(40)]
+    put(tmp_path / "communes.geojson", collection(features, sort_keys=sort_keys))
+    found = scan_geojson(session_with(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}), tmp_path)
+    assert tuples(found.select("fid", "code")) == [(number, str(number)) for number in range(40)]
+
+
+def test_a_feature_id_that_collides_is_refused(spark, tmp_path):
+    features = [{"type": "Feature", "properties": properties} for properties in ({"fid": 1}, {}, {})]
+    put(tmp_path / "communes.geojson", collection(features))
+    with pytest.raises(InputError, match="the fid or the position 1"):
+        scan_geojson(spark, tmp_path)
 
 
 @pytest.mark.parametrize(
@@ -170,6 +188,15 @@ def test_an_unusable_boundary_file_is_explained(spark, tmp_path, content):
         scan_geojson(spark, tmp_path / "communes.geojson")
 
 
+def test_shapes_are_described_by_their_parts_and_bounds(spark, tmp_path):
+    shapes = [geometry("MultiPolygon", [[square(2, 48, 2), square(3, 49, 0.5)], [square(-1, 44, 1)]]), None]
+    communes = [{"fid": fid, "code": "1014", "geometry": shape} for fid, shape in enumerate(shapes)]
+    assert tuples(describe_shapes(TableFolder(spark, write_tables(tmp_path, communes=communes))["communes"])) == [
+        (0, "01014", None, "MultiPolygon", 2, 3, 27, -1, 44, 4, 50),
+        (1, "01014", *[None] * 9),
+    ]
+
+
 def failing_rows(spark):
     return spark.range(100).selectExpr("if(id = 99, raise_error('stopped'), id) AS id")
 
@@ -194,6 +221,17 @@ def test_a_batch_is_stored_once_however_often_it_is_written(spark, tmp_path):
     assert (table.read().count(), table.read(before=1).count(), table.numbers()) == (20, 10, [0, 1])
 
 
+def test_many_batches_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGED_FOLDERS", 2)
+    table = BatchTable(spark, tmp_path, "id bigint")
+    for number in [*range(9), 8, *range(9, 20)]:
+        table.write(spark.range(number, number + 1, numPartitions=1), number)
+    assert tuples(table.read()) == [(number,) for number in range(20)]
+    assert (table.read(before=19).count(), table.next_number()) == (19, 20)
+    assert len(table.read().inputFiles()) == 4
+    assert len(list(tmp_path.iterdir())) < 16
+
+
 def test_a_database_load_adds_all_its_rows_once_or_none(spark, monkeypatch):
     target = DatabaseTarget(spark, "jdbc:derby:memory:atomic;create=true")
     frame(spark, VMA=["50"], NUM_ACC=["old"]).write.jdbc(target.url, "lieux")
