@@ -1,93 +1,81 @@
 """Ranking accidents by how implausible their combination of codes is.
 
-A *record* is one person with the codes of their vehicle, road and accident; an accident without persons is one
-record. The model is a Chow-Liu tree: each code is predicted from the one other code that, over the whole tree,
-explains it best. Training is one pass that counts pairs of codes, and scoring looks those counts up.
+A *record* is one person with the codes of their vehicle, road and accident. A vehicle or an accident without
+persons is a record too. The model is a Chow-Liu tree: each code is predicted from the one other code that, over
+the whole tree, explains it best, and from its own frequency where that one is missing. Training counts pairs of
+codes, and scoring joins the records to those counts, so any code is counted and named as it is.
 """
 
-import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.operators.ordering import OrderedGroups
 from roadtally.operators.reshape import summarize, union_all
+from roadtally.operators.skew import Measured, spread_join
 from roadtally.plans.facts.persons import persons_with
 from roadtally.sources.tables import TableFolder, Tables, stage, write_table
-from roadtally.sources.workspace import materialize, output_path
+from roadtally.sources.workspace import output_path
 
-# Tasks receive this module's functions as code, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# The columns of a record. Ages count by decade, so that they behave like codes.
+RECORD_COLUMNS = "lum agg inter atm col catr vma surf catv catu sexe secu1 grav n_vehicles age".split()
+CODES = [*RECORD_COLUMNS[:-1], "age_decade"]
+PAIRS = list(combinations(CODES, 2))
 
-# The codes of a record. Numbers are grouped first, so that they behave like codes.
-CODES = {
-    **{name: name for name in "lum agg inter atm col catr vma surf catv catu sexe secu1 grav".split()},
-    "age": "age div 10 * 10",
-    "n_vehicles": "least(n_vehicles, 4)",
-}
+# The records of an accident share this weight, or a large accident would make its own codes look usual.
+ACCIDENT_WEIGHT = 720_720
 
-# Larger codes count as this one, which bounds the table of pairs whatever the data holds.
-LARGEST_CODE = 255
-_SLOTS = LARGEST_CODE + 2
+# Every distribution starts with this much weight, which gives codes and pairs never seen a small probability.
+PRIOR_WEIGHT = ACCIDENT_WEIGHT
 
-# Every conditional distribution starts with this many records, spread like the code's overall distribution.
-PRIOR_RECORDS = 1
+# Surprise is added up in whole millionths of a bit, so that the order of the rows cannot change a rank.
+UNITS_PER_BIT = 1_000_000
+
+_CELL = ["name", "code", "given_code"]
 
 
 def coded_records(tables: Tables) -> DataFrame:
-    """``num_acc``, ``id_usager`` and the ``CODES`` of every record."""
-    persons = persons_with(tables, list(CODES), keep_empty_accidents=True)
-    capped = (f"int(if({value} > {LARGEST_CODE}, {LARGEST_CODE}, {value})) AS {name}" for name, value in CODES.items())
-    return persons.selectExpr("num_acc", "id_usager", *capped)
-
-
-def _slots(codes: pa.Array) -> np.ndarray:
-    """Codes as positions on an axis of ``_SLOTS`` entries, where 0 stands for a missing code."""
-    return codes.fill_null(-1).to_numpy() + 1
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's records per pair of columns and pair of known codes."""
-    pairs = np.array(list(combinations(range(len(CODES)), 2)))
-    counts = np.zeros((len(pairs), _SLOTS * _SLOTS), np.int64)
-    for batch in batches:
-        slots = [_slots(column) for column in batch.columns]
-        for tally, (left, right) in zip(counts, pairs):
-            found = np.bincount(slots[left] * _SLOTS + slots[right])
-            tally[: len(found)] += found
-    known = counts.reshape(-1, _SLOTS, _SLOTS)[:, 1:, 1:]
-    pair, left, right = known.nonzero()
-    names = np.array(list(CODES))[pairs[pair]]
-    yield pa.record_batch(
-        {"name_0": names[:, 0], "code_0": left, "name_1": names[:, 1], "code_1": right, "n": known[pair, left, right]}
-    )
+    """``num_acc``, ``id_usager``, a ``record`` number and the ``CODES`` of every record, as a stored table."""
+    persons = persons_with(tables, RECORD_COLUMNS, keep_unoccupied=True)
+    numbered = persons.selectExpr("*", "int(age div 10 * 10) AS age_decade", "monotonically_increasing_id() AS record")
+    return stage(numbered.select("num_acc", "id_usager", "record", *(F.col(name).cast("long") for name in CODES)))
 
 
-def pair_counts(records: DataFrame) -> DataFrame:
-    """For each ordered pair of columns and their values, the records ``n`` and the three margins.
+def _weighted(records: DataFrame) -> DataFrame:
+    weights = summarize(records, ["num_acc"], weight=f"greatest({ACCIDENT_WEIGHT} div count(*), 1)")
+    return spread_join(records, weights, ["num_acc"], has_copies=False)
 
-    Every record counts towards all 105 pairs, so tasks tally them in arrays rather than emit a row for each.
-    """
-    partial = records.select(*CODES).mapInArrow(
-        _count_pairs, "name_0 string, code_0 bigint, name_1 string, code_1 bigint, n bigint"
+
+def code_counts(records: DataFrame) -> DataFrame:
+    """The weight ``n`` of each ``code`` of each column, alone and beside each ``given_code`` of each other one."""
+    sides = [*PAIRS, *((None, name) for name in CODES)]
+    cells = ", ".join(f"struct({given or '0L'} AS given_code, {name} AS code)" for given, name in sides)
+    counts = summarize(
+        _weighted(records).selectExpr("weight", f"posexplode(array({cells}))").select("weight", "pos", "col.*").dropna(),
+        ["pos", "given_code", "code"],
+        n="sum(weight)",
     )
-    counts = summarize(partial, ["name_0", "code_0", "name_1", "code_1"], n="sum(n)")
-    known, predicted = ("given", "given_code"), ("name", "code")
-    both_ways = union_all([counts.toDF(*known, *predicted, "n"), counts.toDF(*predicted, *known, "n")])
-    margins = {"n_given": ["given_code"], "n_code": ["code"], "n_all": []}
-    return both_ways.withColumns(
-        {margin: F.sum("n").over(Window.partitionBy("given", "name", *keys)) for margin, keys in margins.items()}
+    givens, names = (F.array([F.lit(name) for name in side])[F.col("pos")] for side in zip(*sides))
+    named = stage(counts.withColumns({"given": givens, "name": names}))
+    return union_all(
+        [
+            named.selectExpr("given", "if(given IS NULL, NULL, given_code) AS given_code", "name", "code", "n"),
+            named.dropna().selectExpr("name given", "code given_code", "given name", "given_code code", "n"),
+        ]
     )
 
 
+def _entropies(counts: DataFrame, by: list[str]) -> DataFrame:
+    """The ``bits`` of uncertainty about the values ``by``, per pair of columns."""
+    values = summarize(counts, ["given", "name", *by], n="double(sum(n))")
+    return summarize(values, ["given", "name"], bits="log2(sum(n)) - sum(n * log2(n)) / sum(n)")
+
+
 def strongest_tree(information: Mapping[tuple[str, str], float]) -> list[tuple[str, str]]:
     """The ``(given, name)`` edges of the spanning tree with the most mutual information, by Prim's algorithm."""
-    joined, edges = [next(iter(CODES))], []
+    joined, edges = CODES[:1], []
     while len(joined) < len(CODES):
         choices = [(given, name) for given in joined for name in CODES if name not in joined]
         edges.append(max(choices, key=lambda edge: information.get(edge, 0.0)))
@@ -96,53 +84,60 @@ def strongest_tree(information: Mapping[tuple[str, str], float]) -> list[tuple[s
 
 
 def train_code_model(records: DataFrame) -> DataFrame:
-    """For each value pair along the tree, the ``bits`` of surprise and the ``clash``: those due to the pairing."""
-    counts = materialize(pair_counts(records))
-    mutual = summarize(counts, ["given", "name"], bits="round(sum(n / n_all * log2(n / n_given / n_code * n_all)), 12)")
-    edges = strongest_tree({(row.given, row.name): row.bits for row in mutual.collect()})
-    chance = f"(n + {PRIOR_RECORDS} * n_code / n_all) / (n_given + {PRIOR_RECORDS})"
-    return counts.where(F.concat_ws(" ", "given", "name").isin([" ".join(edge) for edge in edges])).selectExpr(
-        "given", "given_code", "name", "code", f"-log2({chance}) AS bits", f"log2(n_code / n_all / ({chance})) AS clash"
-    )
+    """The ``code_counts`` of each column alone, and of the pairs along the tree."""
+    counts = code_counts(records)
+    joint = _entropies(counts, ["given_code", "code"]).withColumn("bits", -F.col("bits"))
+    terms = union_all([_entropies(counts, ["given_code"]), _entropies(counts, ["code"]), joint])
+    mutual = summarize(terms, ["given", "name"], bits="round(sum(bits), 9)").collect()
+    edges = [" ".join(edge) for edge in strongest_tree({(row.given, row.name): row.bits for row in mutual})]
+    return counts.where(F.isnull("given") | F.concat_ws(" ", "given", "name").isin(edges))
+
+
+def _surprises(model: DataFrame, cells: DataFrame) -> DataFrame:
+    """For distinct cells, the ``surprise`` beyond what is usual for the column. -1 is a missing ``given_code``."""
+    alone, paired = model.where("given IS NULL"), model.where("given IS NOT NULL")
+    counts = [
+        (["name"], summarize(alone, ["name"], n_all="sum(n)")),
+        (["name"], _entropies(alone, ["code"]).selectExpr("name", "bits AS usual")),
+        (["name", "code"], alone.selectExpr("name", "code", "n AS n_code")),
+        (["name", "given_code"], summarize(paired, ["name", "given_code"], n_given="sum(n)")),
+        (_CELL, paired.select(*_CELL, "n")),
+    ]
+    for on, table in counts:
+        cells = cells.join(table, on, "left")
+    frequency = f"(n_code + {PRIOR_WEIGHT} / 2) / (n_all + {PRIOR_WEIGHT})"
+    chance = f"(n + {PRIOR_WEIGHT} * {frequency}) / (n_given + {PRIOR_WEIGHT})"
+    return cells.fillna(0).selectExpr(*_CELL, f"bigint(rint({UNITS_PER_BIT} * (-log2({chance}) - usual))) AS surprise")
 
 
-def _surprise(model: DataFrame) -> Column:
-    """A record's ``score`` in bits, and its most clashing pair of codes as ``reason``. A missing code adds nothing.
+def score_accidents(model: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``score``, ``id_usager`` and ``reason`` of each accident's most surprising record.
 
-    The model has at most 14 * 256**2 rows whatever the data, so tasks receive it whole, as arrays.
+    The score is in bits beyond the usual, so a missing code adds nothing and records with few codes can compete.
     """
-    entries = sorted(model.collect())
-    bits = np.array([0.0, *(entry.bits for entry in entries)])
-    clash = np.array([0.0, *(entry.clash for entry in entries)])
-    reasons = pa.array([None, *(f"{e.name}={e.code} with {e.given}={e.given_code}" for e in entries)], pa.string())
-    entry_at = {edge: np.zeros((_SLOTS, _SLOTS), np.int32) for edge in sorted({(e.given, e.name) for e in entries})}
-    for number, entry in enumerate(entries, start=1):
-        entry_at[entry.given, entry.name][entry.given_code + 1, entry.code + 1] = number
-
-    def look_up(records: pa.Array) -> pa.Array:
-        score, worst = np.zeros(len(records)), np.zeros(len(records), np.int32)
-        for (given, name), numbers in entry_at.items():
-            met = numbers[_slots(records.field(given)), _slots(records.field(name))]
-            score += bits[met]
-            worst = np.where(clash[met] > clash[worst], met, worst)
-        return pa.StructArray.from_arrays([pa.array(score), reasons.take(worst)], ["score", "reason"])
-
-    return F.arrow_udf(look_up, "score double, reason string")(F.struct(*CODES))
-
-
-def score_accidents(model: DataFrame, records: DataFrame) -> DataFrame:
-    """The ``score``, ``id_usager`` and ``reason`` of each accident's most surprising record."""
-    scored = records.withColumn("surprise", _surprise(model))
-    worst = summarize(scored, ["num_acc"], record="max(struct(surprise.score, id_usager, surprise.reason))")
-    return worst.select("num_acc", "record.*")
+    givens = dict(model.select("name", "given").dropna().distinct().collect())
+    listed = ", ".join(f"'{name}', {name}, coalesce({givens.get(name, 'NULL')}, -1L)" for name in CODES)
+    cells = records.selectExpr("num_acc", "id_usager", "record", f"stack({len(CODES)}, {listed}) ({', '.join(_CELL)})")
+    surprises = Measured.of(stage(_surprises(model, cells.select(_CELL).dropna().distinct())))
+    scored = summarize(
+        surprises.joined_to(cells, _CELL, "left"),
+        ["num_acc", "id_usager", "record"],
+        score=f"zeroifnull(sum(surprise)) / {UNITS_PER_BIT}",
+        cell=f"max(struct(surprise, {', '.join(_CELL)}))",
+    )
+    worst = summarize(scored, ["num_acc"], record="max(struct(score, id_usager, cell))").select("num_acc", "record.*")
+    given = F.create_map([F.lit(text) for name in CODES for text in (name, givens.get(name, ""))])[F.col("cell.name")]
+    beside = F.when(F.expr("cell.given_code >= 0"), F.format_string(" with %s=%d", given, "cell.given_code"))
+    reason = F.concat("cell.name", F.lit("="), F.col("cell.code").cast("string"), beside.otherwise(""))
+    return worst.select("num_acc", "score", "id_usager", reason.alias("reason"))
 
 
 def unusual_accident_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn which combinations of codes are normal, save that model, and rank all accidents for checking.
 
-    Each row names the person whose record is the least plausible and the two codes that fit together worst.
+    Each row names the person, if any, whose record is the least plausible, and the code that is most out of place.
     """
-    records = stage(coded_records(TableFolder(spark, data_dir)))
+    records = coded_records(TableFolder(spark, data_dir))
     model = write_table(train_code_model(records), output_path(spark, "code_model", output_dir))
-    ordered = OrderedGroups.of(score_accidents(model, records), [], [F.desc("score"), "num_acc"])
+    ordered = OrderedGroups.of(stage(score_accidents(model, records)), [], [F.desc("score"), "num_acc"])
     return ordered.with_position("rank").result().select("rank", "num_acc", "score", "id_usager", "reason")

@@ -95,8 +95,8 @@ def cluster_profiles(communes: DataFrame, clusters: int = COMMUNE_TYPES, seed: i
         kmeans = KMeans(k=clusters, weightCol="weight", predictionCol="cluster", maxIter=200, seed=seed + attempt)
         model = kmeans.fit(distinct.withColumn("features", features))
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model.transform(communes.withColumn("features", features)).drop("features")
+            return model.transform(communes.withColumn("features", features)).drop("features")
+    raise RuntimeError(f"Each of {KMEANS_ATTEMPTS} fits left one of the {clusters} clusters empty. Ask for fewer.")
 
 
 def shrunk_shares(accidents: DataFrame) -> DataFrame:

@@ -47,8 +47,8 @@ def fit_ridge_logistic(design: np.ndarray, trials: np.ndarray, successes: np.nda
         # A step that moves no log-odds by more than 1 always lowers the objective.
         coefficients -= step / max(1.0, np.abs(design @ step).max())
         if np.abs(step).max() < 1e-10:
-            break
-    return coefficients
+            return coefficients
+    raise RuntimeError(f"The odds did not converge in {MAX_NEWTON_STEPS} steps.")
 
 
 def factor_odds(persons: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally.operators.ordering import OrderedGroups
 from roadtally.operators.reshape import summarize, union_all
 from roadtally.plans.facts.children import PEDESTRIAN
 from roadtally.plans.facts.persons import persons_with
@@ -32,21 +33,16 @@ TERMS = {
     "setting": "agg",
     "collision": "col",
     "speed": "vma div 10",
-    "crowd": "least(n_vehicles, 4)",
+    "crowd": "n_vehicles",
 }
 
-HASHED_FEATURES = 2**14
-
 # Each coefficient has a normal prior with this precision, which keeps rare values near "no effect".
 PRIOR_PRECISION = 4.0
 
-# Probabilities are ranked in this many steps when the area under the ROC curve is measured.
-ROC_STEPS = 10_000
-
 
-def _terms() -> dict[str, Column]:
-    """Each term as a code, in which a missing value is a category like any other."""
-    return {name: F.expr(f"int(coalesce({value}, -1))") for name, value in TERMS.items()}
+def _terms() -> Column:
+    """Each term with its code, as text. A missing value is a category like any other."""
+    return F.array([F.expr(f"concat('{name}=', coalesce(string({value}), ''))") for name, value in TERMS.items()])
 
 
 def train_injury_model(persons: DataFrame) -> PipelineModel:
@@ -55,43 +51,41 @@ def train_injury_model(persons: DataFrame) -> PipelineModel:
     Persons with equal terms and outcome become one weighted row, so the iterations do not grow with the data.
     Half a person of each outcome is added, which keeps the fit defined when one outcome never occurs.
     """
-    labelled = persons.where("serious IS NOT NULL").withColumns({**_terms(), "label": F.expr("double(serious)")})
-    prior = persons.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS weight")
-    patterns = union_all([summarize(labelled, [*TERMS, "label"], weight="double(count(*))"), prior])
+    labelled = persons.where("serious IS NOT NULL").withColumns({"terms": _terms(), "label": F.expr("double(serious)")})
+    outcomes = persons.sparkSession.range(0, 2, numPartitions=1)
+    prior = outcomes.selectExpr("array('prior') AS terms", "double(id) AS label", "0.5D AS weight")
+    patterns = union_all([summarize(labelled, ["terms", "label"], weight="double(count(*))"), prior])
     patterns, total_weight = materialize_measuring(patterns, F.sum("weight"))
-    hasher = FeatureHasher(
-        inputCols=list(TERMS), categoricalCols=list(TERMS), outputCol="features", numFeatures=HASHED_FEATURES
-    )
+    indexer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
     regression = LogisticRegression(
         weightCol="weight", regParam=PRIOR_PRECISION / total_weight, standardization=False, tol=1e-4
     )
-    return Pipeline(stages=[hasher, regression]).fit(patterns)
+    return Pipeline(stages=[indexer, regression]).fit(patterns)
 
 
 def score_persons(model: PipelineModel, persons: DataFrame) -> DataFrame:
     """Add each person's ``probability``. Values that training never saw have no effect on it."""
-    scored = model.transform(persons.withColumns(_terms()))
+    scored = model.transform(persons.withColumn("terms", _terms()))
     return scored.select(*persons.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def yearly_quality(scores: DataFrame) -> DataFrame:
     """Per ``year``: area under the ROC curve, Brier score, and the mean probability beside the true share."""
-    steps = summarize(
-        scores.where("serious IS NOT NULL"),
-        ["year", F.expr(f"floor(probability * {ROC_STEPS}) AS step")],
+    known = scores.where("serious IS NOT NULL").select("year", "probability", "serious")
+    ties = summarize(
+        OrderedGroups.of(known, ["year"], ["probability"]).with_position("rank").result(),
+        ["year", "probability"],
+        rank="avg(rank)",
         hurt="count_if(serious)",
         spared="count_if(NOT serious)",
-        expected="sum(probability)",
-        error="sum(pow(probability - int(serious), 2))",
     )
-    spared_below = F.sum("spared").over(Window.partitionBy("year").orderBy("step")) - F.col("spared") / 2
     return summarize(
-        steps.withColumn("spared_below", spared_below),
+        ties,
         ["year"],
         n_persons="sum(hurt + spared)",
-        auc="try_divide(sum(hurt * spared_below), double(sum(hurt)) * sum(spared))",
-        brier="sum(error) / sum(hurt + spared)",
-        mean_probability="sum(expected) / sum(hurt + spared)",
+        auc="try_divide(try_divide(sum(hurt * rank), sum(hurt)) - (sum(hurt) + 1) / 2, sum(spared))",
+        brier="sum(hurt * pow(1 - probability, 2) + spared * pow(probability, 2)) / sum(hurt + spared)",
+        mean_probability="sum((hurt + spared) * probability) / sum(hurt + spared)",
         serious_share="sum(hurt) / sum(hurt + spared)",
     )
 

@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
-from roadtally.plans.models.anomalies import unusual_accident_scores
+from roadtally.plans.models.anomalies import coded_records, score_accidents, unusual_accident_scores
 from roadtally.plans.models.communes import PROFILE, cluster_profiles, commune_count_forecast, commune_profile_clusters
 from roadtally.plans.models.factor_odds import fit_ridge_logistic, severity_factor_odds
 from roadtally.plans.models.serious_injury import serious_injury_model
 from roadtally.plans.models.speed_limits import impute_speed_limits
 from roadtally.schemas import RAW_COLUMNS
+from roadtally.sources.tables import TableFolder
 from roadtally.statements import statement
 from tests.compare import assert_same_rows, frame, run_sql, tuples
 from tests.made_up import awkward_tables, rows, write_tables
@@ -41,7 +42,7 @@ def test_the_injury_model_ranks_a_later_year_well_and_reports_it(spark, sample_d
     assert auc >= 0.74
     assert known.probability.mean() == pytest.approx(known.serious.mean(), abs=0.03)
     (quality,) = spark.read.parquet(f"{tmp_path}/quality").collect()
-    assert (quality.year, quality.n_persons, quality.auc) == (2023, len(known), pytest.approx(auc, abs=1e-3))
+    assert (quality.year, quality.n_persons, quality.auc) == (2023, len(known), pytest.approx(auc, abs=1e-9))
 
 
 def test_later_outcomes_do_not_reach_the_injury_model(spark, awkward_dir, other_future_dir, tmp_path):
@@ -160,6 +161,32 @@ def test_common_codes_that_do_not_go_together_rank_near_the_top(spark, sample_di
     assert by_number.loc["blank", "score"] == 0
 
 
+def twins(**changes: dict) -> dict[str, list[dict]]:
+    """Made-up accidents of one car and its driver. Each differs in its light, its other vehicles or nothing."""
+    tables = {table: [] for table in RAW_COLUMNS}
+    for name, change in changes.items():
+        others = enumerate(change.get("others", ["7"]))
+        tables["caract"] += rows("num_acc lum agg int atm col", (name, change.get("lum", "1"), "2", "1", "1", "3"))
+        tables["vehicules"] += rows("num_acc id_vehicule catv", (name, "v", "7"), *((name, str(n), c) for n, c in others))
+        tables["usagers"] += rows("num_acc id_usager id_vehicule catu sexe secu1 grav", (name, "p", "v", *"1114"))
+    return tables
+
+
+def test_junk_codes_rank_above_their_ordinary_twin_and_are_named_as_they_are(spark, sample_dir, tmp_path):
+    planted = twins(ordinary={}, light={"lum": "9999"}, crowd={"others": ["7"] * 59}, empty={"others": ["888"]})
+    tables = {table: pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist() + planted[table] for table in planted}
+    found = unusual_accident_scores(spark, write_tables(tmp_path / "tables", **tables), tmp_path)
+    by_number = found.toArrow().to_pandas().set_index("num_acc")
+    for name, code in {"light": "lum=9999", "crowd": "n_vehicles=60", "empty": "catv=888"}.items():
+        assert by_number.loc[name, "rank"] < by_number.loc["ordinary", "rank"] / 4
+        assert by_number.loc[name, "reason"].split()[0] == code
+
+    unseen = write_tables(tmp_path / "unseen", **twins(ordinary={}, light={"lum": "4242"}, empty={"others": ["4242"]}))
+    scored = score_accidents(spark.read.parquet(f"{tmp_path}/code_model"), coded_records(TableFolder(spark, unseen)))
+    scores = {row.num_acc: row.score for row in scored.collect()}
+    assert min(scores["light"], scores["empty"]) > scores["ordinary"] + 10
+
+
 def test_every_awkward_accident_gets_the_same_finite_score_however_it_is_partitioned(spark, large, awkward_dir):
     found = unusual_accident_scores(spark, awkward_dir).toArrow()
     assert sorted(found["num_acc"].to_pylist()) == sorted(stated("clean_accidents", awkward_dir).num_acc)
