@@ -1,15 +1,9 @@
-"""Joining the loose edges of one outline into a GeoJSON geometry.
+"""Joining loose edges into rings, for a whole Arrow batch of edge lists at once."""
 
-Walking from edge to edge is sequential, so this is a Python function over a single outline.
-"""
-
-import json
-import math
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,67 +11,55 @@ from pyspark.sql import functions as F
 # Tasks receive this module's functions as code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Point = tuple[float, float]
-Ring = list[Point]
-
-
-def _rings(adjacent: dict[Point, list[Point]]) -> Iterator[Ring]:
-    """Simple rings that use every edge once. Where rings touch, edges pair up by angle so that none cross."""
-    onward = {}
-    for here, others in adjacent.items():
-        others = sorted(others, key=lambda other: math.atan2(other[1] - here[1], other[0] - here[0]))
-        for left, right in zip(others[::2], others[1::2]):
-            onward[left, here], onward[right, here] = right, left
-    for behind, here in sorted(onward):
-        path, index_of = [behind], {behind: 0}
-        while (behind, here) in onward:
-            if here in index_of:
-                yield [*path[index_of[here] :], here]
-                while path[-1] != here:
-                    del index_of[path.pop()]
-            else:
-                index_of[here] = len(path)
-                path.append(here)
-            del onward[here, behind]
-            behind, here = here, onward.pop((behind, here))
-
-
-def _encloses(outer: Ring, inner: Ring) -> bool:
-    x, y = (inner[0][0] + inner[1][0]) / 2, (inner[0][1] + inner[1][1]) / 2
-    sides = pairwise(outer)
-    crossings = (x1 + (y - y1) / (y2 - y1) * (x2 - x1) for (x1, y1), (x2, y2) in sides if (y1 > y) != (y2 > y))
-    return sum(x < crossing for crossing in crossings) % 2 == 1
-
-
-def _wound(ring: Ring, clockwise: bool) -> Ring:
-    is_clockwise = sum((x2 - x1) * (y2 + y1) for (x1, y1), (x2, y2) in pairwise(ring)) > 0
-    return ring if is_clockwise == clockwise else ring[::-1]
-
-
-def _polygons(rings: list[Ring]) -> list[list[Ring]]:
-    """A ring inside an even number of others is an outline; those directly inside it are its holes."""
-    around = [{i for i, outer in enumerate(rings) if outer is not ring and _encloses(outer, ring)} for ring in rings]
-    return [
-        [_wound(ring, False), *(_wound(hole, True) for hole, outers in zip(rings, around) if outers == around[i] | {i})]
-        for i, ring in enumerate(rings)
-        if len(around[i]) % 2 == 0
-    ]
-
-
-def join_edges(edges: Iterable[tuple[float, float, float, float]]) -> str:
-    """A MultiPolygon from distinct edges ``(x1, y1, x2, y2)``, or a MultiLineString if they do not close."""
-    segments = [((x1, y1), (x2, y2)) for x1, y1, x2, y2 in edges]
-    adjacent = defaultdict(list)
-    for start, end in segments:
-        adjacent[start].append(end)
-        adjacent[end].append(start)
-    if any(len(others) % 2 for others in adjacent.values()):
-        geometry = {"type": "MultiLineString", "coordinates": sorted(segments)}
-    else:
-        geometry = {"type": "MultiPolygon", "coordinates": _polygons(list(_rings(adjacent)))}
-    return json.dumps(geometry, separators=(",", ":"))
-
 
-def outline_geometry(edges: Column | str) -> Column:
-    """``join_edges`` for a column of edge arrays."""
-    return F.udf(join_edges, "string", useArrow=True)(edges)
+def _cycles(onward: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element of a permutation, the smallest in its cycle and the steps to that one, found by doubling."""
+    smallest, steps, stride = np.arange(len(onward)), np.zeros(len(onward), np.int64), 1
+    while (further := smallest[onward] < smallest).any():
+        steps = np.where(further, steps[onward] + stride, steps)
+        smallest, onward, stride = np.minimum(smallest, smallest[onward]), onward[onward], 2 * stride
+    return smallest, steps
+
+
+def _inner_faces(face: np.ndarray, is_outer: np.ndarray) -> np.ndarray:
+    """Marks the half-edges of the faces that lie an odd number of edges away from the outside."""
+    distance, across = np.where(is_outer, 0, -1), face[np.arange(len(face)) ^ 1]
+    while (reached := (distance[face] < 0) & (distance[across] >= 0)).any():
+        distance[face[reached]] = distance[across[reached]] + 1
+    return distance[face] % 2 == 1
+
+
+def trace_rings(pieces: pa.Array) -> pa.Array:
+    """The closed, counter-clockwise rings of each connected list of edges ``[x1, y1, x2, y2]``.
+
+    Every edge is walked in both directions, always taking the sharpest left turn, which goes round each face of
+    the drawing once. The rings are the faces that are inside, so they use every edge once and touch without
+    crossing. That needs an even number of edges at every point.
+    """
+    edges = pieces.flatten().flatten().to_numpy().reshape(-1, 2, 2)
+    piece = np.repeat(np.arange(len(pieces)), 2 * pieces.value_lengths().to_numpy())
+    start, end = edges.reshape(-1, 2), edges[:, ::-1].reshape(-1, 2)
+    around = np.lexsort([np.arctan2(*(end - start).T[::-1]), *start.T, piece])
+    corner = np.cumsum(np.diff(np.column_stack([start, piece])[around], axis=0, prepend=np.nan).any(axis=1))
+    first, after = np.searchsorted(corner, corner), np.searchsorted(corner, corner, "right")
+    onward = np.empty_like(around)
+    onward[around ^ 1] = around[first + (np.arange(len(around)) - first - 1) % (after - first)]
+
+    face, steps = _cycles(onward)
+    (x1, y1), (x2, y2) = (start - start[face]).T, (end - start[face]).T
+    inside = np.flatnonzero(_inner_faces(face, np.bincount(face, x1 * y2 - x2 * y1, len(face)) < 0))
+    walk = inside[np.lexsort([-steps[inside], face[inside]])]
+    firsts = np.flatnonzero(np.diff(face[walk], prepend=-1))
+    points = np.insert(end[walk], firsts, start[walk[firsts]], axis=0)
+
+    def lists(offsets: np.ndarray, values) -> pa.Array:
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+    ring_offsets = np.append(firsts + np.arange(len(firsts)), len(points))
+    rings = lists(ring_offsets, lists(2 * np.arange(len(points) + 1), points.ravel()))
+    return lists(np.searchsorted(piece[walk[firsts]], np.arange(len(pieces) + 1)), rings)
+
+
+def closed_rings(edges: Column | str) -> Column:
+    """``trace_rings`` for a column of edge arrays."""
+    return F.arrow_udf(trace_rings, "array<array<array<double>>>")(edges)

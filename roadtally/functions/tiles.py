@@ -59,6 +59,19 @@ def snapped(shape: Column | str, zoom: Column) -> Column:
     return _without_collapsed(_map_rings(_map_rings(shape, lambda ring: F.transform(ring, snap)), without_repeats))
 
 
+def or_one_pixel(shape: Column, projected: Column, zoom: Column) -> Column:
+    """A snapped shape or, if none of its outlines has kept an area, the pixel of its first projected point."""
+
+    def has_area(polygon: Column) -> Column:
+        crossed = F.zip_with(polygon[0], _following(polygon[0]), lambda a, b: (a["x"] - b["x"]) * (a["y"] + b["y"]))
+        return F.aggregate(crossed, F.lit(0).cast("long"), lambda total, part: total + part) != 0
+
+    pixels, first = (F.pow(2, zoom) * TILE_PIXELS).cast("long"), F.flatten(F.flatten(projected))[0]
+    x, y = (F.greatest(F.least(F.floor(first[axis] * pixels), pixels - 1), F.lit(0)) for axis in "xy")
+    pixel = F.array(_point(x, y), _point(x + 1, y), _point(x + 1, y + 1), _point(x, y + 1))
+    return F.when(F.exists(shape, has_area), shape).otherwise(F.array(F.array(pixel)))
+
+
 def covering_tiles(shape: Column | str) -> Column:
     """The distinct ``(x, y)`` of the tiles that the boxes of a snapped shape's polygons touch."""
 

@@ -1,12 +1,13 @@
-"""The bytes of a vector tile, by version 2.1 of the open Mapbox Vector Tile specification.
+"""The bytes of vector tiles, by version 2.1 of the open Mapbox Vector Tile specification.
 
-Spark has no expression for protocol-buffer integers, so these two encoders are Python functions.
+Spark has no expression for protocol-buffer integers, so these encoders work on whole Arrow batches with NumPy.
 """
 
 import sys
-from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,82 +24,111 @@ FEATURE_ID, FEATURE_TAGS, FEATURE_TYPE, FEATURE_GEOMETRY = 1, 2, 3, 4
 VALUE_TEXT, VALUE_INTEGER = 1, 4
 
 
-def _varints(*values: int) -> bytes:
-    encoded = bytearray()
-    for value in values:
-        value %= 2**64
-        while value > 127:
-            encoded.append(value & 127 | 128)
-            value >>= 7
-        encoded.append(value)
-    return bytes(encoded)
-
-
-def _field(number: int, value: int | str | bytes) -> bytes:
-    if isinstance(value, int):
-        return _varints(number << 3, value)
-    payload = value.encode() if isinstance(value, str) else value
-    return _varints(number << 3 | 2, len(payload)) + payload
-
-
-def _command(kind: int, repeats: int = 1) -> int:
-    return kind | repeats << 3
-
-
-def encode_shape(polygons: Sequence[Sequence[Sequence[Mapping[str, int]]]]) -> bytes:
-    """Drawing commands for polygons, wound as clients expect. Empty if no outline has an area."""
-    commands, pen_x, pen_y = [], 0, 0
-    for polygon in polygons:
-        for index, ring in enumerate(polygon):
-            points = [(point["x"], point["y"]) for point in ring]
-            points = [point for point, before in zip(points, points[-1:] + points) if point != before]
-            area = sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in zip(points[-1:] + points, points))
-            if area == 0:
-                if index == 0:
-                    break
-                continue
-            steps = []
-            for x, y in points if (area > 0) == (index == 0) else reversed(points):
-                steps += [(step << 1) ^ (step >> 63) for step in (x - pen_x, y - pen_y)]
-                pen_x, pen_y = x, y
-            commands += [_command(MOVE_TO), *steps[:2]]
-            commands += [_command(LINE_TO, len(points) - 1), *steps[2:], _command(CLOSE_PATH)]
-    return _varints(*commands)
-
-
-def encode_tile(layer: str, extent: int, features: Sequence[Mapping]) -> bytes:
-    """A tile of one layer, from features with an ``id``, encoded ``geometry`` and text or integer ``properties``."""
-    keys, values, body = {}, {}, []
-    for feature in features:
-        tags = []
-        for key, value in feature["properties"].items():
-            if value is not None:
-                tags += [keys.setdefault(key, len(keys)), values.setdefault(value, len(values))]
-        members = {
-            FEATURE_ID: feature["id"],
-            FEATURE_TAGS: _varints(*tags),
-            FEATURE_TYPE: POLYGON,
-            FEATURE_GEOMETRY: feature["geometry"],
-        }
-        body.append(_field(LAYER_FEATURE, b"".join(_field(*member) for member in members.items())))
-    body += [_field(LAYER_KEY, key) for key in keys]
-    body += [_field(LAYER_VALUE, _field(VALUE_TEXT if isinstance(v, str) else VALUE_INTEGER, v)) for v in values]
-    head = _field(LAYER_VERSION, 2) + _field(LAYER_NAME, layer) + _field(LAYER_EXTENT, extent)
-    return _field(TILE_LAYER, head + b"".join(body))
-
-
-def _over_batches(encode: Callable[[Sequence], bytes]) -> Callable[..., Column]:
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.array(map(encode, values.to_numpy(zero_copy_only=False)), pa.binary())
-
-    return F.arrow_udf(apply, "binary")
+def _varints(values) -> pa.Array:
+    """Each integer in groups of seven bits, lowest first."""
+    groups = np.asarray(values, np.int64).view(np.uint64)[:, None] >> np.arange(0, 64, 7, dtype=np.uint64)
+    needed = groups > 0
+    needed[:, 0] = True
+    data = (groups & 127).astype(np.uint8)[needed] | (groups > 127)[needed].astype(np.uint8) << 7
+    offsets = np.append(0, needed.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(groups), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _joined(*parts: pa.Array | pa.Scalar) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")
+
+
+def _concatenated(parts: pa.Array, owners: np.ndarray, count: int) -> pa.Array:
+    """For each of ``count`` owners, its parts end to end. The parts are in the order of their owners."""
+    offsets = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")
+
+
+def _fields(number: int, values: pa.Array) -> pa.Array:
+    """A field for each integer, text or binary value, and null for a null."""
+    if pa.types.is_integer(values.type):
+        return pc.if_else(values.is_valid(), _joined(_varints([number << 3])[0], _varints(values.fill_null(0))), None)
+    sizes = _varints(pc.binary_length(values).fill_null(0))
+    return _joined(_varints([number << 3 | 2])[0], sizes, values.cast(pa.binary()))
+
+
+def _field(number: int, value: int | str) -> pa.Scalar:
+    return _fields(number, pa.array([value]))[0]
+
+
+def _unnested(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The elements of all lists, and the number of each one's list."""
+    return lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+
+
+def _ring_bounds(ring_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the first and the last point of its ring."""
+    return np.searchsorted(ring_of, ring_of), np.searchsorted(ring_of, ring_of, "right") - 1
+
+
+def encode_shapes(shapes: pa.Array) -> pa.Array:
+    """Drawing commands for each list of polygons, wound as clients expect. Empty if no outline has an area."""
+    polygons, shape_of = _unnested(shapes)
+    rings, polygon_of = _unnested(polygons)
+    corners, ring_of = _unnested(rings)
+    points = np.column_stack([corners.field("x"), corners.field("y")]).astype(np.int64)
+    first, last = _ring_bounds(ring_of)
+    before = points[np.where(np.arange(len(points)) == first, last, np.arange(len(points)) - 1)]
+    area = np.bincount(ring_of, before[:, 0] * points[:, 1] - points[:, 0] * before[:, 1], len(rings))
+    outline = np.searchsorted(polygon_of, polygon_of)
+    is_backwards = (area > 0) != (outline == np.arange(len(rings)))
+
+    drawn = (points != before).any(axis=1) & ((area != 0) & (area[outline] != 0))[ring_of]
+    points, ring_of = points[drawn], ring_of[drawn]
+    (first, last), number, owner = _ring_bounds(ring_of), np.arange(len(points)), shape_of[polygon_of[ring_of]]
+    points = points[np.where(is_backwards[ring_of], first + last - number, number)]
+    steps = points - np.roll(points, 1, axis=0) * (number > np.searchsorted(owner, owner))[:, None]
+
+    command = np.where(number == first, MOVE_TO | 1 << 3, LINE_TO | (last - first) << 3)
+    numbers = np.column_stack([command, steps << 1 ^ steps >> 63, np.full(len(points), CLOSE_PATH | 1 << 3)])
+    written = np.column_stack([number <= first + 1, np.ones((len(points), 2), bool), number == last])
+    return _concatenated(_varints(numbers[written]), np.repeat(owner, written.sum(axis=1)), len(shapes))
+
+
+def encode_tiles(layer: str, extent: int, tiles: pa.Array) -> pa.Array:
+    """A tile of one layer for each list of features with an ``id``, encoded ``geometry`` and ``properties``."""
+    features, tile_of = _unnested(tiles)
+    properties = features.field("properties")
+    keys = [field.name for field in properties.type]
+    values = pa.concat_arrays(
+        [_fields(VALUE_INTEGER if pa.types.is_integer(own.type) else VALUE_TEXT, own) for own in properties.flatten()]
+    ).dictionary_encode()
+    codes = values.indices.fill_null(-1).to_numpy().reshape(len(keys), len(features)).T
+    feature_of, key = np.nonzero(codes >= 0)
+    listed, place = np.unique(tile_of[feature_of] << 32 | codes[feature_of, key], return_inverse=True)
+    tags = np.column_stack([key, place - np.searchsorted(listed >> 32, tile_of[feature_of])])
+
+    encoded = _joined(
+        _fields(FEATURE_ID, features.field("id")),
+        _fields(FEATURE_TAGS, _concatenated(_varints(tags.ravel()), np.repeat(feature_of, 2), len(features))),
+        _field(FEATURE_TYPE, POLYGON),
+        _fields(FEATURE_GEOMETRY, features.field("geometry")),
+    )
+    body = _joined(
+        _field(LAYER_VERSION, 2),
+        _field(LAYER_NAME, layer),
+        _field(LAYER_EXTENT, extent),
+        _concatenated(_fields(LAYER_FEATURE, encoded), tile_of, len(tiles)),
+        *(_field(LAYER_KEY, name) for name in keys),
+        _concatenated(_fields(LAYER_VALUE, values.dictionary.take(listed & 0xFFFFFFFF)), listed >> 32, len(tiles)),
+    )
+    return _fields(TILE_LAYER, body)
 
 
 def shape_bytes(shape: Column | str) -> Column:
-    """``encode_shape`` for a column of clipped shapes."""
-    return _over_batches(encode_shape)(shape)
+    """``encode_shapes`` for a column of clipped shapes."""
+    return F.arrow_udf(encode_shapes, "binary")(shape)
 
 
 def tile_bytes(layer: str, extent: int, features: Column | str) -> Column:
-    """``encode_tile`` for a column of feature arrays."""
-    return _over_batches(lambda listed: encode_tile(layer, extent, listed))(features)
+    """``encode_tiles`` for a column of feature arrays."""
+
+    def encode(tiles: pa.Array) -> pa.Array:
+        return encode_tiles(layer, extent, tiles)
+
+    return F.arrow_udf(encode, "binary")(features)

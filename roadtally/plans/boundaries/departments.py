@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.functions.codes import department_code
-from roadtally.functions.outline import outline_geometry
+from roadtally.operators.outlines import outline_geometries
 from roadtally.operators.reshape import summarize
 from roadtally.plans.boundaries.neighbours import EDGE, EDGE_LENGTH, commune_edges
 from roadtally.plans.boundaries.shapes import mapped_features
 from roadtally.plans.facts.accidents import accidents_with
 from roadtally.sources.geojson import feature_json, write_features
-from roadtally.sources.tables import TableFolder, Tables
+from roadtally.sources.tables import TableFolder, Tables, stage
 from roadtally.sources.workspace import materialize, output_path
 
 DEPARTMENT_FIGURES = ["departement", "n_communes", "n_edges", "outline_deg", "area_deg2", "n_accidents", "density"]
@@ -35,13 +35,9 @@ def department_layer(tables: Tables) -> DataFrame:
         n_communes="count(DISTINCT com_insee)",
         area_deg2="sum(area_deg2)",
     )
-    outlines = summarize(
-        outline_edges(features),
-        ["departement"],
-        n_edges="count(*)",
-        outline_deg=f"sum({EDGE_LENGTH})",
-        edges=f"collect_list(array({', '.join(EDGE)}))",
-    ).withColumn("geometry", outline_geometry("edges"))
+    edges = stage(outline_edges(features)).selectExpr("*", f"array({', '.join(EDGE)}) AS edge")
+    lengths = summarize(edges, ["departement"], n_edges="count(*)", outline_deg=f"sum({EDGE_LENGTH})")
+    outlines = lengths.join(outline_geometries(edges, "departement"), "departement", "left")
     counts = summarize(accidents_with(tables, ["departement"]), ["departement"], n_accidents="count(*)")
     return (
         surfaces.join(outlines, "departement", "left")

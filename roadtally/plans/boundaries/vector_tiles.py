@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.tiles import TILE_PIXELS, clipped, covering_tiles, on_web_map, snapped
+from roadtally.functions.tiles import TILE_PIXELS, clipped, covering_tiles, on_web_map, or_one_pixel, snapped
 from roadtally.functions.vector_tile import shape_bytes, tile_bytes
 from roadtally.operators.reshape import evaluate_once, summarize
 from roadtally.plans.boundaries.shapes import mapped_features
@@ -20,10 +20,11 @@ TILE = ["zoom", "tile_x", "tile_y"]
 
 
 def tile_parts(features: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
-    """Each feature's simplified ``part`` on every tile that it touches. Shapes under a pixel vanish."""
+    """Each feature's simplified ``part`` on every tile that it touches. A shape under a pixel becomes one."""
     projected = evaluate_once(features.select("fid", "shape"), projected=on_web_map("shape"))
     per_zoom = projected.select("fid", "projected", F.explode(F.lit(list(zooms))).alias("zoom"))
-    simplified = evaluate_once(per_zoom, pixels=snapped("projected", F.col("zoom")))
+    on_grid = evaluate_once(per_zoom, pixels=snapped("projected", F.col("zoom")))
+    simplified = evaluate_once(on_grid, pixels=or_one_pixel(F.col("pixels"), F.col("projected"), F.col("zoom")))
     return (
         simplified.select("fid", "zoom", "pixels", F.explode(covering_tiles("pixels")).alias("tile"))
         .where("tile.x < shiftleft(1, zoom)")
