@@ -25,6 +25,9 @@ CITY_RULES = (
     CityRule("13", "13055", exemptions=("13000",)),
 )
 
+# The first and last code of the districts that these cities really have.
+CITY_DISTRICTS = {"75056": ("75101", "75120"), "69123": ("69381", "69389"), "13055": ("13201", "13216")}
+
 # Overseas departments have codes of three characters that start with these.
 OVERSEAS_PREFIXES = ("97", "98")
 
@@ -65,6 +68,12 @@ def commune_code(raw: Column | str, rules: Sequence[CityRule] = CITY_RULES) -> C
     return F.coalesce(city_code(raw, rules), zero_pad(truncate_code(raw)))
 
 
+def own_commune_code(raw: Column | str) -> Column:
+    """The commune that a raw code really names. Unlike ``commune_code``, only a city's districts join it."""
+    code = zero_pad(truncate_code(F.upper(F.trim(raw))))
+    return F.coalesce(*(F.when(code.between(*districts), city) for city, districts in CITY_DISTRICTS.items()), code)
+
+
 def department_code(com_insee: Column | str) -> Column:
     """The department that a normalised commune code belongs to."""
     overseas = F.substring(com_insee, 1, 2).isin(*OVERSEAS_PREFIXES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.functions.codes import commune_code
+from roadtally.functions.codes import own_commune_code
 from roadtally.functions.geometry import bounding_box, shape_points
 from roadtally.functions.values import decimal_degrees
 from roadtally.operators.containment import containing_shapes
@@ -14,24 +14,34 @@ from roadtally.schemas import RAW_COLUMNS
 from roadtally.sources.tables import TableFolder, stage
 from roadtally.sources.workspace import materialize
 
-# What the typed numbers may have meant, likeliest first. Coordinates are written with eight decimals.
+# A number typed without a comma, given the leftmost one that puts it within the commune's bounds on its axis.
+_WITH_COMMA = """get(filter(
+    transform(sequence(greatest({number}_digits - 1, 0), 0, -1), decimals -> {number} / pow(10, decimals)),
+    degrees -> degrees BETWEEN min_{axis} AND max_{axis}), 0)"""
+
+# What the typed numbers may have meant, likeliest first.
 READINGS = {
     "as_typed": ("north", "east"),
     "swapped": ("east", "north"),
-    "lost_comma": ("if(abs(north) > 1000, north / 1e8, north)", "if(abs(east) > 1000, east / 1e8, east)"),
+    "lost_comma": (_WITH_COMMA.format(number="north", axis="lat"), _WITH_COMMA.format(number="east", axis="lon")),
     "longitude_sign": ("north", "-east"),
     "latitude_sign": ("-north", "east"),
 }
 
 
 def typed_positions(caract: DataFrame) -> DataFrame:
-    """Each accident's declared commune and its two coordinates as numbers, however implausible."""
+    """Each accident's declared commune and its two coordinates as numbers, however implausible.
+
+    The digits of a coordinate are counted only if it has no comma.
+    """
     rows = greatest_rows(caract.where("num_acc IS NOT NULL"), ["num_acc"], RAW_COLUMNS["caract"][1:], ["long"])
     return rows.select(
         "num_acc",
-        commune_code("com").alias("com_insee"),
+        own_commune_code("com").alias("com_insee"),
         decimal_degrees("lat").alias("north"),
         decimal_degrees("long").alias("east"),
+        F.length(F.regexp_extract("lat", "^ *-?([0-9]+) *$", 1)).alias("north_digits"),
+        F.length(F.regexp_extract("long", "^ *-?([0-9]+) *$", 1)).alias("east_digits"),
     )
 
 
@@ -41,7 +51,7 @@ def confirmed_repairs(positions: DataFrame, communes: DataFrame) -> DataFrame:
     Readings outside the commune's bounding box are dropped before any shape is tested.
     """
     distinct_shapes = mapped_features(without_copies(communes, ["code", "geometry"]))
-    features = materialize(distinct_shapes.select(commune_code("com_insee").alias("found_in"), "shape"))
+    features = materialize(distinct_shapes.select(own_commune_code("com_insee").alias("found_in"), "shape"))
     bounds = bounding_box(shape_points("shape"))
     outermost = {name: (F.min if name.startswith("min") else F.max)(bound) for name, bound in bounds.items()}
     boxes = summarize(features, [F.expr("found_in AS com_insee")], **outermost)
@@ -60,7 +70,7 @@ def confirmed_repairs(positions: DataFrame, communes: DataFrame) -> DataFrame:
 def repair_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose coordinates for accidents whose own were swapped or lost a comma or a sign.
 
-    A repair is proposed only if it puts the accident inside its declared commune.
+    A repair is proposed only if it puts the accident inside its declared commune, or a district into its city.
     """
     tables = TableFolder(spark, data_dir)
     return confirmed_repairs(stage(typed_positions(tables["caract"])), tables["communes"])

@@ -3,9 +3,11 @@
 import itertools
 import json
 import math
+import random
 from collections import Counter, defaultdict
 
 from roadtally.functions.tiles import BUFFER_PIXELS, TILE_PIXELS
+from roadtally.operators.outlines import outline_geometries
 from roadtally.plans.boundaries.departments import department_map_layer
 from roadtally.plans.boundaries.vector_tiles import choropleth_vector_tiles
 from roadtally.plans.report.layers import choropleth_layer, export_map_features
@@ -72,9 +74,27 @@ def test_a_department_around_another_is_written_with_a_hole(spark, tmp_path):
     assert areas == [[[9, -1]], [[1]]]
 
 
+def test_outlines_that_touch_and_nest_cover_exactly_their_cells(spark):
+    draw = random.Random(3)
+    regions = {f"random {n}": {(x, y) for x in range(9) for y in range(9) if draw.random() < 0.6} for n in range(4)}
+    regions["nested"] = {(x, y) for x in range(9) for y in range(9) if max(abs(x - 4), abs(y - 4)) % 2 == 0}
+    edges = [("open", [0.0, 0.0, 1.0, 1.0])]
+    for name, cells in regions.items():
+        sides = Counter(sum(sorted(side), ()) for x, y in cells for side in itertools.pairwise(map(tuple, square(x, y, 1))))
+        edges += [(name, list(side)) for side, count in sides.items() if count == 1]
+    found = outline_geometries(spark.createDataFrame(edges, "region string, edge array<double>"), "region")
+    geometries = {row.region: json.loads(row.geometry) for row in found.collect()}
+    assert geometries["open"] == {"type": "MultiLineString", "coordinates": [[[0, 0], [1, 1]]]}
+    areas = {name: [list(map(signed_area, rings)) for rings in geometries[name]["coordinates"]] for name in regions}
+    assert sorted(areas["nested"]) == [[1], [25, -9], [81, -49]]
+    for name, cells in regions.items():
+        assert sum(map(sum, areas[name])) == len(cells)
+        assert all(outline > 0 and all(hole < 0 for hole in holes) for outline, *holes in areas[name])
+
+
 def test_positions_are_repaired_only_into_the_declared_commune(large, tmp_path):
     shapes = {"75056": [square(2, 48, 1), square(2.8, 48.8, 0.1)], "97401": [square(55, -21, 1)]}
-    shapes["1001"] = [square(-1, 44, 1.5)]
+    shapes |= {"1001": [square(-1, 44, 1.5)], "13001": [square(5, 43, 0.5)], "13004": [square(4, 43, 0.9)]}
     folder = write_tables(
         tmp_path,
         communes=[{"fid": n, "code": c, "geometry": geometry("Polygon", shapes[c])} for n, c in enumerate(shapes)],
@@ -86,10 +106,14 @@ def test_positions_are_repaired_only_into_the_declared_commune(large, tmp_path):
             *[("south", "97401", "20,5", "55,5"), ("into the hole", "75056", "2,85", "48,85")],
             *[("elsewhere", "97401", "2,5", "48,5"), ("no commune", None, "2,5", "48,5")],
             *[("junk", "75056", "N/A", "2,5"), (None, "75056", "2,5", "48,5")],
+            *[("next door", "13001", "4,5", "43,5"), ("home", "13004", "4,5", "43,5")],
+            ("six decimals", "01001", "44500000", "-0250000"),
         ),
     )
     assert tuples(repair_positions(large, folder)) == [
         ("comma", "75056", "lost_comma", 48.5, 2.5),
+        ("home", "13004", "swapped", 43.5, 4.5),
+        ("six decimals", "01001", "lost_comma", 44.5, -0.25),
         ("south", "97401", "latitude_sign", -20.5, 55.5),
         ("swapped", "75056", "swapped", 48.5, 2.5),
         ("west", "01001", "longitude_sign", 44.5, -0.75),
@@ -189,5 +213,7 @@ def test_tiles_show_every_usable_shape_with_its_class(large, awkward_dir):
         SEMI JOIN (FROM ({statement("commune_centroids")}) WHERE usable) USING (fid)
     """
     assert shown == {tuple(row.values()) for row in run_sql(expected, awkward_dir).to_pylist()}
+    coarsest = {(row.mois, feature["fid"]) for row in tiles if row.zoom == 0 for feature in decode_tile(row.tile)}
+    assert coarsest == {(mois, fid) for mois, fid, *_ in shown}
     assert all(row.n_features == len(decode_tile(row.tile)) for row in tiles)
     assert any(signed_area(ring) < 0 for row in tiles for shape in decode_tile(row.tile) for ring in shape["rings"])
