@@ -1,46 +1,48 @@
-"""How the count of a month moves as its corrections arrive."""
+"""How the published count of a month moves as its corrections arrive."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.values import utc_date
-from roadtally.operators.reshape import summarize, sums, union_all
+from roadtally.operators.reshape import summarize, union_all
 from roadtally.plans.corrections.feed import CHANGE_ORDER, IS_VALID
-from roadtally.plans.facts.accidents import accidents_with, typed_rows
+from roadtally.plans.monthly.stats import counted_accidents
 from roadtally.sources.tables import TableFolder, Tables
 
 
 def month_end_states(tables: Tables) -> DataFrame:
-    """The ``month_start`` under which each accident counts at the end of every month in which it was changed.
+    """The ``copies`` of raw rows that stand for an accident from the month ``received_in`` until ``replaced_in``.
 
-    It is null for an accident that is withdrawn or has no date. ``received_in`` is null for the stored state.
+    The first is null for the stored rows, the second for the latest, and ``com`` for a withdrawn accident.
     """
-    changes = typed_rows(tables["rectifications"].where(IS_VALID), ["acc_date"], keep=["num_acc", "op", *CHANGE_ORDER])
     changed = summarize(
-        changes,
+        tables["rectifications"].where(IS_VALID),
         ["num_acc", F.trunc(utc_date("received_at"), "month").alias("received_in")],
-        acc_date=F.max_by(F.expr("if(op = 'D', NULL, acc_date)"), F.struct(CHANGE_ORDER)),
-    )
-    states = union_all([changed, accidents_with(tables, required=["acc_date"])])
-    return states.selectExpr("num_acc", "received_in", "trunc(acc_date, 'month') AS month_start")
+        last=f"max(struct({', '.join(CHANGE_ORDER)}, mois, if(op = 'D', NULL, com) AS com))",
+    ).selectExpr("num_acc", "received_in", "last.mois", "last.com", "1L AS copies")
+    counted = counted_accidents(tables["caract"].where("num_acc IS NOT NULL"), keep=["com"])
+    stored = summarize(counted, ["num_acc", "mois"], com="min(com)", copies="count(*)")
+    later = Window.partitionBy("num_acc").orderBy(F.desc("received_in")).rowsBetween(Window.unboundedPreceding, -1)
+    return union_all([changed, stored]).withColumn("replaced_in", F.min("received_in").over(later))
 
 
 def revisions(states: DataFrame) -> DataFrame:
-    """Per month of the accidents and month of receipt: those added and removed, and the count known by then."""
-    history = Window.partitionBy("num_acc").orderBy("received_in")
-    moves = (
-        states.withColumn("before", F.lag("month_start").over(history))
-        .where("month_start IS DISTINCT FROM before")
-        .selectExpr("received_in", "stack(2, month_start, 1, 0, before, 0, 1) AS (month_start, n_added, n_removed)")
-        .where("month_start IS NOT NULL")
+    """Per published month and month of receipt: the accident rows added and removed, and the count known by then."""
+    moves = counted_accidents(states, keep=["received_in", "replaced_in", "copies"]).selectExpr(
+        "num_acc", "mois", "stack(2, received_in, copies, replaced_in, -copies) AS (received_in, moved)"
     )
-    month, net = Window.partitionBy("month_start"), F.expr("n_added - n_removed")
-    known = F.sum(net).over(month.orderBy("received_in"))
-    return summarize(moves, ["month_start", "received_in"], **sums("n_added", "n_removed")).withColumns(
-        {"n_known": known, "share_of_latest": F.try_divide(known, F.sum(net).over(month))}
+    dated = moves.where("moved > 0 OR received_in IS NOT NULL")
+    totals = summarize(
+        summarize(dated, ["num_acc", "mois", "received_in"], moved="sum(moved)").where("moved != 0"),
+        ["mois", "received_in"],
+        n_added="sum(greatest(moved, 0))",
+        n_removed="sum(greatest(-moved, 0))",
     )
+    month, net = Window.partitionBy("mois"), F.expr("n_added - n_removed")
+    known = F.sum(net).over(month.orderBy("received_in"))
+    return totals.withColumns({"n_known": known, "share_of_latest": F.try_divide(known, F.sum(net).over(month))})
 
 
 def monthly_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace how each month's accident count moved as corrections arrived, to tell when to republish it."""
+    """Trace how each month's published accident count moved as corrections arrived, to tell when to republish it."""
     return revisions(month_end_states(TableFolder(spark, data_dir)))
