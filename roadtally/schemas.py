@@ -62,4 +62,5 @@ TABLE_SCHEMAS = {
     ),
     "fusions": StructType([*text_schema(["ancien_code", "nouveau_code"]), StructField("date_effet", DateType())]),
     "nomenclature": text_schema(["table_name", "column_name", "code", "libelle"]),
+    "populations": text_schema(["code"]).add("annee", "integer").add("habitants", "integer"),
 }

@@ -213,7 +213,7 @@ def _mergers() -> Rows:
 
 
 def awkward_tables(seed: int = 0) -> dict[str, Rows]:
-    """All nine tables. One accident holds a third of the accident rows, and one orphan many of the persons."""
+    """All ten tables. One accident holds a third of the accident rows, and one orphan many of the persons."""
     rng = random.Random(seed)
     numbers = [f"2022{index:09d}" for index in range(700)] + ["", " 2022000000003", "😀", "\uffee", "N/A"]
     tables = {table: [] for table in RAW_COLUMNS}
@@ -231,6 +231,11 @@ def awkward_tables(seed: int = 0) -> dict[str, Rows]:
         "rectifications": _changes(rng, numbers),
         "livraisons": _deliveries(rng),
         "fusions": _mergers(),
+        "populations": [
+            {"code": code, "annee": year, "habitants": rng.choice([None, -1, 0, 40, 2_000_000_000])}
+            for code in [*GRID_CODES, *ODD_CODES, "01014"]
+            for year in rng.choices([None, 2019, 2021, 2022, 2023, 2024], k=5)
+        ],
         "nomenclature": rows(
             "table_name column_name code libelle",
             *((*column, code, f"label {code}") for column in listed for code in ["-1", "1", "2", "7", "9", " 3"]),

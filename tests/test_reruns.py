@@ -5,13 +5,17 @@ from datetime import UTC, datetime
 import pytest
 
 from roadtally.plans.corrections.feed import apply_corrections
+from roadtally.plans.corrections.refresh import refresh_archive, scheduled_refresh
 from roadtally.plans.corrections.republish import merge_stats_changes, replace_one_month
 from roadtally.plans.facts.accidents import clean_accidents
 from roadtally.plans.loading.ledger import DeliveryStore, load_deliveries_once
 from roadtally.plans.monthly.extracts import monthly_raw_extracts
-from roadtally.plans.monthly.stats import monthly_commune_stats
-from roadtally.schemas import STATS_SCHEMA
+from roadtally.plans.monthly.stats import monthly_commune_stats, monthly_stats
+from roadtally.schemas import MONTHS, STATS_SCHEMA
+from roadtally.sources import filesystem
+from roadtally.sources.monthly_folders import list_months, scan_archive, write_each_month, write_monthly_csv
 from roadtally.sources.stored import BatchTable, SnapshotTable
+from roadtally.sources.tables import TableFolder
 from roadtally.statements import statement
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.made_up import rows, write_tables
@@ -41,7 +45,7 @@ def test_republishing_can_empty_a_month_and_touches_no_other(spark, tmp_path):
     archive = tmp_path / "archive"
 
     def other_files():
-        return {path: path.stat().st_mtime_ns for path in archive.glob("*/*") if path.parent.name != "03"}
+        return {path: path.stat().st_mtime_ns for path in archive.glob("[0-9]*/*") if path.parent.name != "03"}
 
     assert monthly_commune_stats(spark, tables, archive).count() == 2
     before = other_files()
@@ -50,6 +54,61 @@ def test_republishing_can_empty_a_month_and_touches_no_other(spark, tmp_path):
     assert other_files() == before
 
 
+def test_republishing_first_finishes_an_archive_that_a_stop_left_incomplete(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", caract=rows("num_acc mois com", *((m, m, "01014") for m in MONTHS)))
+    write_monthly_csv(monthly_stats(TableFolder(spark, tables)), tmp_path / "archive", [1, 2])
+    (tmp_path / "archive/05/_temporary").mkdir(parents=True)
+    assert tuples(replace_one_month(spark, tables, tmp_path / "archive")) == [
+        (month, "01014", 1, 0, 0, 0, None) for month in MONTHS
+    ]
+
+
+def test_a_month_stays_readable_wherever_its_rewrite_stops(spark, tmp_path, monkeypatch):
+    def publish(count: str) -> None:
+        stats = spark.sql("SELECT '01' AS mois, '01014' AS com_insee")
+        write_each_month(stats, ["01"], ["com_insee", f"{count} AS nbr_accidents"], lambda month: f"{tmp_path}/{month}")
+
+    def published() -> list[tuple]:
+        return tuples(scan_archive(spark, tmp_path).select("mois", "nbr_accidents"))
+
+    def stop_between_the_renames(session, path, new_path, rename=filesystem.rename):
+        rename(session, path, new_path)
+        raise KeyboardInterrupt
+
+    publish("1")
+    with pytest.raises(Exception, match="stopped"):
+        publish("int(raise_error('stopped'))")
+    assert published() == [("01", 1)]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(filesystem, "rename", stop_between_the_renames)
+        publish("2")
+    assert published() == [("01", 2)]
+    publish("3")
+    assert (published(), list_months(spark, tmp_path)) == ([("01", 3)], ["01"])
+
+
+def test_a_refresh_loads_what_is_new_and_rewrites_only_the_months_that_changed(spark, tmp_path):
+    before_cutoff = datetime(2022, 12, 31, 23, 59, tzinfo=UTC)
+    tables = write_tables(
+        tmp_path / "tables",
+        caract=rows("num_acc mois com", ("a", "1", "01014"), ("b", "2", "01014"), ("c", "3", "01014")),
+        livraisons=rows(
+            "file_id received_at table_name file_name contenu",
+            (1, before_cutoff, "usagers", "u", "num_acc;sexe;grav\nnew;2;3"),
+            (2, EARLY, "caract", "c", "num_acc;mois;com\nnew;1;1014\nwithdrawn;4;1014"),
+            (3, LATE, "usagers", "u", "num_acc;sexe;grav\nnew;2;3"),
+        ),
+        rectifications=rows("change_id received_at op num_acc", (1, before_cutoff, "D", "withdrawn"), (2, LATE, "D", "b")),
+    )
+    assert tuples(scheduled_refresh(spark, tables, tmp_path)) == [
+        ("01", "01014", 2, 0, 0, 1, 3.0, 1),
+        ("03", "01014", 1, 0, 0, 0, None, 1),
+    ]
+    assert sorted(path.name[:2] for path in (tmp_path / "archive/_previous").iterdir()) == ["01", "02"]
+    store = DeliveryStore(spark, f"{tmp_path}/deliveries")
+    assert refresh_archive(TableFolder(spark, tables), store, f"{tmp_path}/archive") == []
+
+
 def test_new_outputs_replace_the_old_ones_entirely(spark, awkward_dir, tmp_path):
     tables = write_tables(tmp_path / "tables", caract=rows("num_acc mois com", ("a", " 3", "1"), (None, "x", "2")))
     for folder in (awkward_dir, tables):
