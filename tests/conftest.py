@@ -11,7 +11,6 @@ from tests import made_up
 from tests.sessions import AS_IF_LARGE, session_with
 
 
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A session far from UTC and with summer time, since no result may depend on the time zone."""
@@ -41,6 +40,8 @@ def large(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About ten thousand accidents with all their tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -56,7 +56,7 @@ def metres_between(lat1, lon1, lat2, lon2) -> np.ndarray:
 def test_spread_join_equals_a_plain_join(large, how):
     left = frame(large, key=["hot"] * 300 + [None] * 300 + ["lost"] * 300 + list("abc"))
     right = frame(large, key=["hot", "hot", None, "a", "z"], value=[1, 2, 3, 4, 5])
-    assert len(find_heavy_keys(left, ["key"]).hashes) == 3
+    assert find_heavy_keys(left, ["key"]).table.rows.count() == 3
     assert_same_rows(spread_join(left, right, ["key"], how), left.join(right, "key", how))
 
 
@@ -68,6 +68,20 @@ def test_spread_join_shares_identical_copies_among_tasks(large):
     assert max(per_task.values()) < 3000
 
 
+@pytest.mark.parametrize("partitions", ["2", "2000"])
+def test_a_key_is_copied_by_its_own_weight_whatever_the_cluster(spark, partitions):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": partitions, HEAVY_ROWS_SETTING: "100"})
+    heavy = find_heavy_keys(frame(session, key=["a"] * 1500 + ["b"] * 101 + ["c"] * 100).coalesce(1), ["key"])
+    copies = heavy.copied(frame(session, key=list("abc")), ["key"])
+    assert Counter(row.key for row in copies.collect()) == {"a": 15, "b": 2, "c": 1}
+
+
+def test_every_heavy_key_is_split_however_many_there_are(large):
+    left = large.range(1200 * 30).selectExpr("id", "id % 1200 AS key")
+    drawn = find_heavy_keys(left, ["key"]).drawn(left, ["key"])
+    assert drawn.select("key", "salt").distinct().count() == 2400
+
+
 def test_spread_join_refuses_what_salting_would_get_wrong(large):
     left = frame(large, key=[1] * 100)
     with pytest.raises(ValueError, match="full"):

@@ -9,10 +9,10 @@ import pytest
 from roadtally.jobs import all_jobs
 from roadtally.sources.stored import BatchTable
 from roadtally.statements import statement
-from roadtally.streaming.alerts import stream_accident_bursts, stream_threshold_alerts
+from roadtally.streaming.alerts import stream_accident_bursts, stream_join_casualties, stream_threshold_alerts
 from roadtally.streaming.changes import stream_distinct_changes
 from roadtally.streaming.monthly import CorrectedAccidents
-from roadtally.streaming.runner import STATE_SETTINGS, Pace
+from roadtally.streaming.runner import STATE_PARTITIONS_SETTING, STATE_SETTINGS, Pace, StreamRun
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.made_up import awkward_tables, rows, write_tables
 from tests.sessions import session_with
@@ -28,6 +28,7 @@ STREAMED_TABLES = {
     "stream_monthly_commune_stats": ["caract"],
     "stream_threshold_alerts": ["caract"],
 }
+UNKEYED_JOBS = {"stream_distinct_changes", "stream_late_report_windows", "stream_load_deliveries"}
 
 
 @pytest.fixture
@@ -82,6 +83,49 @@ def test_an_alert_is_appended_in_the_batch_that_triggers_it(session, tmp_path):
     assert [tuples(alerts.read(before=batch)) for batch in (2, 3, 4)] == [[], [(2,), (10,)], [(2,), (10,)]]
 
 
+def shuffled_bytes(session) -> int:
+    """How many bytes all stages so far have written to shuffles."""
+    context = session.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+@pytest.mark.parametrize("name", sorted(STREAMED_TABLES.keys() - UNKEYED_JOBS))
+def test_a_one_row_batch_shuffles_no_stored_table(spark, tmp_path, monkeypatch, name):
+    def arrivals(numbers):
+        accidents = [(f"a{n}", "1", "2", "2023", f"3:{n % 3}0", f"{n // 3:05d}") for n in numbers]
+        return {
+            "caract": rows("num_acc jour mois an hrmn com", *accidents),
+            "usagers": rows("num_acc id_usager grav", *((f"a{n}", f"p{len(numbers)}", "2") for n in numbers)),
+            "rectifications": rows("change_id op num_acc", *((n, "D", f"a{n % 30_000}") for n in numbers[:1])),
+        }
+
+    def measured(run, stream, store, mode="append", for_each_batch=StreamRun.for_each_batch):
+        def measuring(batch, number):
+            before = shuffled_bytes(spark)
+            store(batch, number)
+            shuffled.append(shuffled_bytes(spark) - before)
+
+        for_each_batch(run, stream, measuring, mode)
+
+    shuffled, session = [], session_with(spark, {STATE_PARTITIONS_SETTING: "2"})
+    monkeypatch.setattr(StreamRun, "for_each_batch", measured)
+    for part, numbers in enumerate([range(30_000), [30_001]]):
+        all_jobs()[name](session, write_tables(tmp_path / "tables", str(part), **arrivals(numbers)), tmp_path / "output")
+    assert len(shuffled) == 2
+    assert shuffled[1] < 5000
+
+
+def test_an_accident_that_turns_heavy_after_a_restart_is_spread_over_tasks(large, tmp_path):
+    large.conf.set(STATE_PARTITIONS_SETTING, "3")
+    crowd = rows("num_acc id_usager grav", *(("a", str(number), "2") for number in range(200)))
+    for part, arrivals in enumerate([{"caract": rows("num_acc com", ("a", "1014"))}, {"usagers": crowd}]):
+        notices = stream_join_casualties(large, write_tables(tmp_path / "tables", str(part), **arrivals), tmp_path)
+    assert tuples(notices) == sorted(("a", str(number), "01014", "killed") for number in range(200))
+    assert max(row["count"] for row in notices.groupBy("_metadata.file_path").count().collect()) < 150
+    assert len(list((tmp_path / "progress/state/0").glob("[0-9]*"))) == 3
+
+
 def test_a_job_with_an_interval_runs_until_it_is_stopped(session, awkward_dir, tmp_path):
     def stop_once_caught_up():
         while not session.streams.active:
