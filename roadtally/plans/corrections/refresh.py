@@ -53,7 +53,8 @@ def scheduled_refresh(
     A scheduler calls ``refresh_archive`` once per run instead.
     """
     tables, folder = TableFolder(spark, data_dir), output_folder(spark, output_dir)
-    store, archive = DeliveryStore(spark, output_path(spark, "deliveries", folder)), output_path(spark, "archive", folder)
+    store = DeliveryStore(spark, output_path(spark, "deliveries", folder))
+    archive = output_path(spark, "archive", folder)
     refresh_archive(tables, store, archive, datetime.fromisoformat(earlier_cutoff).replace(tzinfo=UTC))
     previous = stage(scan_archive(spark, archive).selectExpr(*STATS_KEY, "nbr_accidents AS previous_accidents"))
     refresh_archive(tables, store, archive)

@@ -52,11 +52,8 @@ def code_counts(records: DataFrame) -> DataFrame:
     """The weight ``n`` of each ``code`` of each column, alone and beside each ``given_code`` of each other one."""
     sides = [*PAIRS, *((None, name) for name in CODES)]
     cells = ", ".join(f"struct({given or '0L'} AS given_code, {name} AS code)" for given, name in sides)
-    counts = summarize(
-        _weighted(records).selectExpr("weight", f"posexplode(array({cells}))").select("weight", "pos", "col.*").dropna(),
-        ["pos", "given_code", "code"],
-        n="sum(weight)",
-    )
+    listed = _weighted(records).selectExpr("weight", f"posexplode(array({cells}))").select("weight", "pos", "col.*")
+    counts = summarize(listed.dropna(), ["pos", "given_code", "code"], n="sum(weight)")
     givens, names = (F.array([F.lit(name) for name in side])[F.col("pos")] for side in zip(*sides))
     named = stage(counts.withColumns({"given": givens, "name": names}))
     return union_all(

@@ -41,7 +41,7 @@ def monthly_rates(accidents: DataFrame, populations: DataFrame) -> DataFrame:
 
 
 def commune_accident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give accidents and casualties per inhabitant for each commune and month, so maps stop mirroring the population."""
+    """Give accidents and casualties per inhabitant for each commune and month, so maps show risk, not size."""
     tables = TableFolder(spark, data_dir)
     accidents = accidents_with(tables, ["n_killed", "n_hospitalised", "n_slight"], required=["com_insee", "acc_date"])
     return monthly_rates(accidents, tables["populations"])

@@ -57,11 +57,12 @@ def listed_objects(spark: SparkSession, path: str, member: str) -> DataFrame:
     breaks off between two objects gives a row with the text null. ``file``, ``split`` and ``place`` order the rows.
     """
     pieces = _with_depths(text_pieces(spark, path, "}"))
+    ends_top_object = F.expr("depth + step = 0 AND step <= 0") & ~F.col("value").rlike(r",\s*\z")
     files = summarize(
         pieces,
         ["file"],
         nested=F.bool_or((F.col("depth") <= 1) & F.col("value").rlike(rf'"{member}"\s*:\s*\[')),
-        closed=F.bool_or(F.expr("depth = 1 AND step = -1 OR depth = 0 AND step = 0") & ~F.col("value").rlike(r",\s*\z")),
+        closed=F.bool_or(ends_top_object),
     )
     levelled = pieces.join(F.broadcast(stage(files)), "file")
     objects = summarize(

@@ -26,7 +26,8 @@ def accidents(*groups: tuple[int, str, str]) -> list[dict]:
 
 
 def test_a_profile_counts_repeats_and_gives_a_tie_to_the_smallest_value(run):
-    profile = run("column_profile", lieux=rows("vma", *zip(["50", "50", " -1", " -1", "N/A ", "", None, "😀😀😀😀😀"])))
+    values = ["50", "50", " -1", " -1", "N/A ", "", None, "😀" * 5]
+    profile = run("column_profile", lieux=rows("vma", *zip(values)))
     assert profile.count() == 60
     assert tuples(profile.where("column_name IN ('vma', 'voie')")) == [
         ("lieux", "vma", 8, 1, 4, 5, 5, " -1", 2),
@@ -59,7 +60,7 @@ def test_null_differs_from_empty_text_between_versions_of_a_key(run):
 def test_codes_compare_as_trimmed_text(run):
     found = run(
         "unknown_code_audit",
-        nomenclature=rows("table_name column_name code libelle", ("caract", "lum", "7", ""), ("caract", "ATM", "1", "")),
+        nomenclature=rows("table_name column_name code", ("caract", "lum", "7"), ("caract", "ATM", "1")),
         caract=rows("num_acc lum", ("a", " 7"), ("c", "07"), ("b", "07 "), (None, ""), ("d", None)),
     )
     assert tuples(found) == [("caract", "lum", "", 1, None), ("caract", "lum", "07", 2, "b")]
@@ -115,7 +116,8 @@ def test_an_unusable_feature_gets_exactly_one_problem_of_shape(run):
     sound = geometry("Polygon", [square(0, 0, 1)])
     named = [(5, "1014", " ", sound), (6, "01014", "Ville", sound), (7, None, "Ville", sound)]
     assert tuples(run("boundary_audit", communes=rows("fid code nom geometry", *broken, *named))) == [
-        *enumerate(shapes), (5, "no_name"), (5, "repeated_code"), (5, "short_code"), (6, "repeated_code"), (7, "no_code")
+        *enumerate(shapes),
+        *[(5, "no_name"), (5, "repeated_code"), (5, "short_code"), (6, "repeated_code"), (7, "no_code")],
     ]
 
 
@@ -164,7 +166,8 @@ def test_the_last_revision_of_each_month_is_its_corrected_published_total(spark,
 
 def test_a_rollup_keeps_years_apart_and_counts_a_commune_once(run):
     groups = (2, "1/1/2022", "97401"), (1, "1/1/2023", "97401"), (1, "1/1/2023", "01014"), (1, "31/2/2023", "01014")
-    found = run("territory_rollup", caract=accidents(*groups) * 2).where("area = 'all' OR area = '974' AND period = 'all'")
+    rollup = run("territory_rollup", caract=accidents(*groups) * 2)
+    found = rollup.where("area = 'all' OR area = '974' AND period = 'all'")
     assert tuples(found.select("area", "period", "n_accidents", "n_communes")) == [
         ("974", "all", 3, 1),
         *[("all", "2022", 2, 1), ("all", "2022-01", 2, 1), ("all", "2023", 2, 2), ("all", "2023-01", 2, 2)],
@@ -174,7 +177,8 @@ def test_a_rollup_keeps_years_apart_and_counts_a_commune_once(run):
 
 def test_a_series_has_no_gaps_and_no_change_before_the_calendar(run):
     groups = (2, "5/12/2021", "01014"), (1, "5/12/2022", "01014"), (1, "1/1/2023", "02001")
-    series = tuples(run("commune_month_trend", caract=accidents(*groups)).where("com_insee = '01014'").drop("com_insee"))
+    found = run("commune_month_trend", caract=accidents(*groups))
+    series = tuples(found.where("com_insee = '01014'").drop("com_insee"))
     assert [series[month] for month in (0, 1, 11, 12, 13)] == [
         (date(2021, 12, 1), 2, None, None, None, 2),
         (date(2022, 1, 1), 0, -2, None, None, 0),
@@ -268,7 +272,7 @@ def test_age_bands_meet_at_their_edges_and_unknown_outcomes_have_no_share(run):
     found = run(
         "casualties_by_age_sex",
         caract=accidents((1, "1/1/2023", "01014")),
-        usagers=rows("num_acc id_usager catu an_nais sexe grav", *(("0", str(n), "3", *p) for n, p in enumerate(persons))),
+        usagers=rows("num_acc id_usager an_nais sexe grav", *(("0", str(n), *p) for n, p in enumerate(persons))),
     )
     assert tuples(found.drop("year", "road_user")) == [
         ("female", "0-17", 3, 1, 0, 0, 0.5), ("male", "18-24", 1, 0, 0, 0, None), ("unknown", "unknown", 1, 0, 1, 0, 1)
@@ -302,11 +306,12 @@ def test_a_pedestrian_rate_has_its_wilson_interval(run):
 def test_adjusting_for_the_setting_removes_an_effect_that_pooling_shows(run):
     cells = {("town", "1"): "21111" * 2, ("town", "0"): "21111", ("country", "1"): "21", ("country", "0"): "21" * 3}
     persons = [(*cell, grav) for cell, outcomes in cells.items() for grav in outcomes] + [("town", "8", "2")]
+    drivers = [(str(number), "v", "1", *person) for number, person in enumerate(persons)]
     found = run(
         "safety_equipment_effect",
         caract=rows("num_acc agg", ("town", "2"), ("country", None)),
         vehicules=rows("num_acc id_vehicule catv", ("town", "v", "7"), ("country", "v", "7")),
-        usagers=rows("id_usager id_vehicule catu num_acc secu1 grav", *((str(n), "v", "1", *p) for n, p in enumerate(persons))),
+        usagers=rows("id_usager id_vehicule catu num_acc secu1 grav", *drivers),
     )
     assert tuples(found) == [(7, 12, 11, pytest.approx(3 * 7 / (9 * 4)), pytest.approx(1))]
 

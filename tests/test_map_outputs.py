@@ -80,7 +80,8 @@ def test_outlines_that_touch_and_nest_cover_exactly_their_cells(spark):
     regions["nested"] = {(x, y) for x in range(9) for y in range(9) if max(abs(x - 4), abs(y - 4)) % 2 == 0}
     edges = [("open", [0.0, 0.0, 1.0, 1.0])]
     for name, cells in regions.items():
-        sides = Counter(sum(sorted(side), ()) for x, y in cells for side in itertools.pairwise(map(tuple, square(x, y, 1))))
+        rings = [map(tuple, square(x, y, 1)) for x, y in cells]
+        sides = Counter(sum(sorted(side), ()) for ring in rings for side in itertools.pairwise(ring))
         edges += [(name, list(side)) for side, count in sides.items() if count == 1]
     found = outline_geometries(spark.createDataFrame(edges, "region string, edge array<double>"), "region")
     geometries = {row.region: json.loads(row.geometry) for row in found.collect()}

@@ -165,9 +165,9 @@ def twins(**changes: dict) -> dict[str, list[dict]]:
     """Made-up accidents of one car and its driver. Each differs in its light, its other vehicles or nothing."""
     tables = {table: [] for table in RAW_COLUMNS}
     for name, change in changes.items():
-        others = enumerate(change.get("others", ["7"]))
+        others = [(name, str(number), catv) for number, catv in enumerate(change.get("others", ["7"]))]
         tables["caract"] += rows("num_acc lum agg int atm col", (name, change.get("lum", "1"), "2", "1", "1", "3"))
-        tables["vehicules"] += rows("num_acc id_vehicule catv", (name, "v", "7"), *((name, str(n), c) for n, c in others))
+        tables["vehicules"] += rows("num_acc id_vehicule catv", (name, "v", "7"), *others)
         tables["usagers"] += rows("num_acc id_usager id_vehicule catu sexe secu1 grav", (name, "p", "v", *"1114"))
     return tables
 

@@ -95,10 +95,10 @@ def test_a_refresh_loads_what_is_new_and_rewrites_only_the_months_that_changed(s
         livraisons=rows(
             "file_id received_at table_name file_name contenu",
             (1, before_cutoff, "usagers", "u", "num_acc;sexe;grav\nnew;2;3"),
-            (2, EARLY, "caract", "c", "num_acc;mois;com\nnew;1;1014\nwithdrawn;4;1014"),
+            (2, EARLY, "caract", "c", "num_acc;mois;com\nnew;1;1014\ngone;4;1014"),
             (3, LATE, "usagers", "u", "num_acc;sexe;grav\nnew;2;3"),
         ),
-        rectifications=rows("change_id received_at op num_acc", (1, before_cutoff, "D", "withdrawn"), (2, LATE, "D", "b")),
+        rectifications=rows("change_id received_at op num_acc", (1, before_cutoff, "D", "gone"), (2, LATE, "D", "b")),
     )
     assert tuples(scheduled_refresh(spark, tables, tmp_path)) == [
         ("01", "01014", 2, 0, 0, 1, 3.0, 1),

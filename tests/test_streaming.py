@@ -111,7 +111,7 @@ def test_a_one_row_batch_shuffles_no_stored_table(spark, tmp_path, monkeypatch,
     shuffled, session = [], session_with(spark, {STATE_PARTITIONS_SETTING: "2"})
     monkeypatch.setattr(StreamRun, "for_each_batch", measured)
     for part, numbers in enumerate([range(30_000), [30_001]]):
-        all_jobs()[name](session, write_tables(tmp_path / "tables", str(part), **arrivals(numbers)), tmp_path / "output")
+        all_jobs()[name](session, write_tables(tmp_path / "tables", str(part), **arrivals(numbers)), tmp_path)
     assert len(shuffled) == 2
     assert shuffled[1] < 5000
 
