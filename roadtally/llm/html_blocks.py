@@ -1,6 +1,7 @@
 """Cutting a web page into blocks of visible text, each with what its markup says about it."""
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
@@ -55,7 +56,11 @@ QUALIFIERS = frozenset("category has no tag with without".split())
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with what it inherits. ``aside`` is the nearest one around it that is marked as boilerplate."""
+    """An element, with what it inherits and the numbers of the ``blocks`` in it.
+
+    ``aside`` is the nearest element, this one included, that is marked as boilerplate. ``holder`` is the
+    nearest block-level element around it.
+    """
 
     tag: str
     parent: "Element | None" = field(default=None, repr=False)
@@ -64,6 +69,9 @@ class Element:
     in_link: bool = False
     unseen: bool = False
     is_header: bool = False
+    classes: str = ""
+    blocks: range = range(sys.maxsize)
+    holder: "Element | None" = field(default=None, repr=False)
 
 
 class Block(NamedTuple):
@@ -97,6 +105,7 @@ def _element(tag: str, source: str, parent: Element) -> Element:
         parent.in_link or "href" in attributes,
         parent.unseen or tag in UNSEEN_TAGS or bool(hidden),
         tag == "header" or "header" in names,
+        attributes.get("class", ""),
     )
     is_declared_content = tag in CONTENT_TAGS and not names.isdisjoint(CONTENT_NAMES) and "comment" not in names
     if tag in BOILERPLATE_TAGS or not (names.isdisjoint(BOILERPLATE_NAMES) or is_declared_content):
@@ -112,7 +121,6 @@ class _BlockBuilder:
     def __init__(self):
         self.blocks: list[Block] = []
         self.current = self.container = Element("")
-        self.containers: list[Element] = []
         self.open_tags = Counter()
         self.texts: list[str] = []
         self.link_chars = 0
@@ -132,7 +140,8 @@ class _BlockBuilder:
         closed = self.current
         if closed is self.container:
             self.end_block()
-            self.container = self.containers.pop()
+            closed.blocks = range(closed.blocks.start, len(self.blocks))
+            self.container = closed.holder
         self.current = closed.parent
         self.open_tags[closed.tag] -= 1
         return closed.tag
@@ -157,7 +166,7 @@ class _BlockBuilder:
         self.open_tags[tag] += 1
         if is_block and not was_unseen:
             self.end_block()
-            self.containers.append(self.container)
+            self.current.blocks, self.current.holder = range(len(self.blocks), sys.maxsize), self.container
             self.container = self.current
 
     def end(self, tag: str) -> None:

@@ -4,13 +4,13 @@ A classifier gives each block log odds of being content, which become its capaci
 Blocks that follow each other or share a parent are joined by edges, the stronger the closer they are in the tree.
 The minimum cut then keeps a short line within an article, and drops a lone sentence among menus.
 
-The classifier adds up what a block's markup says and what its shape does: its length, links and last character.
+The classifier adds up the odds of a block's place in the page and of its shape: length, links and last character.
 The odds of each shape are learned from the pages themselves, from blocks that their markup does label.
 """
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import product
 
 import numpy as np
@@ -36,11 +36,16 @@ PRIOR_SHAPE_ODDS = tuple(map(sum, product(LENGTH_ODDS, LINK_ODDS, SENTENCE_ODDS)
 PRIOR_SHARE = 0.05
 MAX_SHAPE_ODDS = 3.0
 
-# Log odds of blocks in parts marked as content, in parts marked as boilerplate, and outside a page's marked content.
-CONTENT, BOILERPLATE, OUTSIDE, UNMARKED = 4.0, -10.0, -4.0, 0.0
+# Log odds of blocks by where they stand: in a part marked as boilerplate, in the page's main part, outside it, and
+# on a page that is not divided into parts.
+BOILERPLATE, INSIDE, OUTSIDE, UNDIVIDED = -10.0, 3.5, -5.0, 0.25
 
-# Added for a block in an element that is meant for prose.
+# The main part is the one with the most prose. A content mark and the headline each multiply that by this factor.
+MAIN_PART_FACTOR = 4
+
+# Added for a block in an element that is meant for prose, and for one that is all links.
 PROSE_ODDS = dict.fromkeys("blockquote h1 h2 h3 h4 h5 h6 p pre".split(), 0.6)
+LINK_LIST_ODDS = -1.5
 
 # Smoothness, in log odds: between neighbours in the text, and added if they have one parent or one grandparent.
 NEIGHBOURS, SIBLINGS, COUSINS = 0.25, 1.25, 0.5
@@ -53,11 +58,15 @@ def _shape(block: Block) -> int:
     return (length * len(LINK_ODDS) + links) * len(SENTENCE_ODDS) + block.text.endswith(SENTENCE_ENDS)
 
 
+def _prose(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)
+
+
 def _wrapper(blocks: Sequence[Block]) -> Element | None:
     """A form, or a division with a misleading name, that holds the page's headline and most of its prose."""
     prose, headlined = Counter(), set()
     for block in blocks:
-        prose[block.element.aside] += len(block.text) * (1 - block.link_share)
+        prose[block.element.aside] += _prose(block)
         if block.element.tag == "h1":
             headlined.add(block.element.aside)
     largest = max(prose, key=prose.get, default=None)
@@ -66,28 +75,53 @@ def _wrapper(blocks: Sequence[Block]) -> Element | None:
     return None
 
 
-def _markup_odds(blocks: Sequence[Block]) -> list[float]:
+def _main_part(blocks: Mapping[int, Block]) -> Element | None:
+    """The element that holds the most prose of these numbered blocks directly, or the article around that one."""
+    headlines = {number: block.element.holder for number, block in blocks.items() if block.element.tag == "h1"}
+    prose, headlined = Counter(), set()
+    for number, block in blocks.items():
+        element = block.element
+        part = element.holder if element.tag in PROSE_ODDS else element
+        for holder, share in (part, 1.0), (part.holder or part, 0.75 if part is element else 0.4):
+            prose[holder] += share * _prose(block)
+            starts_here = holder.blocks.start >= number - 1 or holder is headlines.get(number - 1)
+            if number - 1 in headlines and starts_here:
+                headlined.add(holder)
+    scores = {part: size * MAIN_PART_FACTOR ** (part.in_content + (part in headlined)) for part, size in prose.items()}
+    best = around = max(filter(scores.get, scores), key=scores.get, default=None)
+    while around and around.tag != "article":
+        around = around.holder
+    return around or best
+
+
+def _place_odds(blocks: Sequence[Block]) -> list[float]:
+    """Parts of the same kind beside the main part continue it, and the headline before it belongs to it."""
     wrapper = _wrapper(blocks)
-    odds = [
-        BOILERPLATE if element.aside not in (None, wrapper) else CONTENT if element.in_content else UNMARKED
-        for _, _, element in blocks
-    ]
-    chars = Counter()
-    for block, value in zip(blocks, odds):
-        chars[value] += len(block.text) * (1 - block.link_share)
-    # Marked content that is tiny beside pages of unmarked prose is a teaser, and says nothing against that prose.
-    is_marked = CONTENT in odds and chars[UNMARKED] < 4 * (chars[CONTENT] + LENGTH_BREAKS[-1])
-    return [OUTSIDE if is_marked and value == UNMARKED else value for value in odds]
+    unmarked = {number: block for number, block in enumerate(blocks) if block.element.aside in (None, wrapper)}
+    main = _main_part(unmarked)
+
+    def continues(part: Element | None) -> bool:
+        is_alike = part and (part.holder, part.tag, part.classes) == (main.holder, main.tag, main.classes)
+        return bool(is_alike and (main.classes or main.tag == "section"))
+
+    def odds(number: int, element: Element) -> float:
+        if main is None or main.tag in ("", "html", "body"):
+            return UNDIVIDED
+        is_headline = element.tag == "h1" and 0 < main.blocks.start - number <= 3
+        inside = number in main.blocks or is_headline or continues(element) or continues(element.holder)
+        return INSIDE if inside else OUTSIDE
+
+    return [odds(number, block.element) if number in unmarked else BOILERPLATE for number, block in enumerate(blocks)]
 
 
 def _smoothness(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:
     """Edges from each block to the one before it, and to the last ones under the same parent and grandparent."""
     last_child, last_grandchild = {}, {}
     for number, (_, _, element) in enumerate(blocks):
-        parent = element.parent or element
+        parent = element.holder or element
         if number:
             yield number - 1, number, NEIGHBOURS
-        for last, relative, strength in ((last_child, parent, SIBLINGS), (last_grandchild, parent.parent, COUSINS)):
+        for last, relative, strength in ((last_child, parent, SIBLINGS), (last_grandchild, parent.holder, COUSINS)):
             family = relative, element.aside
             if family in last:
                 yield last[family], number, strength
@@ -98,8 +132,8 @@ def main_text(html: str, shape_odds: Sequence[float] = PRIOR_SHAPE_ODDS) -> str:
     """The content blocks of one page, joined by spaces."""
     blocks = blocks_of(html)
     odds = [
-        markup + PROSE_ODDS.get(block.element.tag, 0.0) + shape_odds[_shape(block)]
-        for block, markup in zip(blocks, _markup_odds(blocks))
+        place + PROSE_ODDS.get(block.element.tag, 0.0) + LINK_LIST_ODDS * block.link_share + shape_odds[_shape(block)]
+        for block, place in zip(blocks, _place_odds(blocks))
     ]
     edges = ((one, other, round(CAPACITY_PER_ODDS * strength)) for one, other, strength in _smoothness(blocks))
     is_content = source_side([round(CAPACITY_PER_ODDS * value) for value in odds], edges)
@@ -114,8 +148,11 @@ def _labelled_shapes(htmls: pa.Array) -> pa.Array:
     """Per page, twice the shape of each block that its markup labels, plus one if it is content."""
 
     def cells(blocks: list[Block]) -> list[int]:
-        labelled = zip(blocks, _markup_odds(blocks))
-        return [2 * _shape(block) + (odds == CONTENT) for block, odds in labelled if odds in (CONTENT, BOILERPLATE)]
+        return [
+            2 * _shape(block) + (odds == INSIDE)
+            for block, odds in zip(blocks, _place_odds(blocks))
+            if odds == BOILERPLATE or odds == INSIDE and block.element.in_content
+        ]
 
     return pa.array([cells(blocks_of(html)) for html in _pages(htmls)], pa.list_(pa.int32()))
 

@@ -65,7 +65,7 @@ def test_reworded_notices_are_found_and_look_alikes_are_not(spark):
 
 
 def test_all_notices_of_a_long_text_are_placed_and_a_tie_goes_to_the_first(spark):
-    notices = ["Licensed under CC BY-SA 4.0", "All rights reserved", "All rights reserved", "Licensed under CC BY-NC 3.0"]
+    notices = ["Licensed under CC BY-SA 4.0", *["All rights reserved"] * 2, "Licensed under CC BY-NC 3.0"]
     text = f"{prose(0, 100_000)} {'. '.join(notices)}"
     (row,) = scan_licenses(documents(spark, [text])).collect()
     assert [text.encode()[notice.start : notice.end].decode() for notice in row.notices] == notices

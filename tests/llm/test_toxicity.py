@@ -21,7 +21,8 @@ def test_the_machine_adds_the_products_of_all_pairs():
     draw = np.random.default_rng(0)
     weights, factors = draw.normal(size=5), draw.normal(size=(3, 5))
     pairs = factors[:, 0] @ factors[:, 2] + factors[:, 0] @ factors[:, 4] + factors[:, 2] @ factors[:, 4]
-    found = FactorizationMachine(-1.0, weights, factors).probabilities(np.array([0, 0, 0, 2]), np.array([0, 2, 4, 1]), 3)
+    machine = FactorizationMachine(-1.0, weights, factors)
+    found = machine.probabilities(np.array([0, 0, 0, 2]), np.array([0, 2, 4, 1]), 3)
     assert found == pytest.approx(sigmoid(np.array([weights[::2].sum() + pairs, 0, weights[1]]) - 1))
 
 
