@@ -78,11 +78,12 @@ def _cell_index(polygons: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def containing_shapes(points: DataFrame, features: DataFrame) -> DataFrame:
+def containing_shapes(points: DataFrame, features: DataFrame, keep_misses: bool = False) -> DataFrame:
     """Join points with ``lat`` and ``lon`` to the features whose ``shape`` contains them, once per polygon.
 
     Points meet polygons by grid cell and test only the few sides listed for that cell. The grid adapts to the
-    size of the polygons, and the points of a crowded cell are spread over many tasks.
+    size of the polygons, and the points of a crowded cell are spread over many tasks. With ``keep_misses`` every
+    point is returned, also in rows whose feature columns are null, so that no join back to the points is needed.
     """
     keep = [name for name in features.columns if name != "shape"]
     measure = F.expr("struct(mode(size, true) AS usual, collect_set(size) AS found)")
@@ -94,4 +95,7 @@ def containing_shapes(points: DataFrame, features: DataFrame) -> DataFrame:
     probes = points.withColumn("level", F.explode(F.lit(sorted(set(level_of.values()))))).selectExpr(
         "*", "floor(lon / pow(2, level)) AS cell_x", "floor(lat / pow(2, level)) AS cell_y"
     )
-    return spread_join(probes, index, CELL, may_broadcast=True).where(_IN_POLYGON).select(*points.columns, *keep)
+    if not keep_misses:
+        return spread_join(probes, index, CELL, may_broadcast=True).where(_IN_POLYGON).select(*points.columns, *keep)
+    met = spread_join(probes, index, CELL, "left", may_broadcast=True)
+    return met.select(*points.columns, F.inline(F.array(F.when(F.expr(_IN_POLYGON), F.struct(*keep)))))

@@ -17,17 +17,16 @@ def located(accidents: DataFrame, communes: DataFrame) -> DataFrame:
     """Each accident with the first feature that contains it, and a ``verdict`` on its declared commune."""
     distinct_shapes = mapped_features(without_copies(communes, ["geometry"]))
     features = distinct_shapes.selectExpr("fid", "com_insee AS located_code", "shape")
-    hits = containing_shapes(accidents.where("lat IS NOT NULL").select("num_acc", "lat", "lon"), features)
-    first_hit = summarize(hits, ["num_acc"], hit="min(struct(fid, located_code))").select("num_acc", "hit.*")
+    tested = containing_shapes(accidents.select("num_acc", "com_insee", "lat", "lon"), features, keep_misses=True)
+    hit = "min(struct(fid, located_code)) FILTER (WHERE fid IS NOT NULL)"
+    first_hit = summarize(tested, ["num_acc", "com_insee", "lat"], hit=hit).select("*", "hit.*")
     verdict = (
         F.when(F.isnull("lat"), "no_position")
         .when(F.isnull("fid"), "outside")
         .when(commune_code("located_code") == F.col("com_insee"), "agrees")
         .otherwise("differs")
     )
-    return accidents.join(never_broadcast(first_hit), "num_acc", "left").select(
-        "num_acc", "com_insee", "fid", "located_code", verdict.alias("verdict")
-    )
+    return first_hit.select("num_acc", "com_insee", "fid", "located_code", verdict.alias("verdict"))
 
 
 def unmapped_accidents(tables: Tables) -> DataFrame:
