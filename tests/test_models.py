@@ -158,7 +158,7 @@ def test_common_codes_that_do_not_go_together_rank_near_the_top(spark, sample_di
     assert found.score.is_monotonic_decreasing
     assert by_number.loc["planted", "rank"] <= 3
     assert " with " in by_number.loc["planted", "reason"]
-    assert by_number.loc["blank", "score"] == 0
+    assert by_number.loc["blank", "reason"] == "n_vehicles=0"
 
 
 def twins(**changes: dict) -> dict[str, list[dict]]:
