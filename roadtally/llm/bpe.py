@@ -21,13 +21,16 @@ from pyspark.sql import functions as F
 
 from roadtally.errors import InputError
 from roadtally.llm.batches import offsets_of, per_text, with_fields
-from roadtally.llm.pieces import ENCODING_SLICE_BYTES, buffers_of, cut_at, encode_by_pieces, once_each, regrouped
+from roadtally.llm.pieces import buffers_of, cut_at, encode_by_pieces, once_each, regrouped
 from roadtally.llm.rank_queue import RankQueue
 from roadtally.llm.words import run_starts
 
 # The split pattern that the GPT-2 family of vocabularies was trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Larger slices repeat more of their pieces, and share each step of the queue among more pre-tokens.
+ENCODING_SLICE_BYTES = 12 << 20
+
 TOKEN_IDS = pa.list_(pa.int32())
 
 

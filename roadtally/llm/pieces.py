@@ -8,9 +8,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# Larger slices repeat more of their pieces.
-ENCODING_SLICE_BYTES = 12 << 20
+# A piece and its ids take about 60 bytes.
+REMEMBERED_PIECES = 750_000
 
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
@@ -50,6 +51,29 @@ def once_each(values: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> p
     return encode(coded.dictionary).take(coded.indices)
 
 
+def remembered(
+    pieces: pa.Array, encode: Callable[[pa.Array], pa.ListArray], memory: dict, limit: int = REMEMBERED_PIECES
+) -> pa.ListArray:
+    """``encode(pieces)`` for distinct pieces, computed only for those that earlier calls did not leave in ``memory``.
+
+    Beyond ``limit`` pieces, the least used quarter is forgotten.
+    """
+    known, ids, uses = memory.pop("pieces", None) or (pieces[:0], encode(pieces[:0]), np.zeros(0, np.int32))
+    twins = pc.index_in(known, pieces)
+    places = np.full(len(pieces), -1)
+    places[twins.drop_null().to_numpy()] = np.flatnonzero(twins.is_valid())
+    new = pieces.filter(places < 0)
+    places[places < 0] = len(known) + np.arange(len(new))
+    known, ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, encode(new)])
+    uses = np.pad(uses, (0, len(new)))
+    uses[places] += 1
+    memory["pieces"] = known, ids, uses
+    if len(known) > limit:
+        kept = np.sort(np.argsort(uses, kind="stable")[-(3 * limit // 4) :])
+        memory["pieces"] = known.take(kept), ids.take(kept), uses[kept]
+    return ids.take(places)
+
+
 def encode_by_pieces(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """The token ids of binary texts, given a function that returns those of their pieces."""
     data, offsets = buffers_of(texts)

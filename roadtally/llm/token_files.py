@@ -8,11 +8,11 @@ last, by Spark. So a lost executor or a stopped job leaves at most some unused f
 """
 
 import json
+import os
 import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import chain, groupby
 from operator import itemgetter
 from pathlib import Path
@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from roadtally.errors import InputError
 from roadtally.llm.batches import offsets_of, sliced, utf8
-from roadtally.llm.pieces import ENCODING_SLICE_BYTES, buffers_of, cut_at, encode_by_pieces, safe_cuts
+from roadtally.llm.pieces import buffers_of, cut_at, encode_by_pieces, remembered, safe_cuts
 from roadtally.llm.token_shards import ShardReader, ShardWriter
 from roadtally.sources import filesystem
 from roadtally.sources.tables import stage, write_table
@@ -36,57 +36,65 @@ SHARD_FOLDER = "shards"
 INDEX_TABLE = "index.parquet"
 
 BLOCK_IDS = 1 << 16
+SLICE_BYTES = 4 << 20
 
 # Readers share a shard out in stretches of this many ids, and hold one stretch at a time.
-READ_IDS = 1 << 21
+READ_IDS = 1 << 20
 
 # The tokenizers library is fastest on strings of a few hundred words, and holds about 100 bytes per token.
 PIECES_PER_STRING = 256
-STRINGS_PER_CALL = 64
+STRINGS_PER_CALL = 16
 
 
 @dataclass
 class SharedTokenizer:
-    """The broadcast definition of a tokenizer, which each task loads when it first needs it."""
+    """The broadcast definition of a tokenizer.
 
-    definition: Broadcast
+    A Python worker keeps its copy of a broadcast from task to task, so that is also where it keeps the loaded
+    tokenizer and the ids of the pieces that it has met.
+    """
+
+    state: Broadcast
     splits_at_spaces: bool
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """The length of each token. A byte-level vocabulary spells every byte as one character."""
-        vocabulary = self._tokenizer.get_vocab()
-        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
-        return lengths
+    def _loaded(self) -> tuple[Tokenizer, np.ndarray]:
+        """The tokenizer and the length of each token. A byte-level vocabulary spells every byte as one character."""
+        state = self.state.value
+        if "loaded" not in state:
+            # Spark already runs one task per core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            tokenizer = Tokenizer.from_str(state["definition"])
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            vocabulary = tokenizer.get_vocab()
+            lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+            state["loaded"] = tokenizer, lengths
+        return state["loaded"]
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        tokenizer, _ = self._loaded()
         strings, parts = [text.decode(errors="replace") for text in texts.to_pylist()], []
         for first in range(0, len(strings) or 1, STRINGS_PER_CALL):
             call = strings[first : first + STRINGS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
+            encodings = tokenizer.encode_batch_fast(call, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
         return pa.concat_arrays(parts)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Encode pieces strung together wherever that is safe, and find their ids again by the tokens' lengths."""
-        data, offsets = buffers_of(pieces)
+        (data, offsets), (_, token_bytes) = buffers_of(pieces), self._loaded()
         apart = ~safe_cuts(data)[offsets]
         apart[::PIECES_PER_STRING] = True
         ids = self._encode_whole(cut_at(data, offsets[apart])).flatten()
-        borders = np.searchsorted(offsets_of(self._token_bytes[ids.to_numpy()]), offsets)
+        borders = np.searchsorted(offsets_of(token_bytes[ids.to_numpy()]), offsets)
         return pa.ListArray.from_arrays(borders.astype(np.int32), ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of texts in valid UTF-8, without added special tokens."""
-        return encode_by_pieces(texts, self._encode_pieces) if self.splits_at_spaces else self._encode_whole(texts)
+        if not self.splits_at_spaces:
+            return self._encode_whole(texts)
+        return encode_by_pieces(texts, lambda pieces: remembered(pieces, self._encode_pieces, self.state.value))
 
 
 def _splits_at_spaces(definition: dict) -> bool:
@@ -108,7 +116,8 @@ def _splits_at_spaces(definition: dict) -> bool:
 def load_tokenizer(spark: SparkSession, path: str) -> SharedTokenizer:
     """Read a file of the tokenizers library where the job is submitted, and share it with the executors."""
     definition = Path(path).read_text(encoding="utf-8")
-    return SharedTokenizer(spark.sparkContext.broadcast(definition), _splits_at_spaces(json.loads(definition)))
+    state = spark.sparkContext.broadcast({"definition": definition})
+    return SharedTokenizer(state, _splits_at_spaces(json.loads(definition)))
 
 
 def _locate(folder_url: str, name: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -139,7 +148,7 @@ def write_token_files(
     shard_folder = filesystem.make_folder(docs.sparkSession, filesystem.join(folder, SHARD_FOLDER))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = sliced(batches, ENCODING_SLICE_BYTES)
+        slices = sliced(batches, SLICE_BYTES)
         if (first := next(slices, None)) is None:
             return
         name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.ids"
@@ -155,7 +164,8 @@ def write_token_files(
                 yield pa.record_batch(columns, ["doc_id", "n_tokens", "shard", "position"])
             writer.finish()
 
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"), F.xxhash64("text").alias("tie"))
+    text = utf8(F.make_valid_utf8("text")).alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), text, F.xxhash64("text").alias("tie"))
     ordered = texts.orderBy(F.asc_nulls_last("doc_id"), "tie")
     placed = stage(ordered.mapInArrow(write_shard, "doc_id long, n_tokens long, shard string, position long"))
     earlier_shards = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from zstandard import ZstdError
 
+from roadtally.llm.pieces import remembered
 from roadtally.llm.queries import TRAINING_TOKENIZER, token_file_checksums
 from roadtally.llm.token_files import load_tokenizer, read_token_files, write_token_files
 from roadtally.llm.token_shards import ShardReader, ShardWriter, to_planes
 from tests.compare import tuples
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, stored_rows, vocabulary_file
 
+FRAGMENTS = [*"ast'1.é\xa0 \n\t\x85\u2003日😀", "<|endoftext|>"]
+
 
 def library_ids(name, texts):
     library = Tokenizer.from_file(vocabulary_file(name))
@@ -62,6 +65,18 @@ def test_unused_high_bits_cost_nothing_and_damage_is_noticed():
         ShardReader(io.BytesIO(shard[:100] + b"damage" + shard[106:])).read(0, 1)
 
 
+def test_only_unknown_pieces_are_encoded_and_the_least_used_are_forgotten():
+    def lengths(values):
+        encoded.extend(values.to_pylist())
+        return pa.array([[len(value)] for value in values.to_pylist()], pa.list_(pa.int32()))
+
+    encoded, memory = [], {}
+    for words in (b"a bb ccc", b"dddd a", b"e a", b"bb a e"):
+        ids = remembered(pa.array(words.split()), lengths, memory, limit=4)
+        assert ids.to_pylist() == [[len(word)] for word in words.split()]
+    assert encoded == b"a bb ccc dddd e bb".split()
+
+
 @pytest.fixture(scope="module")
 def both_tokenizers(spark):
     path = vocabulary_file(TRAINING_TOKENIZER)
@@ -69,7 +84,7 @@ def both_tokenizers(spark):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from([*"ast'1.é\xa0 \n\t\x85\u2003日😀", "<|endoftext|>"])).map("".join), max_size=8))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=8))
 def test_encoding_by_pieces_gives_the_ids_of_whole_texts(both_tokenizers, texts):
     shared, library = both_tokenizers
     assert shared.splits_at_spaces
