@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A piece and its ids take about 60 bytes.
+# A usual piece and its ids take about 60 bytes. A long one, as in scripts without spaces, counts as several.
 REMEMBERED_PIECES = 750_000
+LONG_PIECE_BYTES = 24
 
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
@@ -68,8 +69,10 @@ def remembered(
     uses = np.pad(uses, (0, len(new)))
     uses[places] += 1
     memory["pieces"] = known, ids, uses
-    if len(known) > limit:
-        kept = np.sort(np.argsort(uses, kind="stable")[-(3 * limit // 4) :])
+    weights = 1 + pc.binary_length(known).to_numpy() // LONG_PIECE_BYTES
+    if weights.sum() > limit:
+        most_used = np.argsort(uses, kind="stable")[::-1]
+        kept = np.sort(most_used[np.cumsum(weights[most_used]) <= 3 * limit // 4])
         memory["pieces"] = known.take(kept), ids.take(kept), uses[kept]
     return ids.take(places)
 

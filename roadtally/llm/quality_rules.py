@@ -169,4 +169,5 @@ def judge_quality(docs: DataFrame, weights: Sequence[int], min_score: float = MI
 
 def apply_quality_rules(docs: DataFrame, weights: Sequence[int], min_score: float = MIN_SCORE) -> DataFrame:
     """The rows, unchanged, that ``judge_quality`` keeps."""
+    # The null-safe test keeps Catalyst from adding a null check that would judge each text twice.
     return docs.where(_judgement(weights, min_score)["kept"].eqNullSafe(True))

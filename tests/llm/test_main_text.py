@@ -35,7 +35,7 @@ LAYOUTS = {
         <p hidden>{OTHER}<p>{SECOND}<script>document.write("<p>no</p>")</script><p>The end.</article>""",
     "meaningless names": f"""<div class="a"><div class="b"><p>{OTHER}</div><div class="c">{BODY}</div><div class="d">
         {f'<div class="e"><b>Ann</b><p>{OTHER}</p><a href="#r">Answer</a></div>' * 5}</div></div>""",
-    "in parts": f"""<div><h1>Title</h1><div class="t"><p>{FIRST}<p>Yes</div><div class="u">Buy two and pay for one.</div>
+    "in parts": f"""<div><h1>Title</h1><div class="t"><p>{FIRST}<p>Yes</div><div class="u">Buy two, pay for one.</div>
         <div class="t"><p>{SECOND}<p>The end.</div></div><div><p>{OTHER}</div>""",
     "line breaks": f"<table><tr><td>{OTHER}<td><h1>Title</h1>{FIRST}<br>Yes<br>{SECOND}<br>The end.</table>",
     "teasers": f"<main><article>{BODY}<ul>{LINKS}</ul></article><div><article><p>{OTHER}</article></div></main>",

@@ -75,6 +75,8 @@ def test_only_unknown_pieces_are_encoded_and_the_least_used_are_forgotten():
         ids = remembered(pa.array(words.split()), lengths, memory, limit=4)
         assert ids.to_pylist() == [[len(word)] for word in words.split()]
     assert encoded == b"a bb ccc dddd e bb".split()
+    remembered(pa.array([b"long" * 100]), lengths, memory, limit=4)
+    assert memory["pieces"][0].nbytes < 100
 
 
 @pytest.fixture(scope="module")
