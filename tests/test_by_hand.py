@@ -244,11 +244,11 @@ def test_a_stretch_excludes_its_end_and_an_accident_counts_at_its_smallest_posit
 
 
 def test_rates_take_the_latest_figure_of_every_commune_that_a_city_absorbs(run):
-    figures = [("13055", 2020, 700), ("13055", 2020, 800), ("13001", 2023, 200), ("13001", 2024, 9), ("13002", 2022, -1)]
+    figures = [("13055", 2020, 700), ("13055", 2020, 800), ("13001", 2023, 200), ("13001", 2024, 9)]
     found = run(
         "commune_accident_rates",
         caract=accidents(*((2, f"1/1/{year}", "13201") for year in (2019, 2022, 2023)), (1, "1/1/2023", "01331")),
-        populations=rows("code annee habitants", *figures, ("1331", 2023, 0)),
+        populations=rows("code annee habitants", *figures, ("13002", 2022, -1), ("1331", 2023, 0)),
     )
     assert tuples(found.selectExpr("com_insee", "year(month_start)", "habitants", "accidents_per_100k")) == [
         ("01331", 2023, 0, None), ("13055", 2019, None, None), ("13055", 2022, 800, 250), ("13055", 2023, 1000, 200)
@@ -324,4 +324,5 @@ def test_a_circumstance_needs_exactly_two_percent_of_all_accidents(run):
         vehicules=rows("num_acc catv", ("0", "33"), ("0", "33"), ("1", "33")),
         usagers=rows(PERSONS, ("0", "p", "v", "1", "3"), ("9", "p", "v", "1", "2")),
     )
-    assert tuples(found) == [(items, items.count("="), 2, 1, 0.5, 25) for items in ("catv=33", "catv=33,lum=5", "lum=5")]
+    frequent = ["catv=33", "catv=33,lum=5", "lum=5"]
+    assert tuples(found) == [(items, items.count("="), 2, 1, 0.5, 25) for items in frequent]
