@@ -29,27 +29,37 @@ def _inner_faces(face: np.ndarray, is_outer: np.ndarray) -> np.ndarray:
     return distance[face] % 2 == 1
 
 
-def trace_rings(pieces: pa.Array) -> pa.Array:
-    """The closed, counter-clockwise rings of each connected list of edges ``[x1, y1, x2, y2]``.
+def _faces(start: np.ndarray, end: np.ndarray, drawing: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per half-edge: the face on its left, its steps to that face's first one, and whether the face is the outside.
 
-    Every edge is walked in both directions, always taking the sharpest left turn, which goes round each face of
-    the drawing once. The rings are the faces that are inside, so they use every edge once and touch without
-    crossing. That needs an even number of edges at every point.
+    Always taking the sharpest left turn within a ``drawing`` goes round each of its faces once.
     """
-    edges = pieces.flatten().flatten().to_numpy().reshape(-1, 2, 2)
-    piece = np.repeat(np.arange(len(pieces)), 2 * pieces.value_lengths().to_numpy())
-    start, end = edges.reshape(-1, 2), edges[:, ::-1].reshape(-1, 2)
-    around = np.lexsort([np.arctan2(*(end - start).T[::-1]), *start.T, piece])
-    corner = np.cumsum(np.diff(np.column_stack([start, piece])[around], axis=0, prepend=np.nan).any(axis=1))
+    around = np.lexsort([np.arctan2(*(end - start).T[::-1]), *start.T, drawing])
+    corner = np.cumsum(np.diff(np.column_stack([start, drawing])[around], axis=0, prepend=np.nan).any(axis=1))
     first, after = np.searchsorted(corner, corner), np.searchsorted(corner, corner, "right")
     onward = np.empty_like(around)
     onward[around ^ 1] = around[first + (np.arange(len(around)) - first - 1) % (after - first)]
-
     face, steps = _cycles(onward)
     (x1, y1), (x2, y2) = (start - start[face]).T, (end - start[face]).T
-    inside = np.flatnonzero(_inner_faces(face, np.bincount(face, x1 * y2 - x2 * y1, len(face)) < 0))
-    walk = inside[np.lexsort([-steps[inside], face[inside]])]
-    firsts = np.flatnonzero(np.diff(face[walk], prepend=-1))
+    return face, steps, np.bincount(face, x1 * y2 - x2 * y1, len(face))[face] < 0
+
+
+def trace_rings(pieces: pa.Array) -> pa.Array:
+    """The simple, counter-clockwise rings of each connected list of edges ``[x1, y1, x2, y2]``.
+
+    They use every edge once and touch without crossing, which needs an even number of edges at every point. The
+    border of a face that is inside may touch itself, so it is drawn again alone, and what surrounds it gives the rings.
+    """
+    edges = pieces.flatten().flatten().to_numpy().reshape(-1, 2, 2)
+    piece = np.repeat(np.arange(len(pieces)), 2 * pieces.value_lengths().to_numpy())
+    start, end = edges.reshape(-1, 2), edges[:, ::-1].reshape(-1, 2)
+    face, _, is_outer = _faces(start, end, piece)
+    inside = _inner_faces(face, is_outer)
+    ring, steps, is_outer = _faces(start, end, np.repeat(np.where(inside[::2], face[::2], face[1::2]), 2))
+    walk = np.lexsort([np.where(is_outer, steps, -steps), ring])
+    walk = walk[~inside[ring[walk]]]
+    firsts = np.flatnonzero(np.diff(ring[walk], prepend=-1))
+    walk ^= is_outer[walk]
     points = np.insert(end[walk], firsts, start[walk[firsts]], axis=0)
 
     def lists(offsets: np.ndarray, values) -> pa.Array:

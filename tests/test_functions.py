@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadtally.functions import classes, codes, delimited, formatting, geometry, sphere, statistics, text, values
-from roadtally.functions.outline import join_edges
+from roadtally.operators.outlines import outline_geometries
 from tests import made_up
 from tests.compare import frame
 from tests.made_up import square
@@ -177,13 +177,25 @@ def test_wilson_interval(spark):
     assert some == pytest.approx([0.10779, 0.60323], abs=1e-5)
 
 
-@pytest.mark.parametrize("seed", range(30))
-def test_outline_of_random_squares_has_their_area(seed):
+def random_squares(seed: int) -> tuple[list, set]:
     cells = np.argwhere(np.random.default_rng(seed).random((9, 9)) < 0.6).tolist()
     edges = set()
     for x, y in cells:
         edges ^= {(*min(side), *max(side)) for side in itertools.pairwise(square(x, y, 1))}
-    outline = json.loads(join_edges(edges))
+    return cells, edges
+
+
+@pytest.fixture(scope="module")
+def outlines(spark) -> dict[int, dict]:
+    """The geometry of the random squares of each seed, and under -1 that of a single edge."""
+    edges = [(seed, edge) for seed in range(30) for edge in random_squares(seed)[1]] + [(-1, (0.0, 0.0, 1.0, 1.0))]
+    found = outline_geometries(frame(spark, **dict(zip(["seed", "edge"], zip(*edges)))), "seed")
+    return {row.seed: json.loads(row.geometry) for row in found.collect()}
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_outline_of_random_squares_has_their_area(outlines, seed):
+    (cells, edges), outline = random_squares(seed), outlines[seed]
     areas = [
         [sum(a[0] * b[1] - b[0] * a[1] for a, b in itertools.pairwise(ring)) / 2 for ring in polygon]
         for polygon in outline["coordinates"]
@@ -192,7 +204,8 @@ def test_outline_of_random_squares_has_their_area(seed):
     assert all(outer > 0 and all(hole < 0 for hole in holes) for outer, *holes in areas)
     assert sum(map(sum, areas)) == len(cells)
     assert sum(len(ring) - 1 for polygon in outline["coordinates"] for ring in polygon) == len(edges)
+    assert all(len(set(map(tuple, ring))) == len(ring) - 1 for polygon in outline["coordinates"] for ring in polygon)
 
 
-def test_edges_that_do_not_close_stay_lines():
-    assert json.loads(join_edges([(0, 0, 1, 1)])) == {"type": "MultiLineString", "coordinates": [[[0, 0], [1, 1]]]}
+def test_edges_that_do_not_close_stay_lines(outlines):
+    assert outlines[-1] == {"type": "MultiLineString", "coordinates": [[[0, 0], [1, 1]]]}
