@@ -40,9 +40,10 @@ def fit_ridge_logistic(design: np.ndarray, trials: np.ndarray, successes: np.nda
     penalty = np.diag([0.0] + [1.0] * (design.shape[1] - 1))
     coefficients = np.zeros(design.shape[1])
     for _ in range(MAX_NEWTON_STEPS):
-        chance = 1 / (1 + np.exp(-design @ coefficients))
-        gradient = design.T @ (trials * chance - successes) + penalty @ coefficients
-        curvature = (design.T * (trials * chance * (1 - chance))) @ design + penalty
+        # Taking one chance from 1 would lose the digits that convergence needs when the other is tiny.
+        chance, opposite = (1 / (1 + np.exp(sign * design @ coefficients)) for sign in (-1, 1))
+        gradient = design.T @ ((trials - successes) * chance - successes * opposite) + penalty @ coefficients
+        curvature = (design.T * (trials * chance * opposite)) @ design + penalty
         step = np.linalg.solve(curvature, gradient)
         # A step that moves no log-odds by more than 1 always lowers the objective.
         coefficients -= step / max(1.0, np.abs(design @ step).max())
