@@ -7,7 +7,6 @@ long its pre-token is, so a megabyte without a space is no harder than a megabyt
 
 import base64
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import chain
 from typing import Self
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roadtally.errors import InputError
 from roadtally.llm.batches import offsets_of, per_text, with_fields
-from roadtally.llm.pieces import buffers_of, cut_at, encode_by_pieces, once_each, regrouped
+from roadtally.llm.pieces import buffers_of, cut_at, encode_by_pieces, once_each, regrouped, remembered
 from roadtally.llm.rank_queue import RankQueue
 from roadtally.llm.words import run_starts
 
@@ -29,7 +28,8 @@ from roadtally.llm.words import run_starts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Larger slices repeat more of their pieces, and share each step of the queue among more pre-tokens.
-ENCODING_SLICE_BYTES = 12 << 20
+ENCODING_SLICE_BYTES = 4 << 20
+REMEMBERED_PIECES = 400_000
 
 TOKEN_IDS = pa.list_(pa.int32())
 
@@ -55,6 +55,7 @@ class BytePairCodec:
     """Encodes and decodes Arrow arrays by a vocabulary in which a token's id is also its merge rank."""
 
     def __init__(self, ranks: dict[bytes, int], merges: np.ndarray):
+        self.memory = {}
         self.no_token = max(ranks.values()) + 1
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_id.get(rank) for rank in range(self.no_token)], pa.large_binary())
@@ -83,7 +84,9 @@ class BytePairCodec:
             ids = once_each(pre_tokens.cast(pa.large_binary()), self._encode_pre_tokens)
             return regrouped(ids, offsets_of(counts))
 
-        return encode_by_pieces(texts, encode_matches) if pattern == SPLIT_PATTERN else encode_matches(texts)
+        if pattern != SPLIT_PATTERN:
+            return encode_matches(texts)
+        return encode_by_pieces(texts, lambda new: remembered(new, encode_matches, self.memory, REMEMBERED_PIECES))
 
     def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:
         symbols = _SymbolList.of(self, pre_tokens)
@@ -195,21 +198,24 @@ def merges_of(ranks: dict[bytes, int]) -> np.ndarray:
 
 @dataclass
 class Vocabulary:
-    """Broadcast ranks, from which each task builds its codec when it first needs it."""
+    """Broadcast ranks. A Python worker keeps its copy of them from task to task, and its codec with it."""
 
-    tables: Broadcast
+    state: Broadcast
     pattern: str
 
-    @cached_property
+    @property
     def codec(self) -> BytePairCodec:
         """The codec of this vocabulary."""
-        return BytePairCodec(*self.tables.value)
+        state = self.state.value
+        if "codec" not in state:
+            state["codec"] = BytePairCodec(state["ranks"], state["merges"])
+        return state["codec"]
 
 
 def load_vocabulary(spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
     """Read a ``.tiktoken`` file where the job is submitted, and share it with the executors."""
     ranks = read_ranks(path)
-    return Vocabulary(spark.sparkContext.broadcast((ranks, merges_of(ranks))), pattern)
+    return Vocabulary(spark.sparkContext.broadcast({"ranks": ranks, "merges": merges_of(ranks)}), pattern)
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
