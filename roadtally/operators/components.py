@@ -1,5 +1,6 @@
 """Connected components of a graph of any size and diameter."""
 
+import math
 import sys
 from collections.abc import Iterator
 from itertools import count, islice
@@ -10,8 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtally.operators.skew import spread_join
-from roadtally.sources.workspace import materialize_measuring
+from roadtally.operators.skew import Measured, spread_join
+from roadtally.sources.tables import stage
 
 # Tasks receive this module's functions as code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -19,6 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A task contracts this many Arrow batches at a time: a million links with Spark's default batch size.
 BATCHES_PER_CHUNK = 100
 
+# Later passes use one task per this many ties. Spreading few ties thinly would only leave more for the next pass.
+TIES_PER_TASK = 250_000
+
 
 def _smallest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered below ``size``, the smallest number that the links connect each one to."""
@@ -43,6 +47,14 @@ def _contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"node": nodes, "root": nodes.take(_smallest_connected(left, right, len(nodes)))})
 
 
+def _in_chunks(links: DataFrame, size: int | None) -> DataFrame:
+    """The links in order across tasks: all of them, or as many as a known ``size`` needs."""
+    if size is None:
+        return links.orderBy("a", "b")
+    tasks = math.ceil(size / TIES_PER_TASK)
+    return (links.repartitionByRange(tasks, "a", "b") if tasks > 1 else links.repartition(1)).sortWithinPartitions("a")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every end of the links ``a``, ``b``. A component is named by any member.
 
@@ -52,13 +64,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     over many tasks.
     """
     node_type = links.schema["a"].dataType.simpleString()
-    passes = []
+    passes, open_ties = [], None
     for seed in count():
         ranked = links.selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
-        roots = ranked.orderBy("a", "b").mapInArrow(_contract_chunks, f"node {node_type}, root {node_type}")
+        roots = _in_chunks(ranked, open_ties).mapInArrow(_contract_chunks, f"node {node_type}, root {node_type}")
         by_rank = Window.partitionBy("node").orderBy(F.expr(f"xxhash64(root, {seed})"), "root")
         tied = roots.withColumns({"leader": F.first("root").over(by_rank), "nth": F.row_number().over(by_rank)})
-        tied, open_ties = materialize_measuring(tied, F.expr("count_if(root != leader)"))
+        tied = stage(tied)
+        open_ties = tied.where("root != leader").count()
         passes.append(tied.where("nth = 1").select("node", "leader"))
         if not open_ties:
             break
@@ -66,7 +79,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
-        resolved = spread_join(leaders, components.toDF("leader", "component"), ["leader"], "left")
+        resolved = Measured.of(components.toDF("leader", "component")).joined_to(leaders, ["leader"], "left")
         components = resolved.selectExpr("node", "coalesce(component, leader) AS component")
     return components
 
