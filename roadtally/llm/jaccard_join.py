@@ -36,7 +36,7 @@ from roadtally.llm.shingle_sets import (
 )
 from roadtally.operators.components import connected_components
 from roadtally.operators.reshape import summarize
-from roadtally.operators.skew import never_broadcast, spread_join
+from roadtally.operators.skew import Measured, never_broadcast, spread_join
 from roadtally.sources.tables import stage
 from roadtally.sources.workspace import releasing_shuffles
 
@@ -141,8 +141,9 @@ def _shared_lists(postings: DataFrame, representatives: DataFrame, percent: int)
         leader=f"min(shiftleft(least(place, {latest_place}), {LEADER_BITS}) | (id & {names})) FILTER (WHERE {early})",
     )
     shared = lists.where("length > 1 AND leader IS NOT NULL").withColumn("leader", F.col("leader").bitwiseAND(names))
-    listed = spread_join(postings, shared, ["key"])
-    return stage(listed.join(never_broadcast(representatives), "id", "left_semi"))
+    listed = spread_join(postings, stage(shared), ["key"])
+    # Catalyst would move a semi join below the one above, where it shuffles all postings once more.
+    return stage(listed.join(never_broadcast(representatives.distinct()), "id"))
 
 
 def _neighbourhoods(listed: DataFrame, percent: int) -> DataFrame:
@@ -196,7 +197,7 @@ def _first_tiles(members: DataFrame, block_seats: int) -> DataFrame:
     """Deal each neighbourhood of several sets into small ``blocks``, which scouts tie together."""
     seats_per_block = max(block_seats // FIRST_BLOCK_SHARE, 2)
     sizes = summarize(members, ["leader"], n="count(*)", blocks=f"ceil(sum(seats) / {seats_per_block})")
-    sized = spread_join(members, sizes.where("n > 1").drop("n"), ["leader"], has_copies=False)
+    sized = Measured.of(stage(sizes.where("n > 1").drop("n"))).joined_to(members, ["leader"])
     own, visited = "pmod(xxhash64(id), blocks)", "pmod(xxhash64(id, 1), blocks)"
     tiles = f"array_distinct(array({own}, if(pmod(xxhash64(id, 2), {SCOUT_SHARE}) = 0, {visited}, {own})))"
     return stage(sized.withColumn("tiles", F.expr(tiles)))
@@ -220,7 +221,7 @@ def _remaining_tiles(crowded: DataFrame, components: DataFrame, block_seats: int
     block = "if(component = main, stray_blocks + pmod(xxhash64(id), main_blocks), pmod(xxhash64(id), stray_blocks))"
     met = "sequence(0L, stray_blocks - 1 + if(component = main, 0, main_blocks))"
     tiles = f"transform({met}, other -> shiftleft(least(block, other), 32) + greatest(block, other))"
-    unsettled = spread_join(members, layout.where("stray_blocks > 0"), ["leader"], has_copies=False)
+    unsettled = Measured.of(stage(layout.where("stray_blocks > 0"))).joined_to(members, ["leader"])
     return stage(unsettled.withColumn("block", F.expr(block)).selectExpr("leader", "id", f"{tiles} AS tiles"))
 
 
@@ -275,8 +276,8 @@ def jaccard_components(
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), utf8("text").alias("text"))
     with releasing_shuffles(docs.sparkSession):
         profiles, components = _components(texts, Similarity(shingle_words, percent), boundary, block_seats)
-    smallest = summarize(components, ["component"], smallest="min(node)")
-    named = spread_join(components, smallest, ["component"], has_copies=False).selectExpr("node AS id", "smallest")
+    smallest = stage(summarize(components, ["component"], smallest="min(node)"))
+    named = Measured.of(smallest).joined_to(components, ["component"]).selectExpr("node AS id", "smallest")
     labelled = profiles.join(never_broadcast(named), "id", "left")
     return labelled.selectExpr("id AS doc_id", "size AS n_shingles", "coalesce(smallest, id) AS component_id")
 
