@@ -9,21 +9,23 @@ Guarantees", 2018):
 * The size that parts them is the one with the lowest estimated cost.
 
 Candidates are not handed on as pairs. Every list names one member as its leader, and the candidates of all lists
-with the same leader form a *neighbourhood*, whose sets are compared exactly in tiles of bounded size. So a million
-near copies cost about a million rows. Only a large neighbourhood of sets that are alike, yet not connected, needs
-all its blocks compared with each other.
+with the same leader form a *neighbourhood*, whose sets are compared exactly in tiles of bounded size.
+
+``jaccard_join`` returns every link between different sets. ``jaccard_components`` needs only enough links to connect
+each group, so a million near copies cost it about a million rows. There, only a large neighbourhood of sets that are
+alike, yet not connected, needs all its blocks compared with each other.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from roadtally.errors import InputError
 from roadtally.llm.batches import sliced, unused_name, utf8
 from roadtally.llm.shingle_sets import (
     FREQUENCY_SLOTS,
@@ -63,6 +65,8 @@ SCOUT_SHARE = 8
 # A leader is named by this many bits of its id. If two have the same name, their neighbourhoods merely merge.
 LEADER_BITS = 44
 
+CAN_LINK = "size > 0 AND id IS NOT NULL"
+
 
 def _frequency_levels(texts: DataFrame, similarity: Similarity) -> Broadcast:
     """The binary logarithm of how often each slot's shingles recur. It orders prefixes and cannot change results."""
@@ -181,16 +185,49 @@ def _stored_sets(texts: DataFrame, ids: DataFrame, similarity: Similarity) -> Da
     return stage(wanted.mapInArrow(pack, "id long, shingles binary").distinct())
 
 
+def _by_tile(seated: DataFrame, sets: DataFrame, *columns: str) -> GroupedData:
+    """The ``id``, ``shingles`` and other columns of the sets that share a ``leader`` and one of their ``tiles``."""
+    filled = seated.join(never_broadcast(sets), "id")
+    return filled.selectExpr("leader", "explode(tiles) AS tile", "id", "shingles", *columns).groupBy("leader", "tile")
+
+
+def _sets_in(tile: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
+
+
+def _tiles_with(blocks: str) -> str:
+    """The tiles in which a set's own ``block`` meets each of these. A tile's number holds those of both blocks."""
+    return f"transform({blocks}, other -> shiftleft(least(block, other), 32) + greatest(block, other))"
+
+
 def _verified_links(seated: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the sets that share a ``leader`` and one of their ``tiles``, and return links that span each tile."""
+    """Compare the sets of each tile, and return links that span it."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        linked = similarity.links([np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()])
+        linked = similarity.linked_overlaps(_sets_in(tile)) > 0
         ends = tile["id"].to_numpy()[np.array(spanning_links(linked), np.int64).reshape(-1, 2)]
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
-    tiles = seated.join(never_broadcast(sets), "id").selectExpr("leader", "explode(tiles) AS tile", "id", "shingles")
-    return stage(tiles.groupBy("leader", "tile").applyInArrow(compare, "a long, b long"))
+    return stage(_by_tile(seated, sets).applyInArrow(compare, "a long, b long"))
+
+
+def _all_links(seated: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Let all blocks of each neighbourhood meet, and return every link once, with its ``similarity``."""
+
+    def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        ids, blocks, members = tile["id"].to_numpy(), tile["block"].to_numpy(), _sets_in(tile)
+        sizes, shared = np.array(list(map(len, members))), similarity.linked_overlaps(members)
+        first_block, second_block = divmod(key[1].as_py(), 1 << 32)
+        belongs_here = (blocks[:, None] != blocks) | (first_block == second_block)
+        one, other = np.nonzero((shared > 0) & (ids[:, None] < ids) & belongs_here)
+        common = shared[one, other]
+        return pa.table({"a": ids[one], "b": ids[other], "similarity": common / (sizes[one] + sizes[other] - common)})
+
+    blocks = f"ceil(blocks / {FIRST_BLOCK_SHARE})"
+    dealt = seated.withColumn("block", F.expr(f"pmod(xxhash64(id), {blocks})"))
+    tiled = dealt.withColumn("tiles", F.expr(_tiles_with(f"sequence(0L, {blocks} - 1)")))
+    found = _by_tile(tiled, sets, "block").applyInArrow(compare, "a long, b long, similarity double")
+    return stage(summarize(found, ["a", "b"], similarity="max(similarity)"))
 
 
 def _first_tiles(members: DataFrame, block_seats: int) -> DataFrame:
@@ -220,37 +257,104 @@ def _remaining_tiles(crowded: DataFrame, components: DataFrame, block_seats: int
     )
     block = "if(component = main, stray_blocks + pmod(xxhash64(id), main_blocks), pmod(xxhash64(id), stray_blocks))"
     met = "sequence(0L, stray_blocks - 1 + if(component = main, 0, main_blocks))"
-    tiles = f"transform({met}, other -> shiftleft(least(block, other), 32) + greatest(block, other))"
+    tiles = _tiles_with(met)
     unsettled = Measured.of(stage(layout.where("stray_blocks > 0"))).joined_to(members, ["leader"])
     return stage(unsettled.withColumn("block", F.expr(block)).selectExpr("leader", "id", f"{tiles} AS tiles"))
 
 
-def _copy_links(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The smallest ``id`` of every distinct set, and links to it from the other ids with that set."""
-    named = profiles.where("size > 0 AND id IS NOT NULL").select("id", "fingerprint")
-    originals = stage(summarize(named, ["fingerprint"], original="min(id)", last="max(id)"))
-    copies = spread_join(named, originals.where("original < last"), ["fingerprint"]).where("id != original")
-    return originals.selectExpr("original AS id"), stage(copies.selectExpr("id AS a", "original AS b"))
+@dataclass(frozen=True)
+class _Candidates:
+    """What the search leaves to verify.
+
+    Attributes:
+        profiles: Each row's ``id``, ``size`` and ``fingerprint``.
+        originals: For each distinct set with a shingle, its smallest id ``original`` and its largest id ``last``.
+        seated: The originals in their neighbourhoods and first tiles.
+        sets: The shingles of those that are seated.
+    """
+
+    profiles: DataFrame
+    originals: DataFrame
+    seated: DataFrame
+    sets: DataFrame
 
 
-def _components(
-    texts: DataFrame, similarity: Similarity, boundary: int | None, block_seats: int
-) -> tuple[DataFrame, DataFrame]:
-    """The profile of every row, and the ``component`` of every linked ``node``."""
+def _search(docs: DataFrame, similarity: Similarity, boundary: int | None, block_seats: int) -> _Candidates:
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), utf8("text").alias("text"))
     levels = _frequency_levels(texts, similarity)
     profiles = _profiles(texts, similarity, levels)
-    representatives, links = _copy_links(profiles)
+    originals = stage(summarize(profiles.where(CAN_LINK), ["fingerprint"], original="min(id)", last="max(id)"))
     named = texts.where("id IS NOT NULL")
     postings = _postings(named, similarity, levels, cheapest_boundary(profiles) if boundary is None else boundary)
-    members = _neighbourhoods(_shared_lists(postings, representatives, similarity.percent), similarity.percent)
-    seated = _first_tiles(members, block_seats)
-    sets = _stored_sets(named, seated.select("id"), similarity)
-    links = links.unionAll(_verified_links(seated, sets, similarity))
+    listed = _shared_lists(postings, originals.selectExpr("original AS id"), similarity.percent)
+    seated = _first_tiles(_neighbourhoods(listed, similarity.percent), block_seats)
+    return _Candidates(profiles, originals, seated, _stored_sets(named, seated.select("id"), similarity))
+
+
+def _copy_links(found: _Candidates) -> DataFrame:
+    """Links to the smallest id of every distinct set from the other ids with that set."""
+    named = found.profiles.where(CAN_LINK).select("id", "fingerprint")
+    copies = spread_join(named, found.originals.where("original < last"), ["fingerprint"]).where("id != original")
+    return stage(copies.selectExpr("id AS a", "original AS b"))
+
+
+def _components(found: _Candidates, similarity: Similarity, block_seats: int) -> DataFrame:
+    """The ``component`` of every linked ``node``."""
+    links = _copy_links(found).unionAll(_verified_links(found.seated, found.sets, similarity))
     components = stage(connected_components(links))
-    remaining = _remaining_tiles(seated.where("blocks > 1"), components, block_seats)
-    if not remaining.isEmpty() and not (more := _verified_links(remaining, sets, similarity)).isEmpty():
+    remaining = _remaining_tiles(found.seated.where("blocks > 1"), components, block_seats)
+    if not remaining.isEmpty() and not (more := _verified_links(remaining, found.sets, similarity)).isEmpty():
         components = stage(connected_components(components.toDF("a", "b").unionAll(more)))
-    return profiles, components
+    return components
+
+
+@dataclass(frozen=True)
+class JaccardJoin:
+    """All links among documents, with those that have the same set folded into one *class*.
+
+    Attributes:
+        members: For each row, ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id with the same set.
+        links: Every two linked classes once, as ``a`` less than ``b``, with their ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """The ``members`` with ``n_links``: the other rows of their class, and the rows of all that link to it."""
+        named = self.members.where("n_shingles > 0 AND class_id IS NOT NULL")
+        sizes = stage(summarize(named, ["class_id"], n="count(*)"))
+        ends = self.links.selectExpr("stack(2, a, b, b, a) AS (class_id, partner)")
+        partners = spread_join(ends, sizes, ["class_id"]).selectExpr("partner AS class_id", "n")
+        counts = summarize(partners.unionAll(sizes.selectExpr("class_id", "n - 1")), ["class_id"], n_links="sum(n)")
+        alone = self.members.where("n_shingles = 0 OR class_id IS NULL").selectExpr("*", "0L AS n_links")
+        return alone.unionByName(spread_join(named, stage(counts), ["class_id"]))
+
+
+def jaccard_join(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = PERCENT,
+    boundary: int | None = None,
+    block_seats: int = BLOCK_SEATS,
+) -> JaccardJoin:
+    """Join rows (``doc_id``, ``text``) with each other, by the sets, links and ties of ``jaccard_components``.
+
+    Copies are never expanded into pairs, but n different texts that are all alike do have n (n - 1) / 2 links. Use
+    ``jaccard_components`` where the groups are enough.
+
+    A null or blank text is a class of its own without links, and a row without an id has a null class. Different
+    sets whose smallest id is the same share a class, which has the best link of any of them. Other columns are
+    ignored, and an empty table gives empty results.
+    """
+    similarity = Similarity(shingle_words, percent)
+    with releasing_shuffles(docs.sparkSession):
+        found = _search(docs, similarity, boundary, block_seats)
+        links = _all_links(found.seated, found.sets, similarity)
+    classed = spread_join(found.profiles.where(CAN_LINK), found.originals, ["fingerprint"])
+    alone = found.profiles.where(f"NOT ({CAN_LINK})").selectExpr("id", "size", "id AS original")
+    members = classed.select(alone.columns).unionAll(alone)
+    return JaccardJoin(members.toDF("doc_id", "n_shingles", "class_id"), links)
 
 
 def jaccard_components(
@@ -271,14 +375,13 @@ def jaccard_components(
     Rows that share an id are each returned, and the id links wherever one of their texts does. Other columns are
     ignored. ``boundary`` and ``block_seats`` override how the work is divided, and never change the result.
     """
-    if not 50 < percent <= 100 or shingle_words < 1:
-        raise InputError("The similarity must be above 50 and at most 100 percent, on shingles of one word or more.")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), utf8("text").alias("text"))
+    similarity = Similarity(shingle_words, percent)
     with releasing_shuffles(docs.sparkSession):
-        profiles, components = _components(texts, Similarity(shingle_words, percent), boundary, block_seats)
+        found = _search(docs, similarity, boundary, block_seats)
+        components = _components(found, similarity, block_seats)
     smallest = stage(summarize(components, ["component"], smallest="min(node)"))
     named = Measured.of(smallest).joined_to(components, ["component"]).selectExpr("node AS id", "smallest")
-    labelled = profiles.join(never_broadcast(named), "id", "left")
+    labelled = found.profiles.join(never_broadcast(named), "id", "left")
     return labelled.selectExpr("id AS doc_id", "size AS n_shingles", "coalesce(smallest, id) AS component_id")
 
 

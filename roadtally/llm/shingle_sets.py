@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from roadtally.errors import InputError
 from roadtally.llm.batches import offsets_of
 from roadtally.llm.words import MIXER, NON_BLANK, Words, mix, run_starts, sorted_set, window_hashes
 
@@ -54,17 +55,21 @@ class Similarity:
     width: int
     percent: int
 
+    def __post_init__(self):
+        if not 50 < self.percent <= 100 or self.width < 1:
+            raise InputError("The similarity must be above 50 and at most 100 percent, on shingles of a word or more.")
+
     def prefix(self, shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
         """The rarest shingles of a set: so many that it shares ``PREFIX_OVERLAP`` with any linked set's prefix."""
         least_overlap = -(-len(shingles) * self.percent // 100)
         rarest_first = np.argsort(levels[slots_of(shingles)], kind="stable")
         return shingles[rarest_first[: len(shingles) - least_overlap + PREFIX_OVERLAP]]
 
-    def links(self, sets: Sequence[np.ndarray]) -> np.ndarray:
-        """The matrix that says which of the sets link."""
-        sizes = np.array([len(shingles) for shingles in sets])
-        needed = self.percent * (sizes[:, None] + sizes)
-        return overlaps(sets) * (100 + self.percent) >= needed
+    def linked_overlaps(self, sets: Sequence[np.ndarray]) -> np.ndarray:
+        """The matrix of how many shingles two of the sets share if they link, and otherwise 0."""
+        sizes, shared = np.array([len(shingles) for shingles in sets]), overlaps(sets)
+        shared[shared * (100 + self.percent) < self.percent * (sizes[:, None] + sizes)] = 0
+        return shared
 
 
 def subset_keys(prefix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,29 +1,40 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from roadtally.errors import InputError
-from roadtally.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, jaccard_components
+from roadtally.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, jaccard_components, jaccard_join
 from roadtally.llm.queries import near_copy_components
 from roadtally.llm.shingle_sets import overlaps
 from tests.compare import assert_same_rows, frame, tuples
 from tests.llm.texts import ODD_TEXTS, documents, prose, stated_result
 
 
-def brute_force(texts, width, percent):
+def plain_sets(texts, width):
     words = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width, 0) + bool(own))} for own in words]
-    component = list(range(len(texts)))
+    return [{tuple(own[at : at + width]) for at in range(max(len(own) - width, 0) + bool(own))} for own in words]
+
+
+def plain_links(sets, percent):
+    links = {}
     for (one, ours), (other, theirs) in combinations(enumerate(sets), 2):
         shared = len(ours & theirs)
-        if shared and 100 * shared >= percent * (len(ours) + len(theirs) - shared):
-            kept, merged = sorted((component[one], component[other]))
-            component = [kept if label == merged else label for label in component]
+        if shared and 100 * shared >= percent * (union := len(ours) + len(theirs) - shared):
+            links[one, other] = shared / union
+    return links
+
+
+def brute_force(texts, width, percent):
+    sets, component = plain_sets(texts, width), list(range(len(texts)))
+    for one, other in plain_links(sets, percent):
+        kept, merged = sorted((component[one], component[other]))
+        component = [kept if label == merged else label for label in component]
     return [(number, len(sets[number]), component[number]) for number in range(len(texts))]
 
 
@@ -69,6 +80,28 @@ def test_components_equal_brute_force_however_the_work_is_divided(
     assert tuples(jaccard_components(docs, width, percent, boundary, block_seats)) == brute_force(texts, width, percent)
 
 
+def test_the_join_loses_no_link_between_different_sets(spark):
+    texts = hard_texts()
+    sets = plain_sets(texts, 5)
+    links, classes = plain_links(sets, 80), [sets.index(own) if own else number for number, own in enumerate(sets)]
+    joined = jaccard_join(documents(spark, texts), boundary=45, block_seats=36)
+    between_classes = [(a, b, share) for (a, b), share in links.items() if (classes[a], classes[b]) == (a, b)]
+    assert tuples(joined.links) == between_classes
+    counts = Counter(chain.from_iterable(links))
+    assert tuples(joined.link_counts()) == [(n, len(sets[n]), classes[n], counts[n]) for n in range(len(texts))]
+
+
+def test_the_join_on_ties_odd_ids_clashing_columns_and_no_rows(spark):
+    texts = ["a b c d e", "a b c d", "a b c d", "A b c d", "a b c d e", None, None]
+    docs = documents(spark, texts, [1, 2, 2, 3, None, 4, 5]).withColumns({"a": F.lit(1), "class_id": F.lit(1)})
+    joined = jaccard_join(docs, shingle_words=1)
+    assert tuples(joined.links) == [(1, 2, 0.8)]
+    assert tuples(joined.link_counts()) == [
+        (None, 5, None, 0), (1, 5, 1, 3), (2, 4, 2, 3), (2, 4, 2, 3), (3, 4, 2, 3), (4, 0, 4, 0), (5, 0, 5, 0)
+    ]
+    assert jaccard_join(docs.limit(0)).link_counts().collect() == []
+
+
 def test_a_tie_links_and_odd_ids_have_defined_results(spark):
     words = [f"w{number}" for number in range(20)]
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:]), " ".join(words), "p q", "p q", "r", "r", ""]
