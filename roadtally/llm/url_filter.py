@@ -5,8 +5,9 @@ labelled URLs and kept if it has enough support and confidence and beats its own
 meets decides, and an inverted index from tokens to rules finds it without trying the others.
 """
 
+import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, combinations
@@ -14,13 +15,14 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.errors import InputError
 from roadtally.llm.batches import with_fields
 from roadtally.operators.reshape import summarize
+from roadtally.operators.skew import spread_join
 from roadtally.sources.tables import stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -31,9 +33,11 @@ MIN_CONFIDENCE = 0.8
 
 MAX_RULE_TOKENS = 3
 
-# FP-growth lists every subset of a frequent set, so a URL proposes only its most telling tokens. That leaves
-# fewer than 100 / min_support rules to broadcast. Rules are counted and matched on all tokens.
-PROPOSED_TOKENS = 8
+# FP-growth lists every subset of a frequent set, so baskets of more tokens are mined apart, with a limit on length.
+SHORT_BASKET = 10
+
+# The candidate rules are broadcast. If there are more than this, mining fails rather than leave some out.
+MAX_CANDIDATES = 500_000
 
 
 @dataclass(frozen=True)
@@ -129,24 +133,75 @@ def _index(rows: DataFrame, rules: Iterable[MinedRule]) -> _RuleIndex:
     return _RuleIndex(rows.sparkSession.sparkContext.broadcast([(rule.tokens, rule.verdict) for rule in rules]))
 
 
-def _proposed_rules(examples: DataFrame, total: int, least: float) -> list[MinedRule]:
-    """The short token sets that FP-growth finds with one verdict in ``least`` of the ``total`` examples."""
-    blocked_share = examples.where(F.col("verdict") == BLOCK).count() / total
-    occurrences = examples.select("example", "verdict", F.explode("tokens").alias("token"))
-    counts = summarize(occurrences, ["token"], n="count(*)", blocked=F.count_if(F.col("verdict") == BLOCK))
-    frequent = counts.where(F.col("n") >= least).selectExpr(
-        "token", f"-abs(blocked - n * {blocked_share}D) / sqrt(n) AS dullness"
+def _frequent_tokens(occurrences: DataFrame, least: int) -> DataFrame:
+    """Each ``token`` with a ``verdict`` that it has ``least`` times, and whether it is worth combining.
+
+    No combination can beat a token that always has one verdict. Tokens that occur in exactly the same examples
+    say the same, so the first of them ``combines`` for all.
+    """
+    counts = summarize(
+        occurrences,
+        ["token"],
+        allowed=F.count_if(F.col("verdict") == ALLOW),
+        blocked=F.count_if(F.col("verdict") == BLOCK),
+        places="bit_xor(xxhash64(example))",
     )
-    telling = f"slice(sort_array(collect_list(struct(dullness, token))).token, 1, {PROPOSED_TOKENS})"
-    chosen = summarize(occurrences.join(stage(frequent), "token"), ["example", "verdict"], tokens=telling)
-    baskets = stage(chosen.selectExpr("array_append(tokens, verdict) AS items"))
-    if (count := baskets.count()) < least:
-        return []
-    itemsets = FPGrowth(minSupport=(least - 0.5) / count).fit(baskets).freqItemsets
+    frequent = stage(counts.where(F.greatest("allowed", "blocked") >= least))
+    firsts = summarize(frequent, ["places"], first="min(token)")
+    by_verdict = frequent.join(firsts, "places").selectExpr(
+        "token",
+        "token = first AND least(allowed, blocked) > 0 AS combines",
+        f"stack(2, '{ALLOW}', allowed, '{BLOCK}', blocked) AS (verdict, n)",
+    )
+    return by_verdict.where(F.col("n") >= least).drop("n")
+
+
+def _grown_in_short(baskets: DataFrame, count: int, least: int) -> DataFrame:
+    """The ``tokens`` and ``verdict`` that are together in ``least`` of these ``count`` baskets, by FP-growth."""
+    items = baskets.selectExpr("array_append(tokens, verdict) AS items")
+    itemsets = FPGrowth(minSupport=(least - 0.5) / count).fit(items).freqItemsets
     verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
-    found = itemsets.where(F.arrays_overlap("items", verdicts) & F.size("items").between(2, MAX_RULE_TOKENS + 1))
-    rules = found.select(F.sort_array(F.array_except("items", verdicts)), F.array_intersect("items", verdicts)[0])
-    return [MinedRule(tuple(tokens), verdict) for tokens, verdict in rules.collect()]
+    return itemsets.where(F.arrays_overlap("items", verdicts)).select(
+        F.array_except("items", verdicts).alias("tokens"), F.array_intersect("items", verdicts)[0].alias("verdict")
+    )
+
+
+def _grown_in_long(baskets: DataFrame, least: int) -> Iterator[DataFrame]:
+    """The same for each verdict, by a pattern growth that stops at the length of a rule."""
+    for verdict, count in baskets.groupBy("verdict").count().where(F.col("count") >= least).collect():
+        sequences = baskets.where(F.col("verdict") == verdict).selectExpr("array(tokens) AS sequence")
+        miner = PrefixSpan(minSupport=(least - 0.5) / count, maxPatternLength=MAX_RULE_TOKENS)
+        patterns = miner.findFrequentSequentialPatterns(sequences)
+        yield patterns.select(F.flatten("sequence").alias("tokens"), F.lit(verdict).alias("verdict"))
+
+
+def _combinations(baskets: DataFrame, least: int) -> Iterator[DataFrame]:
+    """Candidates that include every rule held by ``least`` baskets.
+
+    The long baskets give such a rule either more than an allowance, or else the short ones give it the rest.
+    """
+    is_short = F.size("tokens") <= SHORT_BASKET
+    n_short, n_long = baskets.agg(F.count_if(is_short), F.count_if(~is_short)).first()
+    allowance = min(n_long, least // 2)
+    if n_short >= least - allowance:
+        yield _grown_in_short(baskets.where(is_short), n_short, least - allowance)
+    if n_long > allowance:
+        yield from _grown_in_long(baskets.where(~is_short), allowance + 1)
+
+
+def _proposed_rules(examples: DataFrame, least: int, max_candidates: int) -> list[MinedRule]:
+    """The short token sets that may have one verdict in ``least`` examples."""
+    occurrences = examples.select("example", "verdict", F.explode("tokens").alias("token"))
+    frequent = stage(_frequent_tokens(occurrences, least))
+    combining = spread_join(occurrences, frequent.where("combines"), ["token", "verdict"])
+    baskets = stage(summarize(combining, ["example", "verdict"], tokens="collect_list(token)"))
+    candidates = frequent.selectExpr("array(token) AS tokens", "verdict")
+    for found in _combinations(baskets, least):
+        candidates = candidates.unionAll(found.where(F.size("tokens").between(2, MAX_RULE_TOKENS)))
+    rules = candidates.select(F.sort_array("tokens"), "verdict").distinct().take(max_candidates + 1)
+    if len(rules) > max_candidates:
+        raise InputError(f"More than {max_candidates} token combinations are frequent. Raise the minimum support.")
+    return [MinedRule(tuple(tokens), verdict) for tokens, verdict in rules]
 
 
 def _improvements(rules: Sequence[MinedRule]) -> list[MinedRule]:
@@ -165,11 +220,16 @@ def mine_url_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_examples: int = MIN_EXAMPLES,
+    max_candidates: int = MAX_CANDIDATES,
 ) -> list[MinedRule]:
     """Rules from all rows of ``url`` and ``blocked``, best first: by confidence, support, brevity, then tokens.
 
-    A rule needs the share ``min_support`` of the rows, and ``min_examples`` of them. Rows with a null are ignored
-    and repeated rows count each time. No rows give no rules.
+    A rule has up to three tokens. It needs the share ``min_support`` of the rows, ``min_examples`` of them, and more
+    confidence than the rules made of its parts. All such rules are found, however long the URLs; of tokens that
+    occur in exactly the same rows, the first stands for all in combinations. More than ``max_candidates`` frequent
+    combinations are an error.
+
+    Rows with a null are ignored and repeated rows count each time. No rows give no rules.
     """
     if not (0 < min_support <= 1 and 0.5 < min_confidence <= 1):
         raise InputError("The support must be above 0 and the confidence above 0.5, and both at most 1.")
@@ -182,8 +242,8 @@ def mine_url_rules(
         )
     )
     total = examples.count()
-    least = max(-(-min_support * total // 1), min_examples, 1)
-    if total < least or not (proposed := _proposed_rules(examples, total, least)):
+    least = max(math.ceil(min_support * total), min_examples, 1)
+    if total < least or not (proposed := _proposed_rules(examples, least, max_candidates)):
         return []
     met = examples.select("verdict", F.explode(_index(examples, proposed).numbers(F.col("tokens"))).alias("number"))
     counted = []

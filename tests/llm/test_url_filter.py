@@ -4,8 +4,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
+from roadtally.errors import InputError
 from roadtally.llm.queries import LISTED_URL_RULES, url_verdicts
 from roadtally.llm.url_filter import ListedRule, MinedRule, judge_urls, mine_url_rules
 from tests.compare import frame, tuples
@@ -70,11 +72,44 @@ def test_mined_rules_have_their_true_counts_and_judge_unseen_urls(spark):
     assert all((row.verdict == "block") == row.blocked for row in judged)
 
 
+def plain_rules(baskets, blocked, least):
+    """Every rule of up to three tokens that has the support, 80% confidence, and more than its parts."""
+    counts = Counter()
+    for own, bad in zip(baskets, blocked):
+        counts.update((subset, bad) for size in (1, 2, 3) for subset in combinations(sorted(own), size))
+    shares = {(subset, bad): n / (n + counts[subset, not bad]) for (subset, bad), n in counts.items() if n >= least}
+    confident = {rule: share for rule, share in shares.items() if share >= 0.8}
+    return {
+        (subset, "block" if bad else "allow", counts[subset, bad])
+        for (subset, bad), share in confident.items()
+        if all(share > confident.get((part, bad), 0) for n in range(1, len(subset)) for part in combinations(subset, n))
+    }
+
+
+@pytest.mark.parametrize("n_long", [4, 150, 300])
+def test_no_rule_is_lost_among_the_tokens_of_long_urls(spark, n_long):
+    draw, words = random.Random(n_long), [a + b for a in "abcde" for b in "abcde"]
+    paths = [draw.sample(words, 14 if number < n_long else 7) for number in range(300)]
+    blocked = [("aa" in path) == ("bb" in path) for path in paths]
+    labelled = frame(spark, url=["x:///" + "/".join(path) for path in paths], blocked=blocked)
+    expected = plain_rules([[f"path:{word}" for word in path] for path in paths], blocked, least=10)
+    assert ("path:aa", "path:bb") in {tokens for tokens, _, _ in expected}
+    assert {(rule.tokens, rule.verdict, rule.support) for rule in mine_url_rules(labelled)} == expected
+
+
+def test_too_many_candidates_are_refused_rather_than_cut(spark):
+    urls, blocked, _ = zip(*labelled_urls(300, seed=0))
+    with pytest.raises(InputError, match="minimum support"):
+        mine_url_rules(frame(spark, url=urls, blocked=blocked), max_candidates=3)
+
+
 def test_a_much_repeated_url_of_many_tokens_does_not_explode(spark):
     crowded = "http://spam.test/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     labelled = frame(spark, url=[crowded] * 100 + ["http://fine.test/"] * 200, blocked=[True] * 100 + [False] * 200)
     judged = judge_urls(labelled.distinct(), [], mine_url_rules(labelled))
     assert tuples(judged.select("blocked", "verdict")) == [(False, "allow"), (True, "block")]
+    disputed = labelled.unionAll(frame(spark, url=[crowded] * 5, blocked=[False] * 5))
+    assert len(mine_url_rules(disputed, max_candidates=100)) == 66
 
 
 def test_no_labels_or_no_tokens_give_no_rules(spark):
