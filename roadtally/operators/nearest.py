@@ -8,57 +8,82 @@ from pyspark.sql import functions as F
 from roadtally.functions.sphere import METRES_PER_DEGREE, great_circle_metres
 from roadtally.operators.reshape import summarize
 from roadtally.operators.skew import spread_join
+from roadtally.sources.tables import stage
 from roadtally.sources.workspace import materialize
 
 # The coarsest cells have sides of 45 degrees, so the globe has at most 45 of them. Each of the following levels
-# cuts a cell into 8 by 8, down to sides of about 10 km.
+# cuts a cell into 8 by 8, down to sides of about 10 km. A level is named by the bits that its cell numbers lack.
 BITS_PER_LEVEL = 3
-SHIFTS = (9, 6, 3, 0)
-FINEST_DEGREES = 45 / 2 ** SHIFTS[0]
+COARSEST = 9
+FINEST_DEGREES = 45 / 2**COARSEST
+
+# Down to this level, one site stands for all in its block. The globe has about 130,000 blocks, however many sites.
+BLOCK_LEVEL = 3
 
 CELL = ["cell_y", "cell_x"]
+BLOCK = ["block_y", "block_x"]
+
+
+def _diagonal(level: int) -> int:
+    """An upper bound in metres on the distance within one cell."""
+    return math.ceil(math.sqrt(2) * FINEST_DEGREES * 2**level * METRES_PER_DEGREE) + 1
 
 
-def _shortlist(candidates: DataFrame, degrees: float) -> DataFrame:
-    """Keep the sites that can be the nearest for some point of their cell.
+def _shortlist(candidates: DataFrame, level: int, slack: int = 0) -> DataFrame:
+    """Keep the sites that can be the nearest for some point of their cell, or be within ``slack`` of such a site.
 
     By the triangle inequality, those are at most one cell diagonal farther from its centre than the nearest is.
     """
-    centre = f"((cell_y + 0.5D) * {degrees}D)", f"((cell_x + 0.5D) * {degrees}D)"
-    diagonal = math.ceil(math.sqrt(2) * degrees * METRES_PER_DEGREE) + 1
+    centre = (f"(({name} + 0.5D) * {FINEST_DEGREES * 2**level}D)" for name in CELL)
     return (
         candidates.withColumn("away", great_circle_metres(*centre, "site_lat", "site_lon"))
         .withColumn("closest", F.min("away").over(Window.partitionBy(*CELL)))
-        .where(f"away <= closest + {diagonal}")
-        .select(*CELL, "site_lat", "site_lon", "site")
+        .where(f"away <= closest + {_diagonal(level) + slack}")
+        .drop("away", "closest")
     )
 
 
+def _occupied(finest_cells: DataFrame, level: int) -> DataFrame:
+    return finest_cells.selectExpr(*(f"shiftright({name}, {level}) AS {name}" for name in CELL)).distinct()
+
+
+def _inherited(cells: DataFrame, shortlist: DataFrame) -> DataFrame:
+    """Give each cell the shortlist of the cell around it."""
+    outer = {name: f"outer_{name}" for name in CELL}
+    placed = cells.withColumns({outer[name]: F.shiftright(name, BITS_PER_LEVEL) for name in CELL})
+    return placed.join(shortlist.withColumnsRenamed(outer), list(outer.values())).drop(*outer.values())
+
+
+def _blocks_in_reach(finest_cells: DataFrame, places: DataFrame) -> DataFrame:
+    """For each occupied cell of the size of a block, the blocks that can hold the nearest site of its points."""
+    delegates = summarize(places, BLOCK, one="min(struct(site_lat, site_lon))").select(*BLOCK, "one.*")
+    coarsest, slack = _occupied(finest_cells, COARSEST).agg(F.collect_list(F.struct(CELL))), _diagonal(BLOCK_LEVEL)
+    offered = delegates.withColumn("cells", coarsest.scalar()).select(*delegates.columns, F.inline("cells"))
+    shortlist = _shortlist(offered, COARSEST, slack)
+    for level in range(COARSEST - BITS_PER_LEVEL, BLOCK_LEVEL - 1, -BITS_PER_LEVEL):
+        shortlist = _shortlist(_inherited(_occupied(finest_cells, level), shortlist), level, slack)
+    return shortlist.select(*CELL, *BLOCK)
+
+
 def nearest_site(points: DataFrame, key: str, sites: DataFrame) -> DataFrame:
     """For each point's ``key``, the ``metres`` to the nearest site and that site's other columns.
 
     Points and sites have ``lat`` and ``lon``; the other columns of a site settle ties, smallest first. Cells
-    that hold points inherit the shortlist of the cell around them and thin it out, level by level. That work
-    depends on the number of cells, and each point then measures its distance to a handful of sites.
+    that hold points inherit the shortlist of the cell around them and thin it out, level by level: first of whole
+    blocks of sites, then of the sites in the blocks that are left. That work depends on the number of cells, and
+    each point then measures its distance to a handful of sites.
     """
     located = points.selectExpr(
         key, "lat", "lon", f"floor(lat / {FINEST_DEGREES}D) AS cell_y", f"floor(lon / {FINEST_DEGREES}D) AS cell_x"
     )
     finest_cells = materialize(located.select(CELL).distinct())
 
-    def occupied(shift: int) -> DataFrame:
-        return finest_cells.selectExpr(*(f"shiftright({name}, {shift}) AS {name}" for name in CELL)).distinct()
-
     labels = F.struct([name for name in sites.columns if name not in ("lat", "lon")])
+    side = FINEST_DEGREES * 2**BLOCK_LEVEL
     places = summarize(sites, [F.expr("lat AS site_lat"), F.expr("lon AS site_lon")], site=F.min(labels))
-    coarsest = occupied(SHIFTS[0]).agg(F.collect_list(F.struct(CELL))).scalar()
-    shortlist = places.withColumn("cells", coarsest).select(*places.columns, F.inline("cells"))
-    shortlist = _shortlist(shortlist, FINEST_DEGREES * 2 ** SHIFTS[0])
-    for shift in SHIFTS[1:]:
-        outer = {name: f"outer_{name}" for name in CELL}
-        cells = occupied(shift).withColumns({outer[name]: F.shiftright(name, BITS_PER_LEVEL) for name in CELL})
-        inherited = cells.join(shortlist.withColumnsRenamed(outer), list(outer.values()))
-        shortlist = _shortlist(inherited, FINEST_DEGREES * 2**shift)
+    places = stage(places.selectExpr("*", f"floor(site_lat / {side}D) block_y", f"floor(site_lon / {side}D) block_x"))
+    in_reach = _blocks_in_reach(finest_cells, places).join(places, BLOCK).drop(*BLOCK)
+    shortlist = _shortlist(_inherited(finest_cells, _shortlist(in_reach, BLOCK_LEVEL)), 0)
 
     metres = great_circle_metres("lat", "lon", "site_lat", "site_lon")
     measured = spread_join(located, shortlist, CELL, may_broadcast=True).withColumn("metres", metres)
