@@ -125,8 +125,9 @@ def fit_toxicity(
         present[_known_terms(texts, terms)] = True
         return pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
 
-    table = examples.select("sketch", "toxic", per_text("text", pack, pa.binary()).alias("bits")).toArrow()
-    table = table.sort_by([("sketch", "ascending"), ("toxic", "ascending")])
+    # Any number of texts may share a labelled id, so the bound on the labels does not yet bound the examples.
+    rows = examples.select("sketch", "toxic", per_text("text", pack, pa.binary()).alias("bits"))
+    table = rows.orderBy("sketch", "toxic").limit(max_examples).toArrow()
     packed = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(len(table), -(-len(terms) // 8))
     return ToxicityModel(terms, FactorizationMachine.fit(packed, table["toxic"].to_numpy(), len(terms), n_factors))
 

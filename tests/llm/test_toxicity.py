@@ -56,6 +56,14 @@ def test_the_whole_text_counts_and_odd_rows_are_harmless(spark):
     assert score_toxicity(new.limit(0), model).collect() == []
 
 
+def test_the_sample_stays_bounded_when_many_texts_share_an_id(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(FactorizationMachine, "fit", lambda packed, *_: fitted.append(len(packed)))
+    docs = documents(spark, [prose(seed, 30) for seed in range(300)], [7] * 299 + [8])
+    fit_toxicity(docs, frame(spark, doc_id=[7, 8], toxic=[0, 1]), max_examples=20)
+    assert fitted == [20]
+
+
 def test_without_labels_every_text_gets_the_prior(spark):
     docs, labels = documents(spark, ["a", "a", None], [None, None, 1]), frame(spark, doc_id=[5], toxic=[1])
     assert tuples(score_toxicity(docs, fit_toxicity(docs, labels.limit(0))).select(F.round("score", 6))) == [(0.1,)] * 3
