@@ -1,4 +1,4 @@
-"""The wording by which common licenses are granted: their published texts, headers and one-line notices."""
+"""The wording by which common licenses are granted: their published texts, headers, notices and SPDX tags."""
 
 from dataclasses import dataclass
 
@@ -69,7 +69,11 @@ def _commons_templates(name: str, version: str) -> list[Template]:
     ]
 
 
-TEMPLATES = (
+def _tag_template(identifier: str) -> Template:
+    return Template(identifier, f"SPDX {identifier}", f"SPDX-License-Identifier: {identifier}")
+
+
+GRANTS = (
     Template("MIT", "MIT License", "Released under the MIT License"),
     Template("MIT", "sublicense furnished", MIT_TEXT),
     Template("ISC", "hereby fee appear", ISC_TEXT),
@@ -79,7 +83,7 @@ TEMPLATES = (
     Template("Apache-2.0", "Apache 2", APACHE_HEADER),
     Template("MPL-2.0", "Mozilla 2", MOZILLA_HEADER),
     Template("Unlicense", "unencumbered domain", UNLICENSE_TEXT),
-    Template("All-Rights-Reserved", "reserved rights all", "All rights reserved"),
+    Template("CC0-1.0", "CC0 Universal", "CC0 1.0 Universal"),
     *(
         template
         for name, (word, versions) in GNU_LICENSES.items()
@@ -93,3 +97,9 @@ TEMPLATES = (
         for template in _commons_templates(name, version)
     ),
 )
+
+TEMPLATES = (
+    *GRANTS,
+    *map(_tag_template, dict.fromkeys(template.license for template in GRANTS)),
+    Template("All-Rights-Reserved", "reserved rights all", "All rights reserved"),
+)

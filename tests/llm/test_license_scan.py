@@ -88,3 +88,9 @@ def test_the_query_finds_the_stated_licenses_and_no_others(spark, sample_dir):
     found = {row.doc_id: row.licenses for row in document_licenses(spark, sample_dir).collect()}
     assert all(found[doc_id] == licenses for doc_id, licenses in expected.items() if licenses)
     assert 0 < sum(map(bool, found.values())) <= 1.1 * sum(map(bool, expected.values()))
+
+
+def test_spdx_tags_tell_similar_licenses_apart(spark):
+    names = ["MIT", "GPL-3.0", "LGPL-3.0", "LGPL-2.1", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-SA-4.0"]
+    texts = [f"// SPDX-License-Identifier: {name}\nint main;" for name in [*names, "CC0-1.0", "Zlib"]]
+    assert [row.license for row in by_id(scan_licenses(documents(spark, texts)))] == [*names, "CC0-1.0", None]
