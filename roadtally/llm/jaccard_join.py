@@ -26,6 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from roadtally.errors import InputError
 from roadtally.llm.batches import sliced, unused_name, utf8
 from roadtally.llm.shingle_sets import (
     FREQUENCY_SLOTS,
@@ -68,6 +69,12 @@ LEADER_BITS = 44
 CAN_LINK = "size > 0 AND id IS NOT NULL"
 
 
+def _similarity(shingle_words: int, percent: int) -> Similarity:
+    if not 50 < percent <= 100 or shingle_words < 1:
+        raise InputError("The similarity must be above 50 and at most 100 percent, on shingles of one word or more.")
+    return Similarity(shingle_words, percent)
+
+
 def _frequency_levels(texts: DataFrame, similarity: Similarity) -> Broadcast:
     """The binary logarithm of how often each slot's shingles recur. It orders prefixes and cannot change results."""
 
@@ -347,7 +354,7 @@ def jaccard_join(
     sets whose smallest id is the same share a class, which has the best link of any of them. Other columns are
     ignored, and an empty table gives empty results.
     """
-    similarity = Similarity(shingle_words, percent)
+    similarity = _similarity(shingle_words, percent)
     with releasing_shuffles(docs.sparkSession):
         found = _search(docs, similarity, boundary, block_seats)
         links = _all_links(found.seated, found.sets, similarity)
@@ -375,7 +382,7 @@ def jaccard_components(
     Rows that share an id are each returned, and the id links wherever one of their texts does. Other columns are
     ignored. ``boundary`` and ``block_seats`` override how the work is divided, and never change the result.
     """
-    similarity = Similarity(shingle_words, percent)
+    similarity = _similarity(shingle_words, percent)
     with releasing_shuffles(docs.sparkSession):
         found = _search(docs, similarity, boundary, block_seats)
         components = _components(found, similarity, block_seats)

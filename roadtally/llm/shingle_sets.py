@@ -7,7 +7,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from roadtally.errors import InputError
 from roadtally.llm.batches import offsets_of
 from roadtally.llm.words import MIXER, NON_BLANK, Words, mix, run_starts, sorted_set, window_hashes
 
@@ -55,10 +54,6 @@ class Similarity:
     width: int
     percent: int
 
-    def __post_init__(self):
-        if not 50 < self.percent <= 100 or self.width < 1:
-            raise InputError("The similarity must be above 50 and at most 100 percent, on shingles of a word or more.")
-
     def prefix(self, shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
         """The rarest shingles of a set: so many that it shares ``PREFIX_OVERLAP`` with any linked set's prefix."""
         least_overlap = -(-len(shingles) * self.percent // 100)
