@@ -3,7 +3,7 @@
 from types import ModuleType
 
 import pytest
-from pyspark import cloudpickle
+from pyspark.cloudpickle import cloudpickle
 
 
 @pytest.fixture(autouse=True)
@@ -13,7 +13,8 @@ def tasks_need_no_installed_package(monkeypatch):
 
     def checked(pickler, value):
         module = value.__name__ if isinstance(value, ModuleType) else str(getattr(value, "__module__", ""))
-        assert not module.startswith("roadtally") or module.startswith("roadtally.llm"), f"A task needs {module}."
+        is_sent = module.startswith(tuple(cloudpickle.list_registry_pickle_by_value()))
+        assert is_sent or not module.startswith("roadtally"), f"A task needs {module}."
         return reduce(pickler, value)
 
     monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", checked)
