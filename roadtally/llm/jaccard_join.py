@@ -137,13 +137,24 @@ def _postings(texts: DataFrame, similarity: Similarity, levels: Broadcast, bound
     return stage(texts.mapInArrow(post, "id long, size long, is_subset boolean, key long, place long"))
 
 
+def _is_early(size: str, place: str, percent: int) -> str:
+    """Whether a place can hold one of the first shingles that a set shares with a linked set that is no smaller."""
+    return f"({size} - {place} - 1 + {PREFIX_OVERLAP}) * {100 + percent} >= {2 * percent} * {size}"
+
+
+def _representatives(profiles: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each ``id`` of an original once, and whether it ``is_repeated`` among the rows."""
+    ids = summarize(profiles.where(CAN_LINK), ["id"], is_repeated="count(*) > 1")
+    return ids.join(never_broadcast(originals.selectExpr("original AS id")), "id", "left_semi")
+
+
 def _shared_lists(postings: DataFrame, representatives: DataFrame, percent: int) -> DataFrame:
     """The entries of representatives in the lists that can hold a link, with each list's ``length`` and ``leader``.
 
     The smaller set of a link needs a larger share of its shingles in common, so the first two come ``early`` in its
     prefix. The leader is the set in which the key comes first, which tends to be the same for all lists of a group.
     """
-    early = f"(size - place - 1 + {PREFIX_OVERLAP}) * {100 + percent} >= {2 * percent} * size"
+    early = _is_early("size", "place", percent)
     latest_place, names = (1 << 63 - LEADER_BITS) - 1, (1 << LEADER_BITS) - 1
     lists = summarize(
         postings,
@@ -154,26 +165,35 @@ def _shared_lists(postings: DataFrame, representatives: DataFrame, percent: int)
     shared = lists.where("length > 1 AND leader IS NOT NULL").withColumn("leader", F.col("leader").bitwiseAND(names))
     listed = spread_join(postings, stage(shared), ["key"])
     # Catalyst would move a semi join below the one above, where it shuffles all postings once more.
-    return stage(listed.join(never_broadcast(representatives.distinct()), "id"))
+    return stage(listed.join(never_broadcast(representatives), "id"))
 
 
 def _neighbourhoods(listed: DataFrame, percent: int) -> DataFrame:
-    """``leader``, ``id`` and ``seats`` of the candidates. Any two linked sets are together under some leader."""
+    """``leader``, ``id`` and ``seats`` of the candidates. Any two linked sets are together under some leader.
+
+    A pair counts only keys that are early in its smaller set. Their lists always have a leader, so unless a long
+    one makes the pair candidates anyway, no common shingle before the last counted one is missed, and ``shared``
+    plus ``remaining`` bounds the overlap. That does not hold for a repeated id, whose texts are counted together.
+    """
     is_scanned = F.expr(f"NOT is_subset AND length <= {SCANNED_LIST}")
     scanned = listed.where(is_scanned)
-    partners = scanned.selectExpr("key", "id AS other", "size AS other_size", "place AS other_place")
+    partners = scanned.selectExpr(
+        "key", "id AS other", "size AS other_size", "place AS other_place", "is_repeated AS other_is_repeated"
+    )
     pairs = scanned.join(never_broadcast(partners), "key").where(
         f"id < other AND 100 * least(size, other_size) >= {percent} * greatest(size, other_size)"
     )
+    early_in_smaller = _is_early("least(size, other_size)", "if(size <= other_size, place, other_place)", percent)
     counted = summarize(
-        pairs,
+        pairs.where(early_in_smaller),
         ["id", "size", "other", "other_size"],
         shared="count(*)",
         remaining="min(least(size - place, other_size - other_place)) - 1",
+        is_mixed="any(is_repeated OR other_is_repeated)",
         leader="min(leader)",
     )
     within_reach = f"(shared + remaining) * {100 + percent} >= {percent} * (size + other_size)"
-    from_scans = counted.where(f"shared >= {PREFIX_OVERLAP} AND {within_reach}").selectExpr(
+    from_scans = counted.where(f"shared >= {PREFIX_OVERLAP} AND (is_mixed OR {within_reach})").selectExpr(
         "leader", "stack(2, id, size, other, other_size) AS (id, size)"
     )
     candidates = listed.where(~is_scanned).select("leader", "id", "size").unionAll(from_scans)
@@ -293,7 +313,7 @@ def _search(docs: DataFrame, similarity: Similarity, boundary: int | None, block
     originals = stage(summarize(profiles.where(CAN_LINK), ["fingerprint"], original="min(id)", last="max(id)"))
     named = texts.where("id IS NOT NULL")
     postings = _postings(named, similarity, levels, cheapest_boundary(profiles) if boundary is None else boundary)
-    listed = _shared_lists(postings, originals.selectExpr("original AS id"), similarity.percent)
+    listed = _shared_lists(postings, _representatives(profiles, originals), similarity.percent)
     seated = _first_tiles(_neighbourhoods(listed, similarity.percent), block_seats)
     return _Candidates(profiles, originals, seated, _stored_sets(named, seated.select("id"), similarity))
 

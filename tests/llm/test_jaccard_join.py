@@ -91,6 +91,28 @@ def test_the_join_loses_no_link_between_different_sets(spark):
     assert tuples(joined.link_counts()) == [(n, len(sets[n]), classes[n], counts[n]) for n in range(len(texts))]
 
 
+def test_excerpts_in_another_partition_do_not_part_near_copies(spark):
+    bases = [prose(seed, 950) for seed in range(1, 21)]
+    copies = [f"{base} {prose(seed - 100 * side, 50)}" for seed, base in enumerate(bases) for side in (1, 2)]
+    excerpts = [" ".join(base.split()[start : start + 30]) for base in bases for start in (200, 400)]
+    halves = spark.sparkContext.parallelize(list(enumerate(copies + excerpts)), 2)
+    docs = spark.createDataFrame(halves, "doc_id long, text string")
+    assert tuples(jaccard_components(docs, 4, 85)) == brute_force(copies + excerpts, 4, 85)
+
+
+def test_another_text_of_the_same_id_and_size_does_not_hide_a_link(spark):
+    def words(letter, count, length):
+        return [f"{letter}{number:0{length}}" for number in range(count)]
+
+    # Longer words come first in a prefix, so the bridge is late in the near copies and early in the other text.
+    bridge = words("d", 1, 7)
+    common = words("c", 90, 8) + bridge + words("e", 859, 6)
+    texts = [words("a", 50, 9) + common, bridge + words("f", 999, 6), words("b", 51, 9) + common]
+    one, other, copy = (documents(spark, [" ".join(text)], [doc_id]) for text, doc_id in zip(texts, [1, 1, 2]))
+    found = jaccard_components(one.unionAll(other).unionAll(copy), 1, 85)
+    assert tuples(found) == [(1, 1000, 1), (1, 1000, 1), (2, 1001, 1)]
+
+
 def test_the_join_on_ties_odd_ids_clashing_columns_and_no_rows(spark):
     texts = ["a b c d e", "a b c d", "a b c d", "A b c d", "a b c d e", None, None]
     docs = documents(spark, texts, [1, 2, 2, 3, None, 4, 5]).withColumns({"a": F.lit(1), "class_id": F.lit(1)})
