@@ -1,8 +1,8 @@
 """Finding license notices in documents by aligning them with templates.
 
-A notice must hold its template's key words, so only the surroundings of the first of those are aligned. That skips
-most text at the speed of hashing it, and keeps words unique enough to anchor on in a long document or in one that
-states a license several times.
+Only the surroundings of a template's *pivots* are aligned, and those are chosen so that every notice holds one: its
+first key word, or else more of its rare words than a notice may lack. That skips most text at the speed of hashing
+it, and keeps words unique enough to anchor on in a long document or in one that states a license several times.
 """
 
 from collections import defaultdict
@@ -21,10 +21,13 @@ from roadtally.llm.words import HashSet, Words, alphabet
 
 MIN_COVERAGE = 0.8
 
-# On each side of its first key word, a notice may be this many times as long as its template, and a few words more.
+# On each side of a pivot, a notice may be this many times as long as its template, and a few words more.
 STRETCH = 1.5
 SLACK_WORDS = 2
 
+# Where that finds none, the window grows by these numbers of words in turn, to reach past inserted clauses.
+CLAUSE_WORDS = (8, 16, 32, 64)
+
 # Licenses are matched on ASCII letters and digits, so that curly quotes and dashes separate words.
 LICENSE_WORDS = alphabet(rb"[0-9a-z]")
 
@@ -47,73 +50,99 @@ class _Match(NamedTuple):
     coverage: float
     first: int
     last: int
+    is_widened: bool
 
 
 @dataclass(frozen=True)
 class _Pattern:
-    """A template's words, and the place among them of its first key word."""
+    """A template's words, how many of them a notice ``needs``, and the places among them of its pivots."""
 
     license: str
     words: list[bytes]
     key_words: frozenset[bytes]
-    pivot: int
+    needs: int
+    pivots: list[int]
 
     @classmethod
-    def of(cls, template: Template) -> Self:
+    def of(cls, template: Template, min_coverage: float) -> Self:
         words, keys = (
             _spelled(text.encode().translate(LICENSE_WORDS).split()) for text in (template.text, template.key_words)
         )
-        if not keys or not set(keys) <= set(words):
-            raise ValueError(f"A template of {template.license} needs key words that occur in its text.")
-        return cls(template.license, words, frozenset(keys), words.index(keys[0]))
-
-    def match(self, words: Words, text: int, place: int) -> _Match | None:
-        """Align the template with a text around a word that equals its pivot. None if a key word is missing."""
-        first = max(place - int(STRETCH * self.pivot) - SLACK_WORDS, words.firsts[text])
-        end = min(place + int(STRETCH * (len(self.words) - self.pivot)) + SLACK_WORDS, words.firsts[text + 1])
-        around = _spelled(words.between(first, end))
-        if not self.key_words.issubset(around):
-            return None
-        pairs = align(self.words, around, (self.pivot, place - first))
-        if not self.key_words.issubset(self.words[own] for own, _ in pairs):
+        if not words or not set(keys) <= set(words):
+            raise ValueError(f"A template of {template.license} needs a text that holds all its key words.")
+        needs = sum(count / len(words) < min_coverage for count in range(len(words) + 1))
+        if keys:
+            pivots = [place for place, word in enumerate(words) if word == keys[0]]
+        else:
+            rarest_first = sorted(range(len(words)), key=lambda place: (words.count(words[place]), -len(words[place])))
+            pivots = rarest_first[: len(words) - needs + 1]
+        return cls(template.license, words, frozenset(keys), needs, pivots)
+
+    def _window(self, words: Words, text: int, place: int, pivot: int, extra: int) -> tuple[int, list[bytes]]:
+        slack = SLACK_WORDS + extra
+        first = max(place - int(STRETCH * pivot) - slack, words.firsts[text])
+        end = min(place + int(STRETCH * (len(self.words) - pivot)) + slack, words.firsts[text + 1])
+        return first, _spelled(words.between(first, end))
+
+    def match(self, words: Words, text: int, place: int, pivot: int) -> _Match | None:
+        """The notice in the narrowest window around a word that equals a pivot, or None.
+
+        In a widened window a key word counts only beside another aligned word, so a stray number is no version.
+        """
+        near = set(self._window(words, text, place, pivot, CLAUSE_WORDS[-1])[1])
+        if not self.key_words <= near or sum(word in near for word in self.words) < self.needs:
             return None
-        return _Match(self.license, len(pairs), len(pairs) / len(self.words), first + pairs[0][1], first + pairs[-1][1])
+        for extra in (0, *CLAUSE_WORDS):
+            first, around = self._window(words, text, place, pivot, extra)
+            aligned = {other for _, other in align(self.words, around, (pivot, place - first))}
+            firm = (around[at] for at in aligned if not extra or at - 1 in aligned or at + 1 in aligned)
+            if len(aligned) >= self.needs and self.key_words.issubset(firm):
+                ends = first + min(aligned), first + max(aligned)
+                return _Match(self.license, len(aligned), len(aligned) / len(self.words), *ends, extra > 0)
+        return None
+
+
+def _rank(match: _Match) -> tuple:
+    return -match.aligned, -match.coverage, match.first, match.last, match.license
 
 
 def _best_apart(matches: list[_Match]) -> Iterator[_Match]:
-    """The matches from best to worst, without those that lie mostly within better ones."""
+    """The matches without those that lie mostly within better ones.
+
+    A widened match may be pieced together from neighbouring notices, so it only counts where no other lies.
+    """
     taken = set()
-    for match in sorted(matches, key=lambda match: (-match.aligned, -match.coverage, match.first, match.license)):
+    for match in sorted(matches, key=lambda match: (match.is_widened, _rank(match))):
         span = range(match.first, match.last + 1)
-        if 2 * len(taken.intersection(span)) < len(span):
+        if taken.isdisjoint(span) if match.is_widened else 2 * len(taken.intersection(span)) < len(span):
             taken.update(span)
             yield match
 
 
 class _Scanner:
-    """The patterns by the hash of their pivot, in any of its spellings."""
+    """The patterns by the hash of each of their pivots, in any of its spellings."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
-        self.min_coverage = min_coverage
         self.patterns = defaultdict(list)
-        for pattern in map(_Pattern.of, templates):
-            pivot = pattern.words[pattern.pivot]
-            spellings = [pivot, *(variant for variant, usual in SPELLINGS.items() if usual == pivot)]
-            for pivot_hash in Words.of(spellings, LICENSE_WORDS).hashes().tolist():
-                self.patterns[pivot_hash].append(pattern)
+        for pattern in (_Pattern.of(template, min_coverage) for template in templates):
+            for pivot in pattern.pivots:
+                word = pattern.words[pivot]
+                spellings = [word, *(variant for variant, usual in SPELLINGS.items() if usual == word)]
+                for pivot_hash in Words.of(spellings, LICENSE_WORDS).hashes().tolist():
+                    self.patterns[pivot_hash].append((pattern, pivot))
         self.pivots = HashSet(np.array(sorted(self.patterns), np.uint64))
 
     def scan(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts.to_pylist(), LICENSE_WORDS)
         places, slots = self.pivots.find(words.hashes())
         owners, matches = np.searchsorted(words.firsts, places, "right") - 1, defaultdict(list)
-        for place, pivot, text in zip(places.tolist(), self.pivots.members[slots].tolist(), owners.tolist()):
-            for pattern in self.patterns[pivot]:
-                if (match := pattern.match(words, text, place)) and match.coverage >= self.min_coverage:
+        for place, pivot_hash, text in zip(places.tolist(), self.pivots.members[slots].tolist(), owners.tolist()):
+            for pattern, pivot in self.patterns[pivot_hash]:
+                if match := pattern.match(words, text, place, pivot):
                     matches[text].append(match)
         results = [(None, 0.0, [])] * len(texts)
         for text, found in matches.items():
-            best, origin = list(_best_apart(found)), words.origins[text]
+            best, origin = sorted(_best_apart(found), key=_rank), words.origins[text]
             notices = [
                 (match.license, match.coverage, words.starts[match.first] - origin, words.ends[match.last] - origin)
                 for match in sorted(best, key=lambda match: match.first)

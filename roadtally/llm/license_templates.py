@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording of a license. Its ``key_words`` tell it from similar ones, so all must be found, rarest first."""
+    """A wording of a license. Any ``key_words`` tell it from similar ones, so all must be found, rarest first."""
 
     license: str
     key_words: str
@@ -75,14 +75,14 @@ def _tag_template(identifier: str) -> Template:
 
 GRANTS = (
     Template("MIT", "MIT License", "Released under the MIT License"),
-    Template("MIT", "sublicense furnished", MIT_TEXT),
-    Template("ISC", "hereby fee appear", ISC_TEXT),
-    Template("BSD-2-Clause", "reproduce retain", BSD_TWO_CLAUSES),
-    Template("BSD-3-Clause", "endorse reproduce retain", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE),
+    Template("MIT", "", MIT_TEXT),
+    Template("ISC", "", ISC_TEXT),
+    Template("BSD-2-Clause", "", BSD_TWO_CLAUSES),
+    Template("BSD-3-Clause", "endorse", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE),
     Template("Apache-2.0", "Apache 2", "Licensed under the Apache License, Version 2.0"),
     Template("Apache-2.0", "Apache 2", APACHE_HEADER),
     Template("MPL-2.0", "Mozilla 2", MOZILLA_HEADER),
-    Template("Unlicense", "unencumbered domain", UNLICENSE_TEXT),
+    Template("Unlicense", "unencumbered", UNLICENSE_TEXT),
     Template("CC0-1.0", "CC0 Universal", "CC0 1.0 Universal"),
     *(
         template

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roadtally.llm.license_scan import scan_licenses
-from roadtally.llm.license_templates import MIT_TEXT, TEMPLATES, Template
+from roadtally.llm.license_templates import BSD_TWO_CLAUSES, ISC_TEXT, MIT_TEXT, TEMPLATES, Template
 from roadtally.llm.patience import align, longest_increasing
 from roadtally.llm.queries import document_licenses
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, stored_rows
@@ -64,6 +64,29 @@ def test_reworded_notices_are_found_and_look_alikes_are_not(spark):
     assert [(row.license, row.coverage) for row in rows] == list(cases.values())
 
 
+def test_a_full_text_depends_on_no_single_word(spark):
+    cases = {MIT_TEXT.replace("sublicense", word): "MIT" for word in ("sub license", "sub-license", "sublicence")}
+    for name, text in {"MIT": MIT_TEXT, "ISC": ISC_TEXT, "BSD-2-Clause": BSD_TWO_CLAUSES}.items():
+        words = text.split()
+        cases |= {" ".join(words[:at] + words[at + 1 :]): name for at in range(len(words))}
+    rows = by_id(scan_licenses(documents(spark, list(cases))))
+    assert [(row.license, len(row.notices)) for row in rows] == [(name, 1) for name in cases.values()]
+    assert min(row.coverage for row in rows) > 0.9
+
+
+def test_an_inserted_clause_is_bridged_but_stray_words_and_neighbours_are_not(spark):
+    clause = "General Public License as published by the Free Software Foundation, version"
+    cases = {
+        f"licensed under the GNU {clause} 3": ["GPL-3.0"],
+        f"licensed under the GNU Lesser {clause} 3. All rights reserved": ["LGPL-3.0", "All-Rights-Reserved"],
+        "Licensed under the Apache License, Version 1.1, as you can read further down in section 2": [],
+        "All visitors have equal rights, but the front seats are reserved": [],
+        "Licensed under CC BY-NC 4.0. The maps are licensed under CC BY-SA 3.0": ["CC-BY-NC-4.0", "CC-BY-SA-3.0"],
+    }
+    rows = by_id(scan_licenses(documents(spark, list(cases))))
+    assert [[notice.license for notice in row.notices] for row in rows] == list(cases.values())
+
+
 def test_all_notices_of_a_long_text_are_placed_and_a_tie_goes_to_the_first(spark):
     notices = ["Licensed under CC BY-SA 4.0", *["All rights reserved"] * 2, "Licensed under CC BY-NC 3.0"]
     text = f"{prose(0, 100_000)} {'. '.join(notices)}"
