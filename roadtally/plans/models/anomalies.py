@@ -6,15 +6,15 @@ the whole tree, explains it best, and from its own frequency where that one is m
 codes, and scoring joins the records to those counts, so any code is counted and named as it is.
 """
 
-from collections.abc import Mapping
-from itertools import combinations
+from collections.abc import Mapping, Sequence
+from itertools import batched, combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.operators.ordering import OrderedGroups
 from roadtally.operators.reshape import summarize, union_all
-from roadtally.operators.skew import Measured, spread_join
+from roadtally.operators.skew import Measured, find_heavy_keys, spread_join
 from roadtally.plans.facts.persons import persons_with
 from roadtally.sources.tables import TableFolder, Tables, stage, write_table
 from roadtally.sources.workspace import output_path
@@ -24,6 +24,9 @@ RECORD_COLUMNS = "lum agg inter atm col catr vma surf catv catu sexe secu1 grav
 CODES = [*RECORD_COLUMNS[:-1], "age_decade"]
 PAIRS = list(combinations(CODES, 2))
 
+# Ten blocks of six columns, such that every pair of columns lies within some block.
+BLOCKS = [(*left, *right) for left, right in combinations(batched(CODES, 3), 2)]
+
 # The records of an accident share this weight, or a large accident would make its own codes look usual.
 ACCIDENT_WEIGHT = 720_720
 
@@ -35,12 +38,15 @@ UNITS_PER_BIT = 1_000_000
 
 _CELL = ["name", "code", "given_code"]
 
+# Codes have at most nine digits, so a code and its given code fit in one number, which is quick to look up.
+_KEY_BASE = 2**32
+
 
 def coded_records(tables: Tables) -> DataFrame:
-    """``num_acc``, ``id_usager``, a ``record`` number and the ``CODES`` of every record, as a stored table."""
+    """``num_acc``, ``id_usager`` and the ``CODES`` of every record, as a stored table."""
     persons = persons_with(tables, RECORD_COLUMNS, keep_unoccupied=True)
-    numbered = persons.selectExpr("*", "int(age div 10 * 10) AS age_decade", "monotonically_increasing_id() AS record")
-    return stage(numbered.select("num_acc", "id_usager", "record", *(F.col(name).cast("long") for name in CODES)))
+    coded = persons.selectExpr("*", "int(age div 10 * 10) AS age_decade")
+    return stage(coded.select("num_acc", "id_usager", *(F.col(name).cast("long") for name in CODES)))
 
 
 def _weighted(records: DataFrame) -> DataFrame:
@@ -48,11 +54,34 @@ def _weighted(records: DataFrame) -> DataFrame:
     return spread_join(records, weights, ["num_acc"], has_copies=False)
 
 
+def _block_counts(records: DataFrame) -> DataFrame:
+    """The ``weight`` of each combination of ``codes`` in each ``block``."""
+    places = [f"code_{place}" for place in range(len(BLOCKS[0]))]
+    listed = ", ".join(f"{number}, {', '.join(block)}" for number, block in enumerate(BLOCKS))
+    blocks = _weighted(records).selectExpr("weight", f"stack({len(BLOCKS)}, {listed}) (block, {', '.join(places)})")
+    counts = summarize(blocks, ["block", *places], weight="sum(weight)")
+    return counts.select("block", F.array(*places).alias("codes"), "weight")
+
+
+def _places_in_blocks(spark: SparkSession, sides: Sequence[tuple[str | None, str]]) -> DataFrame:
+    """For each ``pos`` in ``sides``, the first ``block`` that has its columns, and their places in it."""
+    places = []
+    for pos, (given, name) in enumerate(sides):
+        block = next(block for block in BLOCKS if name in block and (given or name) in block)
+        places.append(f"({pos}, {BLOCKS.index(block)}, {block.index(given) if given else 'NULL'}, {block.index(name)})")
+    return spark.sql(f"VALUES {', '.join(places)} AS places(pos, block, given_place, place)")
+
+
 def code_counts(records: DataFrame) -> DataFrame:
-    """The weight ``n`` of each ``code`` of each column, alone and beside each ``given_code`` of each other one."""
+    """The weight ``n`` of each ``code`` of each column, alone and beside each ``given_code`` of each other one.
+
+    Pairs are summed up from the counts of the ``BLOCKS``, so a record is counted ten times, not once per pair.
+    """
     sides = [*PAIRS, *((None, name) for name in CODES)]
-    cells = ", ".join(f"struct({given or '0L'} AS given_code, {name} AS code)" for given, name in sides)
-    listed = _weighted(records).selectExpr("weight", f"posexplode(array({cells}))").select("weight", "pos", "col.*")
+    placed = _block_counts(records).join(F.broadcast(_places_in_blocks(records.sparkSession, sides)), "block")
+    listed = placed.selectExpr(
+        "weight", "pos", "if(given_place IS NULL, 0L, codes[given_place]) AS given_code", "codes[place] AS code"
+    )
     counts = summarize(listed.dropna(), ["pos", "given_code", "code"], n="sum(weight)")
     givens, names = (F.array([F.lit(name) for name in side])[F.col("pos")] for side in zip(*sides))
     named = stage(counts.withColumns({"given": givens, "name": names}))
@@ -107,20 +136,49 @@ def _surprises(model: DataFrame, cells: DataFrame) -> DataFrame:
     return cells.fillna(0).selectExpr(*_CELL, f"bigint(rint({UNITS_PER_BIT} * (-log2({chance}) - usual))) AS surprise")
 
 
+def _key(code: str, given_code: str) -> str:
+    return f"{code} * {_KEY_BASE} + {given_code} + 1"
+
+
+def _distinct_cells(records: DataFrame) -> DataFrame:
+    """The cells that occur in the columns ``key_<name>``."""
+    keys = records.select(F.posexplode(F.array([f"key_{name}" for name in CODES])).alias("pos", "key"))
+    named = keys.dropna().distinct().withColumn("name", F.lit(CODES)[F.col("pos")])
+    return named.selectExpr("name", f"key div {_KEY_BASE} AS code", f"key % {_KEY_BASE} - 1 AS given_code")
+
+
+def _with_surprises(records: DataFrame, surprises: Measured) -> DataFrame:
+    """Add ``surprise_<name>`` for each ``key_<name>``, so that a record is scored without leaving its row."""
+    scored = records
+    for name in CODES:
+        on = [f"key_{name}"]
+        table = surprises.rows.where(F.col("name") == name).selectExpr(_key("code", "given_code"), "surprise")
+        table = table.toDF(*on, f"surprise_{name}")
+        if surprises.is_small or Measured.of(table).is_small:
+            scored = scored.join(F.broadcast(table), on, "left")
+        else:
+            scored = spread_join(scored, table, on, "left", find_heavy_keys(records, on), has_copies=False)
+    return scored
+
+
 def score_accidents(model: DataFrame, records: DataFrame) -> DataFrame:
     """The ``score``, ``id_usager`` and ``reason`` of each accident's most surprising record.
 
     The score is in bits beyond the usual, so a missing code adds nothing and records with few codes can compete.
     """
     givens = dict(model.select("name", "given").dropna().distinct().collect())
-    listed = ", ".join(f"'{name}', {name}, coalesce({givens.get(name, 'NULL')}, -1L)" for name in CODES)
-    cells = records.selectExpr("num_acc", "id_usager", "record", f"stack({len(CODES)}, {listed}) ({', '.join(_CELL)})")
-    surprises = Measured.of(stage(_surprises(model, cells.select(_CELL).dropna().distinct())))
-    scored = summarize(
-        surprises.joined_to(cells, _CELL, "left"),
-        ["num_acc", "id_usager", "record"],
-        score=f"zeroifnull(sum(surprise)) / {UNITS_PER_BIT}",
-        cell=f"max(struct(surprise, {', '.join(_CELL)}))",
+    records = records.selectExpr("*", *(f"coalesce({givens.get(name, 'NULL')}, -1L) AS given_{name}" for name in CODES))
+    records = records.selectExpr("*", *(f"{_key(name, f'given_{name}')} AS key_{name}" for name in CODES))
+    scored = _with_surprises(records, Measured.of(stage(_surprises(model, _distinct_cells(records)))))
+    peaks = " ".join(
+        f"WHEN surprise_{name} THEN struct(peak AS surprise, '{name}' AS name, {name} AS code, given_{name} given_code)"
+        for name in sorted(CODES, reverse=True)
+    )
+    scored = scored.withColumn("peak", F.greatest(*(f"surprise_{name}" for name in CODES))).selectExpr(
+        "num_acc",
+        "id_usager",
+        f"({' + '.join(f'zeroifnull(surprise_{name})' for name in CODES)}) / {UNITS_PER_BIT} AS score",
+        f"CASE peak {peaks} END AS cell",
     )
     worst = summarize(scored, ["num_acc"], record="max(struct(score, id_usager, cell))").select("num_acc", "record.*")
     given = F.create_map([F.lit(text) for name in CODES for text in (name, givens.get(name, ""))])[F.col("cell.name")]
