@@ -1,11 +1,14 @@
 """Small changes of shape that many jobs need."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtally.operators.sizing import spread_by
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, with columns matched by name and null where a part lacks one."""
@@ -61,10 +64,34 @@ def cells(rows: DataFrame, table: str, columns: Sequence[str], keep: Sequence[st
     return rows.unpivot(list(keep), list(columns), "column_name", "value").withColumn("table_name", F.lit(table))
 
 
-def cell_counts(rows: DataFrame, table: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """How often, ``n``, each of the ``cells`` occurs. Columns are counted by number and named afterwards."""
-    values = rows.select(*by, F.posexplode(F.array(*columns)).alias("column_no", "value"))
+def _counts_per_batch(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """``column_no``, ``value`` and its count ``n`` within each Arrow batch. No more than a batch is held at once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.columns[: len(by)]
+            for number, values in enumerate(batch.columns[len(by) :]):
+                groups = pa.table([*keys, values], [*by, "value"]).group_by([*by, "value"], use_threads=False)
+                counts = groups.aggregate([([], "count_all")]).rename_columns([*by, "value", "n"])
+                yield from counts.append_column("column_no", pa.repeat(number, counts.num_rows)).to_batches()
+
+    schema = rows.selectExpr(*by, f"if(true, `{columns[0]}`, NULL) AS value", "0L AS n", "0L AS column_no").schema
+    return rows.select(*by, *columns).mapInArrow(count, schema)
+
+
+def cell_counts(
+    rows: DataFrame, table: str, columns: Sequence[str], by: Sequence[str] = (), few_values: bool = True
+) -> DataFrame:
+    """How often, ``n``, each of the ``cells`` occurs. Columns are counted by number and named afterwards.
+
+    With ``few_values``, as codes have, a task keeps a count of every value that it reads. Otherwise the columns,
+    all of one type, are counted batch by batch, and the counts are added up in tasks of bounded size.
+    """
+    key = [*by, "column_no", "value"]
+    if few_values:
+        values = rows.select(*by, F.posexplode(F.array(*columns)).alias("column_no", "value"))
+        counts = summarize(values, key, n="count(*)")
+    else:
+        counts = summarize(spread_by(_counts_per_batch(rows, columns, by), key, rows.count()), key, n="sum(n)")
     names = ", ".join(f"'{name}'" for name in columns)
-    return summarize(values, [*by, "column_no", "value"], n="count(*)").selectExpr(
-        *by, f"'{table}' AS table_name", f"array({names})[column_no] AS column_name", "value", "n"
-    )
+    return counts.selectExpr(*by, f"'{table}' AS table_name", f"array({names})[column_no] AS column_name", "value", "n")

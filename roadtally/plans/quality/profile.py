@@ -20,7 +20,9 @@ def value_counts(tables: Tables) -> DataFrame:
 
     Every column also has a null that occurs 0 times, so that the columns of an empty table are listed.
     """
-    counts = union_all(cell_counts(tables[table], table, columns) for table, columns in RAW_COLUMNS.items())
+    counts = union_all(
+        cell_counts(tables[table], table, columns, few_values=False) for table, columns in RAW_COLUMNS.items()
+    )
     return union_all([counts, raw_columns(counts.sparkSession).selectExpr("*", "0L AS n")])
 
 

@@ -9,8 +9,10 @@ from roadtally.plans.corrections.feed import latest_changes, with_changes
 from roadtally.plans.facts.accidents import accidents_with
 from roadtally.plans.facts.stored import store_facts
 from roadtally.plans.monthly.stats import child_counts_of_months, monthly_stats
+from roadtally.plans.quality.profile import value_counts
 from roadtally.sources.tables import FACTS_SETTING, TableFolder
 from tests.compare import assert_same_rows
+from tests.made_up import write_tables
 from tests.sessions import session_with
 
 
@@ -88,3 +90,13 @@ def test_deliveries_are_filtered_at_the_scan_and_parsed_without_a_shuffle(sessio
 @pytest.mark.parametrize("job", ["top_communes", "street_ranking", "map_point_sample"])
 def test_leading_rows_are_picked_in_each_task_before_the_shuffle(session, sample_dir, plan_of, job):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(all_jobs()[job](session, sample_dir)))
+
+
+def test_values_are_counted_exactly_in_tasks_of_bounded_size(spark, tmp_path):
+    settings = {"spark.roadtally.rowsPerTask": "100", "spark.sql.execution.arrow.maxRecordsPerBatch": "300"}
+    places = [{"num_acc": str(n), "voie": [None, "", "é", "É"][n % 4]} for n in range(2000)]
+    counts = value_counts(TableFolder(session_with(spark, settings), write_tables(tmp_path, lieux=places)))
+    found = counts.selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas().query("n > 0")
+    assert found.task.value_counts().max() <= 200
+    assert found.query("column_name == 'num_acc'").n.tolist() == [1] * 2000
+    assert found.query("column_name == 'voie'").n.tolist() == [500] * 4
