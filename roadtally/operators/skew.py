@@ -65,6 +65,11 @@ class HeavyKeys:
         found = rows.join(self.table.hinted(), F.xxhash64(*on) == F.col("_heavy_key"), "left")
         return found.drop("_heavy_key").fillna(1, ["_salts"])
 
+    def split(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the heavy keys, of which there must be some, and all other rows."""
+        salted = self._with_salts(rows, on)
+        return salted.where("_salts > 1").drop("_salts"), salted.where("_salts = 1").drop("_salts")
+
     def drawn(self, rows: DataFrame, on: Sequence[str], has_copies: bool = True) -> DataFrame:
         """Give each row one ``salt`` of its key.
 
