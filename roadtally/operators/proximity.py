@@ -8,13 +8,14 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.sphere import cartesian, chord_metres
 from roadtally.functions.values import epoch_minute
 from roadtally.operators.components import with_component
-from roadtally.operators.reshape import summarize, union_all
+from roadtally.operators.reshape import summarize
+from roadtally.operators.sizing import spread_by
 from roadtally.operators.skew import HeavyKeys, find_heavy_keys, never_broadcast, spread_join
 from roadtally.sources.tables import stage
 
@@ -25,6 +26,10 @@ CELL = [f"cell_{axis}" for axis in SITE]
 # A join on cells makes each row meet many others, so a cell is heavy at a fraction of the usual size.
 PARTNERS_PER_ROW = 100
 
+# Events are summed up in boxes of at most this many, in the order of a curve with this many bits per axis.
+EVENTS_PER_BOX = 64
+CURVE_BITS = 8
+
 # The box around a group of events, as aggregates.
 _BOX = {f"{end}_{axis}": f"{end}({axis})" for axis in SITE for end in ("min", "max")}
 
@@ -48,6 +53,12 @@ class Grid:
         """The four indexes of the cell that an event lies in."""
         return [F.expr(f"{self._index(axis)} AS {prefix}_{axis}") for axis in SITE]
 
+    def curve(self) -> Column:
+        """An event's place on a Z-order curve through its cell. Events in a row on it tend to be close."""
+        fine = Grid(self.metres / 2**CURVE_BITS, max(self.minutes >> CURVE_BITS, 1))
+        bits = [f"(shiftright({fine._index(axis)}, {bit}) & 1)" for bit in range(CURVE_BITS) for axis in SITE]
+        return F.expr(" + ".join(f"shiftleft({bit}, {place})" for place, bit in enumerate(bits)))
+
     def around(self, events: DataFrame, metres: float, earliest: int, latest: int) -> DataFrame:
         """Each event once for every cell within ``metres`` of it and within a range of minutes from it."""
         for axis in SITE:
@@ -70,10 +81,6 @@ def _as_others(events: DataFrame) -> DataFrame:
     return events.toDF(*(name if name in CELL else f"other_{name}" for name in events.columns))
 
 
-def _meet(probes: DataFrame, others: DataFrame) -> DataFrame:
-    return spread_join(probes, others, CELL, heavy=find_heavy_keys(probes, CELL, PARTNERS_PER_ROW))
-
-
 def close_pairs(events: DataFrame, key: str, metres: float, minutes: int) -> DataFrame:
     """Every pair of events within both limits, once. Columns of the one with the larger key start ``other_``.
 
@@ -146,6 +153,16 @@ def close_groups(events: DataFrame, metres: float, minutes: int) -> DataFrame:
     return joined_by(members.select("knot", "node", *SITE).distinct()).drop("knot")
 
 
+def _boxes(events: DataFrame, grid: Grid, heavy: HeavyKeys, totals: Mapping[str, str]) -> DataFrame:
+    """Boxes of nearby events per cell and ``salt``, each with its ``totals`` and the list of its ``members``."""
+    share = [*CELL, "salt"]
+    at_home = heavy.drawn(events.select(*SITE, *totals, *grid.cell()), CELL)
+    place = F.row_number().over(Window.partitionBy(*share).orderBy(grid.curve())) - 1
+    boxed = spread_by(at_home, share, events.count()).withColumn("box", F.floor(place / EVENTS_PER_BOX))
+    member = F.struct(*(F.col(name).alias(f"other_{name}") for name in [*SITE, *totals]))
+    return summarize(boxed, [*share, "box"], **_BOX, **totals, members=F.collect_list(member))
+
+
 def totals_before(
     probes: DataFrame, events: DataFrame, metres: float, minutes: int, measures: Mapping[str, str]
 ) -> DataFrame:
@@ -153,29 +170,24 @@ def totals_before(
 
     ``measures`` maps columns of the events to ``sum``, ``min`` or ``max``. Sites without such events are absent.
 
-    If some place is crowded, events are first summed up in ever smaller boxes. A probe takes the totals of the
-    boxes that lie wholly within its reach and opens only those on the rim, so it never meets the whole crowd.
+    Events are first summed up in small boxes. A probe takes the totals of the boxes that lie wholly within its
+    reach and opens only those on the rim, all in the task that holds the cell. With numeric measures, which Spark
+    adds up without sorting, the pairs of a probe and an event are never stored or shuffled.
     """
-    span = 2 ** max(minutes.bit_length() - 1, 10)
-    grid = Grid(2 * metres, span)
-    is_crowded = bool(find_heavy_keys(events.select(grid.cell()), CELL, PARTNERS_PER_ROW))
-    finer_grids = [Grid(metres / 2, span // 32), Grid(metres / 8, span // 1024)] if is_crowded else []
+    grid = Grid(2 * metres, 2 ** max(minutes.bit_length() - 1, 10))
+    heavy = find_heavy_keys(events.select(grid.cell()), CELL)
 
     totals = {name: f"{function}({name})" for name, function in measures.items()}
     touching = f"min_minute < minute AND max_minute >= minute - {minutes} AND {_within(_TO_NEAREST, metres)}"
     inside = f"max_minute < minute AND min_minute >= minute - {minutes} AND {_within(_TO_FARTHEST, metres)}"
-    box_to_open = F.expr(f"if({inside}, NULL, struct({', '.join(f'box_{axis}' for axis in SITE)})) AS rim")
-
-    pending = grid.around(probes.select(SITE).distinct(), metres, -minutes, -1)
-    settled = []
-    for finer in finer_grids:
-        boxes = summarize(events, [*grid.cell(), *finer.cell("box")], **_BOX, **totals)
-        met = stage(summarize(_meet(pending, boxes).where(touching), [*SITE, box_to_open], **totals))
-        settled.append(met.where("rim IS NULL").drop("rim"))
-        pending = met.where("rim IS NOT NULL").select(*SITE, "rim.*").toDF(*SITE, *CELL)
-        grid = finer
-
-    sites = summarize(events, [*grid.cell(), *(F.expr(f"{axis} AS other_{axis}") for axis in SITE)], **totals)
-    met = _meet(pending, sites) if is_crowded else pending.join(never_broadcast(sites), CELL)
-    reached = met.where(f"minute - other_minute BETWEEN 1 AND {minutes} AND {_within(_TO_OTHER, metres)}")
-    return summarize(union_all([*settled, reached.select(*SITE, *measures)]), SITE, **totals)
+
+    pending = heavy.copied(grid.around(probes.select(SITE).distinct(), metres, -minutes, -1), CELL)
+    reached = (
+        pending.join(never_broadcast(_boxes(events, grid, heavy, totals)), [*CELL, "salt"])
+        .where(touching)
+        .withColumn("is_inside", F.expr(inside))
+        .selectExpr(*SITE, *measures, "is_inside", "inline_outer(if(is_inside, NULL, members))")
+        .where(f"is_inside OR minute - other_minute BETWEEN 1 AND {minutes} AND {_within(_TO_OTHER, metres)}")
+        .selectExpr(*SITE, *(f"if(is_inside, {name}, other_{name}) AS {name}" for name in measures))
+    )
+    return summarize(reached, SITE, **totals)

@@ -48,14 +48,16 @@ def tile_counts(accidents: DataFrame, min_zoom: int = MIN_ZOOM, max_zoom: int =
 def forerunners(events: DataFrame, metres: float = HISTORY_METRES, days: int = HISTORY_DAYS) -> DataFrame:
     """For each fatal accident, how many happened nearby in the days before it, and the latest of them."""
     fatal = events.where("n_killed >= 1").select("num_acc", *SITE)
-    earlier = events.selectExpr(
-        *SITE, "1L AS n_before", "bigint(serious) AS n_serious_before", "struct(-minute AS age, num_acc) AS latest"
-    )
+    # A number stands for each accident, smallest for the latest, so that all measures of the search are numeric.
+    newest_first = events.select("num_acc", "serious", *SITE).orderBy(F.desc("minute"), "num_acc")
+    numbered = stage(newest_first.withColumn("latest", F.monotonically_increasing_id()))
+    earlier = numbered.selectExpr(*SITE, "1L AS n_before", "bigint(serious) AS n_serious_before", "latest")
     measures = {"n_before": "sum", "n_serious_before": "sum", "latest": "min"}
-    totals = totals_before(fatal, earlier, metres, days * 24 * 60, measures)
+    totals = stage(totals_before(fatal, earlier, metres, days * 24 * 60, measures))
+    named = spread_join(totals, numbered.selectExpr("latest", "num_acc AS last_num_acc"), ["latest"], has_copies=False)
     return (
-        spread_join(fatal, totals, SITE, "left")
-        .selectExpr("num_acc", "n_before", "n_serious_before", "latest.num_acc AS last_num_acc")
+        spread_join(fatal, named, SITE, "left")
+        .select("num_acc", "n_before", "n_serious_before", "last_num_acc")
         .fillna(0)
     )
 

@@ -21,6 +21,8 @@ from roadtally.operators.ordering import OrderedGroups
 from roadtally.operators.proximity import SITE, as_events, close_groups, close_pairs, totals_before
 from roadtally.operators.reshape import greatest_rows
 from roadtally.operators.skew import HEAVY_ROWS_SETTING, find_heavy_keys, spread_join
+from roadtally.plans.spatial.black_spots import forerunners
+from roadtally.sources.tables import write_table
 from tests.compare import assert_same_rows, frame, tuples
 from tests.sessions import session_with
 
@@ -176,6 +178,27 @@ def test_totals_before_equal_brute_force_with_and_without_crowding(request, sess
     assert tuples(events.join(totals, SITE).select("id", "n", "top")) == expected
 
 
+@pytest.mark.parametrize("heavy_rows", ["100000", "100"])
+def test_forerunners_in_a_crowd_equal_brute_force_without_storing_pairs(spark, monkeypatch, heavy_rows):
+    year, stored_rows = 365 * 24 * 60, []
+
+    def write_and_count(rows, path):
+        stored = write_table(rows, path)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("roadtally.sources.tables.write_table", write_and_count)
+    events, metres, later_by = crowds(session_with(spark, {HEAVY_ROWS_SETTING: heavy_rows}), span_minutes=2 * year)
+    found = forerunners(events.selectExpr(*SITE, "string(id) AS num_acc", "1 AS n_killed", "id % 2 = 1 AS serious"))
+    expected = []
+    for probe, row in enumerate((metres <= 200) & (later_by > 0) & (later_by <= year)):
+        earlier = row.nonzero()[0]
+        _, latest = min(((later_by[probe, other], str(other)) for other in earlier), default=(0, None))
+        expected.append((str(probe), len(earlier), sum(earlier % 2), latest))
+    assert tuples(found) == sorted(expected)
+    assert max(stored_rows) <= len(metres)
+
+
 def star(rng, x: float, y: float, radius: float, points: int) -> list[list[float]]:
     angles = np.linspace(0, 2 * math.pi, points, endpoint=False)
     reach = radius * rng.uniform(0.4, 1, points)
