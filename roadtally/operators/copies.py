@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame
 
 from roadtally.operators.sizing import spread_by
-from roadtally.operators.skew import find_heavy_keys
+from roadtally.operators.skew import HeavyKeys, find_heavy_keys
 
 
-def distinct_rows(rows: DataFrame, n_rows: int) -> DataFrame:
+def distinct_rows(rows: DataFrame, n_rows: int, heavy: HeavyKeys | None = None) -> DataFrame:
     """``rows.distinct()`` for a stored table of ``n_rows`` rows, in tasks of bounded size.
 
     A plain ``distinct`` makes each task hold every row that it reads. Here rows are shuffled first, except those
-    with too many copies for one task, which are reduced where they are read.
+    with too many copies for one task, which are reduced where they are read. Finding those reads the table once
+    more, unless they are given as the ``heavy`` keys over all its columns.
     """
-    if heavy := find_heavy_keys(rows, rows.columns):
+    if heavy is None:
+        heavy = find_heavy_keys(rows, rows.columns)
+    if heavy:
         common, others = heavy.split(rows, rows.columns)
         rows = others.unionByName(common.distinct())
     return spread_by(rows, rows.columns, n_rows).distinct()

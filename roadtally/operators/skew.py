@@ -54,9 +54,13 @@ class Measured:
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """A table of the hash of every heavy key and the number of salts to spread it over. False without any."""
+    """A table of the hash of every heavy key and the number of salts to spread it over. False without any.
+
+    ``n_rows`` is the exact number of rows that were searched, if they were counted.
+    """
 
     table: Measured | None
+    n_rows: int | None = None
 
     def __bool__(self) -> bool:
         return self.table is not None
@@ -89,14 +93,26 @@ class HeavyKeys:
         return self._with_salts(rows, on).selectExpr("*", "explode(sequence(0, _salts - 1)) AS salt").drop("_salts")
 
 
-def find_heavy_keys(rows: DataFrame, on: Sequence[str], work_per_row: int = 1) -> HeavyKeys:
+def _sample_and_count(rows: DataFrame, on: Sequence[str], limit: float, fraction: float) -> HeavyKeys:
+    """The rows outside the sample are not dropped but grouped under the hash 0, so the groups add up to all rows."""
+    hashes = rows.select(F.when(F.rand(seed=0) < fraction, F.xxhash64(*on)).otherwise(0).alias("_heavy_key"))
+    salts = f"if(_heavy_key = 0, 1, int(ceil(count / {limit * fraction}D))) AS _salts"
+    groups = hashes.groupBy("_heavy_key").count().selectExpr("*", salts)
+    n_rows, n_heavy = groups.selectExpr("coalesce(sum(count), 0)", "count_if(_salts > 1)").first()
+    return HeavyKeys(Measured.of(stage(groups.where("_salts > 1").drop("count"))) if n_heavy else None, n_rows)
+
+
+def find_heavy_keys(rows: DataFrame, on: Sequence[str], work_per_row: int = 1, count_rows: bool = False) -> HeavyKeys:
     """Estimate from a sample which keys are heavy. The estimate steers the join and never changes its result.
 
     A key gets one salt for each time that it reaches the limit and one for the rest, whatever the size of the
     cluster. ``work_per_row`` lowers the limit for joins in which every row meets about that many partners.
+    With ``count_rows`` the same pass also gives ``n_rows``.
     """
     limit = max(int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS))) / work_per_row, 2)
     fraction = min(1.0, SAMPLED_ROWS_PER_HEAVY_KEY / limit)
+    if count_rows:
+        return _sample_and_count(rows, on, limit, fraction)
     sampled = rows.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("_heavy_key")).count()
     heavy = sampled.selectExpr("_heavy_key", f"int(ceil(count / {limit * fraction}D)) AS _salts").where("_salts > 1")
     return HeavyKeys(None if heavy.isEmpty() else Measured.of(stage(heavy)))

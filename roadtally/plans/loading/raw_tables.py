@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadtally.errors import InputError
 from roadtally.operators.copies import distinct_rows
 from roadtally.operators.reshape import summarize, union_all
+from roadtally.operators.skew import find_heavy_keys
 from roadtally.plans.quality.profile import value_counts
 from roadtally.schemas import RAW_COLUMNS
 from roadtally.sources import filesystem
@@ -76,9 +77,10 @@ def compact_tables(target: CatalogTarget) -> DataFrame:
     n_before = []
     for table in RAW_COLUMNS:
         target.create_raw_table(table)
-        n_rows = target.read_table(table).count()
-        n_before += [F.lit(table), F.lit(n_rows).cast("long")]
-        target.replace_table(distinct_rows(target.read_table(table), n_rows), table)
+        rows = target.read_table(table)
+        heavy = find_heavy_keys(rows, rows.columns, count_rows=True)
+        n_before += [F.lit(table), F.lit(heavy.n_rows).cast("long")]
+        target.replace_table(distinct_rows(rows, heavy.n_rows, heavy), table)
         log.info("Table %s compacted", table)
     after = stored_tables(target).withColumnRenamed("n_rows", "n_after")
     return after.select("table_name", F.create_map(n_before)[F.col("table_name")].alias("n_before"), *after.columns[1:])

@@ -1,4 +1,7 @@
-"""Sessions with other settings than the shared one."""
+"""Sessions with other settings than the shared one, and what their jobs read."""
+
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +20,18 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     for name, value in settings.items():
         session.conf.set(name, value)
     return session
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of ``action`` take from table and text files, by Spark's task metrics."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

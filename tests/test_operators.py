@@ -84,6 +84,18 @@ def test_every_heavy_key_is_split_however_many_there_are(large):
     assert drawn.select("key", "salt").distinct().count() == 2400
 
 
+def test_counting_the_rows_on_the_way_finds_the_same_heavy_keys(spark):
+    session = session_with(spark, {HEAVY_ROWS_SETTING: "1000"})
+    rows = session.range(20_000).selectExpr("CASE id % 5 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key")
+    counted = find_heavy_keys(rows, ["key"], count_rows=True)
+    salts = dict(counted.table.rows.collect())
+    assert (counted.n_rows, len(salts)) == (20_000, 2)
+    assert salts.keys() == dict(find_heavy_keys(rows, ["key"]).table.rows.collect()).keys()
+    # Each has exactly four times the limit, so its estimate may fall on either side.
+    assert set(salts.values()) <= {4, 5}
+    assert not find_heavy_keys(rows.where("key > 0"), ["key"], count_rows=True)
+
+
 def test_spread_join_refuses_what_salting_would_get_wrong(large):
     left = frame(large, key=[1] * 100)
     with pytest.raises(ValueError, match="full"):
