Parse the accident file once per run in monthly_batch_from_files

Symptom: the monthly batch parsed the accident CSV again for each use: to list the keys of the wanted months, to sample for heavy keys, and to join.
Evidence: a six-month run and a full run parsed the 91 MB file five times, and the query read 19,859,325 rows and 1,080 MB in all.
Fix: each run checkpoints the three needed columns of the accidents that its months may count, and all three uses read that copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1059 -> 1017 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 11.33 -> 8.61 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 5115 -> 4392 s, shuffle 9.39 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 78.88 -> 51.69 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 604 -> 705 MB; with hot keys, at 1 GB of input CPU 928 -> 927 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 11.33 -> 8.61 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -5,10 +5,24 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.functions.codes import CITY_RULES, CityRule
-from roadtally.plans.monthly.stats import INPUT_COLUMNS, child_counts_of_months, commune_stats
+from roadtally.plans.monthly.stats import (
+    INPUT_COLUMNS,
+    child_counts_of_months,
+    commune_stats,
+    drop_null_commune,
+    filter_months,
+)
 from roadtally.schemas import MONTHS
 from roadtally.sources.monthly_folders import month_labels, write_monthly_csv
 from roadtally.sources.raw_files import scan_raw_csv
+from roadtally.sources.workspace import materialize
+
+
+def _parsed_once(caract: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Checkpoint the accidents that ``months`` may count, so that no further pass parses their files again."""
+    accidents = drop_null_commune(caract)
+    # For a whole year the filter would drop next to nothing, and the statistics apply it in any case.
+    return materialize(accidents if set(months) == set(MONTHS) else filter_months(accidents, months))
 
 
 def run_monthly_batch(
@@ -25,5 +39,6 @@ def run_monthly_batch(
     """
     labels = month_labels(months)
     tables = {table: scan_raw_csv(spark, input_dir, table, columns) for table, columns in INPUT_COLUMNS.items()}
-    stats = commune_stats(tables["caract"], child_counts_of_months(tables, tables["caract"], labels), labels, rules)
+    accidents = _parsed_once(tables["caract"], labels)
+    stats = commune_stats(accidents, child_counts_of_months(tables, accidents, labels), labels, rules)
     return write_monthly_csv(stats, output_dir, labels)

@@ -8,11 +8,14 @@ import pytest
 
 from roadtally.cli import main
 from roadtally.errors import InputError
+from roadtally.plans.monthly.batch import run_monthly_batch
 from roadtally.plans.report.from_files import run_month_report
+from roadtally.schemas import MONTHS
 from roadtally.sources.monthly_folders import scan_archive
 from roadtally.sources.targets import CatalogTarget, DatabaseTarget
 from tests.compare import csv_lines, tuples
 from tests.made_up import square
+from tests.sessions import rows_read
 
 RAW_FILES = {
     "caract": "Num_Acc;mois;com a1;01;75101 a2;01;75116 a3;01;69266 a4;01;69000 a5;01;1331 a6;01;1014 a7;01;2A004 "
@@ -89,6 +92,34 @@ def test_a_restart_replaces_finished_and_half_written_months(spark, raw, tmp_pat
     assert sorted(message[:8] for message in caplog.messages) == ["Month 01", "Month 02"]
 
 
+@pytest.mark.parametrize("months", [["03"], MONTHS], ids=["one month", "all"])
+def test_the_batch_parses_the_accident_file_once(spark, raw, tmp_path, months):
+    accidents = [f"a{n};{n % 12 + 1};01014" for n in range(1200)]
+    (raw / "caract-2023.csv").write_text("\n".join(["Num_Acc;mois;com", *accidents]))
+    n_read = rows_read(spark, lambda: run_monthly_batch(spark, raw, tmp_path / "archive", months))
+    assert len(accidents) <= n_read < 2 * len(accidents)
+
+
+@pytest.mark.parametrize("months", [["01", "03"], MONTHS], ids=["two months", "all"])
+def test_the_batch_counts_null_keys_heavy_repeats_and_odd_records_as_they_are(large, raw, tmp_path, months):
+    counted = [*["a1;1;75101"] * 50, "a2; +01 ;75116;extra", ";001;1014", "a3;01;N/A", "a5;2;1331"]
+    dropped = ["a4;01;", "a6;;1014", "a6;1.0;1014", "a8;01", ";;", ""]
+    (raw / "caract-2023.csv").write_text("\n".join(["Num_Acc;mois;com", *dropped, *counted]))
+    stats = [
+        ("01", "00N/A", 1, 1, 1, 0, 2.0),
+        ("01", "01014", 0, 0, 0, 0, None),
+        ("01", "75056", 51, 101, 100, 51, 3.98),
+        ("02", "13055", 1, 1, 1, 0, 3.0),
+    ]
+    published = run_monthly_batch(large, raw, tmp_path / "archive", months)
+    assert tuples(published) == [row for row in stats if row[0] in months]
+
+
+def test_the_batch_publishes_a_header_alone_if_its_months_have_no_accident(spark, raw, tmp_path):
+    assert run_monthly_batch(spark, raw, tmp_path, [7]).isEmpty()
+    assert len(csv_lines(tmp_path / "07")) == 1
+
+
 def test_the_batch_writes_nothing_if_its_input_is_unusable(raw, tmp_path, capsys):
     assert run("batch", raw, tmp_path / "archive", "--months", 13) == 2
     (raw / "usagers-2023.csv").write_text("Num_Acc;grav\n")
