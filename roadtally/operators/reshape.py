@@ -80,18 +80,25 @@ def _counts_per_batch(rows: DataFrame, columns: Sequence[str], by: Sequence[str]
 
 
 def cell_counts(
-    rows: DataFrame, table: str, columns: Sequence[str], by: Sequence[str] = (), few_values: bool = True
+    rows: DataFrame,
+    table: str,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    few_values: bool = True,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """How often, ``n``, each of the ``cells`` occurs. Columns are counted by number and named afterwards.
 
     With ``few_values``, as codes have, a task keeps a count of every value that it reads. Otherwise the columns,
-    all of one type, are counted batch by batch, and the counts are added up in tasks of bounded size.
+    all of one type, are counted batch by batch, and the counts are added up in tasks of bounded size. Sizing those
+    takes another pass over the rows, unless ``n_rows`` says about how many there are.
     """
     key = [*by, "column_no", "value"]
     if few_values:
         values = rows.select(*by, F.posexplode(F.array(*columns)).alias("column_no", "value"))
         counts = summarize(values, key, n="count(*)")
     else:
-        counts = summarize(spread_by(_counts_per_batch(rows, columns, by), key, rows.count()), key, n="sum(n)")
+        n_rows = rows.count() if n_rows is None else n_rows
+        counts = summarize(spread_by(_counts_per_batch(rows, columns, by), key, n_rows), key, n="sum(n)")
     names = ", ".join(f"'{name}'" for name in columns)
     return counts.selectExpr(*by, f"'{table}' AS table_name", f"array({names})[column_no] AS column_name", "value", "n")

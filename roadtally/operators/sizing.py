@@ -5,9 +5,14 @@ Spark sizes tasks by compressed bytes, and rows of short codes take many times t
 
 import math
 from collections.abc import Sequence
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from roadtally.sources import filesystem
+from roadtally.sources.workspace import concurrently
+
 # The number of rows that one task is meant to hold.
 TASK_ROWS_SETTING = "spark.roadtally.rowsPerTask"
 DEFAULT_TASK_ROWS = 250_000
@@ -17,6 +22,30 @@ DEFAULT_TASK_ROWS = 250_000
 STREAMED_PARTITIONS = 200
 MOST_OVERFILL = 8
 
+# The most files that are opened to estimate the rows of a table, however large it is.
+MOST_FOOTERS = 24
+
+
+def estimate_rows(table: DataFrame) -> int:
+    """About how many rows a whole stored table has. It sizes a shuffle and never changes a result.
+
+    A ``count`` runs a job that opens every file. Here files of like size are grouped, and the footer of one gives
+    the rows per byte of its group, which is exact while each file is a group. Tables not in Parquet are counted.
+    """
+    spark, paths = table.sparkSession, [unquote(url) for url in table.inputFiles()]
+    if not paths or not all(path.endswith(".parquet") for path in paths):
+        return table.count()
+    sizes = {}
+    for folder in {path.rpartition("/")[0] for path in paths}:
+        sizes |= filesystem.sizes(spark, folder, "[!._]*.parquet")
+    largest_first = sorted((path for path in sizes if sizes[path]), key=sizes.get, reverse=True)
+    groups = batched(largest_first, math.ceil(len(paths) / MOST_FOOTERS))
+
+    def rows_in(group: Sequence[str]) -> int:
+        return filesystem.footer_rows(spark, group[0]) * sum(map(sizes.get, group)) // sizes[group[0]]
+
+    return sum(concurrently(spark, rows_in, groups))
+
 
 def spread_by(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Partition by ``keys`` over enough tasks for ``n_rows`` rows. Grouping by them then needs no other shuffle."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadtally.errors import InputError
 from roadtally.operators.copies import distinct_rows
 from roadtally.operators.reshape import summarize, union_all
+from roadtally.operators.sizing import estimate_rows
 from roadtally.operators.skew import find_heavy_keys
 from roadtally.plans.quality.profile import value_counts
 from roadtally.schemas import RAW_COLUMNS
@@ -88,8 +89,9 @@ def compact_tables(target: CatalogTarget) -> DataFrame:
 
 def stored_columns(target: Target) -> DataFrame:
     """Rows, nulls, distinct values and characters in each stored column, to check a load against its source."""
+    tables = {table: target.read_table(table) for table in RAW_COLUMNS}
     return summarize(
-        value_counts({table: target.read_table(table) for table in RAW_COLUMNS}),
+        value_counts(tables, {table: estimate_rows(rows) for table, rows in tables.items()}),
         ["table_name", "column_name"],
         n_rows="sum(n)",
         n_null="sum(if(value IS NULL, n, 0))",

@@ -1,5 +1,7 @@
 """What each raw column holds."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.operators.reshape import cell_counts, summarize, union_all
@@ -15,13 +17,15 @@ def raw_columns(spark: SparkSession) -> DataFrame:
     return spark.sql(f"VALUES {names} AS raw_columns(table_name, column_name)")
 
 
-def value_counts(tables: Tables) -> DataFrame:
+def value_counts(tables: Tables, n_rows: Mapping[str, int] | None = None) -> DataFrame:
     """How often, ``n``, each ``value`` occurs in each raw column.
 
-    Every column also has a null that occurs 0 times, so that the columns of an empty table are listed.
+    Every column also has a null that occurs 0 times, so that the columns of an empty table are listed. A table is
+    counted first unless ``n_rows`` says about how many rows it has.
     """
     counts = union_all(
-        cell_counts(tables[table], table, columns, few_values=False) for table, columns in RAW_COLUMNS.items()
+        cell_counts(tables[table], table, columns, few_values=False, n_rows=(n_rows or {}).get(table))
+        for table, columns in RAW_COLUMNS.items()
     )
     return union_all([counts, raw_columns(counts.sparkSession).selectExpr("*", "0L AS n")])
 

@@ -1,6 +1,7 @@
 """Names and folders on any file system that Spark can read. Nothing here reads rows or removes a file."""
 
 import re
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,20 @@ def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]:
     return sorted(Entry(path.toString(), path.getName(), is_folder) for path, is_folder in found)
 
 
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The length in bytes, by path, of the files that match a wildcard pattern inside ``folder``."""
+    system, located = _resolve(spark, join(literal(folder), pattern))
+    return {file.getPath().toString(): file.getLen() for file in system.globStatus(located) or [] if file.isFile()}
+
+
+def footer_rows(spark: SparkSession, path: str) -> int:
+    """The number of rows that the footer of a Parquet file states."""
+    parquet, (_, located) = spark._jvm.org.apache.parquet.hadoop, _resolve(spark, path)
+    file = parquet.util.HadoopInputFile.fromPath(located, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRecordCount()
+
+
 def full_url(spark: SparkSession, path: str) -> str:
     """A path with its file system's scheme, so that it means the same on every machine."""
     system, located = _resolve(spark, path)

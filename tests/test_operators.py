@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -20,8 +21,10 @@ from roadtally.operators.nearest import nearest_site
 from roadtally.operators.ordering import OrderedGroups
 from roadtally.operators.proximity import SITE, as_events, close_groups, close_pairs, totals_before
 from roadtally.operators.reshape import greatest_rows
+from roadtally.operators.sizing import MOST_FOOTERS, estimate_rows
 from roadtally.operators.skew import HEAVY_ROWS_SETTING, find_heavy_keys, spread_join
 from roadtally.plans.spatial.black_spots import forerunners
+from roadtally.sources import filesystem
 from roadtally.sources.tables import write_table
 from tests.compare import assert_same_rows, frame, tuples
 from tests.sessions import session_with
@@ -104,6 +107,25 @@ def test_spread_join_refuses_what_salting_would_get_wrong(large):
         spread_join(left, left.selectExpr("int(key) AS key"), ["key"])
 
 
+def test_rows_are_estimated_from_a_few_footers_however_uneven_the_files(spark, tmp_path):
+    for n_rows, n_files, value in [(100_000, 1, "md5(string(id))"), (80_000, 40, "'copy'"), (400, 40, "string(id)")]:
+        rows = spark.range(0, n_rows, numPartitions=n_files).selectExpr(f"{value} AS value")
+        rows.write.parquet(str(tmp_path), mode="append")
+    with mock.patch.object(filesystem, "footer_rows", wraps=filesystem.footer_rows) as opened:
+        assert estimate_rows(spark.read.parquet(str(tmp_path))) == pytest.approx(180_400, rel=0.05)
+    assert opened.call_count <= MOST_FOOTERS
+
+
+def test_the_estimate_is_exact_for_few_files_empty_ones_and_other_formats(spark, tmp_path):
+    folder, rows = tmp_path / "é [1] 100%", spark.range(0, 1000, numPartitions=3)
+    write_table(rows, str(folder))
+    (folder / "empty.parquet").touch()
+    assert estimate_rows(spark.read.schema(rows.schema).parquet(filesystem.literal(folder))) == 1000
+    assert estimate_rows(write_table(rows.limit(0), f"{tmp_path}/none")) == 0
+    rows.write.orc(f"{tmp_path}/orc")
+    assert estimate_rows(spark.read.orc(f"{tmp_path}/orc")) == estimate_rows(rows) == 1000
+
+
 def test_greatest_row_compares_in_order_with_null_lowest(spark):
     rows = frame(spark, key=[1, 1, 1, 2], a=[None, "", "", None], b=["z", "10", "4", None], c=["z", "z", "a", "b"])
     assert tuples(greatest_rows(rows, ["key"], "abc", needed="c")) == [(1, "", "4", "a"), (2, None, None, "b")]
